@@ -1,0 +1,15 @@
+"""Keeping wide cleaning projections fast under whole-stage code generation."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def compiled_apart(expression: Column) -> Column:
+    """The same value, computed in a generated method of its own.
+
+    Spark inlines all of a projection into one Java method, and the JVM never compiles a method
+    of more than 8,000 bytes: cleaning three text columns is enough to run five times slower.
+    Spark does give a method to each common subexpression, and evaluates it once, so naming a
+    large expression twice keeps every method small.
+    """
+    return F.greatest(expression, expression)
