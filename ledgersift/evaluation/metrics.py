@@ -81,6 +81,19 @@ def ranking_metrics(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def headline_metrics(cases: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row for all cases: precision and recall at the threshold, ROC-AUC and PR-AUC."""
+    flagged, n_cases = F.col("score") >= threshold, F.col("positive") + F.col("negative")
+    tp = sum_if(flagged, "positive")
+    return class_counts(cases, []).agg(
+        F.coalesce(F.sum(n_cases), F.lit(0)).alias("n_cases"),
+        F.try_divide(tp, sum_if(flagged, n_cases)).alias("precision"),
+        F.try_divide(tp, F.sum("positive")).alias("recall"),
+        area_under_roc().alias("roc_auc"),
+        average_precision().alias("pr_auc"),
+    )
+
+
 def curves(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """The precision-recall and ROC curves, with one point for every distinct score."""
     tp, fp = at_or_above("positive"), at_or_above("negative")

@@ -1,4 +1,6 @@
-"""Keeping wide cleaning projections fast under whole-stage code generation."""
+"""Building large expressions that are quick to plan and to run."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +15,15 @@ def compiled_apart(expression: Column) -> Column:
     large expression twice keeps every method small.
     """
     return F.greatest(expression, expression)
+
+
+def sql_literal(value: float | int | bool | None) -> str:
+    """A finite number, a boolean or null as SQL text. Floats stay doubles, digit for digit."""
+    if value is None:
+        return "NULL"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
+def array_literal(values: Iterable[float | int | bool | None]) -> Column:
+    """A constant array. ``lit`` would make several calls into the JVM for each element."""
+    return F.expr(f"array({', '.join(map(sql_literal, values))})")

@@ -43,11 +43,6 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
-def signed_log(value: Column) -> Column:
-    """``sign(x) ln(1 + |x|)``: compresses heavy tails and keeps zero and the sign."""
-    return F.signum(value) * F.log1p(F.abs(value))
-
-
 def sigmoid(margin: Column) -> Column:
     """Probability from log-odds; extreme margins give exactly 0 or 1."""
     return 1.0 / (1.0 + F.exp(-margin))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.reshape import quoted
-from ledgersift.sources.scratch import checkpoint_and_measure
+from ledgersift.sources.scratch import checkpoint
 
 _SLICE = "_slice"
 
@@ -34,11 +34,10 @@ def running_totals(
     tasks. Each slice is summed on its own and then shifted by the sums of the other slices.
     Ties stay in one slice, so count heavily repeated values before calling this.
     """
-    sliced, last_slice = checkpoint_and_measure(
-        rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()),
-        F.max(_SLICE),
+    sliced = checkpoint(
+        rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    n_slices = (last_slice or 0) + 1
+    n_slices = sliced.rdd.getNumPartitions()
     weights_by_group: dict[tuple[str, ...], list[str]] = {}
     for weight in weights:
         weights_by_group.setdefault((*by, *(within or {}).get(weight, ())), []).append(weight)

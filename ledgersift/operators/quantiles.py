@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.codegen import array_literal
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.ordered import running_totals
 from ledgersift.sources.scratch import checkpoint_and_measure
@@ -44,8 +45,8 @@ def evenly_spaced_quantiles(value: Column, n_points: int) -> Column:
 
     It comes from a deterministic sketch. A point's rank is off by a quarter of a share at most.
     """
-    levels = ", ".join(f"{(i + 0.5) / n_points!r}D" for i in range(n_points))
-    return F.percentile_approx(value, F.expr(f"array({levels})"), 4 * n_points)
+    levels = array_literal((i + 0.5) / n_points for i in range(n_points))
+    return F.percentile_approx(value, levels, 4 * n_points)
 
 
 def median_of_sorted(values: Column, leading_zeros: Column | int = 0) -> Column:

@@ -1,5 +1,6 @@
 """The bank's stored tables and the lazy views that most queries start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.features.daily import daily_activity
+from ledgersift.features.splits import time_split
 from ledgersift.features.temporal import early_life_features
 from ledgersift.preprocessing.accounts import account_keys, clean_accounts
 from ledgersift.preprocessing.aggregates import account_aggregates, build_master
 from ledgersift.preprocessing.labels import with_labels
 from ledgersift.preprocessing.transactions import clean_transactions
-from ledgersift.schema import AS_OF, KEY
+from ledgersift.schema import AS_OF, KEY, LABEL
+from ledgersift.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -91,3 +94,8 @@ class Ledger:
 
     def with_labels(self, accounts: DataFrame) -> DataFrame:
         return with_labels(accounts, self.reviews)
+
+    def split_by_time(self, features: Sequence[str]) -> DataFrame:
+        """Each account's label, time split and master ``features``, computed once for modelling."""
+        accounts = time_split(self.with_labels(self.master))
+        return checkpoint(accounts.select(KEY, LABEL, "split", *features))

@@ -81,11 +81,26 @@ def account_aggregates(
     )
 
 
-def build_master(accounts: DataFrame, aggregates: DataFrame) -> DataFrame:
+def combine_aggregates(parts: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Each account's aggregates from those of disjoint parts of its transactions.
+
+    A part's ``n_unique_descriptions`` must count only descriptions that no other part counts.
+    """
+    derived = derived_measures(as_of)
+    extremes = {"max_abs_amount": F.max, "first_tx_date": F.min, "last_tx_date": F.max}
+    merged = [
+        extremes.get(name, F.sum)(name).alias(name)
+        for name in AGGREGATE_COLUMNS
+        if name not in derived
+    ]
+    return parts.groupBy(KEY).agg(*merged).withColumns(derived).select(KEY, *AGGREGATE_COLUMNS)
+
+
+def build_master(accounts: DataFrame, aggregates: DataFrame, how: str = "left") -> DataFrame:
     """Every account with its aggregates; one without postings gets zero counts and totals.
 
     Aggregates of unknown accounts fall away here, so their postings need not be screened out
-    first, which would cost a join of the largest table.
+    first, which would cost a join of the largest table. An inner join gives active accounts only.
     """
     zeroed = [name for name in aggregates.columns if name not in (KEY, *_NULL_WHEN_INACTIVE)]
-    return accounts.join(aggregates, KEY, "left").fillna(0, subset=zeroed)
+    return accounts.join(aggregates, KEY, how).fillna(0, subset=zeroed)

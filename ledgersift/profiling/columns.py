@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.codegen import array_literal
 from ledgersift.functions.numeric import stable, sum_if
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.ordered import running_totals
@@ -102,7 +103,7 @@ def feature_correlations(rows: DataFrame, key: str, features: Sequence[str]) ->
 
     measured = (
         _values_and_ranks(rows, key, features)
-        .withColumn("pair", F.explode(F.expr(f"array({', '.join(map(str, pairs))})")))
+        .withColumn("pair", F.explode(array_literal(pairs)))
         .select(
             "pair",
             F.col("values")[first].alias("a"),

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,7 +37,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """``checkpoint``, also returning an aggregate of the rows at no extra pass."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    """``checkpoint``, also returning an aggregate of the stored rows."""
+    stored = checkpoint(rows)
+    return stored, stored.select(measure).collect()[0][0]
