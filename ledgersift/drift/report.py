@@ -20,7 +20,8 @@ def drift_report(
 ) -> DataFrame:
     """One row per quarter, feature and test: ``ks`` and ``psi`` for numbers, else ``chi2``.
 
-    Accounts whose ``day`` lies before ``baseline_end`` are the baseline.
+    Accounts whose ``day`` lies before ``baseline_end`` are the baseline. Without any, there
+    is nothing to report.
     """
     quarter = period_after(day, baseline_end, "quarter").alias("quarter")
     rows = checkpoint(accounts.dropna(subset=[day]).select(quarter, *features.names))
@@ -43,7 +44,7 @@ def drift_report(
     )
     is_unstable = (F.col("test_name") == "psi") & (F.col("statistic") > PSI_LIMIT)
     drifted = F.coalesce(is_unstable | (F.col("p_value") < SIGNIFICANCE), F.lit(False))
-    return report.withColumn("drifted", drifted)
+    return report.where(F.col("n_baseline") > 0).withColumn("drifted", drifted)
 
 
 def write_drift_report(
