@@ -9,10 +9,8 @@ from ledgersift.explain.importance import shapley_importance
 from ledgersift.explain.shapley import explain_trees, one_row_per_feature
 from ledgersift.functions.numeric import stable
 from ledgersift.models.classifiers import BoostedTrees
-from ledgersift.models.export import constant_boosted_tree, export_trees
-from ledgersift.models.inputs import Features
-from ledgersift.models.jobs import fit_on_train_split
-from ledgersift.models.trees import BOOSTED, trees_table
+from ledgersift.models.jobs import fit_auditable_trees
+from ledgersift.models.trees import BOOSTED
 from ledgersift.schema import KEY
 from ledgersift.sources.tables import write_table
 
@@ -25,14 +23,7 @@ def train_and_explain(
     Writes the ``model``, its ``trees`` with tests, covers and leaf values, the ``explanations``
     and each feature's ``importance``.
     """
-    spark = accounts.sparkSession
-    train, model = fit_on_train_split(accounts, Features(features), settings, output_dir)
-    if train.has_both_classes:
-        trees = export_trees(spark, model, f"{output_dir}/model", features)
-    else:
-        trees = [constant_boosted_tree(train.constant_score(settings))]
-    write_table(trees_table(spark, trees), f"{output_dir}/trees.parquet")
-
+    model, trees = fit_auditable_trees(accounts, features, settings, output_dir)
     rounded = accounts.select(KEY, *(stable(F.col(name)).alias(name) for name in features))
     explained = explain_trees(model.score(rounded), trees, features).drop(*features)
     explained = write_table(explained, f"{output_dir}/explanations.parquet")

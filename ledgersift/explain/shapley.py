@@ -18,7 +18,7 @@ from ledgersift.explain.leaf_games import Condition, LeafGame, contributions
 from ledgersift.models.linear import LinearModel
 from ledgersift.models.trees import Node, Tree, feature_array, features_tested, with_risk_score
 from ledgersift.schema import KEY
-from ledgersift.sources.scratch import checkpoint_and_measure
+from ledgersift.sources.scratch import checkpoint
 
 # Executors then need NumPy and Arrow, but not this package.
 cloudpickle.register_pickle_by_value(leaf_games)
@@ -45,10 +45,9 @@ def _explained(
 def explain_linear(accounts: DataFrame, model: LinearModel) -> DataFrame:
     """Shapley values for independent features, against the mean of these very accounts."""
     features = [term.feature for term in model.terms]
-    rows, means = checkpoint_and_measure(
-        accounts.select(KEY, *features),
-        F.array(*(F.coalesce(F.avg(term.standardised()), F.lit(0.0)) for term in model.terms)),
-    )
+    rows = checkpoint(accounts.select(KEY, *features))
+    n, *sums = rows.agg(F.count("*"), *(F.sum(term.standardised()) for term in model.terms)).first()
+    means = [total / n if n else 0.0 for total in sums]
     centred = list(zip(model.terms, means, strict=True))
     effects = [term.weight * (term.standardised() - mean) for term, mean in centred]
     base_value = model.intercept + sum(term.weight * mean for term, mean in centred)

@@ -5,26 +5,29 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import STABLE_PLACES
+from ledgersift.models.classifiers import BoostedTrees, DecisionTree
 from ledgersift.models.inputs import MISSING
-from ledgersift.models.training import RiskModel
+from ledgersift.models.training import RiskModel, TrainingSet
 from ledgersift.models.trees import BOOSTED, SINGLE_TREE, Node, Tree
 
 
 def export_trees(
-    spark: SparkSession, model: RiskModel, saved_at: str, features: Sequence[str]
+    train: TrainingSet, settings: DecisionTree | BoostedTrees, model: RiskModel, saved_at: str
 ) -> list[Tree]:
-    """The trees of a model over numeric ``features``, read from the folder it was saved to.
+    """The trees of a model over numeric features, read from the folder it was saved to.
 
     The saved form is the only public access that PySpark gives to a tree's nodes. Boosted leaves
     hold log-odds and a single tree's leaves hold shares of positives. Covers count training rows.
     The tests apply to ``stable`` feature values, as the model's own do.
     """
+    if not train.has_both_classes:
+        return [_single_leaf(train, settings)]
     fitted = model.classifier
-    saved = spark.read.parquet(f"{saved_at}/stages/*_{fitted.uid}/data")
+    saved = train.spark.read.parquet(f"{saved_at}/stages/*_{fitted.uid}/data")
     if isinstance(fitted, GBTClassificationModel):
         # Spark's boosted margin is half the log-odds.
         name, scales = BOOSTED, [2 * weight for weight in fitted.treeWeights]
@@ -35,10 +38,17 @@ def export_trees(
 
     nodes: dict[int, dict[int, Node]] = defaultdict(dict)
     for row in saved.collect():
-        nodes[row.treeID][row.id] = _node(row, features, scales[row.treeID])
+        nodes[row.treeID][row.id] = _node(row, train.features.numeric, scales[row.treeID])
     return [Tree(tree_id, name, nodes[tree_id]) for tree_id in sorted(nodes)]
 
 
+def _single_leaf(train: TrainingSet, settings: DecisionTree | BoostedTrees) -> Tree:
+    name, value = SINGLE_TREE, train.constant_score(settings)
+    if isinstance(settings, BoostedTrees):
+        name, value = BOOSTED, math.log(value / (1 - value))
+    return Tree(0, name, {0: Node(0, cover=max(train.n_accounts, 1), leaf_value=value)})
+
+
 def _node(saved: Row, features: Sequence[str], scale: float) -> Node:
     if saved.leftChild < 0:
         return Node(saved.id, cover=saved.rawCount, leaf_value=scale * saved.prediction)
@@ -58,8 +68,3 @@ def _round_down(threshold: float) -> float:
     """The short threshold that parts rounded values exactly as the given one does."""
     rounded = round(threshold, STABLE_PLACES)
     return rounded if rounded <= threshold else round(rounded - 10**-STABLE_PLACES, STABLE_PLACES)
-
-
-def constant_boosted_tree(probability: float) -> Tree:
-    """A boosted model of one leaf, which gives every account the same probability."""
-    return Tree(0, BOOSTED, {0: Node(0, leaf_value=math.log(probability / (1 - probability)))})

@@ -16,7 +16,7 @@ from ledgersift.models.export import export_trees
 from ledgersift.models.inputs import Features
 from ledgersift.models.linear import INTERCEPT
 from ledgersift.models.training import RiskModel, TrainingSet, scores_in_rows
-from ledgersift.models.trees import SINGLE_TREE, Node, Tree, trees_table
+from ledgersift.models.trees import Tree, trees_table
 from ledgersift.schema import KEY, LABEL
 from ledgersift.sources.scratch import checkpoint
 from ledgersift.sources.tables import small_table, write_table
@@ -94,23 +94,26 @@ def logistic_coefficients(accounts: DataFrame, features: Sequence[str], penalty:
     )
 
 
+def fit_auditable_trees(
+    accounts: DataFrame,
+    features: Sequence[str],
+    settings: DecisionTree | BoostedTrees,
+    output_dir: str,
+) -> tuple[RiskModel, list[Tree]]:
+    """``fit_on_train_split``, also writing every test, cover and leaf value to ``trees``."""
+    train, model = fit_on_train_split(accounts, Features(features), settings, output_dir)
+    trees = export_trees(train, settings, model, f"{output_dir}/model")
+    write_table(trees_table(train.spark, trees), f"{output_dir}/trees.parquet")
+    return model, trees
+
+
 def score_with_rules(
     accounts: DataFrame, features: Sequence[str], settings: DecisionTree, output_dir: str
 ) -> DataFrame:
-    """Fit one tree on the train split; add each account's ``leaf``, ``rule`` and ``risk_score``.
-
-    Besides the ``model``, the tree is written to ``trees.parquet`` for audit.
-    """
-    spark = accounts.sparkSession
-    train, model = fit_on_train_split(accounts, Features(features), settings, output_dir)
-    if train.has_both_classes:
-        (tree,) = export_trees(spark, model, f"{output_dir}/model", features)
-    else:
-        tree = Tree(0, SINGLE_TREE, {0: Node(0, leaf_value=train.constant_score(settings))})
-    write_table(trees_table(spark, [tree]), f"{output_dir}/trees.parquet")
-
+    """Fit one tree on the train split; add each account's ``leaf``, ``rule`` and ``risk_score``."""
+    _, trees = fit_auditable_trees(accounts, features, settings, output_dir)
     rounded = accounts.withColumns({name: stable(F.col(name)) for name in features})
-    return with_leaves(rounded, [tree]).select(
+    return with_leaves(rounded, trees).select(
         *accounts.columns,
         F.col("leaf_node").alias("leaf"),
         "rule",

@@ -61,6 +61,7 @@ class TrainingSet:
     """
 
     def __init__(self, accounts: DataFrame, features: Features):
+        self.spark = accounts.sparkSession
         self.features = features
         self._rows = labelled(accounts).select(KEY, LABEL, *features.names)
         counts = self._rows.select(F.count("*"), F.count_if(F.col(LABEL) == 1))
@@ -104,7 +105,7 @@ class TrainingSet:
         key makes the model depend on the training rows alone, not on how they were stored.
         """
         if standardise not in self._prepared:
-            cores = self._rows.sparkSession.sparkContext.defaultParallelism
+            cores = self.spark.sparkContext.defaultParallelism
             n_tasks = max(
                 min(cores, math.ceil(self.n_accounts / MIN_ROWS_PER_TASK)),
                 math.ceil(self.n_accounts / MAX_ROWS_PER_TASK),

@@ -2,17 +2,25 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from ledgersift.plans import drift, evaluation, explain, features, models, preprocessing, profiling
 
+Queries = dict[str, Callable[..., DataFrame]]
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Each public function of the query modules, under its own name."""
+
+def queries_of(module: ModuleType) -> Queries:
+    """The public functions that a module defines, each under its own name."""
     return {
         name: function
-        for module in (preprocessing, profiling, features, models, evaluation, explain, drift)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> Queries:
+    """The queries of all areas."""
+    modules = (preprocessing, profiling, features, models, evaluation, explain, drift)
+    return {name: query for module in modules for name, query in queries_of(module).items()}

@@ -55,11 +55,15 @@ def by_key(rows, *names):
 
 
 def sql_records(name, data_dir):
+    return duckdb_records(duckdb_sql(name), data_dir)
+
+
+def duckdb_records(statement, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
-        result = connection.sql(duckdb_sql(name))
+        result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
@@ -92,3 +96,18 @@ def pairwise_auc(rows, score="risk_score"):
     positive = np.array([row[score] for row in rows if row["label"] == 1])
     negative = np.array([row[score] for row in rows if row["label"] == 0])
     return float((np.sign(positive[:, None] - negative).mean() + 1) / 2)
+
+
+def satisfies(account, rule):
+    """Whether an account meets a rule, read the way a person would read it."""
+
+    def meets(test):
+        feature, relation, operand = test.strip("()").split(" ", 2)
+        value = account[feature]
+        if relation == "is":
+            return (value is None) == (operand == "null")
+        if value is None:
+            return operand.endswith(" or null")
+        return (value <= float(operand.split()[0])) == (relation == "<=")
+
+    return rule == "all accounts" or all(map(meets, rule.split(" AND ")))
