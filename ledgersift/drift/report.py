@@ -1,6 +1,5 @@
 """The drift job: which account features differ between the training period and later quarters."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.codegen import array_literal
+from ledgersift.functions.expressions import array_literal
 from ledgersift.models.inputs import MISSING
 from ledgersift.models.trees import Node, Tree, feature_array, features_tested, leaf_reached
 from ledgersift.operators.lookup import lookup

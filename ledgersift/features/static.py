@@ -36,12 +36,12 @@ def with_kyc_features(accounts: DataFrame) -> DataFrame:
             "born_elsewhere": F.lower("pais_de_nacimiento") != nationality,
             "lives_elsewhere": F.lower("pais_residencia_ok") != nationality,
             "n_missing": sum(F.col(name).isNull().cast("int") for name in declared),
-            "profession": tidy_and_repair(F.col("profesion")),
-            "stated_income": parse_number(F.col("ingresos")),
+            "profession": tidy_and_repair("profesion"),
+            "stated_income": parse_number("ingresos"),
         }
     ).withColumns(
         {
-            "profession": F.upper(null_if_placeholder(F.col("profession"))),
+            "profession": F.upper(null_if_placeholder("profession")),
             "stated_income": F.when(income >= 0, income),
         }
     )

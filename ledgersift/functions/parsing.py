@@ -1,11 +1,9 @@
-"""Dates and numbers from text. Bad values become null, with or without ANSI mode."""
-
-import math
+"""Dates and numbers from a named text column. Bad values become null, also in ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgersift.functions.codegen import compiled_apart
+from ledgersift.functions.expressions import long_expression, quoted
 
 # First and last day that nanosecond timestamps can hold. Days outside, such as the
 # "never" marker 99991231, would break downstream pandas users and are treated as invalid.
@@ -15,23 +13,34 @@ LAST_DAY = 22620411
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 
-def parse_compact_date(value: Column) -> Column:
+def parse_compact_date(column: str) -> Column:
     """A date from exactly eight digits, YYYYMMDD.
 
-    A cast is faster than a date formatter, and depends on neither the session's time zone nor
-    its parser policy.
+    Days that every month has are worked out by arithmetic, and only the others need a cast that
+    can refuse them. Both are faster than a date formatter, and depend on neither the session's
+    time zone nor its parser policy.
     """
-    text = value.cast("string")
-    in_range = (F.octet_length(text) == 8) & text.try_cast("int").between(FIRST_DAY, LAST_DAY)
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return compiled_apart(F.when(in_range, dashed.try_cast("date")))
-
-
-def parse_number(value: Column) -> Column:
+    text = f"string({quoted(column)})"
+    digits = f"try_cast({text} AS int)"
+    year, month, day = f"{digits} div 10000", f"{digits} div 100 % 100", f"{digits} % 100"
+    return long_expression(f"""
+        CASE
+            WHEN {digits} < {FIRST_DAY} OR {digits} > {LAST_DAY} OR octet_length({text}) != 8
+                THEN NULL
+            WHEN {month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= 28
+                THEN make_date({year}, {month}, {day})
+            ELSE try_cast({year} || '-' || {month} || '-' || {day} AS date)
+        END
+    """)
+
+
+def parse_number(column: str) -> Column:
     """A finite double from an ASCII decimal with optional sign, point, exponent and padding.
 
     A bare cast would also accept ``NaN``, ``Infinity``, hexadecimal and suffixes such as ``1d``.
     """
-    text = value.cast("string")
-    number = text.try_cast("double")
-    return F.when((number > -math.inf) & (number < math.inf) & text.rlike(_DECIMAL), number + 0.0)
+    text = f"string({quoted(column)})"
+    number = f"try_cast({text} AS double)"
+    is_valid = f"abs({number}) < double('Infinity') AND {text} RLIKE r'{_DECIMAL}'"
+    # Adding zero turns a negative zero into the ordinary one.
+    return F.expr(f"IF({is_valid}, {number} + 0D, NULL)")

@@ -1,13 +1,11 @@
-"""Tidying, repairing and classifying text."""
+"""Tidying, repairing and classifying the text in a named column."""
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgersift.functions.codegen import compiled_apart
+from ledgersift.functions.expressions import long_expression, quoted, sql_list, sql_literal
 
 # Unicode white space and the four ASCII separator controls.
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
@@ -20,56 +18,67 @@ _WINDOWS_SYMBOLS = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
 _SAME_BYTES_IN_LATIN_1 = _WINDOWS_SYMBOLS.encode("cp1252").decode("latin-1")
 
 
-def _is_plain(text: Column) -> Column:
-    """Printable ASCII and accented letters with single spaces: nothing to collapse or repair.
+def _unless_plain(text: str, rewritten: str) -> Column:
+    """``rewritten``, or just the trimmed text if that has nothing to collapse or repair.
 
-    Nearly all values pass this test, which costs less than half of rewriting them.
+    Nearly all values are printable ASCII and accented letters with single spaces, and testing
+    for that costs less than half of rewriting them.
     """
-    return text.rlike(r"\A[ -~\xC0-\xFF]*+\z") & ~text.contains("  ")
+    return long_expression(rf"""
+        IF({text} RLIKE r'\A[ -~\xC0-\xFF]*+\z' AND NOT contains({text}, '  '),
+           trim({text}), {rewritten})
+    """)
 
 
-def _collapse(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, WHITE_SPACE + "+", " "))
+def _collapsed(text: str) -> str:
+    return f"trim(regexp_replace({text}, r'{WHITE_SPACE}+', ' '))"
 
 
-def tidy(text: Column) -> Column:
-    """Turn every run of white space into one space and trim the ends."""
-    return compiled_apart(F.when(_is_plain(text), F.trim(text)).otherwise(_collapse(text)))
+def _repaired(text: str) -> str:
+    """Spark has no Windows-1252 encoder, so that code page's symbols go by way of Latin-1."""
+    is_encodable = rf"{text} RLIKE r'\A[\x00-\x7F\xA0-\xFF{_WINDOWS_SYMBOLS}]*+\z'"
+    as_latin_1 = f"translate({text}, {sql_list([_WINDOWS_SYMBOLS, _SAME_BYTES_IN_LATIN_1])})"
+    as_utf_8 = f"try_validate_utf8(string(encode({as_latin_1}, 'ISO-8859-1')))"
+    return f"coalesce(IF({is_encodable}, {as_utf_8}, NULL), {text})"
 
 
-def strip(text: Column) -> Column:
-    """Remove white space of any kind from both ends, leaving the inside alone."""
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+def tidy(column: str) -> Column:
+    """Turn every run of white space into one space and trim the ends."""
+    text = quoted(column)
+    return _unless_plain(text, _collapsed(text))
 
 
-def repair_encoding(text: Column) -> Column:
-    """Undo one misreading of UTF-8 as Windows-1252.
+def tidy_and_repair(column: str) -> Column:
+    """``tidy``, then undo one misreading of UTF-8 as Windows-1252.
 
-    The value stays as it is unless all its characters have a Windows-1252 byte and those bytes
-    are valid UTF-8, so sound text is never harmed. Spark has no Windows-1252 encoder; swapping
-    that code page's symbols for the Latin-1 characters with the same bytes stands in for it.
+    The value stays as tidied unless all its characters have a Windows-1252 byte and those bytes
+    are valid UTF-8, so sound text is never harmed.
     """
-    encodable = text.rlike(rf"\A[\x00-\x7F\xA0-\xFF{_WINDOWS_SYMBOLS}]*+\z")
-    as_bytes = F.encode(F.translate(text, _WINDOWS_SYMBOLS, _SAME_BYTES_IN_LATIN_1), "ISO-8859-1")
-    return F.coalesce(F.when(encodable, F.try_validate_utf8(as_bytes.cast("string"))), text)
+    text = quoted(column)
+    return _unless_plain(text, _repaired(_collapsed(text)))
 
 
-def tidy_and_repair(text: Column) -> Column:
-    """``tidy`` followed by ``repair_encoding``, skipping both for plain text."""
-    repaired = repair_encoding(_collapse(text))
-    return compiled_apart(F.when(_is_plain(text), F.trim(text)).otherwise(repaired))
+def is_blank(column: str) -> Column:
+    """Whether the value is null or nothing but white space."""
+    return F.expr(rf"coalesce({quoted(column)} RLIKE r'\A{WHITE_SPACE}*+\z', true)")
+
+
+def strip(text: Column | str) -> Column:
+    """Remove white space of any kind from both ends, leaving the inside alone."""
+    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
-def null_if_placeholder(text: Column, extra_tokens: Iterable[str] = ()) -> Column:
+def null_if_placeholder(column: str, extra_tokens: Iterable[str] = ()) -> Column:
     """Null where the whole value, in any case, is a placeholder or one of ``extra_tokens``."""
-    tokens = [*PLACEHOLDERS, *(token.lower() for token in extra_tokens)]
-    return F.when(~F.lower(text).isin(tokens), text)
+    text, tokens = quoted(column), [*PLACEHOLDERS, *map(str.lower, extra_tokens)]
+    return F.expr(f"IF(lower({text}) IN ({sql_list(tokens)}), NULL, {text})")
 
 
-def first_matching_rule(text: Column, rules: Mapping[str, Sequence[str]], default: str) -> Column:
-    """The name of the first rule with a keyword anywhere in ``text``, else ``default``."""
+def first_matching_rule(column: str, rules: Mapping[str, Sequence[str]], default: str) -> Column:
+    """The name of the first rule with a keyword anywhere in the text, else ``default``."""
     matches = [
-        F.when(reduce(operator.or_, map(text.contains, keywords)), name)
+        f"IF(contains({quoted(column)}, {sql_literal(keyword)}), {sql_literal(name)}, NULL)"
         for name, keywords in rules.items()
+        for keyword in keywords
     ]
-    return F.coalesce(*matches, F.lit(default))
+    return F.expr(f"coalesce({', '.join([*matches, sql_literal(default)])})")

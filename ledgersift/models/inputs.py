@@ -12,10 +12,11 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.expressions import quoted, sql_literal
 from ledgersift.functions.numeric import STABLE_PLACES
 from ledgersift.operators.ordered import top_per_group
 from ledgersift.operators.quantiles import count_values
-from ledgersift.operators.reshape import numbers_in_rows, quoted, texts_in_rows
+from ledgersift.operators.reshape import numbers_in_rows, texts_in_rows
 
 # What trees see in place of a missing value: so low that they can split it from all real ones.
 MISSING = -1e300
@@ -82,12 +83,12 @@ def _standardised(train: DataFrame, numbers: dict[str, str]) -> list[str]:
 
 
 def _indicators(train: DataFrame, categorical: Sequence[str]) -> list[str]:
-    """SQL for one 0/1 input per frequent value. Values are spelled in hex, so none can inject."""
+    """SQL for one 0/1 input per frequent value."""
     if not categorical:
         return []
     counts = count_values(texts_in_rows(train, [], categorical).dropna(), ["feature"])
     levels = top_per_group(counts, ["feature"], [F.desc("n"), "value"], MAX_LEVELS, "rank")
     return [
-        f"double(string({quoted(name)}) <=> string(X'{value.encode().hex()}'))"
+        f"double(string({quoted(name)}) <=> {sql_literal(value)})"
         for name, value in sorted(levels.select("feature", "value").collect())
     ]

@@ -13,10 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.codegen import sql_literal
+from ledgersift.functions.expressions import quoted, sql_literal
 from ledgersift.models.classifiers import Classifier, DecisionTree
 from ledgersift.models.inputs import Features, fit_input_stages
-from ledgersift.operators.reshape import quoted
 from ledgersift.preprocessing.labels import labelled
 from ledgersift.schema import KEY, LABEL
 from ledgersift.sources.scratch import checkpoint

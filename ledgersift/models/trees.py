@@ -8,9 +8,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.codegen import array_literal, compiled_apart, sql_literal
+from ledgersift.functions.expressions import array_literal, long_expression, quoted, sql_literal
 from ledgersift.functions.numeric import sigmoid
-from ledgersift.operators.reshape import quoted, with_computed_once
+from ledgersift.operators.reshape import with_computed_once
 from ledgersift.schema import KEY
 from ledgersift.sources.tables import small_table
 
@@ -139,7 +139,7 @@ def leaf_reached(tree: Tree, field: Literal["node", "leaf_value"]) -> Column:
     """The number or the value of the leaf in which a row ends up."""
     if len(tree.nodes) > MAX_NESTED_NODES:
         return _walk_down(tree, field)
-    return compiled_apart(F.expr(_nested_conditions(tree, tree.nodes[0], field)))
+    return long_expression(_nested_conditions(tree, tree.nodes[0], field))
 
 
 def margin(trees: Sequence[Tree]) -> Column:

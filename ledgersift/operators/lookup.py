@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from ledgersift.sources.scratch import checkpoint_and_measure
+from ledgersift.functions.expressions import quoted
+from ledgersift.sources.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.ledgersift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -23,15 +24,20 @@ class LookupTable:
     It is broadcast if its measured size is within ``spark.ledgersift.broadcastBytes``. Otherwise
     both sides are shuffled, and the rows of frequent keys are spread over all partitions, each
     of which gets a copy of those keys' entries. Keys must have the same types on both sides, and
-    a null key matches a null key.
+    a null key matches a null key. ``is_stored`` says that the table is cheap to read again as it is.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self._keys = list(keys)
-        self._table, size = checkpoint_and_measure(table, F.sum(_row_bytes(table.schema)))
+        self._table = table if is_stored else checkpoint(table)
+        (size,) = self._table.selectExpr(f"sum({_row_bytes(table.schema)})").first()
         limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self._is_small = (size or 0) <= int(limit)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is in the table."""
+        return self.attach(rows, "semi")
+
     def attach(
         self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None
     ) -> DataFrame:
@@ -63,15 +69,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return LookupTable(table, keys).attach(rows, how)
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """An upper estimate of a row's size in memory."""
-    size = F.lit(16 + 16 * len(schema)).cast("long")
+def _row_bytes(schema: StructType) -> str:
+    """SQL for an upper estimate of a row's size in memory."""
+    sizes = [f"{16 + 16 * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += 8 * F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+            sizes.append(f"8L * coalesce(octet_length(to_json({quoted(field.name)})), 0)")
+    return " + ".join(sizes)
 
 
 def _frequent_values(rows: DataFrame, digest: Column) -> list[int]:
@@ -89,5 +95,6 @@ def _frequent_values(rows: DataFrame, digest: Column) -> list[int]:
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: dict[str, str], how: str) -> DataFrame:
     renamed = {name: f"_right_{name}" for name in keys.values()}
-    matches = [F.col(ours).eqNullSafe(F.col(renamed[theirs])) for ours, theirs in keys.items()]
+    pairs = (f"{quoted(ours)} <=> {quoted(renamed[theirs])}" for ours, theirs in keys.items())
+    matches = F.expr(" AND ".join(pairs))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersift.functions.expressions import quoted
 from ledgersift.operators.lookup import lookup
-from ledgersift.operators.reshape import quoted
 from ledgersift.sources.scratch import checkpoint
 
 _SLICE = "_slice"
@@ -95,8 +95,8 @@ def first_per_key(rows: DataFrame, key: str, position: str, *measures: Column) -
     Positions must be unique. As an aggregation, this shrinks a much-repeated key before the
     shuffle and lets Spark prune the columns that nobody reads.
     """
-    others = [name for name in rows.columns if name != key]
-    firsts = [F.min_by(quoted(name), position).alias(name) for name in others]
+    others = [quoted(name) for name in rows.columns if name != key]
+    firsts = [F.expr(f"min_by({name}, {quoted(position)}) AS {name}") for name in others]
     return rows.groupBy(key).agg(*firsts, *measures)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.codegen import array_literal
+from ledgersift.functions.expressions import array_literal
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.ordered import running_totals
 from ledgersift.sources.scratch import checkpoint_and_measure

@@ -6,10 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quoted(name: str) -> str:
-    """A column name as an identifier that may hold dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
+from ledgersift.functions.expressions import quoted
 
 
 def named(columns: Mapping[str, Column], names: Iterable[str] | None = None) -> list[Column]:
@@ -30,13 +27,13 @@ def texts_in_rows(rows: DataFrame, keep: Sequence[str], features: Sequence[str])
 def _in_rows(
     rows: DataFrame, keep: Sequence[str], features: Sequence[str], value_type: str
 ) -> DataFrame:
-    values = [F.col(quoted(name)).cast(value_type).alias(name) for name in features]
+    values = [F.expr(f"{value_type}({name}) AS {name}") for name in map(quoted, features)]
     return rows.unpivot(list(keep), values, "feature", "value")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of DataFrames that have the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of DataFrames with the same column names, or with nulls for the missing ones."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

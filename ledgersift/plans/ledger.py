@@ -17,6 +17,7 @@ from ledgersift.preprocessing.labels import with_labels
 from ledgersift.preprocessing.transactions import clean_transactions
 from ledgersift.schema import AS_OF, KEY, LABEL
 from ledgersift.sources.scratch import checkpoint
+from ledgersift.sources.tables import read_spread_out
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,11 @@ class Ledger:
     data_dir: str
     as_of: date = AS_OF
 
+    def path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     @cached_property
     def raw_accounts(self) -> DataFrame:
@@ -36,7 +40,7 @@ class Ledger:
 
     @cached_property
     def raw_movements(self) -> DataFrame:
-        return self.table("raw_movements")
+        return read_spread_out(self.spark, self.path("raw_movements"))
 
     @cached_property
     def reviews(self) -> DataFrame:

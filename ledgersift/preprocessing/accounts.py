@@ -33,13 +33,13 @@ def clean_account_records(raw: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Tidy and type every record of the export, dropping none."""
     return (
         conform(raw, ACCOUNTS)
-        .withColumns({name: tidy(F.col(name)) for name in TIDIED_COLUMNS})
+        .withColumns({name: tidy(name) for name in TIDIED_COLUMNS})
         .withColumns(
             {
-                **{name: null_if_placeholder(F.col(name)) for name in PLACEHOLDER_COLUMNS},
+                **{name: null_if_placeholder(name) for name in PLACEHOLDER_COLUMNS},
                 "tipo_de_documento": _correct(F.col("tipo_de_documento"), DOCUMENT_TYPOS),
-                "fecha_de_nacimiento": parse_compact_date(F.col("fecha_de_nacimiento")),
-                BALANCE: parse_number(F.col(BALANCE)),
+                "fecha_de_nacimiento": parse_compact_date("fecha_de_nacimiento"),
+                BALANCE: parse_number(BALANCE),
             }
         )
         .withColumn("age_years", plausible_age(F.col("fecha_de_nacimiento"), as_of))
@@ -63,7 +63,7 @@ def clean_accounts(raw: DataFrame, position: str = "line_no", as_of: date = AS_O
 
 def account_keys(raw: DataFrame) -> DataFrame:
     """The keys of ``clean_accounts``, for jobs that need nothing else of an account."""
-    return conform(raw, ACCOUNTS).select(tidy(F.col(KEY)).alias(KEY)).distinct()
+    return conform(raw, ACCOUNTS).select(tidy(KEY).alias(KEY)).distinct()
 
 
 def null_placeholders(
@@ -74,7 +74,7 @@ def null_placeholders(
     n_present = sum(F.col(name).isNotNull().cast("int") for name in columns)
     return (
         rows.withColumn("n_nulled", n_present)
-        .withColumns({name: tidy(F.col(name)) for name in columns})
-        .withColumns({name: null_if_placeholder(F.col(name), extra_tokens) for name in columns})
+        .withColumns({name: tidy(name) for name in columns})
+        .withColumns({name: null_if_placeholder(name, extra_tokens) for name in columns})
         .withColumn("n_nulled", F.col("n_nulled") - n_present)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import days_between
-from ledgersift.functions.numeric import negative_part, positive_part
+from ledgersift.functions.expressions import quoted, sql_literal
 from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, CATEGORIES, CATEGORY_COUNTS, KEY
 
 # Aggregates that have no meaning for an account without postings. All others are 0 for it.
@@ -24,27 +24,30 @@ _NULL_WHEN_INACTIVE = (
 def flow_measures() -> list[Column]:
     """Aggregates over transactions: their count, the money in and, as a negative, the money out."""
     return [
-        F.count("*").alias("n_transactions"),
-        F.sum(positive_part("signed_amount")).alias("total_credit"),
-        F.sum(negative_part("signed_amount")).alias("total_debit"),
+        F.expr("count(*) AS n_transactions"),
+        F.expr("sum(greatest(signed_amount, 0)) AS total_credit"),
+        F.expr("sum(least(signed_amount, 0)) AS total_debit"),
     ]
 
 
 def category_counts(categories: Sequence[str] = CATEGORIES) -> list[Column]:
     """Aggregates over transactions: one ``n_tx_<category>`` each, whether it occurs or not."""
-    return [F.count_if(F.col("tx_category") == name).alias(f"n_tx_{name}") for name in categories]
+    return [
+        F.expr(f"count_if(tx_category = {sql_literal(name)}) AS {quoted(f'n_tx_{name}')}")
+        for name in categories
+    ]
 
 
 def mergeable_measures(categories: Sequence[str] = CATEGORIES) -> list[Column]:
     """The aggregates whose values for two sets of transactions give the value for both."""
     return [
         *flow_measures(),
-        F.count_if("is_credit").alias("n_credits"),
-        F.count_if("is_debit").alias("n_debits"),
-        F.sum(F.abs("efecbruto")).alias("gross_volume"),
-        F.max(F.abs("efecbruto")).alias("max_abs_amount"),
-        F.min("fecoper").alias("first_tx_date"),
-        F.max("fecoper").alias("last_tx_date"),
+        F.expr("count_if(is_credit) AS n_credits"),
+        F.expr("count_if(is_debit) AS n_debits"),
+        F.expr("sum(abs(efecbruto)) AS gross_volume"),
+        F.expr("max(abs(efecbruto)) AS max_abs_amount"),
+        F.expr("min(fecoper) AS first_tx_date"),
+        F.expr("max(fecoper) AS last_tx_date"),
         *category_counts(categories),
     ]
 
@@ -53,7 +56,7 @@ def derived_measures(as_of: date = AS_OF) -> dict[str, Column]:
     """The aggregates that follow from ``mergeable_measures`` by arithmetic."""
     return {
         "mean_abs_amount": F.try_divide("gross_volume", "n_transactions"),
-        "net_flow": F.col("total_credit") + F.col("total_debit"),
+        "net_flow": F.expr("total_credit + total_debit"),
         "tx_window_days": days_between("first_tx_date", "last_tx_date"),
         "days_since_last_tx": days_between("last_tx_date", F.lit(as_of)),
     }
@@ -87,9 +90,9 @@ def combine_aggregates(parts: DataFrame, as_of: date = AS_OF) -> DataFrame:
     A part's ``n_unique_descriptions`` must count only descriptions that no other part counts.
     """
     derived = derived_measures(as_of)
-    extremes = {"max_abs_amount": F.max, "first_tx_date": F.min, "last_tx_date": F.max}
+    extremes = {"max_abs_amount": "max", "first_tx_date": "min", "last_tx_date": "max"}
     merged = [
-        extremes.get(name, F.sum)(name).alias(name)
+        F.expr(f"{extremes.get(name, 'sum')}({name}) AS {name}")
         for name in AGGREGATE_COLUMNS
         if name not in derived
     ]

@@ -18,14 +18,8 @@ from ledgersift.preprocessing.transactions import (
 )
 from ledgersift.schema import ACCOUNTS, AS_OF, MOVEMENTS
 from ledgersift.sources import deliveries
-from ledgersift.sources.exports import (
-    ACCOUNTS_EXPORT,
-    MOVEMENTS_EXPORT,
-    POSITION,
-    conform,
-    read_export,
-    with_file_position,
-)
+from ledgersift.sources.exports import ACCOUNTS_EXPORT, MOVEMENTS_EXPORT, conform, read_export
+from ledgersift.sources.records import POSITION, steady_splits
 from ledgersift.sources.scratch import checkpoint_and_measure
 from ledgersift.sources.tables import resolve_format, write_table
 
@@ -113,9 +107,10 @@ def preprocess_exports(
     multi_line: bool = True,
 ) -> CleanedTables:
     """Preprocess the two CSV exports in ``raw_dir``. File order decides an account's record."""
-    accounts = with_file_position(read_export(spark, f"{raw_dir}/{ACCOUNTS_EXPORT}", multi_line))
-    movements = read_export(spark, f"{raw_dir}/{MOVEMENTS_EXPORT}", multi_line)
-    return preprocess_tables(accounts, movements, output_dir, table_format, POSITION, as_of)
+    with steady_splits(spark):
+        accounts = read_export(spark, f"{raw_dir}/{ACCOUNTS_EXPORT}", multi_line, with_position=True)
+        movements = read_export(spark, f"{raw_dir}/{MOVEMENTS_EXPORT}", multi_line)
+        return preprocess_tables(accounts, movements, output_dir, table_format, POSITION, as_of)
 
 
 def preprocess_deliveries(

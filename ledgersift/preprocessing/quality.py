@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import sum_if
 from ledgersift.functions.parsing import parse_compact_date, parse_number
-from ledgersift.functions.text import WHITE_SPACE, tidy
+from ledgersift.functions.text import is_blank, tidy
 from ledgersift.operators.reshape import union_all
 from ledgersift.preprocessing.accounts import account_keys, clean_account_records
 from ledgersift.preprocessing.transactions import ORPHAN, known_accounts, screen_postings
-from ledgersift.schema import ACCOUNT_COLUMNS, ACCOUNTS, BALANCE, KEY, MOVEMENTS, Layout
+from ledgersift.schema import ACCOUNTS, ACCOUNT_COLUMNS, BALANCE, KEY, MOVEMENTS, Layout
 from ledgersift.sources.exports import conform, raw_name
 
 # For each typed column, a function that is null on text that it cannot hold.
-_PARSERS: dict[str, Callable[[Column], Column]] = {
+_PARSERS: dict[str, Callable[[str], Column]] = {
     "fecha_de_nacimiento": parse_compact_date,
     "fecoper": parse_compact_date,
     "fecvalor": parse_compact_date,
     BALANCE: parse_number,
     "efecbruto": parse_number,
-    "indcarabo": lambda text: F.when(tidy(text).isin("+", "-"), text),
+    "indcarabo": lambda column: F.when(tidy(column).isin("+", "-"), True),
 }
 
 
@@ -31,26 +31,21 @@ def _counts_in_rows(rows: DataFrame, counts: Mapping[tuple[str, ...], Column]) -
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def _is_missing(text: Column) -> Column:
-    return text.isNull() | text.rlike(rf"\A{WHITE_SPACE}*+\z")
-
-
 def _value_violations(raw: DataFrame, layout: Layout) -> DataFrame:
     counts = {}
     for name in layout.required:
         labels = (f"raw_{layout.kind}", raw_name(layout.header_of(name), layout))
-        text = F.col(name)
-        counts[(*labels, "missing")] = F.count_if(_is_missing(text))
+        counts[(*labels, "missing")] = F.count_if(is_blank(name))
         if name in _PARSERS:
-            is_invalid = _PARSERS[name](text).isNull() & ~_is_missing(text)
+            is_invalid = _PARSERS[name](name).isNull() & ~is_blank(name)
             counts[(*labels, "invalid")] = F.count_if(is_invalid)
     return _counts_in_rows(conform(raw, layout), counts)
 
 
 def validate_raw_values(raw_accounts: DataFrame, raw_movements: DataFrame) -> DataFrame:
     """Count missing and unparseable values in each required column, and repeated account keys."""
-    keys = conform(raw_accounts, ACCOUNTS).where(~_is_missing(F.col(KEY)))
-    n_repeats = F.count("*") - F.count_distinct(tidy(F.col(KEY)))
+    keys = conform(raw_accounts, ACCOUNTS).where(~is_blank(KEY))
+    n_repeats = F.count("*") - F.count_distinct(tidy(KEY))
     reports = [
         _value_violations(raw_accounts, ACCOUNTS),
         _value_violations(raw_movements, MOVEMENTS),

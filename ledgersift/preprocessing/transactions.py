@@ -33,20 +33,22 @@ def screen_postings(raw: DataFrame, known: LookupTable | None = None) -> DataFra
     ``accepted`` and ``rejected`` take it from here. Without ``known``, no posting is an orphan.
     """
     rows = conform(raw, MOVEMENTS)
-    key = {"_key": tidy_and_repair(F.col(KEY))}
+    key = {"_key": tidy_and_repair(KEY)}
     values = {
-        "_day": parse_compact_date(F.col("fecoper")),
-        "_amount": parse_number(F.col("efecbruto")),
+        "_day": parse_compact_date("fecoper"),
+        "_amount": parse_number("efecbruto"),
     }
     if known is None:
         rows = with_computed_once(rows, key | values).withColumn("_known", F.lit(True))
     else:
         rows = with_computed_once(known.attach(rows.withColumns(key), on=["_key"]), values)
-    reason = (
-        F.when(F.col("_known").isNull(), ORPHAN)
-        .when(F.col("_day").isNull(), BAD_DATE)
-        .when(F.col("_amount").isNull(), BAD_AMOUNT)
-    )
+    reason = F.expr(f"""
+        CASE
+            WHEN _known IS NULL THEN '{ORPHAN}'
+            WHEN _day IS NULL THEN '{BAD_DATE}'
+            WHEN _amount IS NULL THEN '{BAD_AMOUNT}'
+        END
+    """)
     return rows.withColumn("reason", reason).drop("_known")
 
 
@@ -57,9 +59,9 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def accepted(screened: DataFrame, rules: Rules = CATEGORY_RULES) -> DataFrame:
     """The kept postings, typed, signed and categorised."""
-    cleaned = {name: tidy_and_repair(F.col(name)) for name in TEXT_COLUMNS if name != KEY}
+    cleaned = {name: tidy_and_repair(name) for name in TEXT_COLUMNS if name != KEY}
     cleaned |= {name: F.col(screened_name) for name, screened_name in _SCREENED.items()}
-    cleaned["fecvalor"] = parse_compact_date(F.col("fecvalor"))
+    cleaned["fecvalor"] = parse_compact_date("fecvalor")
     kept = screened.where(F.col("reason").isNull()).withColumns(cleaned)
     return with_category(with_direction(kept.drop("reason", *_SCREENED.values())), rules)
 
@@ -82,20 +84,17 @@ def with_direction(postings: DataFrame) -> DataFrame:
     The indicator decides the sign, since the amount's own is unreliable. A posting without a
     known direction moves no money.
     """
-    is_credit, is_debit = (F.col("indcarabo").eqNullSafe(sign) for sign in "+-")
-    direction = is_credit.cast("int") - is_debit.cast("int")
+    flags = {"is_credit": F.expr("indcarabo <=> '+'"), "is_debit": F.expr("indcarabo <=> '-'")}
     # Adding zero turns a negative zero into the ordinary one.
-    signed_amount = direction * F.abs("efecbruto") + 0.0
-    return postings.withColumns(
-        {"signed_amount": signed_amount, "is_credit": is_credit, "is_debit": is_debit}
-    )
+    signed = "CASE indcarabo WHEN '+' THEN 1 WHEN '-' THEN -1 ELSE 0 END * abs(efecbruto) + 0D"
+    return postings.withColumns({"signed_amount": F.expr(signed), **flags})
 
 
 def with_category(postings: DataFrame, rules: Rules = CATEGORY_RULES) -> DataFrame:
     """Add ``tx_category`` from the first rule with a keyword in the description, in any case."""
     capitals = {name: [word.upper() for word in keywords] for name, keywords in rules.items()}
     return postings.withColumn("tx_category", F.upper("desmovefec")).withColumn(
-        "tx_category", first_matching_rule(F.col("tx_category"), capitals, OTHER_CATEGORY)
+        "tx_category", first_matching_rule("tx_category", capitals, OTHER_CATEGORY)
     )
 
 
@@ -103,12 +102,12 @@ def normalize_text(raw: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Dat
     """The text columns tidied and repaired, with the number of repaired values per row."""
     both = raw.select(
         *(F.col(name).alias(f"_raw_{name}") for name in columns),
-        *(tidy_and_repair(F.col(name)).alias(name) for name in columns),
+        *(tidy_and_repair(name).alias(name) for name in columns),
     )
     n_repaired = 0
     for name in columns:
-        before, after = F.col(f"_raw_{name}"), F.col(name)
-        n_repaired += F.when((after != before) & (after != tidy(before)), 1).otherwise(0)
+        before, after = f"_raw_{name}", F.col(name)
+        n_repaired += F.when((after != F.col(before)) & (after != tidy(before)), 1).otherwise(0)
     return both.select(*columns, n_repaired.alias("n_repaired"))
 
 
@@ -116,16 +115,16 @@ def parse_values(raw: DataFrame) -> DataFrame:
     """Every posting's dates, amount and direction, with null for what does not parse."""
     typed = raw.select(
         KEY,
-        parse_compact_date(F.col("fecoper")).alias("fecoper"),
-        parse_compact_date(F.col("fecvalor")).alias("fecvalor"),
-        parse_number(F.col("efecbruto")).alias("efecbruto"),
-        tidy(F.col("indcarabo")).alias("indcarabo"),
+        parse_compact_date("fecoper").alias("fecoper"),
+        parse_compact_date("fecvalor").alias("fecvalor"),
+        parse_number("efecbruto").alias("efecbruto"),
+        tidy("indcarabo").alias("indcarabo"),
     )
     return with_direction(typed).drop("indcarabo")
 
 
 def categorize_descriptions(raw: DataFrame, rules: Rules = CATEGORY_RULES) -> DataFrame:
     """Each distinct cleaned description with its category and number of postings."""
-    description = tidy_and_repair(F.col("desmovefec")).alias("desmovefec")
+    description = tidy_and_repair("desmovefec").alias("desmovefec")
     counts = raw.groupBy(description).agg(F.count("*").alias("n_rows"))
     return with_category(counts, rules).select("desmovefec", "tx_category", "n_rows")

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.codegen import array_literal
+from ledgersift.functions.expressions import array_literal
 from ledgersift.functions.numeric import stable, sum_if
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.ordered import running_totals

@@ -4,13 +4,12 @@ A batch is a folder of its own. Writing it again replaces it, which makes replay
 it is visible only once Spark has marked it complete. Each table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgersift.operators.lookup import LookupTable
-from ledgersift.sources.scratch import checkpoint
 from ledgersift.sources.tables import matching_paths, write_table
 
 # A keyed table is rewritten whole in every batch whose number is a multiple of this, so that a
@@ -19,6 +18,8 @@ REWRITE_EVERY = 16
 
 _VERSION = "_version"
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class BatchedTable:
     """An append-only table."""
@@ -26,6 +27,7 @@ class BatchedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._schema: StructType | None = None
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, optionally only those below ``before``."""
@@ -38,6 +40,7 @@ class BatchedTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch and return them as stored."""
+        self._schema = rows.schema
         return write_table(rows, f"{self.path}/batch={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -47,7 +50,27 @@ class BatchedTable:
     def _read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"no complete batch has been written to {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+
+
+class TotalsTable(BatchedTable):
+    """Sums by keys that the calendar bounds, so that each batch can hold the whole table."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._read(self.batches(before)[-1:])
+
+    def plus(self, totals: DataFrame, batch: int) -> DataFrame:
+        """The table as it stood before ``batch``, with that batch's ``totals`` added."""
+        if self.is_empty(batch):
+            return totals
+        sums = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in self.keys]
+        stored = self.read(batch).select(*totals.columns)
+        return totals.unionByName(stored).groupBy(*self.keys).agg(*sums)
 
 
 class KeyedTable(BatchedTable):
@@ -64,22 +87,15 @@ class KeyedTable(BatchedTable):
             rows = self._latest(self._read(self._live_batches(batch)).unionByName(rows))
         return super().write(rows, batch).where(F.col(_VERSION) == batch).drop(_VERSION)
 
-    def read(self, before: int | None = None, only: LookupTable | None = None) -> DataFrame:
-        """The latest row of each key. Rows that ``only`` lacks are skipped before any shuffle."""
+    def read(self, before: int | None = None, only: RowFilter | None = None) -> DataFrame:
+        """The latest row of each key. ``only`` picks keys before anything is shuffled."""
         batches = self._live_batches(before)
-        versions = self._read(batches)
-        if only is not None:
-            versions = only.attach(versions, "semi")
+        versions = only(self._read(batches)) if only else self._read(batches)
         return (self._latest(versions) if len(batches) > 1 else versions).drop(_VERSION)
 
-    def added_to(self, totals: DataFrame, batch: int) -> DataFrame:
-        """A batch's ``totals`` plus what the table held for the same keys before that batch."""
-        if self.is_empty(batch):
-            return totals
-        totals = checkpoint(totals)
-        stored = self.read(batch, only=LookupTable(totals.select(*self.keys), self.keys))
-        sums = [F.sum(name).alias(name) for name in totals.columns if name not in self.keys]
-        return totals.unionByName(stored.select(*totals.columns)).groupBy(*self.keys).agg(*sums)
+    def stored_keys(self, before: int) -> DataFrame:
+        """The table's keys before a batch, some perhaps more than once. Needs no shuffle."""
+        return self._read(self._live_batches(before)).select(*self.keys)
 
     def _live_batches(self, before: int | None) -> list[int]:
         """The last whole rewrite and all after it. Earlier batches may be archived."""

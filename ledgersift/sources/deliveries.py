@@ -11,22 +11,20 @@ from pyspark.sql import functions as F
 from ledgersift.functions.text import strip
 from ledgersift.operators.reshape import with_computed_once
 from ledgersift.schema import ACCOUNTS, MOVEMENTS, Layout
-from ledgersift.sources.exports import POSITION, unused_names
+from ledgersift.sources.exports import unused_names
+from ledgersift.sources.records import INSIDE_QUOTES, POSITION, ends_inside_quotes
 from ledgersift.sources.scratch import checkpoint
 
 OK = "ok"
 MAX_UNKNOWN_COLUMNS = 100
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
+_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^;]*+'
-_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:;{_CLOSED_FIELD})*+\z"
 
 
 def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
+    parts = rf'(?s)\A"({INSIDE_QUOTES})"?+(.*+)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
     return F.when(field.startswith('"'), unquoted).otherwise(field)
@@ -56,9 +54,8 @@ def _inspect(files: DataFrame) -> DataFrame:
     """Each file's trimmed ``header``, data ``records``, ``missing`` names and ``status``."""
     text, lines, header = F.col("csv_text"), F.col("lines"), F.col("header")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    is_malformed = ~F.try_element_at(lines, F.lit(-1)).rlike(_CLOSED_RECORD) | F.exists(
-        "records", lambda record: F.size(record) > F.size(header)
-    )
+    is_cut_off = ends_inside_quotes(F.try_element_at(lines, F.lit(-1)))
+    is_malformed = is_cut_off | F.exists("records", lambda record: F.size(record) > F.size(header))
     return (
         files.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
         .withColumn("header", F.transform(_fields(F.get(lines, 0)), strip))

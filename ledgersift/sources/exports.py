@@ -5,46 +5,46 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.operators.reshape import quoted
+from ledgersift.functions.expressions import quoted
 from ledgersift.schema import ACCOUNTS, Layout
-from ledgersift.sources.tables import CSV_OPTIONS
+from ledgersift.sources.records import POSITION, file_position, read_records
+from ledgersift.sources.tables import CSV_OPTIONS, count_files
 
 # The names under which the two exports are delivered.
 ACCOUNTS_EXPORT = "mulas.csv"
 MOVEMENTS_EXPORT = "movimientos.csv"
 
 SEPARATOR = ";"
-POSITION = "_position"
+
+# Spark's reader takes a file with quoted line breaks in one task, which is fine up to this size.
+MAX_UNSPLIT_BYTES = 32 * 1024 * 1024
 
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job cannot do without."""
 
 
-def read_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, multi_line: bool = True, with_position: bool = False
+) -> DataFrame:
     """Read one CSV file, or a folder of parts with one header, with every column as text.
 
-    Only an empty field is null. Quoted line breaks need ``multi_line``, under which Spark reads
-    each file in one task; without them, switch it off and a file of any size is split.
-    """
-    reader = spark.read.options(**CSV_OPTIONS, sep=SEPARATOR, multiLine=multi_line)
-    records = reader.csv(path)
-    if len(records.inputFiles()) == 1:
-        return records
-    return reader.schema(records.schema).option("enforceSchema", False).csv(path)
-
-
-def with_file_position(records: DataFrame) -> DataFrame:
-    """Add a sortable position in file order to a DataFrame that comes straight from a file scan.
-
-    Row ids alone would not do, because Spark hands out splits by size rather than by position.
+    Only an empty field is null. ``with_position`` adds a ``POSITION`` that sorts in file order.
+    Files of any size are read in parallel. If no field can hold a line break, switching
+    ``multi_line`` off saves large files the first pass of ``read_records``.
     """
-    position = F.struct(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return records.withColumn(POSITION, position)
+    options = {**CSV_OPTIONS, "sep": SEPARATOR}
+    reader = spark.read.options(**options, multiLine=multi_line)
+    rows = reader.csv(path)
+    n_files, largest = count_files(spark, path)
+    if multi_line and largest > MAX_UNSPLIT_BYTES:
+        as_text = {name: str(value) for name, value in options.items()}
+        fields = F.from_csv("record", F.lit(rows.schema.json()), as_text)
+        records = read_records(spark, path, with_position).withColumn("record", fields)
+        return records.select("record.*", *records.columns[1:])
+    if n_files > 1:
+        rows = reader.schema(rows.schema).option("enforceSchema", False).csv(path)
+    return rows.withColumn(POSITION, file_position()) if with_position else rows
 
 
 def raw_name(header: str, layout: Layout) -> str:

@@ -39,30 +39,39 @@ class VelocityAlertStream(PostingStreamJob):
         self._min_outflow_percent = min_outflow_percent
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        days = self._days_of_changed_accounts(rows, batch)
-        self._days.write(days.where("changed").select(*_DAY_KEY, *_TOTALS), batch)
-
         week = account_days().rangeBetween(1 - WINDOW_DAYS, 0)
-        weeks = days.select(
+        weeks = self._days_around_changes(rows, batch).select(
             *_DAY_KEY,
-            *(F.sum(name).over(week).alias(name) for name in _TOTALS),
+            *_TOTALS,
+            F.struct(*(F.sum(name).over(week).alias(name) for name in _TOTALS)).alias("week"),
             F.max("changed").over(week).alias("changed"),
         )
+        judged = self._days.write(weeks.where("changed").drop("changed"), batch)
+
         # Inflows are never taken back, so a week with too few cannot have had an alert before.
-        candidates = weeks.where(F.col("changed") & (F.col("n_inflows") >= self._min_inflows))
+        has_many_inflows = F.col("n_inflows") >= self._min_inflows
+        candidates = judged.select(*_DAY_KEY, "week.*").where(has_many_inflows)
         is_open = F.col("cents_out") * 100 >= F.col("cents_in") * self._min_outflow_percent
-        self.table.write(candidates.drop("changed").withColumn("is_open", is_open), batch)
+        self.table.write(candidates.withColumn("is_open", is_open), batch)
 
-    def _days_of_changed_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Daily totals, this batch included, of the accounts in it; its days are ``changed``."""
+    def _days_around_changes(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Totals of the batch's days, which are ``changed``, and of the stored days near them.
+
+        The rest of an account's history cannot share a week with those days and is not shuffled.
+        """
         arrived = daily_cents(self.cleaned(rows).where(F.col(KEY).isNotNull()))
-        days = checkpoint(arrived.withColumn("changed", F.lit(True)))
+        days = arrived.withColumn("changed", F.lit(True))
         if self._days.is_empty(batch):
             return days
-        stored = self._days.read(batch, only=LookupTable(days.select(KEY).distinct(), [KEY]))
-        both = days.drop("day_number").unionByName(stored.withColumn("changed", F.lit(False)))
-        sums = (F.sum(name).alias(name) for name in _TOTALS)
-        return checkpoint(by_account_and_day(both, *sums, F.max("changed").alias("changed")))
+
+        days = checkpoint(days.drop("day_number"))
+        block = F.floor(F.unix_date("fecoper") / WINDOW_DAYS)
+        blocks = days.select(KEY, F.explode(F.array(block - 1, block, block + 1)).alias("block"))
+        near = LookupTable(blocks.distinct(), [KEY, "block"])
+        stored = self._days.read(batch, lambda old: near.matching(old.withColumn("block", block)))
+        unchanged = stored.select(*_DAY_KEY, *_TOTALS, F.lit(False).alias("changed"))
+        merged = [*(F.sum(name).alias(name) for name in _TOTALS), F.max("changed").alias("changed")]
+        return by_account_and_day(days.unionByName(unchanged), *merged)
 
     def result(self) -> DataFrame:
         return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.operators.lookup import LookupTable
+from ledgersift.operators.reshape import union_all
 from ledgersift.preprocessing.aggregates import build_master, combine_aggregates, mergeable_measures
 from ledgersift.preprocessing.transactions import clean_transactions
 from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, KEY
@@ -30,22 +31,23 @@ class RunningAggregates:
 
     def changed_aggregates(self, transactions: DataFrame, batch: int) -> DataFrame:
         """The lifetime aggregates, as of ``batch``, of the accounts that have postings in it."""
-        postings = transactions.where(F.col(KEY).isNotNull())
-        no_descriptions = F.lit(0).alias("n_unique_descriptions")
-        parts = postings.groupBy(KEY).agg(*mergeable_measures(), no_descriptions)
-        descriptions = postings.select(*_DESCRIPTION_KEY).dropna().distinct()
+        by_description = checkpoint(
+            transactions.where(F.col(KEY).isNotNull())
+            .groupBy(*_DESCRIPTION_KEY)
+            .agg(*mergeable_measures())
+        )
+        parts = [by_description.withColumn("n_unique_descriptions", F.lit(0))]
+        descriptions = by_description.select(*_DESCRIPTION_KEY).dropna()
 
         if not self._table.is_empty(batch):
-            parts = checkpoint(parts)
-            changed = LookupTable(parts.select(KEY), [KEY])
-            seen = self._seen.read(batch, only=changed)
+            changed = LookupTable(by_description.select(KEY).distinct(), [KEY])
+            seen = changed.matching(self._seen.stored_keys(batch))
             descriptions = descriptions.join(seen, _DESCRIPTION_KEY, "anti")
-            stored = self._table.read(batch, only=changed).select(KEY, *AGGREGATE_COLUMNS)
-            parts = parts.unionByName(stored, allowMissingColumns=True)
+            parts.append(self._table.read(batch, changed.matching).select(KEY, *AGGREGATE_COLUMNS))
 
         first_seen = self._seen.write(descriptions, batch)
-        n_new = first_seen.groupBy(KEY).agg(F.count("*").alias("n_unique_descriptions"))
-        return combine_aggregates(parts.unionByName(n_new, allowMissingColumns=True), self._as_of)
+        parts.append(first_seen.withColumn("n_unique_descriptions", F.lit(1)))
+        return combine_aggregates(union_all(parts, fill_missing=True), self._as_of)
 
     def changed_master(self, accounts: DataFrame, transactions: DataFrame, batch: int) -> DataFrame:
         """The master rows that ``batch`` changes; for the table's first batch, all of them."""

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.drift.stability import PSI_LIMIT, stability_index
-from ledgersift.functions.codegen import array_literal
 from ledgersift.functions.dates import days_between, week_start
+from ledgersift.functions.expressions import array_literal
 from ledgersift.functions.numeric import negative_part, positive_part, sum_if
 from ledgersift.preprocessing.aggregates import category_counts
 from ledgersift.schema import CATEGORY_COUNTS
-from ledgersift.sources.batches import KeyedTable
+from ledgersift.sources.batches import TotalsTable
 from ledgersift.streaming.job import PostingStreamJob
 
 
@@ -23,7 +23,7 @@ class WeeklyFlowStream(PostingStreamJob):
     def __init__(self, accounts: DataFrame, output_dir: str, max_delay_days: int = 14):
         super().__init__(accounts, output_dir)
         keys = ["week_start", "tx_category"]
-        self.table = KeyedTable(self.spark, f"{output_dir}/weekly_flows", keys)
+        self.table = TotalsTable(self.spark, f"{output_dir}/weekly_flows", keys)
         self._max_delay_days = max_delay_days
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -38,7 +38,7 @@ class WeeklyFlowStream(PostingStreamJob):
                 sum_if(on_time, negative_part("signed_amount")).alias("total_debit"),
             )
         )
-        self.table.write(self.table.added_to(totals, batch), batch)
+        self.table.write(self.table.plus(totals, batch), batch)
 
 
 class DriftMonitorStream(PostingStreamJob):
@@ -52,7 +52,7 @@ class DriftMonitorStream(PostingStreamJob):
         psi_limit: float = PSI_LIMIT,
     ):
         super().__init__(accounts, output_dir)
-        self.table = KeyedTable(self.spark, f"{output_dir}/weekly_drift", ["week_start"])
+        self.table = TotalsTable(self.spark, f"{output_dir}/weekly_drift", ["week_start"])
         self._expected = self.cleaned(baseline).select(*category_counts()).first()
         self._psi_limit = psi_limit
 
@@ -63,7 +63,7 @@ class DriftMonitorStream(PostingStreamJob):
             .agg(F.count("*").alias("n_rows"), *category_counts())
         )
         psi = stability_index(array_literal(self._expected), F.array(*CATEGORY_COUNTS))
-        weeks = self.table.added_to(counts, batch).withColumn("psi", psi)
+        weeks = self.table.plus(counts, batch).withColumn("psi", psi)
         self.table.write(weeks.withColumn("drifted", F.col("psi") > self._psi_limit), batch)
 
     def result(self) -> DataFrame:

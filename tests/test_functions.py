@@ -3,13 +3,14 @@
 import math
 import random
 import re
-from datetime import date
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import month_ends, month_start, week_start
+from ledgersift.functions.expressions import sql_list
 from ledgersift.functions.numeric import sigmoid, stable, to_cents
 from ledgersift.functions.parsing import parse_compact_date, parse_number
 from ledgersift.functions.tails import chi_squared_tail, kolmogorov_tail
@@ -22,7 +23,8 @@ from tests.support import settings
 def apply(spark, request):
     def results(function, values, value_type="string"):
         rows = small_table(spark, enumerate(values), f"id int, x {value_type}").repartition(2)
-        return [y for _, y in rows.select("id", function(F.col("x"))).sort("id").collect()]
+        x = "x" if value_type in ("string", "int") else F.col("x")
+        return [y for _, y in rows.select("id", function(x)).sort("id").collect()]
 
     with settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield results
@@ -69,6 +71,18 @@ def test_dates(apply):
     assert apply(parse_compact_date, [20240229], "int") == [date(2024, 2, 29)]
 
 
+def test_every_month_and_day_of_a_leap_and_a_common_year(apply):
+    texts = [f"{year}{number:04}" for year in (2024, 2025) for number in range(1400)]
+    days = (date(2024, 1, 1) + timedelta(days=n) for n in range(731))
+    calendar = {f"{day:%Y%m%d}": day for day in days}
+    assert apply(parse_compact_date, texts) == [calendar.get(text) for text in texts]
+
+
+def test_constants_survive_being_written_as_sql(spark):
+    values = ["", "it's", "a\\", "${env:HOME}", "x\ny", "ñ 😀", 0.1 + 0.2, -7, True, date.max, None]
+    assert list(spark.sql(f"SELECT {sql_list(values)}").first()) == values
+
+
 def test_numbers(apply):
     rng, alphabet = random.Random(2), "0019..eE+- \t\x0b\x1cdf,_"
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(7))) for _ in range(4000)]
