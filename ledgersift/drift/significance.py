@@ -27,33 +27,27 @@ def kolmogorov_smirnov(comparison: Comparison) -> DataFrame:
     by all windows instead of being copied for each. Nulls are left out.
     """
     by, period = comparison.by, comparison.period
-    no_period = F.lit(None).cast(comparison.windows.schema[period].dataType)
-    baseline = comparison.baseline.withColumn(period, no_period)
-    # Among equal values, the baseline is counted once ahead of the windows and once behind them.
-    parts = {"up_to": baseline, "window": comparison.windows, "below": baseline}
-    n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
-    merged = union_all(
-        counts.select(
-            *comparison.window_key,
-            "value",
-            F.lit(turn).alias("turn"),
-            *((n * int(weight == own)).alias(weight) for weight in parts),
-        )
-        for turn, (own, counts) in enumerate(parts.items())
+    in_baseline, n = F.col(period).isNull(), F.expr("IF(value IS NULL, 0, n)")
+    merged = union_all([comparison.windows, comparison.baseline], fill_missing=True).select(
+        *comparison.window_key,
+        "value",
+        F.when(in_baseline, n).otherwise(0).alias("baseline"),
+        F.when(in_baseline, 0).otherwise(n).alias("window"),
     )
-    running = running_totals(merged, by, ["value", "turn"], list(parts), {"window": [period]})
+    running = running_totals(merged, by, ["value"], ["baseline", "window"], {"window": [period]})
 
-    def gap(in_baseline: Column, in_window: Column) -> Column:
-        return F.abs(F.try_divide(in_baseline, "total_up_to") - F.try_divide(in_window, "total_window"))
+    def gap(baseline: str, window: str) -> Column:
+        shares = f"try_divide({baseline}, total_baseline) - try_divide({window}, total_window)"
+        return F.abs(F.expr(shares))
 
-    on_value = gap(F.col("cum_up_to"), F.col("cum_window"))
-    just_below = gap(F.col("cum_below"), F.col("cum_window") - F.col("window"))
+    on_value = gap("cum_baseline", "cum_window")
+    just_below = gap("cum_baseline - tied_baseline", "cum_window - window")
     n, m = F.col("n_baseline").cast("double"), F.col("n_window")
     return (
-        running.where(F.col(period).isNotNull())
+        running.where(~in_baseline)
         .groupBy(*comparison.window_key)
         .agg(
-            F.max("total_up_to").alias("n_baseline"),
+            F.max("total_baseline").alias("n_baseline"),
             F.sum("window").alias("n_window"),
             F.max(F.greatest(on_value, just_below)).alias("statistic"),
         )

@@ -6,12 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.drift.comparison import Comparison
-from ledgersift.functions.numeric import sum_if
+from ledgersift.operators.bins import NULL_BIN, N_BINS, decile_edges, with_bins
 from ledgersift.operators.lookup import LookupTable
-from ledgersift.operators.ordered import running_totals
-
-N_BINS = 10
-NULL_BIN = -1
 
 # An index above this is the usual sign of a shift worth acting on.
 PSI_LIMIT = 0.1
@@ -41,39 +37,20 @@ def _array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _decile_edges(comparison: Comparison) -> LookupTable:
-    """Per group, the distinct baseline values at which another tenth is reached, as ``edges``."""
-    counts = comparison.baseline.where(F.col("value").isNotNull())
-
-    def tenths(n: str) -> Column:
-        return F.expr(f"least(({n}) * {N_BINS} div total_n, {N_BINS - 1})")
-
-    edges = (
-        running_totals(counts, comparison.by, ["value"], ["n"])
-        .where(tenths("cum_n") > tenths("cum_n - n"))
-        .groupBy(*comparison.by)
-        .agg(F.sort_array(F.collect_list("value")).alias("edges"))
-    )
-    return LookupTable(edges, comparison.by)
-
-
 def _histograms(counts: DataFrame, edges: LookupTable, key: Sequence[str]) -> DataFrame:
     """``n_rows`` and the array ``counts`` per key: nulls first, then the bins from the lowest."""
-    value = F.col("value")
-    edges_below = " + ".join(f"IF(get(edges, {i}) < value, 1, 0)" for i in range(N_BINS - 1))
-    in_bins = (sum_if(F.col("bin") == number, "n") for number in range(NULL_BIN, N_BINS))
+    in_bins = (f"sum(IF(bin = {number}, n, 0))" for number in range(NULL_BIN, N_BINS))
     return (
-        edges.attach(counts)
-        .withColumn("bin", F.when(value.isNull(), NULL_BIN).otherwise(F.expr(edges_below)))
+        with_bins(counts, edges)
         .groupBy(*key)
-        .agg(F.sum("n").alias("n_rows"), F.array(*in_bins).alias("counts"))
+        .agg(F.sum("n").alias("n_rows"), F.array(*map(F.expr, in_bins)).alias("counts"))
     )
 
 
 def population_stability(comparison: Comparison) -> DataFrame:
     """Each window's ``psi`` against the baseline; null if the baseline has no values to bin by."""
     by, key = list(comparison.by), comparison.window_key
-    edges = _decile_edges(comparison)
+    edges = decile_edges(comparison.baseline, comparison.by)
     expected = _histograms(comparison.baseline, edges, by).toDF(*by, "n_baseline", "expected")
     has_values = F.col("n_baseline") > F.col("expected")[0]
     return (
@@ -91,7 +68,7 @@ def population_stability(comparison: Comparison) -> DataFrame:
 def histograms_over_time(comparison: Comparison) -> DataFrame:
     """Each window's rows per bin, empty bins included. A bin includes its ``upper_edge``."""
     key = comparison.window_key
-    edges = _decile_edges(comparison)
+    edges = decile_edges(comparison.baseline, comparison.by)
     bins = F.sequence(F.lit(NULL_BIN), F.size("edges"))
     in_bin = F.col("counts")[F.col("bin") - NULL_BIN]
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.evaluation.cases import RUN, valid_scores
@@ -39,6 +39,35 @@ def capacity_thresholds(cases: DataFrame, by: Sequence[str], capacities: Sequenc
     )
 
 
+def cost_thresholds(cases: DataFrame, by: Sequence[str], miss_costs: Sequence[int]) -> DataFrame:
+    """The cheapest threshold if a review costs 1 and a missed positive costs ``miss_cost``.
+
+    Its ``n_flagged`` is the capacity worth having. Of equally cheap thresholds the highest is
+    taken, and it is null if reviewing nobody is no dearer.
+    """
+    n_positive, miss_cost = F.col("total_positive"), F.col("miss_cost")
+
+    def choice(threshold: Column, n_flagged: Column, n_missed: Column) -> Column:
+        return F.struct(
+            (n_flagged + miss_cost * n_missed).alias("total_cost"),
+            n_flagged.cast("long").alias("n_flagged"),
+            n_missed.alias("n_missed"),
+            threshold.cast("double").alias("threshold"),
+        )
+
+    tp, fp = at_or_above("positive"), at_or_above("negative")
+    from_here = choice(F.col("score"), tp + fp, n_positive - tp)
+    nobody = choice(F.lit(None), F.lit(0), n_positive)
+    figures = ("threshold", "n_flagged", "n_missed", "total_cost")
+    return (
+        class_counts(cases, by)
+        .withColumn("miss_cost", F.explode(F.lit(sorted(set(miss_costs)))))
+        .groupBy(*by, "miss_cost")
+        .agg(F.min(F.least(from_here, nobody)).alias("best"))
+        .select(*by, "miss_cost", *(f"best.{name}" for name in figures))
+    )
+
+
 def review_queue(
     feed: DataFrame, accounts: DataFrame, transactions: DataFrame, reviews: DataFrame, size: int
 ) -> DataFrame:

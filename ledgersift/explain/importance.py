@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgersift.evaluation.metrics import ranking_metrics
 from ledgersift.explain.shapley import COMPARED_PLACES, one_row_per_feature
 from ledgersift.features.splits import SEED, shuffled
+from ledgersift.functions.numeric import stable
 from ledgersift.models.training import RiskModel
+from ledgersift.operators.bins import by_own_deciles
 from ledgersift.operators.reshape import union_all
 from ledgersift.profiling.columns import for_every_feature
 from ledgersift.schema import KEY, LABEL
@@ -35,6 +37,31 @@ def shapley_importance(explanations: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def shapley_dependence(explained: DataFrame) -> DataFrame:
+    """How each feature's contribution moves with its value, over its deciles and its nulls.
+
+    A wide range of contributions within one bin means that the feature interacts with others.
+    """
+    counts = (
+        one_row_per_feature(explained)
+        .groupBy("feature", stable("feature_value").alias("value"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("contribution").alias("total"),
+            F.min("contribution").alias("lowest"),
+            F.max("contribution").alias("highest"),
+        )
+    )
+    return by_own_deciles(
+        counts,
+        ["feature"],
+        F.sum("n").alias("n_accounts"),
+        (F.sum("total") / F.sum("n")).alias("mean_contribution"),
+        F.min("lowest").alias("min_contribution"),
+        F.max("highest").alias("max_contribution"),
+    )
+
+
 def permutation_importance(
     held_out: DataFrame,
     model: RiskModel,

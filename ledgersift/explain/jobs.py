@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgersift.explain.importance import shapley_importance
 from ledgersift.explain.shapley import explain_trees, one_row_per_feature
@@ -24,7 +23,7 @@ def train_and_explain(
     and each feature's ``importance``.
     """
     model, trees = fit_auditable_trees(accounts, features, settings, output_dir)
-    rounded = accounts.select(KEY, *(stable(F.col(name)).alias(name) for name in features))
+    rounded = accounts.select(KEY, *(stable(name).alias(name) for name in features))
     explained = explain_trees(model.score(rounded), trees, features).drop(*features)
     explained = write_table(explained, f"{output_dir}/explanations.parquet")
     write_table(shapley_importance({BOOSTED: explained}), f"{output_dir}/importance.parquet")

@@ -1,6 +1,7 @@
 """Features of how money moves through an account."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,9 @@ from ledgersift.operators.reshape import named, with_computed_once
 from ledgersift.preprocessing.aggregates import category_counts, flow_measures
 from ledgersift.schema import AS_OF, CATEGORIES, KEY
 
+# Amounts in euros that commonly trigger a check, and that split payments stay just under.
+WATCHED_LIMITS = (1_000, 3_000, 10_000)
+
 # Outflows are matched to inflows within blocks of this many days.
 _BLOCK_DAYS = 16
 # Bands are this much narrower, and reach this much further, than exact logarithms would need.
@@ -72,7 +76,7 @@ def pass_through_features(
     smallest, largest = F.col("smallest"), F.col("largest")
     flows = with_computed_once(
         postings_until(transactions, as_of),
-        {"day": F.unix_date("fecoper"), "cents": to_cents(F.col("signed_amount"))},
+        {"day": F.unix_date("fecoper"), "cents": to_cents("signed_amount")},
     )
     inflows = flows.where(cents > 0).groupBy(KEY, "day", "cents").agg(F.count("*").alias("n"))
     highest_band_served = band(largest, log_range * (1 + _ROUNDING_MARGIN))
@@ -110,10 +114,42 @@ def pass_through_features(
     )
 
 
+def amount_pattern_features(
+    transactions: DataFrame,
+    as_of: date = AS_OF,
+    round_step: int = 50,
+    limits: Sequence[int] = WATCHED_LIMITS,
+    near_percent: int = 90,
+) -> DataFrame:
+    """Signs that an account's amounts were chosen by someone rather than billed.
+
+    These are the shares of its postings with its most frequent amount, with a multiple of
+    ``round_step`` euros, and with at least ``near_percent`` of a limit but less than the limit.
+    """
+
+    def share(condition: str) -> Column:
+        return F.expr(f"sum(IF({condition}, n, 0)) / sum(n)")
+
+    near_limits = (f"cents >= {limit * near_percent} AND cents < {limit * 100}" for limit in limits)
+    return (
+        postings_until(transactions, as_of)
+        .groupBy(KEY, F.abs(to_cents("efecbruto")).alias("cents"))
+        .agg(F.count("*").alias("n"))
+        .groupBy(KEY)
+        .agg(
+            F.sum("n").alias("n_transactions"),
+            F.count("*").alias("n_distinct_amounts"),
+            (F.max("n") / F.sum("n")).alias("top_amount_share"),
+            share(f"cents > 0 AND cents % {round_step * 100} = 0").alias("round_share"),
+            share(" OR ".join(near_limits) or "false").alias("near_limit_share"),
+        )
+    )
+
+
 def daily_cents(transactions: DataFrame) -> DataFrame:
     """Each account and day's ``n_inflows`` and its ``cents_in`` and ``cents_out``, both positive."""
     return by_account_and_day(
-        transactions.withColumn("cents", to_cents(F.col("signed_amount"))),
+        transactions.withColumn("cents", to_cents("signed_amount")),
         F.count_if(F.col("cents") > 0).alias("n_inflows"),
         F.sum(positive_part("cents")).alias("cents_in"),
         F.abs(F.sum(negative_part("cents"))).alias("cents_out"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import days_between
+from ledgersift.functions.expressions import array_literal, sql_literal
 from ledgersift.preprocessing.aggregates import flow_measures
 from ledgersift.schema import KEY
 from ledgersift.sources.tables import read_table, write_table
@@ -19,14 +20,14 @@ def month_end_features(transactions: DataFrame, month_ends: Sequence[date]) -> D
     forward. A description likewise counts at the first snapshot that sees it on the account.
     """
     dates = sorted(set(month_ends))
-    known_on = F.greatest("fecoper", "delivered_on")
+    missed = (f"int(greatest(fecoper, delivered_on) > {sql_literal(day)})" for day in dates)
 
     def date_at(step: Column) -> Column:
-        return F.lit(dates)[step]
+        return array_literal(dates)[step]
 
     step = F.col("step")
-    known = transactions.where(F.col(KEY).isNotNull() & (known_on <= F.lit(dates[-1]))).withColumn(
-        "step", sum((known_on > F.lit(day)).cast("int") for day in dates)
+    known = transactions.withColumn("step", F.expr(" + ".join(missed))).where(
+        F.col(KEY).isNotNull() & (F.greatest("fecoper", "delivered_on") <= F.lit(dates[-1]))
     )
     totals = known.groupBy(KEY, "step").agg(
         *flow_measures(),
@@ -70,12 +71,20 @@ def month_end_features(transactions: DataFrame, month_ends: Sequence[date]) -> D
     )
 
 
-def backfill_month_ends(transactions: DataFrame, month_ends: Sequence[date], path: str) -> DataFrame:
+def backfill_month_ends(
+    transactions: DataFrame,
+    month_ends: Sequence[date],
+    path: str,
+    accounts: DataFrame | None = None,
+) -> DataFrame:
     """Write the given snapshots into a table partitioned by date and return the whole table.
 
-    Snapshots of other dates that the table already holds are left alone.
+    Snapshots of other dates that the table already holds are left alone. Given ``accounts``, only
+    theirs are written, which is cheaper than screening the transactions.
     """
     snapshots = month_end_features(transactions, month_ends)
+    if accounts is not None:
+        snapshots = snapshots.join(accounts, KEY, "semi")
     observation = Observation()
     (
         snapshots.observe(observation, F.min("snapshot_date").alias("first"))

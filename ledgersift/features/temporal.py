@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.features.daily import account_days
 from ledgersift.functions.dates import days_between
+from ledgersift.functions.numeric import stable, sum_if
 from ledgersift.operators.quantiles import median_of_sorted
 from ledgersift.operators.reshape import named
 from ledgersift.schema import AS_OF, BALANCE, KEY
@@ -165,3 +166,28 @@ def daily_balances(daily: DataFrame, accounts: DataFrame) -> DataFrame:
             KEY, "fecoper", "net_amount", (F.col(BALANCE) - moved_since).alias("closing_balance")
         )
     )
+
+
+def balance_features(balances: DataFrame, as_of: date, low_balance: float) -> DataFrame:
+    """Summarise ``daily_balances`` over every day from an account's first posting to ``as_of``.
+
+    A balance counts once for each day that it stood. An account that only forwards money spends
+    most days under ``low_balance``. Accounts whose balance is unknown are left out.
+    """
+    in_order = Window.partitionBy(KEY).orderBy("fecoper")
+    next_change = F.coalesce(F.lead("fecoper").over(in_order), F.date_add(F.lit(as_of), 1))
+    balance, days = F.col("balance"), F.col("days")
+    return (
+        balances.withColumns(
+            {"balance": stable("closing_balance"), "days": days_between("fecoper", next_change)}
+        )
+        .groupBy(KEY)
+        .agg(
+            F.sum(days).alias("n_days"),
+            F.min(balance).alias("min_balance"),
+            F.max(balance).alias("max_balance"),
+            (F.sum(balance * days) / F.sum(days)).alias("mean_balance"),
+            (sum_if(balance < low_balance, days) / F.sum(days)).alias("low_balance_share"),
+        )
+        .dropna(subset=["mean_balance"])
+    )

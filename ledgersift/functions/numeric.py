@@ -3,28 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgersift.functions.expressions import long_expression, quoted
+
 # Sums of doubles differ in their last bits from run to run. Rounding to this many places before
 # comparing, ranking or training makes equal amounts equal again.
 STABLE_PLACES = 6
 
 
-def stable(value: Column) -> Column:
-    """``value`` as a double without summation noise. Whole numbers skip the costly rounding."""
-    number = value.cast("double")
-    return F.when(number == F.rint(number), number).otherwise(F.round(number, STABLE_PLACES))
+def rounded_sql(number: str, places: int) -> str:
+    """SQL for a double rounded with halves away from zero.
+
+    Spark's ``round`` goes through a decimal, which is slow, so it is kept for values near a half.
+    """
+    scaled = f"{number} * 1e{places}"
+    is_clear = f"abs({scaled} - rint({scaled})) < 0.4 AND abs({scaled}) < 1e14"
+    return f"IF({is_clear}, rint({scaled}) / 1e{places} + 0D, round({number}, {places}))"
+
+
+def stable(column: str) -> Column:
+    """A column as a double without summation noise."""
+    return long_expression(rounded_sql(f"double({quoted(column)})", STABLE_PLACES))
 
 
-def to_cents(amount: Column) -> Column:
-    """Whole cents, halves away from zero.
+def to_cents(column: str) -> Column:
+    """An amount in whole cents, halves away from zero.
 
     The cents are doubles, which add up exactly to ninety trillion euros and cannot overflow as
-    integers would on an absurd amount. Only values near half a cent need decimal rounding.
+    integers would on an absurd amount.
     """
-    scaled = amount * 100
-    nearest = F.rint(scaled)
-    return F.when(F.abs(scaled - nearest) < 0.49, nearest).otherwise(
-        F.rint(F.round(amount, 2) * 100)
-    )
+    return F.expr(f"rint({rounded_sql(quoted(column), 2)} * 100)")
 
 
 def positive_part(amount: Column | str) -> Column:

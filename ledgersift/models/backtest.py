@@ -1,13 +1,14 @@
 """Replaying the past with only what was known at the time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.evaluation.metrics import ranking_metrics
 from ledgersift.features.temporal import EARLY_LIFE_DAYS, EARLY_LIFE_FEATURES
+from ledgersift.functions.dates import month_start
 from ledgersift.models.classifiers import Classifier, Logistic
 from ledgersift.models.inputs import Features
 from ledgersift.models.training import RiskModel, TrainingSet, scores_in_rows, side_by_side
@@ -25,10 +26,36 @@ def with_verdicts(early_life: DataFrame, reviews: DataFrame) -> DataFrame:
     return checkpoint(early_life.join(account_labels(reviews), KEY, "left"))
 
 
-def known_before(accounts: DataFrame, day: date) -> DataFrame:
-    """Of ``with_verdicts``: the accounts whose early life ended before ``day``, labelled as then."""
-    is_complete = F.date_add("start_date", EARLY_LIFE_DAYS) <= F.lit(day)
-    return accounts.where(is_complete).withColumn(LABEL, label_known_before(F.lit(day)))
+def known_before(accounts: DataFrame, day: date, n_months: int | None = None) -> DataFrame:
+    """Of ``with_verdicts``: the accounts whose early life ended before ``day``, labelled as then.
+
+    With ``n_months``, only those whose early life ended that recently.
+    """
+    matured_on = F.date_add("start_date", EARLY_LIFE_DAYS)
+    if n_months is not None:
+        accounts = accounts.where(matured_on > F.lit(month_start(day, -n_months)))
+    known = accounts.where(matured_on <= F.lit(day))
+    return known.withColumn(LABEL, label_known_before(F.lit(day)))
+
+
+def _retrain(known: DataFrame, classifier: Classifier) -> tuple[int, RiskModel]:
+    train = TrainingSet(known, FEATURES)
+    return train.n_accounts, train.fit(classifier)
+
+
+def _tested_on_new_accounts(
+    accounts: DataFrame, models: Mapping[date, dict[str, RiskModel]]
+) -> DataFrame:
+    """The ROC-AUC of each quarter's named models on the accounts that started in that quarter."""
+    tests = labelled(accounts).withColumn("quarter", F.trunc("start_date", "quarter"))
+    kept = ["quarter", LABEL]
+    scores = union_all(
+        scores_in_rows(tests.where(F.col("quarter") == F.lit(quarter)), named, kept, "model")
+        for quarter, named in models.items()
+    )
+    return ranking_metrics(scores, ["quarter", "model"]).selectExpr(
+        "quarter", "model", "n_positive + n_negative AS n_test", "n_positive", "roc_auc"
+    )
 
 
 def walk_forward_backtest(
@@ -46,25 +73,18 @@ def walk_forward_backtest(
     accounts = with_verdicts(early_life, reviews)
 
     def retrain(quarter: date) -> tuple[int, RiskModel]:
-        train = TrainingSet(known_before(accounts, quarter), FEATURES)
-        return train.n_accounts, train.fit(classifier)
+        return _retrain(known_before(accounts, quarter), classifier)
 
     sizes, models = zip(*side_by_side(spark, retrain, quarters), strict=True)
-    tests = labelled(accounts).withColumn("quarter", F.trunc("start_date", "quarter"))
-    scores = union_all(
-        scores_in_rows(
-            tests.where(F.col("quarter") == F.lit(quarter)),
-            {"frozen": models[0], "retrained": model},
-            ["quarter", LABEL],
-            "model",
-        )
+    rivals = {
+        quarter: {"frozen": models[0], "retrained": model}
         for quarter, model in zip(quarters, models, strict=True)
-    )
+    }
     results = (
-        ranking_metrics(scores, ["quarter", "model"])
+        _tested_on_new_accounts(accounts, rivals)
         .groupBy("quarter")
         .agg(
-            F.max(F.col("n_positive") + F.col("n_negative")).alias("n_test"),
+            F.max("n_test").alias("n_test"),
             F.max("n_positive").alias("n_positive"),
             *(
                 F.max(F.when(F.col("model") == name, F.col("roc_auc"))).alias(f"auc_{name}")
@@ -74,3 +94,39 @@ def walk_forward_backtest(
     )
     trained = small_table(spark, zip(quarters, sizes, strict=True), "quarter date, n_train bigint")
     return trained.join(results, "quarter", "left").fillna(0, ["n_test", "n_positive"])
+
+
+def compare_training_windows(
+    early_life: DataFrame,
+    reviews: DataFrame,
+    quarters: Sequence[date],
+    window_months: Sequence[int],
+    classifier: Classifier = Logistic(),
+) -> DataFrame:
+    """For each quarter's new accounts, the ROC-AUC after training on windows of several lengths.
+
+    A short window follows drift sooner and a long one has more labels. ``auc_shortfall`` is how
+    far a window stayed behind the quarter's best.
+    """
+    spark = early_life.sparkSession
+    accounts = with_verdicts(early_life, reviews)
+    trials = [(quarter, months) for quarter in quarters for months in sorted(set(window_months))]
+
+    def retrain(trial: tuple[date, int]) -> tuple[int, RiskModel]:
+        return _retrain(known_before(accounts, *trial), classifier)
+
+    sizes, rivals = [], {quarter: {} for quarter in quarters}
+    fitted = side_by_side(spark, retrain, trials)
+    for (quarter, months), (n_train, model) in zip(trials, fitted, strict=True):
+        sizes.append((quarter, months, n_train))
+        rivals[quarter][str(months)] = model
+
+    results = _tested_on_new_accounts(accounts, rivals)
+    results = results.withColumn("window_months", F.col("model").cast("int")).drop("model")
+    best = F.max("roc_auc").over(Window.partitionBy("quarter"))
+    return (
+        small_table(spark, sizes, "quarter date, window_months int, n_train bigint")
+        .join(results, ["quarter", "window_months"], "left")
+        .fillna(0, ["n_test", "n_positive"])
+        .withColumn("auc_shortfall", best - F.col("roc_auc"))
+    )

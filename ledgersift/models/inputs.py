@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import quoted, sql_literal
-from ledgersift.functions.numeric import STABLE_PLACES
+from ledgersift.functions.numeric import STABLE_PLACES, rounded_sql
 from ledgersift.operators.ordered import top_per_group
 from ledgersift.operators.quantiles import count_values
 from ledgersift.operators.reshape import numbers_in_rows, texts_in_rows
@@ -45,7 +45,7 @@ def fit_input_stages(train: DataFrame, features: Features, standardise: bool) ->
     """
     types = dict(train.dtypes)
     numbers = {
-        name: f"round({quoted(name)}, {STABLE_PLACES})"
+        name: rounded_sql(quoted(name), STABLE_PLACES)
         if types[name] == "double"
         else f"double({quoted(name)})"
         for name in features.numeric

@@ -112,7 +112,7 @@ def score_with_rules(
 ) -> DataFrame:
     """Fit one tree on the train split; add each account's ``leaf``, ``rule`` and ``risk_score``."""
     _, trees = fit_auditable_trees(accounts, features, settings, output_dir)
-    rounded = accounts.withColumns({name: stable(F.col(name)) for name in features})
+    rounded = accounts.withColumns({name: stable(name) for name in features})
     return with_leaves(rounded, trees).select(
         *accounts.columns,
         F.col("leaf_node").alias("leaf"),

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from ledgersift.drift.comparison import Comparison
 from ledgersift.drift.stability import PSI_LIMIT, population_stability
 from ledgersift.evaluation.metrics import ranking_metrics
-from ledgersift.features.temporal import EARLY_LIFE_DAYS
-from ledgersift.functions.dates import month_start
 from ledgersift.models.backtest import FEATURES, known_before, with_verdicts
 from ledgersift.models.classifiers import Classifier, Logistic
 from ledgersift.models.training import RiskModel, TrainingSet, scores_in_rows
@@ -134,8 +132,7 @@ class ModelRenewal:
 
     def _matured(self, day: date, n_months: int) -> DataFrame:
         """The accounts whose early life ended in the ``n_months`` before ``day``."""
-        is_recent = F.date_add("start_date", EARLY_LIFE_DAYS) > F.lit(month_start(day, -n_months))
-        return known_before(self._accounts, day).where(is_recent)
+        return known_before(self._accounts, day, n_months)
 
     def _largest_drift(self, day: date, model_date: date) -> tuple[str | None, float | None]:
         """The feature whose recent values differ most from the model's training window."""

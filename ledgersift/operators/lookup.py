@@ -38,6 +38,20 @@ class LookupTable:
         """Those of ``rows`` whose key is in the table."""
         return self.attach(rows, "semi")
 
+    def with_membership(self, rows: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+        """Add the boolean ``flag``: whether the key in the columns ``on`` is in the table.
+
+        Meant for rows that nearly all match. A large table is only compared with their distinct
+        keys. Those that it lacks are usually few enough to broadcast, so the rows stay in place.
+        """
+        table, listed = self, True
+        if not self._is_small:
+            keys = dict(zip(on, self._keys, strict=True))
+            lacking = _join_null_safe(rows.select(*on).distinct(), self._table, keys, "anti")
+            table, listed = LookupTable(lacking, on), False
+        marked = table._join(rows, table._table.withColumn(flag, F.lit(listed)), "left", on)
+        return marked.fillna(not listed, [flag])
+
     def attach(
         self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None
     ) -> DataFrame:
@@ -45,9 +59,12 @@ class LookupTable:
 
         ``on`` names the key columns of ``rows`` if they are not called like the table's.
         """
-        keys = dict(zip(on or self._keys, self._keys, strict=True))
+        return self._join(rows, self._table, how, on or self._keys)
+
+    def _join(self, rows: DataFrame, table: DataFrame, how: str, on: Sequence[str]) -> DataFrame:
+        keys = dict(zip(on, self._keys, strict=True))
         if self._is_small:
-            return _join_null_safe(rows, F.broadcast(self._table), keys, how)
+            return _join_null_safe(rows, F.broadcast(table), keys, how)
 
         n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         row_digest, table_digest = F.xxhash64(*keys), F.xxhash64(*keys.values())
@@ -58,7 +75,7 @@ class LookupTable:
         salts = F.sequence(F.lit(0), F.when(table_digest.isin(hot), n_salts - 1).otherwise(0))
         return _join_null_safe(
             rows.withColumn("_salt", salt),
-            self._table.withColumn("_salt", F.explode(salts)).hint("merge"),
+            table.withColumn("_salt", F.explode(salts)).hint("merge"),
             keys | {"_salt": "_salt"},
             how,
         ).drop("_salt")

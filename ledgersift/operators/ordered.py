@@ -25,10 +25,11 @@ def running_totals(
     weights: Sequence[str],
     within: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Add ``cum_<weight>`` and ``total_<weight>`` for each integer weight column.
+    """Add ``cum_``, ``tied_`` and ``total_<weight>`` for each integer weight column.
 
-    ``cum_`` sums the group's rows up to and including this one and its ties, and ``total_`` sums
-    the whole group. ``within`` names further columns by which a weight is totalled separately.
+    ``tied_`` sums this row and its ties, ``cum_`` those and all earlier rows of the group, and
+    ``total_`` the whole group. ``within`` names further columns by which a weight is totalled
+    separately.
 
     The rows are range-partitioned into slices of similar size, so a large group spans many
     tasks. Each slice is summed on its own and then shifted by the sums of the other slices.
@@ -44,36 +45,46 @@ def running_totals(
 
     result = sliced.repartitionById(n_slices, _SLICE) if n_slices > 1 else sliced
     for group, names in weights_by_group.items():
-        result = result.withColumns(_window_sums(names, [_SLICE, *group], order))
+        result = result.withColumns(_sums_within_slice(names, group, order))
     if n_slices > 1:
         for group, names in weights_by_group.items():
             result = _add_other_slices(result, sliced, group, names)
     return result.drop(_SLICE)
 
 
-def _window_sums(weights: Sequence[str], group: Sequence[str], order: Order) -> dict[str, Column]:
-    so_far = Window.partitionBy(*group).orderBy(*order)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _sums_within_slice(
+    weights: Sequence[str], group: Sequence[str], order: Order
+) -> dict[str, Column]:
+    so_far = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    frames = {
+        "cum": so_far,
+        "tied": so_far.rangeBetween(Window.currentRow, Window.currentRow),
+        "total": so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
     return {
         f"{prefix}_{weight}": F.sum(weight).over(frame)
         for weight in weights
-        for prefix, frame in (("cum", so_far), ("total", whole))
+        for prefix, frame in frames.items()
     }
 
 
 def _add_other_slices(
     local: DataFrame, sliced: DataFrame, group: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
-    """Shift each slice's sums. Only groups that cross a slice boundary need it, and they are few."""
+    """Shift each slice's sums. Only the few groups that cross a slice boundary need it."""
     per_slice = sliced.groupBy(_SLICE, *group).agg(*(F.sum(name).alias(name) for name in weights))
-    sums = _window_sums(weights, group, [_SLICE])
-    shifts = {f"_{name}": total - F.col(name.split("_", 1)[1]) for name, total in sums.items()}
+    all_slices = Window.partitionBy(*group)
+    shifts = {
+        f"_{prefix}_{weight}": F.sum(weight).over(frame) - F.col(weight)
+        for weight in weights
+        for prefix, frame in (("cum", all_slices.orderBy(_SLICE)), ("total", all_slices))
+    }
     offsets = (
         per_slice.withColumns(shifts)
-        .where(" OR ".join(f"{name} != 0" for name in shifts))
+        .where(" OR ".join(f"{shift} != 0" for shift in shifts))
         .drop(*weights)
     )
-    shifted = {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in sums}
+    shifted = {shift[1:]: F.expr(f"{shift[1:]} + coalesce({shift}, 0)") for shift in shifts}
     return lookup(local, offsets, [_SLICE, *group]).withColumns(shifted).drop(*shifts)
 
 
@@ -85,7 +96,7 @@ def with_positions(rows: DataFrame, by: Sequence[str], order: Order) -> DataFram
     return (
         running_totals(rows.withColumn("one", F.lit(1)), by, order, ["one"])
         .withColumnsRenamed({"cum_one": "position", "total_one": "group_size"})
-        .drop("one")
+        .drop("one", "tied_one")
     )
 
 

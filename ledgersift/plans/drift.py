@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.drift import report, schedule, scores, significance, stability
+from ledgersift.drift import labels, report, schedule, scores, significance, stability
 from ledgersift.drift.comparison import Comparison, period_after
 from ledgersift.evaluation.cases import valid_scores
 from ledgersift.features.temporal import EARLY_LIFE_FEATURES
@@ -91,6 +91,12 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_drift(valid_scores(Ledger(spark, data_dir).table("screening_scores")))
 
 
+def label_drift(spark: SparkSession, data_dir: str, baseline_end: date = TRAIN_END) -> DataFrame:
+    """Whether each quarter's newly active accounts are mules as often as those trained on."""
+    ledger = Ledger(spark, data_dir)
+    return labels.label_drift(ledger.with_labels(ledger.master), "first_tx_date", baseline_end)
+
+
 def retraining_schedule(
     spark: SparkSession, data_dir: str, psi_limit: float = stability.PSI_LIMIT
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.evaluation import estimates, metrics, review
+from ledgersift.evaluation import estimates, metrics, reliability, review
 from ledgersift.evaluation.cases import RUN, THRESHOLD, labelled_cases
 from ledgersift.features.static import with_kyc_features
 from ledgersift.plans.ledger import Ledger
@@ -35,6 +35,18 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select(*RUN, "n_positive", "n_negative", "roc_auc")
 
 
+def roc_auc_intervals(
+    spark: SparkSession, data_dir: str, confidence: float = reliability.CONFIDENCE
+) -> DataFrame:
+    """Each scoring run's ROC-AUC with its margin of error, to tell real change from chance."""
+    return reliability.auc_intervals(_cases(Ledger(spark, data_dir)), RUN, confidence)
+
+
+def score_calibration(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """Whether each run's scores match the share of positives among the accounts that got them."""
+    return reliability.calibration(_cases(Ledger(spark, data_dir)), RUN, n_bands)
+
+
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average precision of each scoring run, the ranking measure for rare positives."""
     measured = metrics.ranking_metrics(_cases(Ledger(spark, data_dir)), RUN)
@@ -58,6 +70,13 @@ def capacity_threshold(
     return review.capacity_thresholds(_cases(Ledger(spark, data_dir)), RUN, capacities)
 
 
+def cost_threshold(
+    spark: SparkSession, data_dir: str, miss_costs: Sequence[int] = (5, 20, 100)
+) -> DataFrame:
+    """The cheapest threshold of each run if one missed mule costs as much as so many reviews."""
+    return review.cost_thresholds(_cases(Ledger(spark, data_dir)), RUN, miss_costs)
+
+
 def review_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 100
 ) -> DataFrame:

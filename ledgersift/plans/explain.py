@@ -44,6 +44,13 @@ def shap_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values of each feature raise or lower the stored boosted model's scores."""
+    ledger = Ledger(spark, data_dir)
+    trees = load_trees(ledger.table("model_trees"), BOOSTED)
+    return importance.shapley_dependence(shapley.explain_trees(ledger.master, trees))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far boosted trees' ROC-AUC on the latest accounts falls as each feature is shuffled."""
     accounts = Ledger(spark, data_dir).split_by_time(NUMERIC_COLUMNS)

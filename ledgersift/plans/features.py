@@ -77,6 +77,12 @@ def pass_through_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.of_known_accounts(behaviour.pass_through_features(ledger.postings))
 
 
+def amount_pattern_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each account's amounts repeat, are round, or stay just under a watched limit."""
+    ledger = Ledger(spark, data_dir)
+    return ledger.of_known_accounts(behaviour.amount_pattern_features(ledger.postings))
+
+
 def funds_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long money rests in each account, first in, first out."""
     ledger = Ledger(spark, data_dir)
@@ -126,13 +132,18 @@ def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.daily_balances(ledger.daily, ledger.accounts)
 
 
+def balance_features(spark: SparkSession, data_dir: str, low_balance: float = 100.0) -> DataFrame:
+    """The range and daily mean of each account's balance, and how often it stood nearly empty."""
+    return temporal.balance_features(daily_balances(spark, data_dir), AS_OF, low_balance)
+
+
 def month_end_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = AS_OF.year
 ) -> DataFrame:
     """Store and return account aggregates as they were known at each month end of ``year``."""
     path = f"{output_dir or new_folder(spark, 'snapshots')}/month_end_features.parquet"
-    transactions = Ledger(spark, data_dir).transactions
-    return snapshots.backfill_month_ends(transactions, month_ends(year), path)
+    ledger = Ledger(spark, data_dir)
+    return snapshots.backfill_month_ends(ledger.postings, month_ends(year), path, ledger.keys)
 
 
 def stratified_split(

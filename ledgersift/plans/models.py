@@ -1,5 +1,6 @@
 """Queries that train, compare and apply risk models."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,19 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, n_quarters: int =
     return backtest.walk_forward_backtest(ledger.early_life, ledger.reviews, quarters)
 
 
+def retraining_windows(
+    spark: SparkSession,
+    data_dir: str,
+    n_quarters: int = 4,
+    window_months: Sequence[int] = (6, 12, 24),
+) -> DataFrame:
+    """How many months of history each quarter's model should have been trained on."""
+    ledger = Ledger(spark, data_dir)
+    return backtest.compare_training_windows(
+        ledger.early_life, ledger.reviews, _quarters_after_training(n_quarters), window_months
+    )
+
+
 def retrain_on_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_quarters: int = 5
 ) -> DataFrame:

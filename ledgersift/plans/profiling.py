@@ -44,6 +44,12 @@ def feature_contrast_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.feature_contrast(ledger.with_labels(ledger.master), NUMERIC_COLUMNS)
 
 
+def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ranges of each numeric master column point to a mule, and how strongly."""
+    ledger = Ledger(spark, data_dir)
+    return classes.weight_of_evidence(ledger.with_labels(ledger.master), NUMERIC_COLUMNS)
+
+
 def monthly_category_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings, active accounts and money by month and category, with subtotals."""
     return activity.monthly_category_flows(Ledger(spark, data_dir).transactions)

@@ -24,7 +24,7 @@ Rules = Mapping[str, Sequence[str]]
 
 def known_accounts(accounts: DataFrame) -> LookupTable:
     """The keys of the cleaned accounts, prepared once for screening any number of postings."""
-    return LookupTable(accounts.select(KEY).distinct().withColumn("_known", F.lit(True)), [KEY])
+    return LookupTable(accounts.select(KEY).distinct(), [KEY])
 
 
 def screen_postings(raw: DataFrame, known: LookupTable | None = None) -> DataFrame:
@@ -32,19 +32,16 @@ def screen_postings(raw: DataFrame, known: LookupTable | None = None) -> DataFra
 
     ``accepted`` and ``rejected`` take it from here. Without ``known``, no posting is an orphan.
     """
-    rows = conform(raw, MOVEMENTS)
-    key = {"_key": tidy_and_repair(KEY)}
-    values = {
-        "_day": parse_compact_date("fecoper"),
-        "_amount": parse_number("efecbruto"),
-    }
+    rows = conform(raw, MOVEMENTS).withColumn("_key", tidy_and_repair(KEY))
     if known is None:
-        rows = with_computed_once(rows, key | values).withColumn("_known", F.lit(True))
+        rows = rows.withColumn("_known", F.lit(True))
     else:
-        rows = with_computed_once(known.attach(rows.withColumns(key), on=["_key"]), values)
+        rows = known.with_membership(rows, ["_key"], "_known")
+    values = {"_day": parse_compact_date("fecoper"), "_amount": parse_number("efecbruto")}
+    rows = with_computed_once(rows, {"_key": F.col("_key"), **values})
     reason = F.expr(f"""
         CASE
-            WHEN _known IS NULL THEN '{ORPHAN}'
+            WHEN NOT _known THEN '{ORPHAN}'
             WHEN _day IS NULL THEN '{BAD_DATE}'
             WHEN _amount IS NULL THEN '{BAD_AMOUNT}'
         END

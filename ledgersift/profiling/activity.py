@@ -24,19 +24,34 @@ def _distinct_sketch(name: str) -> Column:
 def monthly_category_flows(transactions: DataFrame) -> DataFrame:
     """Postings, distinct accounts and money by month and category, with subtotals named ``all``.
 
-    The cube multiplies its input by four, so it is fed each account's totals, not the postings.
+    Distinct counts in a cube would shuffle four copies of its input. Instead each account marks
+    one of its cells per month, per category and overall, and the cube sums a tiny table.
     """
-    money = ["total_credit", "total_debit", "gross_volume"]
+    sums = ["n_transactions", "total_credit", "total_debit", "gross_volume"]
     month = F.col("month")
-    return (
+    # The marks stand in the order of the cube's grouping ids.
+    marks = {
+        "per_cell": F.lit(1),
+        "per_month": F.row_number().over(Window.partitionBy(KEY, "month").orderBy("tx_category")),
+        "per_category": F.row_number().over(Window.partitionBy(KEY, "tx_category").orderBy(month)),
+        "overall": F.row_number().over(Window.partitionBy(KEY).orderBy("tx_category", month)),
+    }
+    cells = (
         transactions.groupBy(KEY, F.trunc("fecoper", "month").alias("month"), "tx_category")
         .agg(*flow_measures(), F.sum(F.abs("efecbruto")).alias("gross_volume"))
-        .cube("month", "tx_category")
+        .repartition(KEY)
+        .withColumns(marks)
+        .groupBy("month", "tx_category")
         .agg(
-            F.sum("n_transactions").alias("n_transactions"),
-            F.count_distinct(KEY).alias("n_accounts"),
-            *(F.sum(name).alias(name) for name in money),
+            *(F.expr(f"sum({name}) AS {name}") for name in sums),
+            *(F.expr(f"count({KEY}) FILTER (WHERE {mark} = 1) AS {mark}") for mark in marks),
         )
+    )
+    n_transactions, *money = (F.expr(f"sum({name}) AS {name}") for name in sums)
+    n_accounts = F.array(*map(F.sum, marks))[F.grouping_id().cast("int")]
+    return (
+        cells.cube("month", "tx_category")
+        .agg(n_transactions, n_accounts.alias("n_accounts"), *money)
         .withColumn("month", month.cast("string").substr(1, len("YYYY-MM")))
         .fillna(ALL, ["month", "tx_category"])
     )

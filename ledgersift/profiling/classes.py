@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.evaluation.metrics import area_under_roc, class_counts
 from ledgersift.functions.numeric import stable
+from ledgersift.operators.bins import by_own_deciles
 from ledgersift.operators.quantiles import quantile
 from ledgersift.operators.reshape import numbers_in_rows
 from ledgersift.preprocessing.labels import labelled
@@ -51,7 +52,7 @@ def feature_contrast(accounts: DataFrame, features: Sequence[str]) -> DataFrame:
     values = (
         numbers_in_rows(labelled(accounts), [LABEL], features)
         .where(F.col("value").isNotNull())
-        .withColumn("value", stable(F.col("value")))
+        .withColumn("value", stable("value"))
     )
     classes = ["positive", "negative"]
     counts = class_counts(values, ["feature"], "value")
@@ -65,3 +66,31 @@ def feature_contrast(accounts: DataFrame, features: Sequence[str]) -> DataFrame:
         area_under_roc().alias("auc"),
     )
     return for_every_feature(contrast, features).fillna(0, ["n_positive", "n_negative"])
+
+
+def weight_of_evidence(accounts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For each feature's deciles and its nulls: the log-odds by which the bin speaks for a mule.
+
+    Unlike ``feature_contrast``, this shows risk that sits in the middle or at both ends of a range.
+    ``information_value`` sums a feature's evidence. Half an account is added to every count, so
+    that a bin with one class has a finite weight; without both classes there is none.
+    """
+    counts = (
+        numbers_in_rows(labelled(accounts), [LABEL], features)
+        .groupBy("feature", stable("value").alias("value"))
+        .agg(F.count("*").alias("n"), F.sum(LABEL).alias("n_positive"))
+    )
+    classes = F.expr("sum(n_positive) AS n_positive"), F.expr("sum(n - n_positive) AS n_negative")
+    all_bins = Window.partitionBy("feature")
+
+    def share(count: Column) -> Column:
+        smoothed = (count + 0.5) / F.sum(count + 0.5).over(all_bins)
+        return F.when(F.sum(count).over(all_bins) > 0, smoothed)
+
+    positives, negatives = share(F.col("n_positive")), share(F.col("n_negative"))
+    return (
+        by_own_deciles(counts, ["feature"], *classes)
+        .withColumns({"woe": F.log(positives / negatives), "excess": positives - negatives})
+        .withColumn("information_value", F.sum(F.col("excess") * F.col("woe")).over(all_bins))
+        .drop("excess")
+    )

@@ -44,7 +44,7 @@ def describe_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .agg(
             F.sum(n).alias("n_values"),
             sum_if(value.isNull(), "n_rows").alias("n_nulls"),
-            F.count_distinct(stable(value)).alias("n_distinct"),
+            F.count_distinct(stable("value")).alias("n_distinct"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
             F.max("mean").alias("mean"),
@@ -69,7 +69,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _values_and_ranks(rows: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """Each row's features as an array ``values``, and their mean ranks as an array ``ranks``."""
-    values = F.array(*(stable(F.col(name)) for name in features))
+    values = F.array(*(stable(name) for name in features))
     cells = checkpoint(rows.select(key, values.alias("values"))).select(
         key, F.posexplode("values").alias("place", "value")
     )

@@ -23,6 +23,7 @@ FIXED_SIZES = {
     "compare_models": 6,
     "walk_forward_backtest": 4,
     "retrain_on_drift": 5,
+    "retraining_windows": 12,
     "retraining_schedule": 12,
 }
 

@@ -99,6 +99,38 @@ def test_importance_is_the_mean_absolute_contribution(spark, awkward_dir, master
     assert_same_rows(explain.shap_feature_importance(spark, awkward_dir), expected)
 
 
+def test_dependence_summarises_contributions_by_decile(spark, awkward_dir, master, contributions):
+    def value_of(account, feature):
+        return None if account[feature] is None else round(float(account[feature]), 6)
+
+    def bin_of(value, feature):
+        values = sorted(v for v in (value_of(a, feature) for a in master.values()) if v is not None)
+        edges = {values[math.ceil(len(values) * k / 10) - 1] for k in range(1, 10)}
+        return -1 if value is None else sum(edge < value for edge in edges)
+
+    bins = defaultdict(list)
+    for row in contributions:
+        value = value_of(master[row["cuenta"]], row["feature"])
+        bins[row["feature"], bin_of(value, row["feature"])].append((value, row["contribution"]))
+
+    expected = []
+    for (feature, number), members in bins.items():
+        values, effects = zip(*members)
+        expected.append(
+            {
+                "feature": feature,
+                "bin": number,
+                "min_value": min(set(values)),
+                "max_value": max(set(values)),
+                "n_accounts": len(members),
+                "mean_contribution": sum(effects) / len(effects),
+                "min_contribution": min(effects),
+                "max_contribution": max(effects),
+            }
+        )
+    assert_same_rows(explain.shap_dependence(spark, awkward_dir), expected)
+
+
 def test_reasons_are_the_largest_positive_contributions(spark, awkward_dir, master, contributions):
     expected = []
     for key, scored in by_key(sql_records("boosted_risk_scores", awkward_dir), "cuenta").items():

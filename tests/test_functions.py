@@ -23,13 +23,16 @@ from tests.support import settings
 def apply(spark, request):
     def results(function, values, value_type="string"):
         rows = small_table(spark, enumerate(values), f"id int, x {value_type}").repartition(2)
-        x = "x" if value_type in ("string", "int") else F.col("x")
-        return [y for _, y in rows.select("id", function(x)).sort("id").collect()]
+        return [y for _, y in rows.select("id", function("x")).sort("id").collect()]
 
     with settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield results
 
 
+def on_column(function, *more):
+    return lambda name: function(F.col(name), *more)
+
+
 def random_texts():
     rng = random.Random(1)
     spaces = [chr(code) for code in range(0x3100) if chr(code).isspace()]
@@ -106,8 +109,15 @@ def test_summation_noise_is_removed(apply):
     assert apply(stable, [0.1 + 0.2, 3.0, 1e300, None], "double") == [0.3, 3.0, 1e300, None]
 
 
+def test_quick_rounding_equals_decimal_rounding(apply):
+    rng = random.Random(3)
+    values = [rng.uniform(-1, 1) * 10.0 ** rng.randrange(-8, 14) for _ in range(5000)]
+    expected = [float(Decimal(repr(x)).quantize(Decimal("1e-6"), ROUND_HALF_UP)) for x in values]
+    assert apply(stable, values, "double") == expected
+
+
 def test_extreme_margins_stay_probabilities(apply):
-    assert apply(sigmoid, [-1e6, 0.0, 1e6], "double") == [0.0, 0.5, 1.0]
+    assert apply(on_column(sigmoid), [-1e6, 0.0, 1e6], "double") == [0.0, 0.5, 1.0]
 
 
 def test_calendar(apply):
@@ -122,9 +132,9 @@ def test_kolmogorov_tail(apply):
         return 2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 999))
 
     points = [0.05, 0.3, 0.8, 0.999, 1.0, 1.3581, 3.0, 10.0]
-    tails = apply(kolmogorov_tail, points, "double")
+    tails = apply(on_column(kolmogorov_tail), points, "double")
     assert tails == pytest.approx([expected(x) for x in points], rel=1e-12, abs=0)
-    assert apply(kolmogorov_tail, [0.0, None], "double") == [1.0, None]
+    assert apply(on_column(kolmogorov_tail), [0.0, None], "double") == [1.0, None]
 
 
 @pytest.mark.parametrize("dof", [1, 2, 9, 40, 2001])
@@ -136,5 +146,5 @@ def test_chi_squared_tail_agrees_with_the_finite_sums(apply, dof):
         return math.fsum(terms) + (math.erfc(math.sqrt(x)) if first else 0.0)
 
     points = [1e-9, dof * 0.5, float(dof), dof + 1.99, dof + 2.0, dof * 1.2 + 3, dof + 500.0]
-    tails = apply(lambda statistic: chi_squared_tail(statistic, F.lit(dof)), points, "double")
+    tails = apply(on_column(chi_squared_tail, F.lit(dof)), points, "double")
     assert tails == pytest.approx([expected(point) for point in points], rel=1e-10, abs=0)

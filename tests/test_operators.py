@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.operators.components import connected_components
-from ledgersift.operators.lookup import lookup
+from ledgersift.operators.lookup import LookupTable, lookup
 from ledgersift.operators.ordered import first_per_key, running_totals, top_per_group
 from ledgersift.operators.quantiles import aggregate_with_median, cumulative_counts, quantile
 from ledgersift.sources.scratch import shared_folder
@@ -58,6 +58,7 @@ def test_running_totals(measurements, either_route):
         sums = {}
         for name, members in (("w", group), ("v", part)):
             sums[f"cum_{name}"] = sum(m["w"] for m in members if m["value"] >= row["value"])
+            sums[f"tied_{name}"] = sum(m["w"] for m in members if m["value"] == row["value"])
             sums[f"total_{name}"] = sum(m["w"] for m in members)
         return row | sums
 
@@ -95,6 +96,19 @@ def test_lookup_is_a_null_safe_join(spark, either_route, how):
     assert_same_rows(lookup(rows, table, ["k"], how), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "1000", "-1"])
+def test_membership_whatever_can_be_broadcast(spark, broadcast_bytes):
+    rows = spark.range(-5, 3000, numPartitions=4).selectExpr("id", "nullif(id div 3, 7) AS k")
+    with settings(spark, {"spark.ledgersift.broadcastBytes": broadcast_bytes}):
+        marked = LookupTable(spark.range(999), ["id"]).with_membership(rows, ["k"], "is_member")
+    assert {row.id for row in marked.where("is_member").collect()} == {
+        number for number in range(-2, 2997) if number // 3 != 7
+    }
+    assert marked.where("NOT is_member").count() == 9
+    stay_in_place = marked.rdd.getNumPartitions() == 4
+    assert stay_in_place == (broadcast_bytes != "-1")
+
+
 def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_large):
     rows = spark.range(40_000, numPartitions=8).select(F.least(F.col("id"), F.lit(9)).alias("k"))
     joined = lookup(rows, spark.range(100).toDF("k").withColumn("x", F.col("k")), ["k"])

@@ -1,11 +1,13 @@
 """Retraining on drift, on made-up accounts whose mules change their ways in April 2025."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.features.temporal import EARLY_LIFE_FEATURES
+from ledgersift.functions.dates import month_start
+from ledgersift.models.backtest import compare_training_windows
 from ledgersift.models.classifiers import DecisionTree
 from ledgersift.models.renewal import ModelRenewal, RenewalPolicy
 from ledgersift.sources.batches import BatchedTable
@@ -69,3 +71,18 @@ def test_a_stopped_run_resumes(history, tmp_path, monkeypatch):
         ModelRenewal(*history, str(tmp_path / "stopped"), POLICY).run(checks)
     resumed = ModelRenewal(*history, str(tmp_path / "stopped"), POLICY).run(checks)
     assert_same_rows(resumed, ModelRenewal(*history, str(tmp_path / "whole"), POLICY).run(checks))
+
+
+def test_a_short_training_window_wins_only_after_a_change(history):
+    before, after = date(2025, 1, 1), date(2025, 10, 1)
+    trials = compare_training_windows(*history, [before, after], [3, 24])
+    trials = by_key(trials, "quarter", "window_months")
+    assert max(trials[before, months]["auc_shortfall"] for months in (3, 24)) < 0.01
+    assert trials[after, 3]["auc_shortfall"] == 0 and trials[after, 3]["roc_auc"] > 0.95
+    assert trials[after, 24]["auc_shortfall"] > 0.05
+
+    starts = [row.start_date for row in history[0].select("start_date").collect()]
+    for (quarter, months), trial in trials.items():
+        earliest, latest = month_start(quarter, -months) - timedelta(29), quarter - timedelta(36)
+        assert trial["n_train"] == sum(earliest <= start <= latest for start in starts)
+        assert trial["n_test"] == sum(quarter <= day < month_start(quarter, 3) for day in starts)
