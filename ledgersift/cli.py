@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -20,6 +21,7 @@ from ledgersift.plans.catalog import named_queries
 from ledgersift.plans.ledger import Ledger
 from ledgersift.preprocessing.jobs import preprocess_exports
 from ledgersift.schema import AS_OF, TRAIN_END
+from ledgersift.session import job_session
 from ledgersift.sources.tables import FORMATS, write_table
 from ledgersift.streaming.accounts import AggregateStream, RiskScoreStream
 from ledgersift.streaming.alerts import VelocityAlertStream
@@ -97,9 +99,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or store them all."""
-    function = named_queries()[args.name]
-    stores_tables = "output_dir" in inspect.signature(function).parameters
-    rows = function(spark, args.data_dir, **({"output_dir": args.output} if stores_tables else {}))
+    function, settings = named_queries()[args.name], dict(args.set)
+    if "output_dir" in inspect.signature(function).parameters:
+        settings["output_dir"] = args.output
+    rows = function(spark, args.data_dir, **settings)
     if args.output:
         write_table(rows, f"{args.output}/result.parquet")
     else:
@@ -113,10 +116,23 @@ def _classifier(text: str) -> Classifier:
     return CLASSIFIERS[name](**json.loads(settings or "{}"))
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    is_date = re.fullmatch(r"\d{4}-\d\d-\d\d", value)
+    return name, date.fromisoformat(value) if is_date else json.loads(value)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgersift", description="Money-mule risk analytics.")
+    parser = argparse.ArgumentParser(
+        prog="ledgersift",
+        description="Money-mule risk analytics.",
+        epilog="@FILE stands for the arguments in that file, one on each line.",
+        fromfile_prefix_chars="@",
+    )
+    parser.set_defaults(job=None)
+    parser.add_argument("--list-queries", action="store_true", help="say what each query does")
     parser.add_argument("--log-level", default="WARNING", choices=logging.getLevelNamesMapping())
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(metavar="command")
 
     def command(job: Callable, *inputs: str, needs_output: bool = True) -> Callable:
         sub = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
@@ -129,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(preprocess, "--raw-dir")
     option("--format", default="auto", choices=FORMATS)
     option("--as-of", default=AS_OF, type=date.fromisoformat)
-    option("--single-line", action="store_true", help="no field has a line break: split the files")
+    option("--single-line", action="store_true", help="no field holds a line break")
 
     option = command(features, "--data-dir")
     option("--as-of", default=AS_OF, type=date.fromisoformat)
@@ -153,17 +169,24 @@ def _parser() -> argparse.ArgumentParser:
     option = command(stream, "--data-dir", "--arrivals")
     option("name", choices=STREAMS)
     option("--files-per-batch", type=int)
-    option("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else stop when done")
+    option("--every", metavar="INTERVAL", help="keep running, e.g. every '5 minutes'")
 
     option = command(query, "--data-dir", needs_output=False)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    option("--set", action="append", default=[], type=_setting, metavar="PARAMETER=DATE_OR_JSON")
     option("--rows", type=int, default=20)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(args.log_level)
-    spark = SparkSession.builder.appName("ledgersift").config("spark.ui.enabled", False)
-    args.job(spark.getOrCreate(), args)
+    if args.list_queries:
+        for name, function in named_queries().items():
+            print(f"{name}: {function.__doc__}")
+    elif args.job:
+        args.job(job_session(), args)
+    else:
+        parser.error("name a command")

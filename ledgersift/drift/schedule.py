@@ -12,7 +12,9 @@ from ledgersift.operators.quantiles import count_values
 from ledgersift.sources.scratch import checkpoint
 from ledgersift.sources.tables import small_table
 
-_SCHEMA = "month date, window_start date, n_window bigint, n_month bigint, psi double, retrain boolean"
+_SCHEMA = """
+    month date, window_start date, n_window bigint, n_month bigint, psi double, retrain boolean
+"""
 
 
 def retraining_schedule(

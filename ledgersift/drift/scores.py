@@ -15,7 +15,7 @@ from ledgersift.sources.scratch import checkpoint
 
 
 def score_drift(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per run of ``valid_scores``: its flags, how many are new, and its drift since the first run."""
+    """Per run of ``valid_scores``: its flags, how many are new, and drift since the first run."""
     run, value = list(RUN), F.col("value")
     counts = checkpoint(count_values(scores.withColumnRenamed("score", "value"), run))
     runs = checkpoint(

@@ -15,7 +15,9 @@ from ledgersift.operators.ordered import running_totals, with_positions
 from ledgersift.schema import KEY, LABEL
 
 
-def confusion_matrix(cases: DataFrame, by: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
+def confusion_matrix(
+    cases: DataFrame, by: Sequence[str], threshold: float = THRESHOLD
+) -> DataFrame:
     """Hits, false alarms and misses at a threshold, with precision, recall and F1."""
     flagged, positive = F.col("score") >= threshold, F.col(LABEL) == 1
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")

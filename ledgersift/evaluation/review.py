@@ -18,7 +18,9 @@ from ledgersift.sources.scratch import checkpoint
 QUEUE_FACTS = ("n_transactions", "total_credit", "total_debit", "last_tx_date")
 
 
-def capacity_thresholds(cases: DataFrame, by: Sequence[str], capacities: Sequence[int]) -> DataFrame:
+def capacity_thresholds(
+    cases: DataFrame, by: Sequence[str], capacities: Sequence[int]
+) -> DataFrame:
     """For each capacity, the lowest threshold that flags no more cases than that.
 
     Ties are never split, so the threshold is null if the top score alone exceeds the capacity.

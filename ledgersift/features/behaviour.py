@@ -147,7 +147,7 @@ def amount_pattern_features(
 
 
 def daily_cents(transactions: DataFrame) -> DataFrame:
-    """Each account and day's ``n_inflows`` and its ``cents_in`` and ``cents_out``, both positive."""
+    """Each account and day's ``n_inflows``, and ``cents_in`` and ``cents_out``, both positive."""
     return by_account_and_day(
         transactions.withColumn("cents", to_cents("signed_amount")),
         F.count_if(F.col("cents") > 0).alias("n_inflows"),
@@ -156,7 +156,9 @@ def daily_cents(transactions: DataFrame) -> DataFrame:
     )
 
 
-def funds_dwell_time(transactions: DataFrame, as_of: date = AS_OF, quick_days: int = 3) -> DataFrame:
+def funds_dwell_time(
+    transactions: DataFrame, as_of: date = AS_OF, quick_days: int = 3
+) -> DataFrame:
     """How long money rests in each account if the first cent in is the first cent out.
 
     No cents are matched one by one. The matched money resting after a day is the gap between

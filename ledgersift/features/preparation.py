@@ -60,7 +60,7 @@ def impute(rows: DataFrame, fills: DataFrame) -> DataFrame:
 
 
 def fit_vocabularies(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per ``feature`` and ``category`` seen in training, with its ``code`` in sort order."""
+    """One row per ``feature`` and ``category`` seen in training, with a ``code`` in sort order."""
     seen = texts_in_rows(train, [], features).dropna().distinct()
     return with_positions(seen, ["feature"], ["value"]).select(
         "feature",
@@ -69,7 +69,9 @@ def fit_vocabularies(train: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def encode(rows: DataFrame, key: str, features: Sequence[str], vocabularies: DataFrame) -> DataFrame:
+def encode(
+    rows: DataFrame, key: str, features: Sequence[str], vocabularies: DataFrame
+) -> DataFrame:
     """One row per input row and feature with its index ``code`` and its one-hot ``slot``.
 
     Null and unseen values share the code after a feature's last. The features' slots follow one
@@ -107,7 +109,7 @@ def fit_scales(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def scale(rows: DataFrame, key: str, features: Sequence[str], scales: DataFrame) -> DataFrame:
-    """One row per input row and feature with its value on three scales; a zero spread counts as 1."""
+    """One row per input row and feature with its value on three scales; a spread of 0 is 1."""
 
     def scaled(centre: str, spread: Column) -> Column:
         return (F.col("value") - F.col(centre)) / F.when(spread == 0, 1.0).otherwise(spread)

@@ -70,9 +70,10 @@ def with_device_features(accounts: DataFrame) -> DataFrame:
         .where(F.col("n_device_accounts") > 1)
     )
     alone = {"n_device_accounts": F.lit(1), "n_device_holders": known_holder().isNotNull()}
-    return lookup(accounts, shared, DEVICE_COLUMNS).withColumns(
-        {name: F.when(has_device, F.coalesce(name, own.cast("long"))) for name, own in alone.items()}
-    )
+    counts = {
+        name: F.when(has_device, F.coalesce(name, own.cast("long"))) for name, own in alone.items()
+    }
+    return lookup(accounts, shared, DEVICE_COLUMNS).withColumns(counts)
 
 
 def income_consistency(accounts: DataFrame, transactions: DataFrame, year: int) -> DataFrame:

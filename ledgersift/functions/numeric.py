@@ -10,7 +10,7 @@ from ledgersift.functions.expressions import long_expression, quoted
 STABLE_PLACES = 6
 
 
-def rounded_sql(number: str, places: int) -> str:
+def _rounded(number: str, places: int) -> str:
     """SQL for a double rounded with halves away from zero.
 
     Spark's ``round`` goes through a decimal, which is slow, so it is kept for values near a half.
@@ -22,7 +22,7 @@ def rounded_sql(number: str, places: int) -> str:
 
 def stable(column: str) -> Column:
     """A column as a double without summation noise."""
-    return long_expression(rounded_sql(f"double({quoted(column)})", STABLE_PLACES))
+    return long_expression(_rounded(f"double({quoted(column)})", STABLE_PLACES))
 
 
 def to_cents(column: str) -> Column:
@@ -31,7 +31,7 @@ def to_cents(column: str) -> Column:
     The cents are doubles, which add up exactly to ninety trillion euros and cannot overflow as
     integers would on an absurd amount.
     """
-    return F.expr(f"rint({rounded_sql(quoted(column), 2)} * 100)")
+    return F.expr(f"rint({_rounded(quoted(column), 2)} * 100)")
 
 
 def positive_part(amount: Column | str) -> Column:

@@ -10,7 +10,7 @@ from ledgersift.functions.expressions import long_expression, quoted
 FIRST_DAY = 16770922
 LAST_DAY = 22620411
 
-_DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+_ONLY_NUMERALS = r"\A[-+.eE\d\s]*+\z"
 
 
 def parse_compact_date(column: str) -> Column:
@@ -37,10 +37,11 @@ def parse_compact_date(column: str) -> Column:
 def parse_number(column: str) -> Column:
     """A finite double from an ASCII decimal with optional sign, point, exponent and padding.
 
-    A bare cast would also accept ``NaN``, ``Infinity``, hexadecimal and suffixes such as ``1d``.
+    The cast checks the form. What else it would accept, such as ``NaN``, hexadecimal or the suffix
+    in ``1d``, needs a character that no decimal has.
     """
     text = f"string({quoted(column)})"
     number = f"try_cast({text} AS double)"
-    is_valid = f"abs({number}) < double('Infinity') AND {text} RLIKE r'{_DECIMAL}'"
+    is_valid = f"abs({number}) < double('Infinity') AND {text} RLIKE r'{_ONLY_NUMERALS}'"
     # Adding zero turns a negative zero into the ordinary one.
     return F.expr(f"IF({is_valid}, {number} + 0D, NULL)")

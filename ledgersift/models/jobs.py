@@ -77,7 +77,9 @@ def fit_on_train_split(
     return train, model
 
 
-def logistic_coefficients(accounts: DataFrame, features: Sequence[str], penalty: float) -> DataFrame:
+def logistic_coefficients(
+    accounts: DataFrame, features: Sequence[str], penalty: float
+) -> DataFrame:
     """The optimal coefficients of a penalised logistic regression; none without both classes.
 
     Each is in log-odds per standard deviation of the log-compressed feature.

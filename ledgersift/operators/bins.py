@@ -22,8 +22,9 @@ def decile_edges(counts: DataFrame, by: Sequence[str]) -> LookupTable:
     def tenths(n: str) -> str:
         return f"least(({n}) * {N_BINS} div total_n, {N_BINS - 1})"
 
+    counts = counts.select(*by, "value", "n").where("value IS NOT NULL")
     edges = (
-        running_totals(counts.select(*by, "value", "n").dropna(subset="value"), by, ["value"], ["n"])
+        running_totals(counts, by, ["value"], ["n"])
         .where(f"{tenths('cum_n')} > {tenths('cum_n - n')}")
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("value")).alias("edges"))

@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, n_edges = _simplify(edges)
     while n_edges:
         moves.append(checkpoint(_best_neighbours(edges, seed=len(moves))))
-        edges, n_edges = _simplify(_move_ends(edges, LookupTable(moves[-1], ["node"])))
+        targets = LookupTable(moves[-1], ["node"], is_stored=True)
+        edges, n_edges = _simplify(_move_ends(edges, targets))
 
     if not moves:
         return edges.toDF("node", "component")

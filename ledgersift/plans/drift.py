@@ -57,7 +57,9 @@ def drift_ks(spark: SparkSession, data_dir: str, baseline_end: date = TRAIN_END)
     return significance.kolmogorov_smirnov(_monthly_numbers(spark, data_dir, baseline_end))
 
 
-def drift_ks_approx(spark: SparkSession, data_dir: str, baseline_end: date = TRAIN_END) -> DataFrame:
+def drift_ks_approx(
+    spark: SparkSession, data_dir: str, baseline_end: date = TRAIN_END
+) -> DataFrame:
     """How far each category's amounts have moved from the baseline each month, estimated."""
     postings = _watched_postings(spark, data_dir, baseline_end)
     amounts = postings.withColumnRenamed("abs_amount", "value")
@@ -70,7 +72,7 @@ def drift_psi(spark: SparkSession, data_dir: str, baseline_end: date = TRAIN_END
 
 
 def drift_chi2(spark: SparkSession, data_dir: str, baseline_end: date = TRAIN_END) -> DataFrame:
-    """Tests of each month's mix of categories, operation types and products against the baseline."""
+    """Whether each month's mix of categories, operation types and products is the baseline's."""
     postings = _watched_postings(spark, data_dir, baseline_end)
     values = texts_in_rows(postings, ["month"], POSTING_CATEGORIES)
     return significance.chi_squared(Comparison.of(values, "month"))

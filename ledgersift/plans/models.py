@@ -47,7 +47,9 @@ def train_and_score_accounts(
     return scores.join(split, KEY, "left").select(KEY, LABEL, "split", "risk_score")
 
 
-def logistic_regression_fit(spark: SparkSession, data_dir: str, penalty: float = 0.005) -> DataFrame:
+def logistic_regression_fit(
+    spark: SparkSession, data_dir: str, penalty: float = 0.005
+) -> DataFrame:
     """Coefficients of the interpretable baseline, fitted to its optimum on earlier accounts."""
     accounts = Ledger(spark, data_dir).split_by_time(AUDITED_FEATURES)
     train = splits.in_split(accounts, splits.TRAIN)

@@ -1,17 +1,20 @@
 """What the named queries compute, stated a second time in plain DuckDB SQL.
 
 The statements are written for clarity, not for scale, and the tests hold the Spark queries to
-them. A file's ``-- uses:`` line names the other files whose results it reads.
+them. A file's ``-- uses:`` line names the other files whose results it reads. The statements
+for the streams lie beside those, in ``streaming/sql``.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+_PACKAGE_ROOT = Path(__file__).parents[2]
+
 
 @cache
 def _statements() -> dict[str, str]:
-    files = Path(__file__).parent.rglob("*.sql")
+    files = _PACKAGE_ROOT.rglob("*.sql")
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 

@@ -107,9 +107,10 @@ def preprocess_exports(
     multi_line: bool = True,
 ) -> CleanedTables:
     """Preprocess the two CSV exports in ``raw_dir``. File order decides an account's record."""
+    accounts_path, movements_path = f"{raw_dir}/{ACCOUNTS_EXPORT}", f"{raw_dir}/{MOVEMENTS_EXPORT}"
     with steady_splits(spark):
-        accounts = read_export(spark, f"{raw_dir}/{ACCOUNTS_EXPORT}", multi_line, with_position=True)
-        movements = read_export(spark, f"{raw_dir}/{MOVEMENTS_EXPORT}", multi_line)
+        accounts = read_export(spark, accounts_path, multi_line, with_position=True)
+        movements = read_export(spark, movements_path, multi_line)
         return preprocess_tables(accounts, movements, output_dir, table_format, POSITION, as_of)
 
 

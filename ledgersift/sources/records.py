@@ -192,9 +192,9 @@ def _join_broken_lines(lines: DataFrame, kept: Sequence[str]) -> DataFrame:
             ends_inside = (np.append(0, opens - n_flips)[last_settling] + n_flips) % 2 == 1
 
             bounds = np.append(0, numbers[~ends_inside]).astype(np.int32)
-            starts = bounds[:-1]
+            of_first_line = {name: batch[name].take(bounds[:-1]) for name in kept}
             text = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), "\n")
-            yield pa.record_batch({"line": text, **{name: batch[name].take(starts) for name in kept}})
+            yield pa.record_batch({"line": text, **of_first_line})
             unfinished = [batch.slice(bounds[-1])]
 
     joined = lines.select("line", *kept).schema

@@ -4,16 +4,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 FORMATS = ("auto", "parquet", "csv")
 
-# Tables with fewer splits than this are small enough for a shuffle to cost next to nothing.
-FEW_SPLITS = 32
-ROWS_PER_RUN = 8192
-
 # Standard CSV: quotes are doubled, backslashes are ordinary and padding belongs to the value.
 CSV_OPTIONS = {
     "header": True,
@@ -52,19 +47,6 @@ def read_table(
     return reader.parquet(path)
 
 
-def read_spread_out(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table whose rows are costly to process.
-
-    If it has so few splits that most cores would stay idle, its rows are dealt out in runs that
-    keep neighbours together. Any larger table is read as it is.
-    """
-    scan = spark.read.parquet(path)
-    n_tasks = min(spark.sparkContext.defaultParallelism, FEW_SPLITS)
-    if 2 * scan.rdd.getNumPartitions() >= n_tasks:
-        return scan
-    return scan.repartitionById(n_tasks, F.expr(f"int(_metadata.row_index div {ROWS_PER_RUN})"))
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few local rows, such as model parameters.
 

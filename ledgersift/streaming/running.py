@@ -70,7 +70,7 @@ class StoredMaster:
         self._running = RunningAggregates(self._master, as_of)
 
     def create(self, accounts: DataFrame, raw_postings: DataFrame) -> None:
-        """Store the cleaned accounts and the master of their first postings, unless already done."""
+        """Store the cleaned accounts and the master of their first postings, if not yet done."""
         if self._log.is_empty():
             write_table(accounts, self._accounts_path)
             self.merge("initial", raw_postings)

@@ -1,5 +1,7 @@
 """Weekly totals and weekly drift, kept current as postings arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from ledgersift.functions.dates import days_between, week_start
 from ledgersift.functions.expressions import array_literal
 from ledgersift.functions.numeric import negative_part, positive_part, sum_if
 from ledgersift.preprocessing.aggregates import category_counts
-from ledgersift.schema import CATEGORY_COUNTS
+from ledgersift.schema import CATEGORY_COUNTS, TRAIN_END
 from ledgersift.sources.batches import TotalsTable
 from ledgersift.streaming.job import PostingStreamJob
 
@@ -42,23 +44,30 @@ class WeeklyFlowStream(PostingStreamJob):
 
 
 class DriftMonitorStream(PostingStreamJob):
-    """Compares the category mix of each week's deliveries with that of raw ``baseline`` postings."""
+    """Compares the category mix of each week's deliveries with that of the training period.
+
+    The baseline is the raw postings in ``history`` delivered before ``baseline_end``. Postings of
+    that period that turn up in the stream are not watched.
+    """
 
     def __init__(
         self,
         accounts: DataFrame,
         output_dir: str,
-        baseline: DataFrame,
+        history: DataFrame,
+        baseline_end: date = TRAIN_END,
         psi_limit: float = PSI_LIMIT,
     ):
         super().__init__(accounts, output_dir)
         self.table = TotalsTable(self.spark, f"{output_dir}/weekly_drift", ["week_start"])
-        self._expected = self.cleaned(baseline).select(*category_counts()).first()
+        self._in_baseline = F.col("delivered_on") < F.lit(baseline_end)
+        baseline = self.cleaned(history.where(self._in_baseline))
+        self._expected = baseline.select(*category_counts()).first()
         self._psi_limit = psi_limit
 
     def process(self, rows: DataFrame, batch: int) -> None:
         counts = (
-            self.cleaned(rows)
+            self.cleaned(rows.where(~self._in_baseline))
             .groupBy(week_start("delivered_on").alias("week_start"))
             .agg(F.count("*").alias("n_rows"), *category_counts())
         )

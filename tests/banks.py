@@ -163,7 +163,14 @@ def _awkward_account(rng, key):
         **pick(
             {},
             {"os": "Android", "device_name": "n/a"},
-            *[dict(os="iOS", device_name=f"D{rng.randrange(60)}", device_brand="B", device_model="M")]
+            *[
+                dict(
+                    os="iOS",
+                    device_name=f"D{rng.randrange(60)}",
+                    device_brand="B",
+                    device_model="M",
+                )
+            ]
             * 3,
         ),
     )
@@ -191,7 +198,7 @@ def _awkward_posting(rng, key, start):
 
 
 def awkward_bank(seed=7):
-    """Tables full of nulls, blanks, repeats and ties, in which one account has a third of all postings."""
+    """Tables full of nulls, blanks, repeats and ties. One account has a third of all postings."""
     rng = random.Random(seed)
     keys = [f"{number:04}" for number in range(160)] + _ODD_KEYS
     accounts = [_awkward_account(rng, key) for key in keys + rng.choices(keys, k=30)]
@@ -210,7 +217,9 @@ def awkward_bank(seed=7):
             "case_id": case_id,
             "cuenta": rng.choice([*keys, "9999"]),
             "is_mule": rng.choice([True, False, False, False, False, None]),
-            "decided_on": rng.choice([None, *[date(2024, 1, 1) + timedelta(rng.randrange(700))] * 5]),
+            "decided_on": rng.choice(
+                [None, *[date(2024, 1, 1) + timedelta(rng.randrange(700))] * 5]
+            ),
         }
         for case_id in range(300)
     ]

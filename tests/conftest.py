@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.banks import awkward_bank, write_bank
-from tests.support import local_session, settings
+from tests.support import AS_IF_LARGE, local_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -34,13 +34,5 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the routes of large ones: no broadcasts and no merged partitions."""
-    with settings(
-        spark,
-        {
-            "spark.ledgersift.broadcastBytes": "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -1,6 +1,7 @@
 """Sessions and comparisons shared by the tests."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,6 +12,13 @@ from pyspark.sql import SparkSession
 from ledgersift.plans.sql import duckdb_sql
 from tests.banks import SCHEMAS
 
+# These make small inputs take the routes of large ones: no broadcasts and no merged partitions.
+AS_IF_LARGE = {
+    "spark.ledgersift.broadcastBytes": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def local_session(fallback_folder):
     session = (
@@ -47,6 +55,21 @@ def records(frame):
     return [row.asDict(recursive=True) for row in frame.collect()]
 
 
+def run_selected(spark, request, queries, data_dir):
+    """For a fixture: the finished future of each query that one of its selected tests names.
+
+    On small tables a query spends its time planning, so several are run at once.
+    """
+
+    def run(name):
+        return records(queries[name](spark, data_dir))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
 def by_key(rows, *names):
     """Rows, or a DataFrame's, under the values of the named columns, which must be unique."""
     rows = rows if isinstance(rows, list) else records(rows)

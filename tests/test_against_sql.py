@@ -4,15 +4,26 @@ import pytest
 
 from ledgersift.plans.catalog import named_queries
 from ledgersift.plans.sql import has_sql
-from tests.support import assert_same_rows, sql_records
+from tests.support import AS_IF_LARGE, assert_same_rows, run_selected, settings, sql_records
 
 QUERIES = named_queries()
 pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 
 
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), sql_records(name, small_dir))
+@pytest.fixture(scope="module")
+def on_samples(spark, request, small_dir):
+    return run_selected(spark, request, QUERIES, small_dir)
 
 
-def test_on_awkward_rows_by_the_routes_for_large_data(spark, awkward_dir, as_if_large, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), sql_records(name, awkward_dir))
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, request, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(spark, request, QUERIES, awkward_dir)
+
+
+def test_on_the_sample_tables(on_samples, small_dir, name):
+    assert_same_rows(on_samples[name].result(), sql_records(name, small_dir))
+
+
+def test_on_awkward_rows_by_the_routes_for_large_data(on_awkward_rows, awkward_dir, name):
+    assert_same_rows(on_awkward_rows[name].result(), sql_records(name, awkward_dir))

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgersift.cli import main
+from ledgersift.plans.catalog import named_queries
 from ledgersift.sources.exports import ACCOUNTS_EXPORT, MOVEMENTS_EXPORT
 from tests.banks import awkward_bank, write_rows
 from tests.support import assert_same_rows, sql_records
@@ -50,3 +51,20 @@ def test_stream_and_refresh(run, awkward_dir, tmp_path_factory):
     assert "week_start" in run(f"stream weekly-flows {common} --arrivals {arrivals}")
     assert run(f"refresh {common} --delivery {arrivals} --name may") == "may: merged\n"
     assert run(f"refresh {common} --delivery {arrivals} --name may") == "may: was merged before\n"
+
+
+def test_query_parameters_from_a_file_of_arguments(spark, run, awkward_dir, tmp_path):
+    arguments = tmp_path / "arguments.txt"
+    arguments.write_text("--set=train_end=1700-01-01\n--set=validation_end=1700-01-01\n")
+    common, result = f"--data-dir {awkward_dir} --output {tmp_path}", f"{tmp_path}/result.parquet"
+    run(f"query time_split {common} @{arguments}")
+    splits = spark.read.parquet(result).where("year(first_tx_date) >= 1700")
+    assert {row.split for row in splits.collect()} == {"test"}
+
+    run(f"query capacity_threshold {common} --set capacities=[7]")
+    assert {row.capacity for row in spark.read.parquet(result).collect()} == {7}
+
+
+def test_every_query_is_listed_with_its_purpose(run):
+    purposes = dict(line.split(": ", 1) for line in run("--list-queries").splitlines())
+    assert purposes.keys() == named_queries().keys() and "None" not in purposes.values()

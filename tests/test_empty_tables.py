@@ -8,7 +8,7 @@ import pytest
 from ledgersift.plans.catalog import named_queries
 from ledgersift.plans.sql import has_sql
 from tests.banks import account, awkward_bank, write_bank
-from tests.support import assert_same_rows, records, sql_records
+from tests.support import assert_same_rows, run_selected, sql_records
 
 QUERIES = named_queries()
 
@@ -45,14 +45,24 @@ def one_idle_account_dir(tmp_path_factory):
     return write_bank(tmp_path_factory.mktemp("idle"), **tables)
 
 
+@pytest.fixture(scope="module")
+def on_no_rows(spark, request, empty_dir):
+    return run_selected(spark, request, QUERIES, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def on_one_idle_account(spark, request, one_idle_account_dir):
+    return run_selected(spark, request, QUERIES, one_idle_account_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_rows(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_no_rows(on_no_rows, name):
+    assert len(on_no_rows[name].result()) == FIXED_SIZES.get(name, 0)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_one_account_without_postings(spark, one_idle_account_dir, name):
-    rows = records(QUERIES[name](spark, one_idle_account_dir))
+def test_one_account_without_postings(on_one_idle_account, one_idle_account_dir, name):
+    rows = on_one_idle_account[name].result()
     assert not any(isinstance(x, float) and math.isnan(x) for row in rows for x in row.values())
     if has_sql(name):
         assert_same_rows(rows, sql_records(name, one_idle_account_dir))

@@ -29,7 +29,7 @@ JOBS = {
         ledger.accounts, out, load_trees(ledger.table("model_trees"), BOOSTED)
     ),
     "weekly_category_drift": lambda ledger, out: DriftMonitorStream(
-        ledger.keys, out, ledger.raw_movements.where("delivered_on < DATE '2025-01-01'")
+        ledger.keys, out, ledger.raw_movements
     ),
 }
 
@@ -60,8 +60,6 @@ def stopping_after_write(path, stop_batch):
 def test_a_stopped_and_restarted_stream_gives_the_batch_result(spark, awkward_dir, tmp_path, name):
     table = "raw_accounts" if name == "first_account_records" else "raw_movements"
     rows = awkward_bank()[table]
-    if name == "weekly_category_drift":
-        rows = [row for row in rows if row["delivered_on"].year >= 2025]
     arrivals, out = tmp_path / "arrivals", str(tmp_path / "out")
     arrivals.mkdir()
     for number, part in enumerate([rows[1::2], [], rows[:1], rows[2::2]]):
