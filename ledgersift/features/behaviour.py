@@ -78,11 +78,12 @@ def pass_through_features(
         postings_until(transactions, as_of),
         {"day": F.unix_date("fecoper"), "cents": to_cents("signed_amount")},
     )
-    inflows = flows.where(cents > 0).groupBy(KEY, "day", "cents").agg(F.count("*").alias("n"))
+    # The flags add nothing to the signs, but let each side skip the other's rows unparsed.
+    credits, debits = flows.where("is_credit AND cents > 0"), flows.where("is_debit AND cents < 0")
+    inflows = credits.groupBy(KEY, "day", "cents").agg(F.count("*").alias("n"))
     highest_band_served = band(largest, log_range * (1 + _ROUNDING_MARGIN))
     outflows = (
-        flows.where(cents < 0)
-        .groupBy(F.col(KEY).alias("out_key"), day.alias("out_day"), band(-cents))
+        debits.groupBy(F.col(KEY).alias("out_key"), day.alias("out_day"), band(-cents))
         .agg(F.min(-cents).alias("smallest"), F.max(-cents).alias("largest"))
         .withColumn("block", F.explode(F.sequence(block(out_day - max_days), block(out_day))))
         .withColumn("band", F.explode(F.sequence(band(smallest), highest_band_served)))

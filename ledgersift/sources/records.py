@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgersift.functions.expressions import sql_list
 from ledgersift.operators.reshape import union_all
 from ledgersift.sources.scratch import checkpoint_and_measure
 
@@ -28,6 +29,7 @@ _UNFINISHED = rf'\A(?:(?:"{INSIDE_QUOTES}"|(?!"))[^;]*+;)*+"{INSIDE_QUOTES}\z'
 MAX_SHARED_SPLITS = 1_000_000
 
 _SPLIT = ["file", "start"]
+_COULD_BE_HEADER = r"start = 0 AND line NOT IN ('', '\r')"
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -69,34 +71,35 @@ def read_records(spark: SparkSession, path: str, with_position: bool) -> DataFra
     """The text of each data ``record`` under ``path``, and optionally its ``POSITION``.
 
     Lines end with LF or CRLF. Blank lines and repeats of the header are no records. Use the
-    result within ``steady_splits``: it fails rather than read splits that were not surveyed.
+    result within ``steady_splits``: it fails if the second pass cuts the files elsewhere.
     """
     lines = _lines(spark, path)
-    splits, survey = checkpoint_and_measure(
-        _survey_splits(lines),
+    first_line = lines.where(_COULD_BE_HEADER).select(_without_carriage_return("line")).first()
+    header = first_line[0] if first_line else ""
+    splits, found = checkpoint_and_measure(
+        _with_runs(_effect_of_each_split(lines, header)),
         F.struct(
-            F.min("header").alias("header"),
-            F.max("header").alias("other_header"),
             F.max("length").alias("split_bytes"),
             F.bool_or("opens").alias("has_line_breaks"),
             F.count_if("shares_a_record").alias("n_shared"),
+            F.expr("min(file) FILTER (WHERE NOT starts_with_header) AS odd_part"),
             F.expr("min(file) FILTER (WHERE is_last AND ends_inside) AS unclosed_file"),
         ),
     )
-    if survey.unclosed_file is not None:
-        raise MalformedExportError(f"a quote in {survey.unclosed_file} is never closed")
-    if survey.header != survey.other_header:
-        raise MalformedExportError(f"the parts of {path} have different headers")
-    if survey.n_shared > MAX_SHARED_SPLITS:
+    if found.unclosed_file is not None:
+        raise MalformedExportError(f"a quote in {found.unclosed_file} is never closed")
+    if found.odd_part is not None:
+        raise MalformedExportError(f"{found.odd_part} and other parts have different headers")
+    if found.n_shared > MAX_SHARED_SPLITS:
         raise ValueError(f"{path} has too many splits; raise spark.sql.files.maxPartitionBytes")
 
-    lines = lines.where(_is_split_as_surveyed(survey.split_bytes))
+    lines = lines.where(_is_split_as_before(found.split_bytes))
     kept = [POSITION] if with_position else []
-    if survey.has_line_breaks:
-        parts = _apart_and_together(lines, splits) if survey.n_shared else [lines]
+    if found.has_line_breaks:
+        parts = _apart_and_together(lines, splits) if found.n_shared else [lines]
         lines = union_all(_join_broken_lines(part, kept) for part in parts)
 
-    record, header = F.col("record"), survey.header or ""
+    record = F.col("record")
     is_header = (record == header) | record.startswith(header + "\n")
     records = lines.select(_without_carriage_return("line").alias("record"), *kept)
     return records.where((record != "") & ~is_header)
@@ -126,44 +129,56 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _survey_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it ``ends_inside`` quotes, and the ``run`` of splits it is in.
+def _effect_of_each_split(lines: DataFrame, header: str) -> DataFrame:
+    """One row per split with what its lines do to the question of being inside quotes.
 
     A line either ends the same way however it began (it settles the matter), ends the opposite
-    way (it flips), or changes nothing. So all that counts is the last line that settles and the
-    number of flips after it, and the same holds for whole splits. A run starts with a record.
+    way (it flips), or changes nothing. So all that counts is what the last settling line, if any,
+    left it ``settled_as``, and the number of ``flips`` after that.
     """
     settling = "FILTER (WHERE opens = stays_open)"
-    summaries = lines.groupBy(*_SPLIT, "length").agg(
-        F.expr(f"max_by(int(opens), row) {settling} AS settled_as"),
-        F.expr(f"coalesce(max(row) {settling}, -1) AS settled_at"),
-        F.expr("collect_list(row) FILTER (WHERE opens AND NOT stays_open) AS flips"),
-        F.expr("bool_or(opens) AS opens"),
-        F.expr(r"min_by(line, row) FILTER (WHERE start = 0 AND line NOT IN ('', '\r')) AS header"),
+    is_header = f"line IN ({sql_list(header + end for end in ('', '\r'))})"
+    return (
+        lines.groupBy(*_SPLIT, "length", F.expr("IF(opens AND NOT stays_open, row, NULL) AS flip"))
+        .agg(
+            F.expr(f"max_by(int(opens), row) {settling} AS settled_as"),
+            F.expr(f"max(row) {settling} AS settled_at"),
+            F.expr("bool_or(opens) AS opens"),
+            F.expr(f"min_by({is_header}, row) FILTER (WHERE {_COULD_BE_HEADER}) AS is_header"),
+            F.expr(f"min(row) FILTER (WHERE {_COULD_BE_HEADER}) AS first_row"),
+        )
+        .groupBy(*_SPLIT, "length")
+        .agg(
+            F.expr("max_by(settled_as, settled_at) AS settled_as"),
+            F.expr("coalesce(max(settled_at), -1) AS settled_at"),
+            F.expr("collect_list(flip) AS flips"),
+            F.expr("bool_or(opens) AS opens"),
+            F.expr("min_by(is_header, first_row) AS starts_with_header"),
+        )
+        .withColumn("flips", F.expr("size(filter(flips, row -> row > settled_at))"))
     )
+
+
+def _with_runs(splits: DataFrame) -> DataFrame:
+    """Whether each split ``ends_inside`` quotes, and which ``run`` of splits it is in."""
     so_far = Window.partitionBy("file").orderBy("start")
     # Flips are counted from the start of the file, so those before a settling split are taken off.
     last_settled = F.last(F.expr("settled_as - (all_flips - flips)"), ignorenulls=True).over(so_far)
     ends_inside = (F.coalesce(last_settled, F.lit(0)) + F.col("all_flips")) % 2 == 1
     return (
-        summaries.withColumn("flips", F.expr("size(filter(flips, row -> row > settled_at))"))
-        .withColumn("all_flips", F.sum("flips").over(so_far))
+        splits.withColumn("all_flips", F.sum("flips").over(so_far))
         .withColumn("ends_inside", ends_inside)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(so_far))
         .select(
-            *_SPLIT,
-            "length",
-            "opens",
-            "ends_inside",
+            "*",
             F.expr("starts_inside OR ends_inside AS shares_a_record"),
             F.count_if(~F.col("starts_inside")).over(so_far).alias("run"),
             F.lead("start").over(so_far).isNull().alias("is_last"),
-            _without_carriage_return("header").alias("header"),
         )
     )
 
 
-def _is_split_as_surveyed(split_bytes: int) -> Column:
+def _is_split_as_before(split_bytes: int) -> Column:
     is_same = (F.col("start") % split_bytes == 0) & (F.col("length") <= split_bytes)
     return F.assert_true(is_same, "the export was split differently in its two passes").isNull()
 

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 FORMATS = ("auto", "parquet", "csv")
 
+# Readers tell a finished table by its _SUCCESS file, which a cluster may have switched off.
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # Standard CSV: quotes are doubled, backslashes are ordinary and padding belongs to the value.
 CSV_OPTIONS = {
     "header": True,
@@ -29,7 +32,7 @@ def resolve_format(table_format: str) -> str:
 
 def write_table(rows: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:
     """Write ``rows`` in place of whatever is at ``path`` and return the stored table."""
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
     if resolve_format(table_format) == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:

@@ -20,6 +20,9 @@ def _text_columns(layout: Layout) -> str:
 ACCOUNT_RECORDS = f"line_no bigint, {_text_columns(ACCOUNTS)}"
 POSTINGS = f"{_text_columns(MOVEMENTS)}, delivered_on date"
 
+# By default Spark skips a file that is dated a week before the newest, as a restored one may be.
+MAX_FILE_AGE = "36500d"
+
 # Spark numbers a stream's batches from 0.
 BEFORE_FIRST_BATCH = -1
 
@@ -55,7 +58,7 @@ class StreamJob(ABC):
         self, source_dir: str, files_per_batch: int | None = None, **trigger
     ) -> StreamingQuery:
         """Start or resume the stream; ``trigger`` is passed to Spark's method of that name."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (

@@ -57,6 +57,7 @@ EXPORTS = {
     "rare line breaks": random_export(3, ["word"] * 60 + ["\n", '"']),
     "frequent line breaks": random_export(4, AWKWARD),
     "everything quoted": "\N{BYTE ORDER MARK}" + random_export(5, AWKWARD, csv.QUOTE_ALL, "\r\n"),
+    "a line break in the header": '\nID;"A\na";B\n' + "1;x;y\n" * 99,
     "stray quotes": "ID;A;B\n" + '1;5" disk;x\n2;"a\n;b";6"\n' * 60,
     "a field over many splits": 'ID;A;B\n1;x;y\n2;"' + "3;plain;line\n" * 200 + '";z\n4;x;y',
 }
@@ -87,7 +88,7 @@ def test_an_unclosed_quote_is_refused(spark, tiny_splits, tmp_path):
         read_export(spark, str(path))
 
 
-def test_splits_that_were_not_surveyed_are_never_read(spark, tiny_splits, tmp_path):
+def test_a_file_that_is_cut_elsewhere_the_second_time_is_not_read(spark, tiny_splits, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(EXPORTS["no quotes"].encode())
     rows = read_export(spark, str(path))

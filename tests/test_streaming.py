@@ -1,5 +1,6 @@
 """Streams and merges end where a batch run would, whatever the batches and however they stop."""
 
+import os
 from contextlib import contextmanager
 from datetime import date
 
@@ -100,6 +101,18 @@ def test_late_postings_raise_and_withdraw_an_alert(spark, tmp_path):
     assert alerts_after("a-cent-more", (2, 0.01)) == []
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    ledger = Ledger(spark, write_bank(tmp_path / "bank", raw_accounts=[account("1")]))
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    job = WeeklyFlowStream(ledger.keys, str(tmp_path / "out"))
+    for n_files, modified in enumerate([2e9, 1e9], start=1):
+        path = arrivals / f"{n_files}.parquet"
+        write_rows([posting("1", date(2025, 3, 3), 10)], "raw_movements", path)
+        os.utime(path, (modified, modified))
+        assert job.drain(str(arrivals)).first().n_transactions == n_files
+
+
 def test_merged_deliveries_give_the_master_of_all_postings(spark, awkward_dir, tmp_path):
     ledger, master = Ledger(spark, awkward_dir), StoredMaster(spark, str(tmp_path))
     parts = [ledger.raw_movements.where(f"month(delivered_on) % 3 = {n}") for n in range(3)]
