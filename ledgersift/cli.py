@@ -19,7 +19,7 @@ from ledgersift.models.inputs import Features
 from ledgersift.models.trees import BOOSTED, load_trees
 from ledgersift.plans.catalog import named_queries
 from ledgersift.plans.ledger import Ledger
-from ledgersift.preprocessing.jobs import preprocess_exports
+from ledgersift.preprocessing.jobs import preprocess_exports, preprocess_tables
 from ledgersift.schema import AS_OF, TRAIN_END
 from ledgersift.session import job_session
 from ledgersift.sources.tables import FORMATS, write_table
@@ -44,9 +44,17 @@ STREAMS: dict[str, Callable[[Ledger, str], StreamJob]] = {
 
 
 def preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn the two raw CSV exports into account, transaction and master tables."""
-    multi_line = not args.single_line
-    print(preprocess_exports(spark, args.raw_dir, args.output, args.format, args.as_of, multi_line))
+    """Turn the two raw exports into account, transaction and master tables."""
+    if args.from_parquet:
+        raw = Ledger(spark, args.raw_dir)
+        tables = preprocess_tables(
+            raw.raw_accounts, raw.raw_movements, args.output, args.format, as_of=args.as_of
+        )
+    else:
+        tables = preprocess_exports(
+            spark, args.raw_dir, args.output, args.format, args.as_of, not args.single_line
+        )
+    print(tables)
 
 
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(preprocess, "--raw-dir")
     option("--format", default="auto", choices=FORMATS)
     option("--as-of", default=AS_OF, type=date.fromisoformat)
+    option("--from-parquet", action="store_true", help="read the raw tables, not the CSV files")
     option("--single-line", action="store_true", help="no field holds a line break")
 
     option = command(features, "--data-dir")

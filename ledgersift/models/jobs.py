@@ -15,7 +15,7 @@ from ledgersift.models.classifiers import BoostedTrees, Classifier, DecisionTree
 from ledgersift.models.export import export_trees
 from ledgersift.models.inputs import Features
 from ledgersift.models.linear import INTERCEPT
-from ledgersift.models.training import RiskModel, TrainingSet, scores_in_rows
+from ledgersift.models.training import RiskModel, TrainingSet, scores_in_rows, side_by_side
 from ledgersift.models.trees import Tree, trees_table
 from ledgersift.schema import KEY, LABEL
 from ledgersift.sources.scratch import checkpoint
@@ -42,7 +42,8 @@ def train_model(
     columns = accounts.select(KEY, LABEL, *features.names)
     rows = checkpoint(splits.stratified_split(columns, percentages, seed))
     train = TrainingSet(splits.in_split(rows, splits.TRAIN), features)
-    models = {repr(candidate): train.fit(candidate) for candidate in candidates}
+    fitted = side_by_side(train.spark, train.fit, candidates)
+    models = dict(zip(map(repr, candidates), fitted, strict=True))
     chosen = _best_on(splits.in_split(rows, splits.VALIDATION), models)
     models[chosen].save(f"{output_dir}/model")
 

@@ -25,7 +25,7 @@ def running_totals(
     weights: Sequence[str],
     within: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Add ``cum_``, ``tied_`` and ``total_<weight>`` for each integer weight column.
+    """Add ``cum_``, ``tied_`` and ``total_<weight>`` for each weight column, which holds no null.
 
     ``tied_`` sums this row and its ties, ``cum_`` those and all earlier rows of the group, and
     ``total_`` the whole group. ``within`` names further columns by which a weight is totalled

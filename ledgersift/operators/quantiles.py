@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import array_literal
-from ledgersift.operators.lookup import lookup
+from ledgersift.operators.lookup import LookupTable, lookup
 from ledgersift.operators.ordered import running_totals
 from ledgersift.sources.scratch import checkpoint_and_measure
 
@@ -78,7 +78,8 @@ def aggregate_with_median(
         sizes.where(F.col("count") > max_in_memory).select(key), F.count("*")
     )
     if n_large:
-        counts = cumulative_counts(lookup(rows, large, [key], "semi"), [key], value)
+        in_large_groups = LookupTable(large, [key], is_stored=True).matching(rows)
+        counts = cumulative_counts(in_large_groups, [key], value)
         rows = lookup(rows, counts.groupBy(key).agg(quantile(0.5, value).alias(name)), [key])
     else:
         rows = rows.withColumn(name, F.lit(None).cast("double"))

@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from ledgersift.features.daily import daily_activity
 from ledgersift.features.splits import time_split
 from ledgersift.features.temporal import early_life_features
-from ledgersift.preprocessing.accounts import account_keys, clean_accounts
-from ledgersift.preprocessing.aggregates import account_aggregates, build_master
+from ledgersift.preprocessing.accounts import account_keys, clean_accounts, plausible_age
+from ledgersift.preprocessing.aggregates import account_aggregates, build_master, derived_measures
 from ledgersift.preprocessing.labels import with_labels
 from ledgersift.preprocessing.transactions import clean_transactions
 from ledgersift.schema import AS_OF, KEY, LABEL
 from ledgersift.sources.scratch import checkpoint
+from ledgersift.sources.tables import matching_paths
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A folder that holds each table as ``<name>.parquet``."""
+    """A folder that holds each table as ``<name>.parquet``.
+
+    Raw tables are cleaned on the fly. A folder without them may instead hold the three tables that
+    preprocessing writes, which spares every later job the cleaning.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -33,6 +38,13 @@ class Ledger:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    @cached_property
+    def is_preprocessed(self) -> bool:
+        has_raw, has_master = (
+            bool(matching_paths(self.spark, self.path(name))) for name in ("raw_*", "master")
+        )
+        return has_master and not has_raw
+
     @cached_property
     def raw_accounts(self) -> DataFrame:
         return self.table("raw_accounts")
@@ -48,6 +60,8 @@ class Ledger:
     @cached_property
     def all_accounts(self) -> DataFrame:
         """The cleaned accounts, including the one whose key is null."""
+        if self.is_preprocessed:
+            return self._aged(self.table("accounts"))
         return clean_accounts(self.raw_accounts, as_of=self.as_of)
 
     @cached_property
@@ -57,21 +71,25 @@ class Ledger:
 
     @cached_property
     def keys(self) -> DataFrame:
+        if self.is_preprocessed:
+            return self.all_accounts.select(KEY)
         return account_keys(self.raw_accounts)
 
     @cached_property
     def transactions(self) -> DataFrame:
         """The cleaned postings of known accounts."""
+        if self.is_preprocessed:
+            return self.table("transactions")
         return clean_transactions(self.raw_movements, self.keys)
 
     @cached_property
     def postings(self) -> DataFrame:
-        """The cleaned postings of all accounts, known or not.
+        """The cleaned postings, perhaps with those of unknown accounts among them.
 
         Queries that group by account start here and apply ``of_known_accounts`` to their result,
         which is far smaller than the postings and already partitioned by account.
         """
-        return clean_transactions(self.raw_movements)
+        return self.transactions if self.is_preprocessed else clean_transactions(self.raw_movements)
 
     def of_known_accounts(self, per_account: DataFrame) -> DataFrame:
         return per_account.join(self.keys, KEY, "semi")
@@ -79,6 +97,8 @@ class Ledger:
     @cached_property
     def full_master(self) -> DataFrame:
         """The master table, including the account whose key is null."""
+        if self.is_preprocessed:
+            return self._aged(self.table("master")).withColumns(derived_measures(self.as_of))
         return build_master(self.all_accounts, account_aggregates(self.postings, self.as_of))
 
     @cached_property
@@ -102,3 +122,8 @@ class Ledger:
         """Each account's label, time split and master ``features``, computed once for modelling."""
         accounts = time_split(self.with_labels(self.master))
         return checkpoint(accounts.select(KEY, LABEL, "split", *features))
+
+    def _aged(self, stored: DataFrame) -> DataFrame:
+        """Stored accounts with their ages at ``as_of``, whenever they were cleaned."""
+        age = plausible_age(F.col("fecha_de_nacimiento"), self.as_of)
+        return stored.withColumn("age_years", age)

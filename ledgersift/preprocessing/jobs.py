@@ -7,16 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.operators.lookup import LookupTable
 from ledgersift.preprocessing.accounts import first_records
 from ledgersift.preprocessing.aggregates import account_aggregates, build_master
 from ledgersift.preprocessing.quality import posting_fates
-from ledgersift.preprocessing.transactions import (
-    accepted,
-    clean_transactions,
-    known_accounts,
-    screen_postings,
-)
-from ledgersift.schema import ACCOUNTS, AS_OF, MOVEMENTS
+from ledgersift.preprocessing.transactions import accepted, clean_transactions, screen_postings
+from ledgersift.schema import ACCOUNTS, AS_OF, KEY, MOVEMENTS
 from ledgersift.sources import deliveries
 from ledgersift.sources.exports import ACCOUNTS_EXPORT, MOVEMENTS_EXPORT, conform, read_export
 from ledgersift.sources.records import POSITION, steady_splits
@@ -80,7 +76,8 @@ def preprocess_tables(
     accounts = WrittenTable(*write("accounts", cleaned), n_accounts, {"repeated": n_repeats or 0})
 
     observation = Observation()
-    screened = screen_postings(raw_movements, known_accounts(cleaned)).observe(
+    known = LookupTable(cleaned.select(KEY), [KEY], is_stored=True)
+    screened = screen_postings(raw_movements, known).observe(
         observation, *(count.alias(stage) for stage, count in posting_fates().items())
     )
     path, stored = write("transactions", accepted(screened))

@@ -29,17 +29,19 @@ def describe_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     standard deviation follows.
     """
     value, n = F.col("value"), F.col("n")
-    counts = count_values(numbers_in_rows(rows, [], features), ["feature"]).withColumns(
-        {"n_rows": n, "n": F.when(value.isNotNull(), n).otherwise(0)}
+    counts = count_values(numbers_in_rows(rows, [], features), ["feature"]).selectExpr(
+        "feature",
+        "value",
+        "n AS n_rows",
+        "IF(value IS NULL, 0, n) AS n",
+        "IF(value IS NULL, 0, n * value) AS amount",
     )
-    counts = running_totals(counts, ["feature"], ["value"], ["n"])
+    squared_error = F.sum(n * (value - F.try_divide("total_amount", "total_n")) ** 2)
     # Rounding must not move the mean of a constant column off its value.
-    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(
-        F.try_divide(F.sum(value * n), F.sum(n))
-    )
-    means = counts.groupBy("feature").agg(mean.alias("mean"))
+    is_constant = F.min(value) == F.max(value)
+    mean = F.when(is_constant, F.min(value)).otherwise(F.try_divide(F.sum("amount"), F.sum(n)))
     described = (
-        counts.join(F.broadcast(means), "feature")
+        running_totals(counts, ["feature"], ["value"], ["n", "amount"])
         .groupBy("feature")
         .agg(
             F.sum(n).alias("n_values"),
@@ -47,8 +49,8 @@ def describe_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             F.count_distinct(stable("value")).alias("n_distinct"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.max("mean").alias("mean"),
-            F.sum(n * (value - F.col("mean")) ** 2).alias("squared_error"),
+            mean.alias("mean"),
+            F.when(is_constant, 0.0).otherwise(squared_error).alias("squared_error"),
             quantile(0.25).alias("q1"),
             quantile(0.5).alias("median"),
             quantile(0.75).alias("q3"),

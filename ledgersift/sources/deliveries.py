@@ -37,6 +37,12 @@ def _fields(record: Column) -> Column:
     )
 
 
+def _n_fields(record: Column) -> Column:
+    n_separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(";")))
+    n_written = F.regexp_count(F.concat(record, F.lit(";")), F.lit(f"{_FIELD};"))
+    return F.when(record.contains('"'), n_written).otherwise(n_separators + 1)
+
+
 def _absent_columns(header: Column, layout: Layout) -> Column:
     """Required names that the header lacks. Renamed headers count only as the bank spells them."""
     any_case = F.transform(header, lambda name: F.lower(name))
@@ -51,15 +57,15 @@ def _absent_columns(header: Column, layout: Layout) -> Column:
 
 
 def _inspect(files: DataFrame) -> DataFrame:
-    """Each file's trimmed ``header``, data ``records``, ``missing`` names and ``status``."""
+    """Each file's trimmed ``header``, uncut ``records``, ``missing`` names and ``status``."""
     text, lines, header = F.col("csv_text"), F.col("lines"), F.col("header")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     is_cut_off = ends_inside_quotes(F.try_element_at(lines, F.lit(-1)))
-    is_malformed = is_cut_off | F.exists("records", lambda record: F.size(record) > F.size(header))
+    has_long_record = F.exists("records", lambda record: _n_fields(record) > F.size(header))
     return (
         files.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
         .withColumn("header", F.transform(_fields(F.get(lines, 0)), strip))
-        .withColumn("records", F.transform(F.slice(lines, 2, F.size(lines)), _fields))
+        .withColumn("records", F.slice(lines, 2, F.size(lines)))
         .withColumn(
             "missing",
             F.when(F.col("kind") == ACCOUNTS.kind, _absent_columns(header, ACCOUNTS)).otherwise(
@@ -70,7 +76,7 @@ def _inspect(files: DataFrame) -> DataFrame:
             "status",
             F.when(header.isNull(), "empty")
             .when(F.col("missing") != "", "missing_columns")
-            .when(is_malformed, "malformed")
+            .when(is_cut_off | has_long_record, "malformed")
             .otherwise(OK),
         )
     )
@@ -130,6 +136,7 @@ def scan_records(files: DataFrame, layout: Layout) -> DataFrame:
             "unknown",
             F.posexplode(F.when(F.col("status") == OK, F.col("records"))).alias("index", "record"),
         )
+        .withColumn("record", _fields(F.col("record")))
     )
     extras = F.transform(
         "unknown",

@@ -9,7 +9,7 @@ from ledgersift.operators.lookup import LookupTable
 from ledgersift.operators.reshape import union_all
 from ledgersift.preprocessing.aggregates import build_master, combine_aggregates, mergeable_measures
 from ledgersift.preprocessing.transactions import clean_transactions
-from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, KEY
+from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, CATEGORIES, KEY
 from ledgersift.sources.batches import BatchedTable, KeyedTable
 from ledgersift.sources.scratch import checkpoint
 from ledgersift.sources.tables import small_table, write_table
@@ -31,14 +31,27 @@ class RunningAggregates:
 
     def changed_aggregates(self, transactions: DataFrame, batch: int) -> DataFrame:
         """The lifetime aggregates, as of ``batch``, of the accounts that have postings in it."""
+        return self._changes(transactions, batch)[0]
+
+    def changed_master(self, accounts: DataFrame, transactions: DataFrame, batch: int) -> DataFrame:
+        """The master rows that ``batch`` changes; for the table's first batch, all of them."""
+        aggregates, changed = self._changes(transactions, batch)
+        return build_master(changed.matching(accounts) if changed else accounts, aggregates)
+
+    def _changes(self, transactions: DataFrame, batch: int) -> tuple[DataFrame, LookupTable | None]:
+        """``changed_aggregates`` and, after the first batch, the keys that have changed."""
         by_description = checkpoint(
             transactions.where(F.col(KEY).isNotNull())
-            .groupBy(*_DESCRIPTION_KEY)
-            .agg(*mergeable_measures())
+            .groupBy(*_DESCRIPTION_KEY, "tx_category")
+            .agg(*mergeable_measures(categories=()))
         )
-        parts = [by_description.withColumn("n_unique_descriptions", F.lit(0))]
+        counts = [
+            f"IF(tx_category = '{name}', n_transactions, 0) AS n_tx_{name}" for name in CATEGORIES
+        ]
+        parts = [by_description.selectExpr("*", *counts, "0 AS n_unique_descriptions")]
         descriptions = by_description.select(*_DESCRIPTION_KEY).dropna()
 
+        changed = None
         if not self._table.is_empty(batch):
             changed = LookupTable(by_description.select(KEY).distinct(), [KEY])
             seen = changed.matching(self._seen.stored_keys(batch))
@@ -47,12 +60,7 @@ class RunningAggregates:
 
         first_seen = self._seen.write(descriptions, batch)
         parts.append(first_seen.withColumn("n_unique_descriptions", F.lit(1)))
-        return combine_aggregates(union_all(parts, fill_missing=True), self._as_of)
-
-    def changed_master(self, accounts: DataFrame, transactions: DataFrame, batch: int) -> DataFrame:
-        """The master rows that ``batch`` changes; for the table's first batch, all of them."""
-        how = "left" if self._table.is_empty(batch) else "inner"
-        return build_master(accounts, self.changed_aggregates(transactions, batch), how)
+        return combine_aggregates(union_all(parts, fill_missing=True), self._as_of), changed
 
 
 class StoredMaster:

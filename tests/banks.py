@@ -143,6 +143,10 @@ _DESCRIPTIONS = [
 ]
 
 
+def _whole_device(number):
+    return {"os": "iOS", "device_name": f"D{number}", "device_brand": "B", "device_model": "M"}
+
+
 def _awkward_account(rng, key):
     def pick(*values):
         return rng.choice(values)
@@ -163,15 +167,7 @@ def _awkward_account(rng, key):
         **pick(
             {},
             {"os": "Android", "device_name": "n/a"},
-            *[
-                dict(
-                    os="iOS",
-                    device_name=f"D{rng.randrange(60)}",
-                    device_brand="B",
-                    device_model="M",
-                )
-            ]
-            * 3,
+            *[_whole_device(rng.randrange(60))] * 3,
         ),
     )
 
