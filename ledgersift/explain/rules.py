@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.expressions import array_literal
 from ledgersift.models.inputs import MISSING
 from ledgersift.models.trees import Node, Tree, feature_array, features_tested, leaf_reached
-from ledgersift.operators.lookup import lookup
+from ledgersift.operators.lookup import LookupTable
 from ledgersift.schema import KEY, LABEL
 from ledgersift.sources.tables import small_table
 
@@ -57,8 +57,8 @@ def _with_leaf_keys(accounts: DataFrame, trees: Sequence[Tree]) -> DataFrame:
 
 def with_leaves(accounts: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """One row per account and tree, with the row of ``leaves_table`` that the account reaches."""
-    leaves = leaves_table(accounts.sparkSession, trees)
-    return lookup(_with_leaf_keys(accounts, trees), leaves, LEAF_KEY)
+    leaves = LookupTable(leaves_table(accounts.sparkSession, trees), LEAF_KEY, is_stored=True)
+    return leaves.attach(_with_leaf_keys(accounts, trees))
 
 
 def decision_paths(accounts: DataFrame, trees: Sequence[Tree]) -> DataFrame:

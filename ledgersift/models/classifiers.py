@@ -1,15 +1,24 @@
-"""The three kinds of classifier and their settings."""
+"""The three kinds of classifier and their settings. Each fits on ``features`` and ``label``."""
 
 from dataclasses import dataclass
 from typing import ClassVar
 
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgersift.schema import LABEL
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """The interpretable baseline: mean log loss plus ``penalty`` times the squared coefficients."""
+    """The interpretable baseline: mean log loss plus ``penalty`` times the squared coefficients.
+
+    A positive account counts ``positive_weight`` times. Above 1, rare positives shape the model
+    more, and scores overstate the probability.
+    """
 
     name: ClassVar[str] = "logistic_regression"
     standardise: ClassVar[bool] = True
@@ -17,15 +26,18 @@ class Logistic:
     penalty: float = 0.005
     tolerance: float = 1e-5
     max_iterations: int = 200
+    positive_weight: float = 1.0
 
-    def estimator(self) -> LogisticRegression:
+    def fit(self, vectors: DataFrame) -> Model:
+        weight = F.when(F.col(LABEL) == 1, float(self.positive_weight)).otherwise(1.0)
         # Spark's ridge term is half the sum of squares.
         return LogisticRegression(
             regParam=2 * self.penalty,
             standardization=False,
             tol=self.tolerance,
             maxIter=self.max_iterations,
-        )
+            weightCol="weight",
+        ).fit(vectors.withColumn("weight", weight))
 
 
 @dataclass(frozen=True)
@@ -38,12 +50,12 @@ class DecisionTree:
     max_depth: int = 5
     min_leaf: int = 20
 
-    def estimator(self) -> DecisionTreeRegressor:
+    def fit(self, vectors: DataFrame) -> Model:
         # On a 0/1 label, variance picks the same splits as Gini impurity. Spark's classifier
         # would merge sibling leaves with the same majority, which with rare positives is most.
         return DecisionTreeRegressor(
             maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, seed=0
-        )
+        ).fit(vectors)
 
 
 @dataclass(frozen=True)
@@ -58,14 +70,14 @@ class BoostedTrees:
     learning_rate: float = 0.3
     min_leaf: int = 20
 
-    def estimator(self) -> GBTClassifier:
+    def fit(self, vectors: DataFrame) -> Model:
         return GBTClassifier(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             minInstancesPerNode=self.min_leaf,
             seed=0,
-        )
+        ).fit(vectors)
 
 
 Classifier = Logistic | DecisionTree | BoostedTrees

@@ -95,7 +95,7 @@ class TrainingSet:
     def solve(self, classifier: Classifier) -> Model:
         """The bare Spark ML model over the prepared inputs."""
         _, vectors = self._vectors(classifier.standardise)
-        return classifier.estimator().fit(vectors)
+        return classifier.fit(vectors)
 
     def _vectors(self, standardise: bool) -> tuple[list[Transformer], DataFrame]:
         """The fitted input stages and the rows' vectors.

@@ -24,7 +24,7 @@ class LookupTable:
     It is broadcast if its measured size is within ``spark.ledgersift.broadcastBytes``. Otherwise
     both sides are shuffled, and the rows of frequent keys are spread over all partitions, each
     of which gets a copy of those keys' entries. Keys must have the same types on both sides, and
-    a null key matches a null key. ``is_stored`` says that the table is already on disk.
+    a null key matches a null key. ``is_stored`` says that the table is cheap to read again.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):

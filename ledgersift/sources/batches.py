@@ -31,12 +31,10 @@ class BatchedTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, optionally only those below ``before``."""
-        markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return [number for number in self._complete("*") if before is None or number < before]
 
     def is_empty(self, before: int | None = None) -> bool:
-        return not self.batches(before)
+        return not self._since_multiple_of(1, before)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch and return them as stored."""
@@ -47,6 +45,23 @@ class BatchedTable:
         """The table, optionally as it stood before a batch."""
         return self._read(self.batches(before))
 
+    def _complete(self, pattern: str) -> list[int]:
+        markers = matching_paths(self.spark, f"{self.path}/batch={pattern}/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+
+    def _since_multiple_of(self, step: int, before: int | None) -> list[int]:
+        """The complete batches from the last one whose number is a multiple of ``step``.
+
+        A stream's batches follow without gaps, so it finds them without listing its whole past.
+        """
+        if before is not None:
+            recent = list(range((before - 1) // step * step, before))
+            if all(self._complete(str(number)) for number in recent):
+                return recent
+        batches = self.batches(before)
+        multiples = [batch for batch in batches if batch % step == 0]
+        return batches[batches.index(multiples[-1]) :] if multiples else batches
+
     def _read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"no complete batch has been written to {self.path}")
@@ -62,7 +77,7 @@ class TotalsTable(BatchedTable):
         self.keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._read(self.batches(before)[-1:])
+        return self._read(self._since_multiple_of(1, before))
 
     def plus(self, totals: DataFrame, batch: int) -> DataFrame:
         """The table as it stood before ``batch``, with that batch's ``totals`` added."""
@@ -99,9 +114,7 @@ class KeyedTable(BatchedTable):
 
     def _live_batches(self, before: int | None) -> list[int]:
         """The last whole rewrite and all after it. Earlier batches may be archived."""
-        batches = self.batches(before)
-        rewrites = [batch for batch in batches if batch % REWRITE_EVERY == 0]
-        return batches[batches.index(rewrites[-1]) :] if rewrites else batches
+        return self._since_multiple_of(REWRITE_EVERY, before)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))

@@ -3,7 +3,7 @@
 Spark gives such a file to a single task, because a split cannot tell whether its first line lies
 inside a quoted field. Here a light first pass settles that for every split. Most splits hold
 whole records and are read where they are; only those that share a record with a neighbour are
-shuffled together.
+shuffled, and each of them hands the end of that record back to the split in which it began.
 """
 
 from collections.abc import Iterator, Sequence
@@ -77,7 +77,7 @@ def read_records(spark: SparkSession, path: str, with_position: bool) -> DataFra
     first_line = lines.where(_COULD_BE_HEADER).select(_without_carriage_return("line")).first()
     header = first_line[0] if first_line else ""
     splits, found = checkpoint_and_measure(
-        _with_runs(_effect_of_each_split(lines, header)),
+        _with_groups(_effect_of_each_split(lines, header)),
         F.struct(
             F.max("length").alias("split_bytes"),
             F.bool_or("opens").alias("has_line_breaks"),
@@ -93,7 +93,7 @@ def read_records(spark: SparkSession, path: str, with_position: bool) -> DataFra
     if found.n_shared > MAX_SHARED_SPLITS:
         raise ValueError(f"{path} has too many splits; raise spark.sql.files.maxPartitionBytes")
 
-    lines = lines.where(_is_split_as_before(found.split_bytes))
+    lines = _checked(lines, f"start % {found.split_bytes} = 0 AND length <= {found.split_bytes}")
     kept = [POSITION] if with_position else []
     if found.has_line_breaks:
         parts = _apart_and_together(lines, splits) if found.n_shared else [lines]
@@ -134,7 +134,8 @@ def _effect_of_each_split(lines: DataFrame, header: str) -> DataFrame:
 
     A line either ends the same way however it began (it settles the matter), ends the opposite
     way (it flips), or changes nothing. So all that counts is what the last settling line, if any,
-    left it ``settled_as``, and the number of ``flips`` after that.
+    left it ``settled_as``, and the number of ``flips`` after that. A record that reaches into the
+    split ends in the row ``closes_at``.
     """
     settling = "FILTER (WHERE opens = stays_open)"
     is_header = f"line IN ({sql_list(header + end for end in ('', '\r'))})"
@@ -144,8 +145,11 @@ def _effect_of_each_split(lines: DataFrame, header: str) -> DataFrame:
             F.expr(f"max_by(int(opens), row) {settling} AS settled_as"),
             F.expr(f"max(row) {settling} AS settled_at"),
             F.expr("bool_or(opens) AS opens"),
+            F.expr("min(row) FILTER (WHERE NOT stays_open) AS closes_at"),
+            F.expr("min(row) AS first_row"),
+            F.expr("max(row) AS last_row"),
             F.expr(f"min_by({is_header}, row) FILTER (WHERE {_COULD_BE_HEADER}) AS is_header"),
-            F.expr(f"min(row) FILTER (WHERE {_COULD_BE_HEADER}) AS first_row"),
+            F.expr(f"min(row) FILTER (WHERE {_COULD_BE_HEADER}) AS header_row"),
         )
         .groupBy(*_SPLIT, "length")
         .agg(
@@ -153,18 +157,25 @@ def _effect_of_each_split(lines: DataFrame, header: str) -> DataFrame:
             F.expr("coalesce(max(settled_at), -1) AS settled_at"),
             F.expr("collect_list(flip) AS flips"),
             F.expr("bool_or(opens) AS opens"),
-            F.expr("min_by(is_header, first_row) AS starts_with_header"),
+            F.expr("min(closes_at) AS closes_at"),
+            F.expr("min(first_row) AS first_row"),
+            F.expr("max(last_row) AS last_row"),
+            F.expr("min_by(is_header, header_row) AS starts_with_header"),
         )
         .withColumn("flips", F.expr("size(filter(flips, row -> row > settled_at))"))
     )
 
 
-def _with_runs(splits: DataFrame) -> DataFrame:
-    """Whether each split ``ends_inside`` quotes, and which ``run`` of splits it is in."""
+def _with_groups(splits: DataFrame) -> DataFrame:
+    """Whether each split ``ends_inside`` quotes, and the ``group`` that its last line is in.
+
+    A group is the whole records that begin in one split.
+    """
     so_far = Window.partitionBy("file").orderBy("start")
     # Flips are counted from the start of the file, so those before a settling split are taken off.
     last_settled = F.last(F.expr("settled_as - (all_flips - flips)"), ignorenulls=True).over(so_far)
     ends_inside = (F.coalesce(last_settled, F.lit(0)) + F.col("all_flips")) % 2 == 1
+    begins_group = F.expr("NOT starts_inside OR closes_at IS NOT NULL")
     return (
         splits.withColumn("all_flips", F.sum("flips").over(so_far))
         .withColumn("ends_inside", ends_inside)
@@ -172,22 +183,29 @@ def _with_runs(splits: DataFrame) -> DataFrame:
         .select(
             "*",
             F.expr("starts_inside OR ends_inside AS shares_a_record"),
-            F.count_if(~F.col("starts_inside")).over(so_far).alias("run"),
+            F.count_if(begins_group).over(so_far).alias("group"),
             F.lead("start").over(so_far).isNull().alias("is_last"),
         )
     )
 
 
-def _is_split_as_before(split_bytes: int) -> Column:
-    is_same = (F.col("start") % split_bytes == 0) & (F.col("length") <= split_bytes)
-    return F.assert_true(is_same, "the export was split differently in its two passes").isNull()
+def _checked(lines: DataFrame, is_as_before: str) -> DataFrame:
+    message = "the export was split differently in its two passes"
+    return lines.where(F.assert_true(F.expr(is_as_before), message).isNull())
 
 
 def _apart_and_together(lines: DataFrame, splits: DataFrame) -> list[DataFrame]:
-    """The lines of self-contained splits, left in place, and those of each longer run, gathered."""
-    shared = F.broadcast(splits.where("shares_a_record").select(*_SPLIT, "run"))
-    runs = lines.join(shared, _SPLIT).repartition("file", "run").sortWithinPartitions(POSITION)
-    return [lines.join(shared, _SPLIT, "anti"), runs]
+    """The lines of self-contained splits, left in place, and the others, gathered by group."""
+    shared = splits.where("shares_a_record").select(
+        *_SPLIT, "group", "starts_inside", "closes_at", "first_row", "last_row"
+    )
+    is_handed_back = "coalesce(starts_inside AND row <= closes_at, false)"
+    gathered = (
+        _checked(lines.join(F.broadcast(shared), _SPLIT), "row BETWEEN first_row AND last_row")
+        .repartition("file", F.col("group") - F.expr(f"int({is_handed_back})"))
+        .sortWithinPartitions(POSITION)
+    )
+    return [lines.join(F.broadcast(shared), _SPLIT, "anti"), gathered]
 
 
 def _join_broken_lines(lines: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -64,12 +64,21 @@ EXPORTS = {
 
 
 @pytest.mark.parametrize("name", EXPORTS)
-def test_records_and_their_order(spark, tiny_splits, tmp_path, name):
+def test_records_and_their_order(spark, tiny_splits, as_if_large, tmp_path, name):
     path = tmp_path / "export.csv"
     path.write_bytes(EXPORTS[name].encode())
     assert in_file_order(spark, path) == python_reading(EXPORTS[name])
 
 
+def test_a_file_whose_splits_all_share_records_is_still_spread(
+    spark, tiny_splits, as_if_large, tmp_path
+):
+    path, text = tmp_path / "export.csv", "ID;A;B\n" + ('1;"' + "x\n" * 103 + '";y\n') * 60
+    path.write_text(text)
+    assert in_file_order(spark, path) == python_reading(text)
+    assert max(read_export(spark, str(path)).rdd.glom().map(len).collect()) < 20
+
+
 def test_a_folder_of_parts(spark, tiny_splits, tmp_path):
     parts = [random_export(6, AWKWARD), "ID;A;B", random_export(7, AWKWARD)]
     for number, text in enumerate(parts):

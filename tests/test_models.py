@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from ledgersift.explain.importance import permutation_importance
@@ -223,3 +224,18 @@ def test_backtest_trains_only_on_what_was_known(spark, awkward_dir):
         new = [v for v in verdicts if day <= starts[v.cuenta] < month_start(day, 3)]
         assert row.n_test == len({v.cuenta for v in new})
         assert row.n_positive == len({v.cuenta for v in new if v.is_mule})
+
+
+def test_weighing_positives_equals_repeating_them(spark):
+    vectors = spark.range(300).select(
+        F.expr("int(id % 7 + id % 5 > 7) AS label"),
+        array_to_vector(F.expr("array(double(id % 7))")).alias("features"),
+    )
+    positives = vectors.where("label = 1")
+
+    def coefficients(rows, weight):
+        fitted = Logistic(tolerance=1e-8, positive_weight=weight).fit(rows)
+        return [fitted.intercept, fitted.coefficients[0]]
+
+    repeated = coefficients(vectors.union(positives).union(positives), 1)
+    assert coefficients(vectors, 3) == pytest.approx(repeated, abs=1e-3)
