@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pseudo-random priority and move to the best node among themselves and their neighbours; nodes
     that land together are merged. Every pass shrinks the graph by a constant factor in
     expectation, so even a single long chain takes logarithmically many (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). A node's neighbours are only ever
-    aggregated, never listed, so hubs do no harm.
+    Todor, "In-database connected component analysis", 2020). The first pass goes by the nodes'
+    own order, which finishes every star around its smallest node at once. A node's neighbours are
+    only ever aggregated, never listed, so hubs do no harm.
     """
     moves: list[DataFrame] = []
     edges, n_edges = _simplify(edges)
@@ -45,10 +46,8 @@ def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("name"))
-        for end in "ab"
-    )
+    priorities = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    a, b = (F.struct(priorities[end].alias("priority"), F.col(end).alias("name")) for end in "ab")
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("best"))
         .groupBy("node")
