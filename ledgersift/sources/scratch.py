@@ -40,3 +40,14 @@ def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     """``checkpoint``, also returning an aggregate of the stored rows."""
     stored = checkpoint(rows)
     return stored, stored.select(measure).collect()[0][0]
+
+
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """``checkpoint``, then have Spark drop the shuffles that led to it.
+
+    Spark would do so itself, but only at some later garbage collection; until then a job of
+    several large shuffles holds the disk for all of them.
+    """
+    stored = checkpoint(own := rows.select("*"))
+    own._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
