@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from ledgersift.llm.bpe.encoding import encode_documents
 from ledgersift.llm.bpe.merges import Merges
 from ledgersift.llm.decontamination import contamination
+from ledgersift.llm.hmm import score_documents, train_markov_model
 from ledgersift.llm.language import identify_languages, train_language_model
 from ledgersift.llm.minhash import MinHash, near_duplicates
+from ledgersift.llm.neighbours import embedding_duplicates
 from ledgersift.llm.pii.detection import find_personal_data
 from ledgersift.llm.pii.training import tagger_for
+from ledgersift.llm.quality.cotraining import classify_documents
+from ledgersift.llm.sharding import assign_shards
+from ledgersift.llm.substrings import remove_repeats
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -56,6 +61,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability. A seventh of the documents is held out from training."""
+    docs, held_out = corpus_table(spark, data_dir), _in_fold(2, 7)
+    model = train_markov_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality and toxicity, learned from ``labels``; good harmless ones stay."""
+    docs, labels = corpus_table(spark, data_dir), corpus_table(spark, data_dir, "labels")
+    scores = classify_documents(docs, labels, targets=("quality", "toxic"))
+    return scores.withColumn("kept", F.expr("quality_score >= 0.5 AND toxic_score <= 0.5"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half or more of an item of the table ``benchmark``."""
     return contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
@@ -81,6 +108,31 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat earlier documents, and a digest of the rest."""
+    return remove_repeats(corpus_table(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
+    """Each document's shard and slot. Shards are even in bytes, so no key predicts a grown set."""
+    return assign_shards(corpus_table(spark, data_dir), n_shards).selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, and whether it is the one to keep."""
+    return embedding_duplicates(corpus_table(spark, data_dir, "embeddings"))
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves that remainder; never without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
