@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ledgersift.functions.expressions import quoted
 from ledgersift.sources.scratch import checkpoint
@@ -90,7 +90,7 @@ def _row_bytes(schema: StructType) -> str:
     """SQL for an upper estimate of a row's size in memory."""
     sizes = [f"{16 + 16 * len(schema)}L"]
     for field in schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             sizes.append(f"8L * coalesce(octet_length(to_json({quoted(field.name)})), 0)")
