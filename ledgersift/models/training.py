@@ -109,10 +109,11 @@ class TrainingSet:
                 min(cores, math.ceil(self.n_accounts / MIN_ROWS_PER_TASK)),
                 math.ceil(self.n_accounts / MAX_ROWS_PER_TASK),
             )
-            rows = checkpoint(self._rows.repartition(n_tasks, KEY).sortWithinPartitions(KEY))
+            rows = self._rows.repartition(n_tasks, KEY).sortWithinPartitions(KEY)
+            rows = checkpoint(rows, keep_partitions=True)
             stages = fit_input_stages(rows, self.features, standardise)
             vectors = PipelineModel(stages).transform(rows).select(LABEL, "features")
-            self._prepared[standardise] = stages, checkpoint(vectors)
+            self._prepared[standardise] = stages, checkpoint(vectors, keep_partitions=True)
         return self._prepared[standardise]
 
 

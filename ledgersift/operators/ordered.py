@@ -35,9 +35,8 @@ def running_totals(
     tasks. Each slice is summed on its own and then shifted by the sums of the other slices.
     Ties stay in one slice, so count heavily repeated values before calling this.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
+    sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = checkpoint(sliced, keep_partitions=True)
     n_slices = sliced.rdd.getNumPartitions()
     weights_by_group: dict[tuple[str, ...], list[str]] = {}
     for weight in weights:

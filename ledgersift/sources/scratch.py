@@ -6,8 +6,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from ledgersift.sources.tables import on_file_system
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task that reads less than this from a checkpoint costs more to start than to run.
+MIN_TASK_BYTES = 256 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -30,10 +35,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, store them reliably and cut their lineage."""
+def checkpoint(rows: DataFrame, keep_partitions: bool = False) -> DataFrame:
+    """Compute ``rows`` once, store them reliably and cut their lineage.
+
+    A small result of a wide job lies in many nearly empty partitions. Like small files in a scan,
+    they are read back by few tasks, unless the caller relies on them with ``keep_partitions``.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if keep_partitions:
+        return stored
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    file_system, path = on_file_system(rows.sparkSession, folder)
+    return stored.coalesce(1 + file_system.getContentSummary(path).getLength() // MIN_TASK_BYTES)
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
