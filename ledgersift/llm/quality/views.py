@@ -1,8 +1,8 @@
 """The two views of a document, each a packed set of hashed features.
 
-The content view knows the wording: which words occur, how they are shaped and how much they
-repeat. The metadata view knows the page but none of its words: the metadata columns, its size, its
-lines and how well it compresses.
+The content view knows the wording: which words occur, which stems recur, how words are shaped and
+how much they repeat. The metadata view knows the page but none of its words: the metadata columns,
+its size, its lines and how well it compresses.
 """
 
 import string
@@ -32,6 +32,8 @@ from ledgersift.llm.words import Words, gram_hashes, gram_starts, hash_strings
 VIEWS = ("content", "metadata")
 N_SLOTS = 1 << 20
 
+_STEM_LETTERS = 4
+
 # The first and last byte of a word give its shape: letters and digits by kind, others as they are.
 _BYTE_KINDS = np.frombuffer(
     bytes.maketrans(
@@ -75,6 +77,10 @@ def _content(texts: pa.Array) -> list[_Held]:
     bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
     hashes = hash_strings(bare)[words.codes]
 
+    stems = hash_strings(pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS))
+    stem_rows, stems, n_uses = _tally(rows, stems[words.codes])
+    stem_shares = np.where(n_uses > 1, n_uses / n_words[stem_rows], 0)
+
     data, offsets = unpacked(words.vocabulary, "u1")
     shapes = _BYTE_KINDS[data[offsets[:-1]]] << 8 | _BYTE_KINDS[data[offsets[1:] - 1]]
     shape_rows, shapes, counts = _tally(rows, shapes[words.codes])
@@ -84,6 +90,7 @@ def _content(texts: pa.Array) -> list[_Held]:
     n_repeated = np.diff(by_text) - np.bincount(phrase_rows, minlength=len(texts))
     return [
         (rows, hashes),
+        _levels(np.log2(1 + 400 * stem_shares), stem_rows, stems),
         _levels(8 * counts / n_words[shape_rows], shape_rows, shapes),
         _levels(10 * n_repeated / n_words),
         _levels(np.log2(n_words)),
