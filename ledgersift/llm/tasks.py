@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from ledgersift.llm.arrays import offsets_of, run_offsets
 from ledgersift.sources.scratch import new_folder
+from ledgersift.sources.tables import on_file_system
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
@@ -121,8 +122,8 @@ def map_groups(
 def shared_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
     """Write a new file in the shared folder and return its path."""
     location = new_folder(spark, purpose) + suffix
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+    file_system, path = on_file_system(spark, location)
+    stream = file_system.create(path, False)
     try:
         stream.write(content)
     finally:
