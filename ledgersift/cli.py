@@ -22,6 +22,7 @@ from ledgersift.plans.ledger import Ledger
 from ledgersift.preprocessing.jobs import preprocess_exports, preprocess_tables
 from ledgersift.schema import AS_OF, TRAIN_END
 from ledgersift.session import job_session
+from ledgersift.sources.exports import OVERLONG_MODES
 from ledgersift.sources.tables import FORMATS, write_table
 from ledgersift.streaming.accounts import AggregateStream, RiskScoreStream
 from ledgersift.streaming.alerts import VelocityAlertStream
@@ -51,8 +52,9 @@ def preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
             raw.raw_accounts, raw.raw_movements, args.output, args.format, as_of=args.as_of
         )
     else:
+        reading = not args.single_line, args.overlong
         tables = preprocess_exports(
-            spark, args.raw_dir, args.output, args.format, args.as_of, not args.single_line
+            spark, args.raw_dir, args.output, args.format, args.as_of, *reading
         )
     print(tables)
 
@@ -155,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--as-of", default=AS_OF, type=date.fromisoformat)
     option("--from-parquet", action="store_true", help="read the raw tables, not the CSV files")
     option("--single-line", action="store_true", help="no field holds a line break")
+    option("--overlong", default="refuse", choices=OVERLONG_MODES, help="if fields are too many")
 
     option = command(features, "--data-dir")
     option("--as-of", default=AS_OF, type=date.fromisoformat)

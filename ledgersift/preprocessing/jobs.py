@@ -1,7 +1,7 @@
 """The preprocessing jobs: raw exports in, account, transaction and master tables out."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +15,7 @@ from ledgersift.preprocessing.transactions import accepted, clean_transactions,
 from ledgersift.schema import ACCOUNTS, AS_OF, KEY, MOVEMENTS
 from ledgersift.sources import deliveries
 from ledgersift.sources.exports import ACCOUNTS_EXPORT, MOVEMENTS_EXPORT, conform, read_export
-from ledgersift.sources.records import POSITION, steady_splits
+from ledgersift.sources.records import POSITION
 from ledgersift.sources.scratch import checkpoint_and_measure
 from ledgersift.sources.tables import resolve_format, write_table
 
@@ -31,6 +31,10 @@ class WrittenTable:
     n_written: int
     n_dropped: dict[str, int]
 
+    def also_dropping(self, reason: str, n_rows: int) -> "WrittenTable":
+        """With rows that were dropped before cleaning began."""
+        return replace(self, n_dropped={reason: n_rows, **self.n_dropped})
+
     def __str__(self) -> str:
         dropped = "".join(f", {n} dropped as {reason}" for reason, n in self.n_dropped.items())
         return f"{self.path}: {self.n_written} rows written{dropped}"
@@ -102,13 +106,31 @@ def preprocess_exports(
     table_format: str = "auto",
     as_of: date = AS_OF,
     multi_line: bool = True,
+    overlong: str = "refuse",
 ) -> CleanedTables:
-    """Preprocess the two CSV exports in ``raw_dir``. File order decides an account's record."""
-    accounts_path, movements_path = f"{raw_dir}/{ACCOUNTS_EXPORT}", f"{raw_dir}/{MOVEMENTS_EXPORT}"
-    with steady_splits(spark):
-        accounts = read_export(spark, accounts_path, multi_line, with_position=True)
-        movements = read_export(spark, movements_path, multi_line)
-        return preprocess_tables(accounts, movements, output_dir, table_format, POSITION, as_of)
+    """Preprocess the two CSV exports in ``raw_dir``. File order decides an account's record.
+
+    A malformed export stops the job before anything is replaced. If ``overlong`` is
+    ``quarantine``, records with too many fields are counted as dropped instead, and kept in
+    ``overlong_records.parquet``. Either way, every record read is written or counted.
+    """
+    accounts = read_export(spark, f"{raw_dir}/{ACCOUNTS_EXPORT}", multi_line, True, overlong)
+    movements = read_export(spark, f"{raw_dir}/{MOVEMENTS_EXPORT}", multi_line, False, overlong)
+    tables = preprocess_tables(
+        accounts.rows, movements.rows, output_dir, table_format, POSITION, as_of
+    )
+    if overlong == "refuse":
+        return tables
+
+    set_aside = accounts.overlong.withColumn("export", F.lit(ACCOUNTS_EXPORT)).union(
+        movements.overlong.withColumn("export", F.lit(MOVEMENTS_EXPORT))
+    )
+    write_table(set_aside, f"{output_dir}/overlong_records.parquet")
+    return CleanedTables(
+        tables.accounts.also_dropping("overlong", accounts.n_overlong),
+        tables.transactions.also_dropping("overlong", movements.n_overlong),
+        tables.master,
+    )
 
 
 def preprocess_deliveries(
@@ -119,6 +141,7 @@ def preprocess_deliveries(
     Files that cannot be read are refused whole and kept in ``refused_files.parquet`` with their
     status. An account's first record is the one delivered first.
     """
+    files = deliveries.inspect_once(files)
     refused = deliveries.validate_files(files, keep_text=True).where(
         F.col("status") != deliveries.OK
     )

@@ -2,7 +2,7 @@
 
 Every file has its own header and may be broken, so Spark's CSV source, with one schema for all
 files, does not fit. Files are cut into records and fields by regular expressions inside the JVM,
-without a shuffle. All quantifiers are possessive: matching takes linear time and no stack.
+without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,35 +12,17 @@ from ledgersift.functions.text import strip
 from ledgersift.operators.reshape import with_computed_once
 from ledgersift.schema import ACCOUNTS, MOVEMENTS, Layout
 from ledgersift.sources.exports import unused_names
-from ledgersift.sources.records import INSIDE_QUOTES, POSITION, ends_inside_quotes
+from ledgersift.sources.fields import FIELD, ends_inside_quotes, fields_of, n_fields_of
+from ledgersift.sources.records import POSITION
 from ledgersift.sources.scratch import checkpoint
 
 OK = "ok"
-MAX_UNKNOWN_COLUMNS = 100
+# Deliveries with more distinct unknown column names than this are refused with an error.
+MAX_UNKNOWN_COLUMNS = 10_000
 
+_FINDINGS = ("header", "records", "missing", "status")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
-
-
-def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({INSIDE_QUOTES})"?+(.*+)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
-        F.split(record, ";")
-    )
-
-
-def _n_fields(record: Column) -> Column:
-    n_separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(";")))
-    n_written = F.regexp_count(F.concat(record, F.lit(";")), F.lit(f"{_FIELD};"))
-    return F.when(record.contains('"'), n_written).otherwise(n_separators + 1)
+_RECORD = rf"({FIELD}(?:;{FIELD})*+)(?:\r?\n|\z)"
 
 
 def _absent_columns(header: Column, layout: Layout) -> Column:
@@ -58,13 +40,15 @@ def _absent_columns(header: Column, layout: Layout) -> Column:
 
 def _inspect(files: DataFrame) -> DataFrame:
     """Each file's trimmed ``header``, uncut ``records``, ``missing`` names and ``status``."""
+    if set(_FINDINGS) <= set(files.columns):
+        return files
     text, lines, header = F.col("csv_text"), F.col("lines"), F.col("header")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     is_cut_off = ends_inside_quotes(F.try_element_at(lines, F.lit(-1)))
-    has_long_record = F.exists("records", lambda record: _n_fields(record) > F.size(header))
+    has_long_record = F.exists("records", lambda record: n_fields_of(record) > F.size(header))
     return (
         files.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
-        .withColumn("header", F.transform(_fields(F.get(lines, 0)), strip))
+        .withColumn("header", F.transform(fields_of(F.get(lines, 0)), strip))
         .withColumn("records", F.slice(lines, 2, F.size(lines)))
         .withColumn(
             "missing",
@@ -82,6 +66,15 @@ def _inspect(files: DataFrame) -> DataFrame:
     )
 
 
+def inspect_once(files: DataFrame) -> DataFrame:
+    """The files cut into records and stored, to stand in for them in any number of calls here.
+
+    Only the files that are refused keep their ``csv_text``.
+    """
+    text = F.when(F.col("status") != OK, F.col("csv_text")).alias("csv_text")
+    return checkpoint(_inspect(files).select("file_id", "kind", text, *_FINDINGS))
+
+
 def validate_files(files: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per file with its status: ``empty``, ``missing_columns``, ``malformed`` or ``ok``.
 
@@ -136,7 +129,7 @@ def scan_records(files: DataFrame, layout: Layout) -> DataFrame:
             "unknown",
             F.posexplode(F.when(F.col("status") == OK, F.col("records"))).alias("index", "record"),
         )
-        .withColumn("record", _fields(F.col("record")))
+        .withColumn("record", fields_of(F.col("record")))
     )
     extras = F.transform(
         "unknown",
@@ -159,22 +152,24 @@ def extras_as_text(extras: Column) -> Column:
 
 
 def scan_with_unknown_columns(files: DataFrame, layout: Layout) -> DataFrame:
-    """``scan_records`` with each unknown column that has a value as a column of its own.
+    """``scan_records`` with a column for every unknown name in the headers of the sound files.
 
-    A table cannot be arbitrarily wide. Beyond the ``MAX_UNKNOWN_COLUMNS`` most used names, the
-    remaining values stay together in ``extras``.
+    They come in the order in which they were first delivered, whether or not they hold a value.
     """
-    records = checkpoint(scan_records(files, layout))
-    usage = records.select(F.explode("extras.name").alias("name")).groupBy("name").count()
-    most_used = usage.orderBy(F.desc("count"), "name").limit(MAX_UNKNOWN_COLUMNS + 1).collect()
-    names = [row.name for row in most_used[:MAX_UNKNOWN_COLUMNS]]
-
-    values = F.map_from_entries("extras")
-    titles = unused_names(names, taken=["", POSITION, *records.columns])
-    records = records.select(
-        "*", *(values[name].alias(title) for name, title in zip(names, titles, strict=True))
+    headers = _inspect(files).where((F.col("kind") == layout.kind) & (F.col("status") == OK))
+    named = F.transform("header", lambda name: _column_name(name, layout))
+    delivered = (
+        headers.select("file_id", F.posexplode(named).alias("place", "name"))
+        .where(~F.col("name").isin(*layout.columns))
+        .groupBy("name")
+        .agg(F.min(F.struct("file_id", "place")).alias("first"))
+        .orderBy("first", "name")
     )
-    if len(most_used) == len(names):
-        return records.drop("extras")
-    remaining = F.filter("extras", lambda extra: ~extra["name"].isin(names))
-    return records.withColumn("extras", extras_as_text(remaining))
+    names = [row.name for row in delivered.take(MAX_UNKNOWN_COLUMNS + 1)]
+    if len(names) > MAX_UNKNOWN_COLUMNS:
+        raise ValueError(f"the {layout.kind} files have over {MAX_UNKNOWN_COLUMNS} unknown columns")
+
+    records = scan_records(files, layout).withColumn("extras", F.map_from_entries("extras"))
+    known = [name for name in records.columns if name != "extras"]
+    titles = unused_names(names, taken=["", POSITION, *known])
+    return records.select(*known, *(F.col("extras")[name] for name in names)).toDF(*known, *titles)

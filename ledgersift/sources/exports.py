@@ -1,14 +1,18 @@
 """The bank's raw exports: semicolon-separated CSV, or the same text columns in a table."""
 
+import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import quoted
 from ledgersift.schema import ACCOUNTS, Layout
-from ledgersift.sources.records import POSITION, file_position, read_records
-from ledgersift.sources.tables import CSV_OPTIONS, count_files
+from ledgersift.sources.fields import fields_of
+from ledgersift.sources.records import POSITION, MalformedExportError, read_records, steady_splits
+from ledgersift.sources.scratch import new_folder
+from ledgersift.sources.tables import first_bytes, small_table, write_table
 
 # The names under which the two exports are delivered.
 ACCOUNTS_EXPORT = "mulas.csv"
@@ -16,35 +20,95 @@ MOVEMENTS_EXPORT = "movimientos.csv"
 
 SEPARATOR = ";"
 
-# Spark's reader takes a file with quoted line breaks in one task, which is fine up to this size.
-MAX_UNSPLIT_BYTES = 32 * 1024 * 1024
+# What may become of a record with more fields than the header.
+OVERLONG_MODES = ("refuse", "quarantine")
+# An export whose header does not end within this many bytes is refused.
+MAX_HEADER_BYTES = 256 * 1024
+
+_HEADER_FIELD = r'(?:"(?:[^"]|"")*+"|(?!"))[^;\r\n]*+'
+_HEADER = re.compile(rf"({_HEADER_FIELD}(?:;{_HEADER_FIELD})*+)(\r*\n|\r|\Z)")
 
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job cannot do without."""
 
 
-def read_export(
-    spark: SparkSession, path: str, multi_line: bool = True, with_position: bool = False
-) -> DataFrame:
-    """Read one CSV file, or a folder of parts with one header, with every column as text.
+@dataclass(frozen=True)
+class Export:
+    """A parsed export: its ``rows``, and the text of each ``record`` that was ``overlong``."""
+
+    rows: DataFrame
+    overlong: DataFrame
+    n_overlong: int
 
-    Only an empty field is null. ``with_position`` adds a ``POSITION`` that sorts in file order.
-    Files of any size are read in parallel. If no field can hold a line break, switching
-    ``multi_line`` off saves large files the first pass of ``read_records``.
+
+def read_export(
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = True,
+    with_position: bool = False,
+    overlong: str = "refuse",
+) -> Export:
+    """Parse one CSV file, or a folder of parts with one header, with every column as text.
+
+    Files of any size are read in parallel and by the same rules, once, into a table in the shared
+    folder. Records end with LF or CRLF, or with CR if the header does. Only an empty field is
+    null, and a short record is filled with nulls. An unclosed quote is an error, and so is a
+    record with too many fields unless ``overlong`` is ``quarantine``.
+
+    ``with_position`` adds a ``POSITION`` that sorts in file order. If no field can hold a line
+    break, switching ``multi_line`` off saves the first pass of ``read_records``.
     """
-    options = {**CSV_OPTIONS, "sep": SEPARATOR}
-    reader = spark.read.options(**options, multiLine=multi_line)
-    rows = reader.csv(path)
-    n_files, largest = count_files(spark, path)
-    if multi_line and largest > MAX_UNSPLIT_BYTES:
-        as_text = {name: str(value) for name, value in options.items()}
-        fields = F.from_csv("record", F.lit(rows.schema.json()), as_text)
-        records = read_records(spark, path, with_position).withColumn("record", fields)
-        return records.select("record.*", *records.columns[1:])
-    if n_files > 1:
-        rows = reader.schema(rows.schema).option("enforceSchema", False).csv(path)
-    return rows.withColumn(POSITION, file_position()) if with_position else rows
+    if overlong not in OVERLONG_MODES:
+        raise ValueError(f"unknown mode {overlong!r}; choose one of {', '.join(OVERLONG_MODES)}")
+    header, line_end = _header(spark, path)
+    fields, kept = F.col("fields"), [POSITION] if with_position else []
+    kind = (
+        F.when(F.col("is_unclosed"), "unclosed")
+        .when(F.col("is_header"), F.when(fields == F.lit(header), "header").otherwise("other"))
+        .when(F.size(fields) > len(header), "overlong")
+    )
+    columns = [f"field_{number}" for number in range(len(header))]
+    values = [f"nullif(get(fields, {number}), '') AS {name}" for number, name in enumerate(columns)]
+    with steady_splits(spark):
+        parsed = (
+            read_records(spark, path, line_end, multi_line, with_position)
+            .withColumn("fields", fields_of(F.col("record")))
+            .withColumn("kind", kind)
+            .selectExpr(*values, *kept, "kind", "IF(kind IS NULL, NULL, record) AS record")
+        )
+        parsed = write_table(parsed, new_folder(spark, "export"))
+
+    odd = parsed.where("kind IS NOT NULL").groupBy("kind")
+    odd = odd.agg(F.count("*").alias("n"), F.expr("min(left(record, 40)) AS sample"))
+    found = {row.kind: row for row in odd.collect()}
+    if "unclosed" in found:
+        raise MalformedExportError(f"a quote in {path} is never closed")
+    if "other" in found:
+        raise MalformedExportError(f"the parts of {path} have different headers")
+    n_overlong = found["overlong"].n if "overlong" in found else 0
+    if n_overlong and overlong == "refuse":
+        raise MalformedExportError(
+            f"{n_overlong} records of {path} have more fields than its header;"
+            f" one begins {found['overlong'].sample!r}"
+        )
+    rows = parsed.where("kind IS NULL").select(*columns, *kept)
+    names = unused_names(header, taken=["", POSITION])
+    set_aside = parsed.where("kind = 'overlong'").select("record")
+    return Export(rows.toDF(*names, *kept), set_aside, n_overlong)
+
+
+def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names and the line end of the first file that has any."""
+    for file in sorted(spark.read.text(path).inputFiles()):
+        start = first_bytes(spark, file, MAX_HEADER_BYTES)
+        if text := start.decode("utf-8-sig", "replace").lstrip("\r\n"):
+            found = _HEADER.match(text)
+            if not found or (not found[2] and len(start) == MAX_HEADER_BYTES):
+                raise MalformedExportError(f"the header of {file} never ends")
+            header = small_table(spark, [(found[1],)], "record string")
+            return header.select(fields_of(header.record)).first()[0], found[2][-1:] or "\n"
+    raise MalformedExportError(f"{path} has no header")
 
 
 def raw_name(header: str, layout: Layout) -> str:

@@ -8,6 +8,7 @@ shuffled, and each of them hands the end of that record back to the split in whi
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.expressions import sql_list
 from ledgersift.operators.reshape import union_all
+from ledgersift.sources.fields import ends_inside_quotes
 from ledgersift.sources.scratch import checkpoint_and_measure
 
 POSITION = "_position"
 
-# A field that starts with a quote runs to its closing quote. Quotes inside it are doubled.
-INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNFINISHED = rf'\A(?:(?:"{INSIDE_QUOTES}"|(?!"))[^;]*+;)*+"{INSIDE_QUOTES}\z'
-
 # The splits that share a record are broadcast. This many default splits hold over 100 TB.
 MAX_SHARED_SPLITS = 1_000_000
 
 _SPLIT = ["file", "start"]
-_COULD_BE_HEADER = r"start = 0 AND line NOT IN ('', '\r')"
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -37,12 +33,7 @@ class MalformedExportError(ValueError):
     """An export cannot be cut into records under one header."""
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether semicolon-separated text that starts a record stops within a quoted field."""
-    return text.rlike(_UNFINISHED)
-
-
-def file_position() -> Column:
+def _file_position() -> Column:
     """Straight after a file scan: a position that sorts in file order.
 
     Row ids alone would not do, because Spark hands out splits by size rather than by position.
@@ -67,58 +58,52 @@ def steady_splits(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_MIN_SPLITS_SETTING)
 
 
-def read_records(spark: SparkSession, path: str, with_position: bool) -> DataFrame:
-    """The text of each data ``record`` under ``path``, and optionally its ``POSITION``.
+def read_records(
+    spark: SparkSession, path: str, line_end: str, multi_line: bool, with_position: bool
+) -> DataFrame:
+    """Each ``record`` under ``path``, if it ``is_header`` or ``is_unclosed``, and its ``POSITION``.
 
-    Lines end with LF or CRLF. Blank lines and repeats of the header are no records. Use the
-    result within ``steady_splits``: it fails if the second pass cuts the files elsewhere.
+    Blank lines are no records, and a file's first record is its header. Use the result within
+    ``steady_splits``: it fails if the second pass cuts the files elsewhere.
     """
-    lines = _lines(spark, path)
-    first_line = lines.where(_COULD_BE_HEADER).select(_without_carriage_return("line")).first()
-    header = first_line[0] if first_line else ""
-    splits, found = checkpoint_and_measure(
-        _with_groups(_effect_of_each_split(lines, header)),
-        F.struct(
-            F.max("length").alias("split_bytes"),
-            F.bool_or("opens").alias("has_line_breaks"),
-            F.count_if("shares_a_record").alias("n_shared"),
-            F.expr("min(file) FILTER (WHERE NOT starts_with_header) AS odd_part"),
-            F.expr("min(file) FILTER (WHERE is_last AND ends_inside) AS unclosed_file"),
-        ),
-    )
-    if found.unclosed_file is not None:
-        raise MalformedExportError(f"a quote in {found.unclosed_file} is never closed")
-    if found.odd_part is not None:
-        raise MalformedExportError(f"{found.odd_part} and other parts have different headers")
-    if found.n_shared > MAX_SHARED_SPLITS:
-        raise ValueError(f"{path} has too many splits; raise spark.sql.files.maxPartitionBytes")
-
-    lines = _checked(lines, f"start % {found.split_bytes} = 0 AND length <= {found.split_bytes}")
-    kept = [POSITION] if with_position else []
-    if found.has_line_breaks:
+    parts = [lines := _lines(spark, path, line_end)]
+    if multi_line:
+        splits, found = checkpoint_and_measure(
+            _with_groups(_effect_of_each_split(lines.where("length < file_bytes"))),
+            F.struct(
+                F.max("length").alias("split_bytes"),
+                F.count_if("shares_a_record").alias("n_shared"),
+                F.expr("min(file) FILTER (WHERE is_last AND ends_inside) AS unclosed_file"),
+            ),
+        )
+        if found.unclosed_file is not None:
+            raise MalformedExportError(f"a quote in {found.unclosed_file} is never closed")
+        if found.n_shared > MAX_SHARED_SPLITS:
+            raise ValueError(f"{path} has too many splits; raise spark.sql.files.maxPartitionBytes")
+        cut_alike = f"start % {found.split_bytes} = 0 AND length <= {found.split_bytes}"
+        lines = _checked(lines, cut_alike if found.split_bytes else "length = file_bytes")
         parts = _apart_and_together(lines, splits) if found.n_shared else [lines]
-        lines = union_all(_join_broken_lines(part, kept) for part in parts)
 
-    record = F.col("record")
-    is_header = (record == header) | record.startswith(header + "\n")
-    records = lines.select(_without_carriage_return("line").alias("record"), *kept)
-    return records.where((record != "") & ~is_header)
+    kept = [POSITION] if with_position else []
+    records = union_all(_join_broken_lines(part, kept, line_end, multi_line) for part in parts)
+    return records.withColumn("record", _without_carriage_return("record")).where("record != ''")
 
 
 def _without_carriage_return(column: str) -> Column:
     return F.expr(rf"IF(endswith({column}, '\r'), left({column}, length({column}) - 1), {column})")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     """Each ``line``, and if it ends in quotes when begun outside (``opens``) or inside them."""
     line = F.col("line")
     has_quote = line.contains('"')
     return (
-        spark.read.text(path, lineSep="\n")
+        spark.read.text(path, lineSep=line_end)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_block_length").alias("length"),
-            file_position().alias(POSITION),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            _file_position().alias(POSITION),
         )
         .select(
             "*",
@@ -129,7 +114,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _effect_of_each_split(lines: DataFrame, header: str) -> DataFrame:
+def _effect_of_each_split(lines: DataFrame) -> DataFrame:
     """One row per split with what its lines do to the question of being inside quotes.
 
     A line either ends the same way however it began (it settles the matter), ends the opposite
@@ -138,29 +123,23 @@ def _effect_of_each_split(lines: DataFrame, header: str) -> DataFrame:
     split ends in the row ``closes_at``.
     """
     settling = "FILTER (WHERE opens = stays_open)"
-    is_header = f"line IN ({sql_list(header + end for end in ('', '\r'))})"
     return (
         lines.groupBy(*_SPLIT, "length", F.expr("IF(opens AND NOT stays_open, row, NULL) AS flip"))
         .agg(
             F.expr(f"max_by(int(opens), row) {settling} AS settled_as"),
             F.expr(f"max(row) {settling} AS settled_at"),
-            F.expr("bool_or(opens) AS opens"),
             F.expr("min(row) FILTER (WHERE NOT stays_open) AS closes_at"),
             F.expr("min(row) AS first_row"),
             F.expr("max(row) AS last_row"),
-            F.expr(f"min_by({is_header}, row) FILTER (WHERE {_COULD_BE_HEADER}) AS is_header"),
-            F.expr(f"min(row) FILTER (WHERE {_COULD_BE_HEADER}) AS header_row"),
         )
         .groupBy(*_SPLIT, "length")
         .agg(
             F.expr("max_by(settled_as, settled_at) AS settled_as"),
             F.expr("coalesce(max(settled_at), -1) AS settled_at"),
             F.expr("collect_list(flip) AS flips"),
-            F.expr("bool_or(opens) AS opens"),
             F.expr("min(closes_at) AS closes_at"),
             F.expr("min(first_row) AS first_row"),
             F.expr("max(last_row) AS last_row"),
-            F.expr("min_by(is_header, header_row) AS starts_with_header"),
         )
         .withColumn("flips", F.expr("size(filter(flips, row -> row > settled_at))"))
     )
@@ -208,27 +187,38 @@ def _apart_and_together(lines: DataFrame, splits: DataFrame) -> list[DataFrame]:
     return [lines.join(F.broadcast(shared), _SPLIT, "anti"), gathered]
 
 
-def _join_broken_lines(lines: DataFrame, kept: Sequence[str]) -> DataFrame:
+def _join_broken_lines(
+    lines: DataFrame, kept: Sequence[str], line_end: str, multi_line: bool
+) -> DataFrame:
     """Join the lines of each record. Partitions must hold whole records, their lines in order.
 
     A window could do this too, but only after shuffling the whole file.
     """
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for arrived in batches:
-            batch = pa.concat_batches([*unfinished, arrived])
-            opens, stays_open = (np.asarray(batch[name]) for name in ("opens", "stays_open"))
-            n_flips = np.cumsum(opens & ~stays_open)
-            numbers = np.arange(1, len(batch) + 1)
+        unfinished, headed = [], np.array([-1])
+        for arrived in chain(([batch] for batch in batches if len(batch)), [[]]):
+            if not unfinished + arrived:
+                return
+            batch = pa.concat_batches(unfinished + arrived)
+            files, is_early, opens, stays_open = map(np.asarray, batch.columns[-4:])
+            must_end = np.append(files[1:] != files[:-1], not arrived) | (not multi_line)
+            stays_open = np.where(np.append(True, must_end[:-1]), opens, stays_open)
+            n_flips, numbers = np.cumsum(opens & ~stays_open), np.arange(1, len(batch) + 1)
             last_settling = np.maximum.accumulate(np.where(opens == stays_open, numbers, 0))
             ends_inside = (np.append(0, opens - n_flips)[last_settling] + n_flips) % 2 == 1
 
-            bounds = np.append(0, numbers[~ends_inside]).astype(np.int32)
-            of_first_line = {name: batch[name].take(bounds[:-1]) for name in kept}
-            text = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), "\n")
-            yield pa.record_batch({"line": text, **of_first_line})
-            unfinished = [batch.slice(bounds[-1])]
-
-    joined = lines.select("line", *kept).schema
-    return lines.select("line", *kept, "opens", "stays_open").mapInArrow(join_lines, joined)
+            bounds = np.append(0, numbers[must_end | ~ends_inside]).astype(np.int32)
+            is_header = is_early[firsts := bounds[:-1]]
+            headed = np.append(headed[-1], files[firsts[is_header]])
+            is_header[np.flatnonzero(is_header)] = headed[1:] != headed[:-1]
+            text = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), line_end)
+            flags = {"is_header": is_header, "is_unclosed": ends_inside[bounds[1:] - 1]}
+            of_first_line = {name: batch[name].take(firsts) for name in kept}
+            yield pa.record_batch({"record": text, **flags, **of_first_line})
+            unfinished = [batch[bounds[-1] :]] if bounds[-1] < len(batch) else []
+
+    joined = lines.selectExpr("line AS record", "opens AS is_header", "opens AS is_unclosed", *kept)
+    where = ("shiftrightunsigned(xxhash64(file), 1)", r"start = 0 AND line NOT IN ('', '\r')")
+    described = lines.selectExpr("line", *kept, *where, "opens", "stays_open")
+    return described.mapInArrow(join_lines, joined.schema)

@@ -1,6 +1,8 @@
 """Stored tables in Parquet or CSV, on any file system that Spark can reach."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -31,9 +33,11 @@ def resolve_format(table_format: str) -> str:
     return "parquet" if table_format == "auto" else table_format
 
 
-def write_table(rows: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, table_format: str = "parquet", options: Mapping | None = None
+) -> DataFrame:
     """Write ``rows`` in place of whatever is at ``path`` and return the stored table."""
-    writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
+    writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True).options(**(options or {}))
     if resolve_format(table_format) == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:
@@ -74,7 +78,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def count_files(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many files hold the table at ``path``, and the bytes of the largest. None is opened."""
-    files = spark.read.format("binaryFile").load(path)
-    return tuple(files.selectExpr("count(*)", "coalesce(max(length), 0)").first())
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The start of one of a DataFrame's ``inputFiles``, unpacked if it is compressed."""
+    file_system, path = on_file_system(spark, unquote(uri))
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(path), file_system.open(path)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(count))

@@ -146,8 +146,23 @@ def test_unknown_columns_pass_through(files_with_unknown_columns, tmp_path):
     assert (transaction["canal"], transaction["source_file_id"]) == ("web", "9")
 
 
-def test_unknown_columns_beyond_the_limit_stay_together(files_with_unknown_columns, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_UNKNOWN_COLUMNS", 1)
-    scanned = deliveries.scan_with_unknown_columns(files_with_unknown_columns, ACCOUNTS)
-    first = by_key(scanned, "cuenta")["1"]
-    assert (first["n_hijos"], first["extras"]) == ("2", "a.b=x|age_years=old")
+def test_many_and_empty_unknown_columns_pass_through(spark, tmp_path):
+    names = [*(f"x{number}" for number in range(150)), "never_filled"]
+    header, values = ";".join(names), ";".join(map(str, range(150)))
+    rows = [
+        (1, "accounts", f"{HEADERS['accounts']};{header}\n1;;;;;;;5;{values}"),
+        (2, "movements", f"{HEADERS['movements']};{header}\n1;20250101;;5;+;BIZUM;{values};"),
+        (3, "movements", f'{HEADERS["movements"]};of_a_refused_file\n"1'),
+    ]
+    files = small_table(spark, rows, "file_id bigint, kind string, csv_text string")
+    tables = preprocess_deliveries(files, str(tmp_path))
+    for table in (tables.accounts, tables.transactions, tables.master):
+        (row,) = records(table.rows)
+        assert [row[name] for name in names] == [*map(str, range(150)), None]
+        assert "of_a_refused_file" not in row
+
+
+def test_too_many_unknown_columns_are_an_error(files_with_unknown_columns, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_UNKNOWN_COLUMNS", 2)
+    with pytest.raises(ValueError, match="over 2 unknown columns"):
+        deliveries.scan_with_unknown_columns(files_with_unknown_columns, ACCOUNTS)

@@ -1,15 +1,15 @@
-"""Exports read split by split give the records that Python's CSV reader gives. All are made up."""
+"""Exports read whole or split by split give what Python's CSV reader gives. All are made up."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 
 from ledgersift.preprocessing.jobs import preprocess_exports
-from ledgersift.sources import exports
 from ledgersift.sources.exports import ACCOUNTS_EXPORT, MOVEMENTS_EXPORT, read_export
-from ledgersift.sources.records import POSITION, MalformedExportError
+from ledgersift.sources.records import POSITION, MalformedExportError, read_records
 from tests.support import assert_same_rows, records, settings
 from tests.test_preprocessing import ACCOUNT_FILE, MOVEMENT_FILE
 
@@ -17,8 +17,7 @@ SPLIT_BYTES = 300
 
 
 @pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_UNSPLIT_BYTES", 0)
+def tiny_splits(spark):
     sizes = {
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.files.openCostInBytes": "1",
@@ -29,6 +28,12 @@ def tiny_splits(spark, monkeypatch):
         yield
 
 
+@pytest.fixture(params=["whole", "split"])
+def either_size(request):
+    if request.param == "split":
+        request.getfixturevalue("tiny_splits")
+
+
 def random_export(seed, pieces, quoting=csv.QUOTE_MINIMAL, line_end="\n"):
     rng, text = random.Random(seed), io.StringIO()
     writer = csv.writer(text, delimiter=";", quoting=quoting, lineterminator=line_end)
@@ -46,7 +51,7 @@ def python_reading(text):
 
 
 def in_file_order(spark, path):
-    rows = read_export(spark, str(path), with_position=True).collect()
+    rows = read_export(spark, str(path), with_position=True).rows.collect()
     return [tuple(row)[:-1] for row in sorted(rows, key=lambda row: row[POSITION])]
 
 
@@ -58,13 +63,17 @@ EXPORTS = {
     "frequent line breaks": random_export(4, AWKWARD),
     "everything quoted": "\N{BYTE ORDER MARK}" + random_export(5, AWKWARD, csv.QUOTE_ALL, "\r\n"),
     "a line break in the header": '\nID;"A\na";B\n' + "1;x;y\n" * 99,
+    "CR line ends": "ID;A;B\r" + '1;x;y\r2;"a\rb\r\nc";"d\ne"\r\r' * 50,
+    "CRLF inside quotes": "ID;A;B\r\n" + '1;"a\r\nb";y\r\n' * 100,
+    "LF header, CRLF records": "ID;A;B\n" + "1;x;y\r\n" * 100,
+    "records equal to the header": "ID;A;B\nID;A;B\n1;x;y\n" * 50,
     "stray quotes": "ID;A;B\n" + '1;5" disk;x\n2;"a\n;b";6"\n' * 60,
     "a field over many splits": 'ID;A;B\n1;x;y\n2;"' + "3;plain;line\n" * 200 + '";z\n4;x;y',
 }
 
 
 @pytest.mark.parametrize("name", EXPORTS)
-def test_records_and_their_order(spark, tiny_splits, as_if_large, tmp_path, name):
+def test_records_and_their_order(spark, either_size, as_if_large, tmp_path, name):
     path = tmp_path / "export.csv"
     path.write_bytes(EXPORTS[name].encode())
     assert in_file_order(spark, path) == python_reading(EXPORTS[name])
@@ -76,10 +85,11 @@ def test_a_file_whose_splits_all_share_records_is_still_spread(
     path, text = tmp_path / "export.csv", "ID;A;B\n" + ('1;"' + "x\n" * 103 + '";y\n') * 60
     path.write_text(text)
     assert in_file_order(spark, path) == python_reading(text)
-    assert max(read_export(spark, str(path)).rdd.glom().map(len).collect()) < 20
+    found = read_records(spark, str(path), "\n", multi_line=True, with_position=False)
+    assert max(found.rdd.glom().map(len).collect()) < 20
 
 
-def test_a_folder_of_parts(spark, tiny_splits, tmp_path):
+def test_a_folder_of_parts(spark, either_size, tmp_path):
     parts = [random_export(6, AWKWARD), "ID;A;B", random_export(7, AWKWARD)]
     for number, text in enumerate(parts):
         (tmp_path / f"part-{number}.csv").write_bytes(text.encode())
@@ -90,17 +100,47 @@ def test_a_folder_of_parts(spark, tiny_splits, tmp_path):
         read_export(spark, str(tmp_path))
 
 
-def test_an_unclosed_quote_is_refused(spark, tiny_splits, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_an_unclosed_quote_is_refused(spark, either_size, tmp_path, multi_line):
     path = tmp_path / "export.csv"
     path.write_text('ID;A;B\n1;"x;y\n' + "2;x;y\n" * 200)
     with pytest.raises(MalformedExportError, match="never closed"):
-        read_export(spark, str(path))
+        read_export(spark, str(path), multi_line)
+
+
+def test_a_compressed_export(spark, tmp_path):
+    path = tmp_path / "an export.csv.gz"
+    path.write_bytes(gzip.compress(EXPORTS["frequent line breaks"].encode()))
+    assert in_file_order(spark, path) == python_reading(EXPORTS["frequent line breaks"])
+
+
+def test_overlong_records_are_refused_or_counted(spark, either_size, tmp_path):
+    overlong, output = "001;20251222;;9;+;PAGO;BIZUM;T;;CC", tmp_path / "out"
+    (tmp_path / ACCOUNTS_EXPORT).write_bytes(ACCOUNT_FILE.encode())
+    (tmp_path / MOVEMENTS_EXPORT).write_bytes(f"{MOVEMENT_FILE}{overlong}\n{overlong}".encode())
+    with pytest.raises(MalformedExportError, match="2 records .* more fields"):
+        preprocess_exports(spark, str(tmp_path), str(output))
+    assert not output.exists()
+
+    tables = preprocess_exports(spark, str(tmp_path), str(output), overlong="quarantine")
+    assert tables.transactions.n_written == 7
+    assert tables.transactions.n_dropped == {"overlong": 2, "orphan": 1, "incomplete": 2}
+    set_aside = spark.read.parquet(f"{output}/overlong_records.parquet")
+    assert set_aside.collect() == [(overlong, MOVEMENTS_EXPORT)] * 2
+
+
+def test_the_file_is_not_read_again_once_it_is_parsed(spark, tiny_splits, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_bytes(EXPORTS["frequent line breaks"].encode())
+    export = read_export(spark, str(path))
+    path.write_text("")
+    assert export.rows.count() == 400
 
 
 def test_a_file_that_is_cut_elsewhere_the_second_time_is_not_read(spark, tiny_splits, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(EXPORTS["no quotes"].encode())
-    rows = read_export(spark, str(path))
+    rows = read_records(spark, str(path), "\n", multi_line=True, with_position=False)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES - 1)}):
         with pytest.raises(Exception, match="split differently"):
             rows.collect()
