@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Row
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import STABLE_PLACES
@@ -18,16 +18,33 @@ from ledgersift.models.trees import BOOSTED, SINGLE_TREE, Node, Tree
 def export_trees(
     train: TrainingSet, settings: DecisionTree | BoostedTrees, model: RiskModel, saved_at: str
 ) -> list[Tree]:
-    """The trees of a model over numeric features, read from the folder it was saved to.
+    """``trees_over_inputs`` for a model of numeric features, restated in those features.
 
-    The saved form is the only public access that PySpark gives to a tree's nodes. Boosted leaves
-    hold log-odds and a single tree's leaves hold shares of positives. Covers count training rows.
     The tests apply to ``stable`` feature values, as the model's own do.
     """
     if not train.has_both_classes:
         return [_single_leaf(train, settings)]
+    features = dict(zip(model.features.inputs, model.features.numeric, strict=True))
+
+    def restated(node: Node) -> Node:
+        if node.is_leaf:
+            return node
+        return node._replace(feature=features[node.feature], threshold=_round_down(node.threshold))
+
+    return [
+        Tree(tree.tree_id, tree.model_name, {at: restated(node) for at, node in tree.nodes.items()})
+        for tree in trees_over_inputs(model, saved_at)
+    ]
+
+
+def trees_over_inputs(model: RiskModel, saved_at: str) -> list[Tree]:
+    """The trees of a model, testing its prepared inputs, read from the folder it was saved to.
+
+    The saved form is the only public access that PySpark gives to a tree's nodes. Boosted leaves
+    hold log-odds and a single tree's leaves hold shares of positives. Covers count training rows.
+    """
     fitted = model.classifier
-    saved = train.spark.read.parquet(f"{saved_at}/stages/*_{fitted.uid}/data")
+    saved = SparkSession.active().read.parquet(f"{saved_at}/stages/*_{fitted.uid}/data")
     if isinstance(fitted, GBTClassificationModel):
         # Spark's boosted margin is half the log-odds.
         name, scales = BOOSTED, [2 * weight for weight in fitted.treeWeights]
@@ -38,7 +55,7 @@ def export_trees(
 
     nodes: dict[int, dict[int, Node]] = defaultdict(dict)
     for row in saved.collect():
-        nodes[row.treeID][row.id] = _node(row, train.features.numeric, scales[row.treeID])
+        nodes[row.treeID][row.id] = _node(row, model.features.inputs, scales[row.treeID])
     return [Tree(tree_id, name, nodes[tree_id]) for tree_id in sorted(nodes)]
 
 
@@ -56,7 +73,7 @@ def _node(saved: Row, features: Sequence[str], scale: float) -> Node:
     return Node(
         saved.id,
         features[saved.split.featureIndex],
-        _round_down(threshold),
+        threshold,
         null_left=MISSING <= threshold,
         left_node=saved.leftChild,
         right_node=saved.rightChild,

@@ -1,7 +1,7 @@
 """From account features to a classifier's input vector, as pipeline stages that can be saved.
 
-Everything learned from the training rows is written into one SQL statement, so imputing,
-encoding and scaling cost a single projection, and a saved model needs no custom class to load.
+What is learned about the numbers is written into one SQL statement, so imputing and scaling cost
+a single projection. Categories arrive as the numbers that ``models.categories`` joins on.
 """
 
 from collections.abc import Sequence
@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import quoted, sql_literal
 from ledgersift.functions.numeric import STABLE_PLACES
-from ledgersift.operators.ordered import top_per_group
-from ledgersift.operators.quantiles import count_values
-from ledgersift.operators.reshape import numbers_in_rows, texts_in_rows
+from ledgersift.models.categories import evidence_column
+from ledgersift.operators.reshape import numbers_in_rows
 
 # What trees see in place of a missing value: so low that they can split it from all real ones.
 MISSING = -1e300
 
-# The most frequent values of a category get an input each; the rest, like null, set none.
-MAX_LEVELS = 30
-
 
 @dataclass(frozen=True)
 class Features:
@@ -36,9 +32,14 @@ class Features:
     def names(self) -> list[str]:
         return [*self.numeric, *self.categorical]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns in which a classifier finds each of ``names``, once it is prepared."""
+        return [f"_input_{place}" for place in range(len(self.names))]
+
 
 def fit_input_stages(train: DataFrame, features: Features, standardise: bool) -> list[Transformer]:
-    """Stages that add the vector ``features``: numeric features first, then one-hot categories.
+    """Stages that add the vector ``features``: one input for each feature, in their order.
 
     For linear models, numbers are log-compressed and standardised, and a missing one becomes the
     training mean. Trees get them in their own units, with ``MISSING`` for null.
@@ -54,9 +55,10 @@ def fit_input_stages(train: DataFrame, features: Features, standardise: bool) ->
         inputs = _standardised(train, numbers)
     else:
         inputs = [f"coalesce({number}, {MISSING!r}D)" for number in numbers.values()]
-    inputs += _indicators(train, features.categorical)
+    for place in range(len(features.categorical)):
+        inputs.append(f"coalesce({evidence_column(place)}, 0D)")
 
-    names = [f"_input_{i}" for i in range(len(inputs))]
+    names = features.inputs
     selected = ", ".join(f"{sql} AS {name}" for sql, name in zip(inputs, names, strict=True))
     return [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
@@ -80,15 +82,3 @@ def _standardised(train: DataFrame, numbers: dict[str, str]) -> list[str]:
     for name, mean, sd in varying.collect():
         scores[name] = f"coalesce(({logs[name]} - {mean!r}D) / {sd!r}D, 0D)"
     return list(scores.values())
-
-
-def _indicators(train: DataFrame, categorical: Sequence[str]) -> list[str]:
-    """SQL for one 0/1 input per frequent value."""
-    if not categorical:
-        return []
-    counts = count_values(texts_in_rows(train, [], categorical).dropna(), ["feature"])
-    levels = top_per_group(counts, ["feature"], [F.desc("n"), "value"], MAX_LEVELS, "rank")
-    return [
-        f"double(string({quoted(name)}) <=> {sql_literal(value)})"
-        for name, value in sorted(levels.select("feature", "value").collect())
-    ]

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Model, PipelineModel, Transformer
@@ -14,31 +15,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import quoted, sql_literal
+from ledgersift.models.categories import fit_evidence, for_scoring, with_evidence
 from ledgersift.models.classifiers import Classifier, DecisionTree
 from ledgersift.models.inputs import Features, fit_input_stages
 from ledgersift.preprocessing.labels import labelled
 from ledgersift.schema import KEY, LABEL
 from ledgersift.sources.scratch import checkpoint
+from ledgersift.sources.tables import read_table, small_table, write_table
 
 # Solvers pass over the rows many times, so tasks should be neither tiny nor too large to cache.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
+MAX_SMALL_TASKS = 64
 PARALLEL_FITS = 8
 
+_DESCRIPTION = "numeric array<string>, categorical array<string>, weights array<double>"
+
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Fitted feature preparation and a classifier, kept together as one Spark ML pipeline."""
+    """Fitted feature preparation and a classifier, kept together as one Spark ML pipeline.
+
+    ``evidence`` encodes the categorical features, if any are used. The ``weights`` of a logistic
+    regression follow the features and end with the intercept.
+    """
 
     pipeline: PipelineModel
+    features: Features
+    evidence: DataFrame | None = None
+    weights: Sequence[float] = ()
 
     @property
     def classifier(self) -> Transformer:
         return self.pipeline.stages[-1]
 
+    @property
+    def has_trees(self) -> bool:
+        return self.classifier.hasParam("maxDepth")
+
+    def with_inputs(self, accounts: DataFrame) -> DataFrame:
+        """Add the prepared inputs and everything that the pipeline derives from them."""
+        encoded = with_evidence(accounts, self.features.categorical, self.evidence)
+        return self.pipeline.transform(encoded)
+
     def score(self, accounts: DataFrame, output: str = "risk_score") -> DataFrame:
         """Add the probability that each account is a mule."""
-        scored = self.pipeline.transform(accounts)
+        scored = self.with_inputs(accounts)
         if self.classifier.hasParam("probabilityCol"):
             probability = vector_to_array(F.col("probability"))[1]
         else:
@@ -47,10 +69,17 @@ class RiskModel:
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(path)
+        described = [(self.features.numeric, self.features.categorical, self.weights)]
+        write_table(small_table(SparkSession.active(), described, _DESCRIPTION), f"{path}/inputs")
+        if self.evidence is not None:
+            write_table(for_scoring(self.evidence), f"{path}/evidence")
 
     @classmethod
     def load(cls, path: str) -> "RiskModel":
-        return cls(PipelineModel.load(path))
+        spark = SparkSession.active()
+        numeric, categorical, weights = read_table(spark, f"{path}/inputs", _DESCRIPTION).first()
+        evidence = spark.read.parquet(f"{path}/evidence") if categorical else None
+        return cls(PipelineModel.load(path), Features(numeric, categorical), evidence, weights)
 
 
 class TrainingSet:
@@ -85,32 +114,43 @@ class TrainingSet:
         """Train a model. Without both classes it gives ``constant_score`` to all."""
         if not self.has_both_classes:
             constant = f"double({sql_literal(self.constant_score(classifier))})"
-            return RiskModel(PipelineModel([_predicting(constant)]))
+            return RiskModel(PipelineModel([_predicting(constant)]), Features(()))
         (inputs, assembler), _ = self._vectors(classifier.standardise)
         fitted = self.solve(classifier)
+        stages, weights = [inputs, assembler, fitted], []
         if isinstance(fitted, LogisticRegressionModel):
-            return RiskModel(PipelineModel([inputs, _as_formula(fitted, assembler.getInputCols())]))
-        return RiskModel(PipelineModel([inputs, assembler, fitted]))
+            weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+            stages = [inputs, _as_formula(weights, self.features.inputs)]
+        return RiskModel(PipelineModel(stages), self.features, self._evidence, weights)
 
     def solve(self, classifier: Classifier) -> Model:
         """The bare Spark ML model over the prepared inputs."""
         _, vectors = self._vectors(classifier.standardise)
         return classifier.fit(vectors)
 
+    @cached_property
+    def _evidence(self) -> DataFrame | None:
+        if not self.features.categorical:
+            return None
+        base_rate = self.n_positive / self.n_accounts
+        return fit_evidence(self._rows, self.features.categorical, base_rate)
+
     def _vectors(self, standardise: bool) -> tuple[list[Transformer], DataFrame]:
         """The fitted input stages and the rows' vectors.
 
-        Trees pick their candidate thresholds from a sample by position. Laying the rows out by
-        key makes the model depend on the training rows alone, not on how they were stored.
+        Trees pick their candidate thresholds from a sample by partition and position. The rows
+        are therefore laid out by key, in a number of partitions that follows from their count, so
+        the model depends neither on how they were stored nor on the size of the cluster.
         """
         if standardise not in self._prepared:
-            cores = self.spark.sparkContext.defaultParallelism
             n_tasks = max(
-                min(cores, math.ceil(self.n_accounts / MIN_ROWS_PER_TASK)),
+                min(MAX_SMALL_TASKS, math.ceil(self.n_accounts / MIN_ROWS_PER_TASK)),
                 math.ceil(self.n_accounts / MAX_ROWS_PER_TASK),
             )
-            rows = self._rows.repartition(n_tasks, KEY).sortWithinPartitions(KEY)
-            rows = checkpoint(rows, keep_partitions=True)
+            rows = with_evidence(self._rows, self.features.categorical, self._evidence, True)
+            rows = rows.repartition(n_tasks, KEY).sortWithinPartitions(KEY)
+            if standardise:
+                rows = checkpoint(rows, keep_partitions=True)
             stages = fit_input_stages(rows, self.features, standardise)
             vectors = PipelineModel(stages).transform(rows).select(LABEL, "features")
             self._prepared[standardise] = stages, checkpoint(vectors, keep_partitions=True)
@@ -121,14 +161,14 @@ def _predicting(expression: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {expression} AS prediction FROM __THIS__")
 
 
-def _as_formula(fitted: LogisticRegressionModel, inputs: Sequence[str]) -> SQLTransformer:
+def _as_formula(weights: Sequence[float], inputs: Sequence[str]) -> SQLTransformer:
     """A logistic regression as plain arithmetic.
 
     That scores without building vectors. It also sheds the training summary, whose hold on the
     session makes the model unserialisable in Spark 4.1 once the session has used ``Observation``.
     """
-    weights = zip(fitted.coefficients.toArray().tolist(), inputs, strict=True)
-    terms = [sql_literal(fitted.intercept), *(f"{sql_literal(w)} * {name}" for w, name in weights)]
+    weighted = zip(weights[:-1], inputs, strict=True)
+    terms = [sql_literal(weights[-1]), *(f"{sql_literal(w)} * {name}" for w, name in weighted)]
     return _predicting(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -22,7 +23,15 @@ from ledgersift.plans import explain, models
 from ledgersift.plans.ledger import Ledger
 from ledgersift.schema import NUMERIC_COLUMNS
 from ledgersift.sources.tables import small_table
-from tests.support import assert_same_rows, by_key, pairwise_auc, records, satisfies, sql_records
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    pairwise_auc,
+    records,
+    satisfies,
+    settings,
+    sql_records,
+)
 
 CLASSIFIERS = [Logistic(), DecisionTree(), BoostedTrees(n_trees=5)]
 PLANTED = Features(["signal", "noise", "unknown"])
@@ -110,6 +119,44 @@ def test_categories_may_hold_any_text(spark):
     assert scores["0"] < scores["unseen"] == scores["blank"] < scores["1"]
 
 
+@pytest.mark.parametrize("classifier", CLASSIFIERS, ids=lambda classifier: classifier.name)
+def test_the_rarest_of_many_categories_counts_and_survives_saving(spark, tmp_path, classifier):
+    accounts = spark.range(199 * 60 + 49).selectExpr(
+        "string(id) AS cuenta",
+        "IF(id < 49, 'rare', string(id % 199)) AS job",
+        "int(id < 49 OR pmod(xxhash64(id), 20) = 0) AS label",
+    )
+    model = TrainingSet(accounts, Features([], ["job"])).fit(classifier)
+    model.save(str(tmp_path / "model"))
+    known = accounts.select("job").distinct()
+    scores = dict(model.score(known).collect())
+    assert dict(RiskModel.load(str(tmp_path / "model")).score(known).collect()) == scores
+    assert len(scores) == 200 and scores["rare"] == max(scores.values())
+    assert scores["rare"] > 3 * statistics.median(scores.values())
+
+
+def test_a_value_of_its_own_does_not_give_away_an_accounts_label(planted):
+    accounts = planted.where("int(cuenta) < 2000").withColumn("name", F.col("cuenta"))
+    model = TrainingSet(accounts, Features([], ["name"])).fit(DecisionTree())
+    assert model.score(accounts).select("risk_score").distinct().count() == 1
+
+
+@pytest.mark.parametrize("classifier", CLASSIFIERS[1:], ids=lambda classifier: classifier.name)
+def test_trees_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch, classifier):
+    accounts = spark.range(80_000).selectExpr(
+        "string(id) AS cuenta",
+        "pmod(xxhash64(id), 100000) / 1000 AS signal",
+        "int(pmod(hash(id), 200) < signal) AS label",
+    )
+    scores = []
+    for n_cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n_cores)}):
+            model = TrainingSet(accounts.repartition(n_cores), Features(["signal"])).fit(classifier)
+        scores.append(records(model.score(accounts.limit(2000))))
+    assert_same_rows(*scores)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_logistic_coefficients_are_the_optimum(spark, request, folder):
     folder, names = request.getfixturevalue(folder), models.AUDITED_FEATURES
