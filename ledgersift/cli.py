@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ledgersift.drift.report import write_drift_report
+from ledgersift.explain.queue import CAPACITY_PERCENT, write_review_queue
 from ledgersift.features import splits
 from ledgersift.features.table import write_feature_table
 from ledgersift.models import jobs as model_jobs
@@ -83,6 +84,14 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     model_jobs.score_accounts(spark.read.parquet(args.table), args.model_dir, args.output)
 
 
+def review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Queue as many accounts as the team can review, with a saved model's reasons for each."""
+    accounts = spark.read.parquet(args.table)
+    queue = write_review_queue(accounts, args.model_dir, args.output, args.capacity_percent)
+    spark.read.parquet(f"{args.output}/threshold.parquet").show(vertical=True)
+    print(f"{queue.count()} accounts queued")
+
+
 def drift(spark: SparkSession, args: argparse.Namespace) -> None:
     """Test which columns of a table drifted in each quarter after a baseline period."""
     table, watched = spark.read.parquet(args.table), Features(args.numeric, args.categorical)
@@ -171,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(score, "--table", "--model-dir")
 
+    option = command(review, "--table", "--model-dir")
+    option("--capacity-percent", type=float, default=CAPACITY_PERCENT, help="of all accounts")
+
     option = command(drift, "--table", "--date-column")
     option("--numeric", nargs="*", default=())
     option("--categorical", nargs="*", default=())

@@ -1,0 +1,86 @@
+"""From a saved model to a review queue: a threshold that fits the team, and reasons for each."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgersift.evaluation.review import capacity_thresholds
+from ledgersift.explain.shapley import COMPARED_PLACES, explain_trees
+from ledgersift.features import splits
+from ledgersift.functions.expressions import quoted
+from ledgersift.models.export import trees_over_inputs
+from ledgersift.models.training import RiskModel
+from ledgersift.operators.ordered import with_positions
+from ledgersift.schema import KEY, LABEL
+from ledgersift.sources.scratch import checkpoint_and_measure
+from ledgersift.sources.tables import write_table
+
+CAPACITY_PERCENT = 10.0
+
+_SORTABLE_REASON = "order: double, feature: string, feature_value: string, contribution: double"
+
+
+def write_review_queue(
+    accounts: DataFrame, model_dir: str, output_dir: str, capacity_percent: float = CAPACITY_PERCENT
+) -> DataFrame:
+    """Queue the accounts of a feature table that the model from ``train_model`` finds riskiest.
+
+    The ``threshold`` is the lowest that flags at most ``capacity_percent`` of the model's
+    validation accounts, and is written with its precision and recall on them. The ``queue``,
+    which is also returned, ranks every account that reaches it and is not yet a confirmed mule,
+    with all ``reasons`` from the most incriminating down. Without such a threshold it is empty.
+    """
+    spark, saved_at = accounts.sparkSession, f"{model_dir}/model"
+    model = RiskModel.load(saved_at)
+    split = splits.in_split(spark.read.parquet(f"{model_dir}/split.parquet"), splits.VALIDATION)
+    validation, n_cases = checkpoint_and_measure(
+        model.score(accounts.select(KEY, *model.features.names).join(split, KEY), "score"),
+        F.count("*"),
+    )
+    capacity = math.floor(n_cases * capacity_percent / 100)
+    chosen = capacity_thresholds(validation, [], [capacity])
+    chosen = write_table(chosen, f"{output_dir}/threshold.parquet").first()
+
+    if LABEL in accounts.columns:
+        accounts = accounts.where(~F.col(LABEL).eqNullSafe(1))
+    flagged = model.score(accounts.select(KEY, *model.features.names)).where(
+        F.col("risk_score") >= F.lit(chosen and chosen.threshold)
+    )
+    ranked = with_positions(flagged, [], [-F.col("risk_score"), KEY])
+    queue = explain_saved_model(ranked, model, saved_at).select(
+        F.col("position").alias("queue_rank"), KEY, "risk_score", "base_value", "reasons"
+    )
+    return write_table(queue, f"{output_dir}/queue.parquet")
+
+
+def explain_saved_model(accounts: DataFrame, model: RiskModel, saved_at: str) -> DataFrame:
+    """Add ``base_value`` and ``reasons``: each feature with its value and its contribution.
+
+    Together they add up to the log-odds of the score. For a single decision tree, and for a model
+    that scores all accounts alike, they add up to the score itself.
+    """
+    names, rows = model.features.names, model.with_inputs(accounts)
+    if model.weights:
+        *weights, intercept = model.weights
+        effects = [w * F.col(name) for w, name in zip(weights, model.features.inputs, strict=True)]
+        rows = rows.withColumns({"contribution": F.array(*effects), "base_value": F.lit(intercept)})
+    elif model.has_trees:
+        rows = explain_trees(rows, trees_over_inputs(model, saved_at), model.features.inputs)
+    else:
+        nothing = F.array_repeat(F.lit(0.0), len(names))
+        rows = rows.withColumns({"contribution": nothing, "base_value": F.col("prediction")})
+
+    def reason(place: int, name: str) -> Column:
+        contribution = F.col("contribution")[place]
+        return F.struct(
+            (-F.round(contribution, COMPARED_PLACES)).alias("order"),
+            F.lit(name).alias("feature"),
+            F.expr(f"string({quoted(name)}) AS feature_value"),
+            contribution.alias("contribution"),
+        )
+
+    listed = F.array(*(reason(place, name) for place, name in enumerate(names)))
+    ordered = F.sort_array(listed.cast(f"array<struct<{_SORTABLE_REASON}>>"))
+    reasons = F.transform(ordered, lambda entry: entry.dropFields("order")).alias("reasons")
+    return rows.select(*map(quoted, accounts.columns), "base_value", reasons)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.explain.queue import CAPACITY_PERCENT, write_review_queue
 from ledgersift.features import splits, table
 from ledgersift.functions.dates import month_start
 from ledgersift.models import backtest, comparison, jobs
@@ -47,6 +48,21 @@ def train_and_score_accounts(
     return scores.join(split, KEY, "left").select(KEY, LABEL, "split", "risk_score")
 
 
+def trained_review_queue(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    capacity_percent: float = CAPACITY_PERCENT,
+) -> DataFrame:
+    """Train and reload a model, fit its threshold to the team, and give each case its reasons."""
+    ledger = Ledger(spark, data_dir)
+    folder = output_dir or new_folder(spark, "model")
+    accounts = table.write_feature_table(ledger.accounts, ledger.postings, ledger.reviews, folder)
+    jobs.train_model(accounts, jobs.TABLE_FEATURES, folder)
+    queue = write_review_queue(accounts, folder, folder, capacity_percent)
+    return queue.selectExpr("* EXCEPT (reasons)", "inline(reasons)")
+
+
 def logistic_regression_fit(
     spark: SparkSession, data_dir: str, penalty: float = 0.005
 ) -> DataFrame:

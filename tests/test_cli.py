@@ -26,7 +26,7 @@ def test_preprocess(run, tmp_path):
     assert "transactions.csv: 7 rows written, 1 dropped as orphan, 2 dropped as" in report
 
 
-def test_features_train_and_score(spark, run, awkward_dir, tmp_path):
+def test_features_train_score_and_review(spark, run, awkward_dir, tmp_path):
     common = f"--table {tmp_path}/features.parquet --output {tmp_path}"
     run(f"features --data-dir {awkward_dir} --output {tmp_path}")
     report = run(f'train {common} --classifier decision_tree={{"max_depth":2}}')
@@ -34,6 +34,8 @@ def test_features_train_and_score(spark, run, awkward_dir, tmp_path):
     run(f"score {common} --model-dir {tmp_path}")
     n_accounts = len(sql_records("kyc_features", awkward_dir))
     assert spark.read.parquet(f"{tmp_path}/scores.parquet").dropna().count() == n_accounts
+    report = run(f"review {common} --model-dir {tmp_path} --capacity-percent 100")
+    assert f"{spark.read.parquet(f'{tmp_path}/queue.parquet').count()} accounts queued" in report
 
 
 def test_query_and_drift(spark, run, awkward_dir, tmp_path):

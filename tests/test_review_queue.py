@@ -1,0 +1,64 @@
+"""From a saved model to a queue whose reasons add up to that model's scores."""
+
+import math
+
+import pytest
+
+from ledgersift.explain.queue import write_review_queue
+from ledgersift.models import jobs
+from ledgersift.models.classifiers import BoostedTrees, DecisionTree, Logistic
+from ledgersift.models.inputs import Features
+from tests.support import by_key, records
+
+FEATURES = Features(["amount", "noise"], ["job"])
+
+
+@pytest.fixture(scope="module")
+def accounts(spark):
+    """Made-up accounts that are risky if they are couriers or move large amounts."""
+    chance = "IF(job <=> 'courier' OR amount > 90, 70, 3)"
+    rows = spark.range(4000).selectExpr(
+        "string(id) AS cuenta",
+        "IF(id % 13 = 0, NULL, pmod(xxhash64(id), 1000) / 10) AS amount",
+        "pmod(hash(id, 1), 7) AS noise",
+        "CASE id % 11 WHEN 0 THEN 'courier' WHEN 1 THEN NULL ELSE string(id % 11) END AS job",
+        f"IF(id % 4 = 0, NULL, int(pmod(hash(id), 100) < {chance})) AS label",
+    )
+    return rows.checkpoint()
+
+
+@pytest.mark.parametrize(
+    "classifier", [Logistic(), DecisionTree(), BoostedTrees(n_trees=4)], ids=lambda kind: kind.name
+)
+def test_the_queue_fits_the_capacity_and_its_reasons_add_up(spark, accounts, tmp_path, classifier):
+    folder = str(tmp_path)
+    split = records(jobs.train_model(accounts, FEATURES, folder, [classifier]))
+    scores = dict(jobs.score_accounts(accounts, folder, folder).collect())
+    queue = by_key(write_review_queue(accounts, folder, folder, capacity_percent=15), "queue_rank")
+
+    validation = [scores[row["cuenta"]] for row in split if row["split"] == "validation"]
+    capacity = 0.15 * len(validation)
+    lowest = min(low for low in validation if sum(s >= low for s in validation) <= capacity)
+    assert spark.read.parquet(f"{folder}/threshold.parquet").first().threshold == lowest
+    confirmed = {row["cuenta"] for row in split if row["label"] == 1}
+    waiting = sorted((-scores[key], key) for key in scores.keys() - confirmed)
+    expected = [key for score, key in waiting if -score >= lowest]
+    assert [queue[rank]["cuenta"] for rank in range(1, len(queue) + 1)] == expected
+
+    for row in queue.values():
+        contributions = [reason["contribution"] for reason in row["reasons"]]
+        total = row["base_value"] + sum(contributions)
+        score = total if isinstance(classifier, DecisionTree) else 1 / (1 + math.exp(-total))
+        assert score == pytest.approx(scores[row["cuenta"]])
+        assert contributions == pytest.approx(sorted(contributions, reverse=True))
+    strongest = {tuple(row["reasons"][0].values())[:2] for row in queue.values()}
+    assert ("job", "courier") in strongest
+
+
+def test_a_model_that_tells_nobody_apart_queues_all_or_none(accounts, tmp_path):
+    cleared, folder = accounts.where("label = 0 AND int(cuenta) < 100"), str(tmp_path)
+    jobs.train_model(cleared, FEATURES, folder, [Logistic()])
+    assert write_review_queue(cleared, folder, folder, capacity_percent=99).isEmpty()
+    queue = write_review_queue(cleared, folder, folder, capacity_percent=100).collect()
+    assert len(queue) == cleared.count()
+    assert all(row.base_value == row.risk_score and row.reasons == [] for row in queue)
