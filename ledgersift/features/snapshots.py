@@ -18,7 +18,11 @@ def month_end_features(transactions: DataFrame, month_ends: Sequence[date]) -> D
 
     Each posting is counted once, at the first snapshot that knows it, and the counts are carried
     forward. A description likewise counts at the first snapshot that sees it on the account.
+    Postings without a column ``delivered_on``, as CSV exports are, count as known on their day.
     """
+    if "delivered_on" not in transactions.columns:
+        transactions = transactions.withColumn("delivered_on", F.col("fecoper"))
+    transactions = transactions.withColumn("delivered_on", F.col("delivered_on").try_cast("date"))
     dates = sorted(set(month_ends))
     missed = (f"int(greatest(fecoper, delivered_on) > {sql_literal(day)})" for day in dates)
 

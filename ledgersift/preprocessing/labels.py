@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.schema import KEY, LABEL
+from ledgersift.sources.exports import unused_names
 
 
 def account_labels(reviews: DataFrame) -> DataFrame:
@@ -25,7 +26,11 @@ def account_labels(reviews: DataFrame) -> DataFrame:
 
 
 def with_labels(accounts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add each account's ``label``, null if no review has decided it."""
+    """Add each account's ``label``, null if no review has decided it.
+
+    A column of that name that came with the export is kept as ``source_label``.
+    """
+    accounts = accounts.toDF(*unused_names(accounts.columns, taken=[LABEL]))
     return accounts.join(account_labels(reviews).select(KEY, LABEL), KEY, "left")
 
 

@@ -1,11 +1,15 @@
 """Queries give the same rows on the tables that preprocessing wrote as on the raw ones."""
 
+import csv
 import shutil
 
 import pytest
 
 from ledgersift.cli import main
 from ledgersift.plans.catalog import named_queries
+from ledgersift.schema import ACCOUNTS, MOVEMENTS
+from ledgersift.sources.exports import ACCOUNTS_EXPORT, MOVEMENTS_EXPORT, raw_name
+from tests.banks import awkward_bank
 from tests.support import assert_same_rows, run_selected, sql_records
 
 NAMES = [
@@ -19,6 +23,18 @@ NAMES = [
     "review_queue",
     "drift_chi2",
 ]
+# These examine the raw exports themselves.
+NEED_RAW_TABLES = {
+    "preprocess_run_csv",
+    "normalize_movement_text",
+    "parse_movement_values",
+    "categorize_descriptions",
+    "null_placeholders",
+    "cleaning_audit",
+    "rejected_movements",
+    "duplicate_accounts",
+    "validate_raw_values",
+}
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +48,28 @@ def on_cleaned_tables(spark, request, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", NAMES)
 def test_same_rows_as_from_the_raw_tables(on_cleaned_tables, awkward_dir, name):
     assert_same_rows(on_cleaned_tables[name].result(), sql_records(name, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def on_tables_from_csv(spark, request, awkward_dir, tmp_path_factory):
+    """From exports that have a column LABEL of their own and, being CSV, no delivery dates."""
+    raw, folder = tmp_path_factory.mktemp("exports"), str(tmp_path_factory.mktemp("csv") / "bank")
+    exports = [(ACCOUNTS_EXPORT, ACCOUNTS), (MOVEMENTS_EXPORT, MOVEMENTS)]
+    for name, layout in exports:
+        headers = list(map(layout.header_of, layout.columns))
+        with open(raw / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, delimiter=";")
+            writer.writerow([*headers, "LABEL"])
+            for row in awkward_bank()[f"raw_{layout.kind}"]:
+                writer.writerow([*(row.get(raw_name(header, layout)) for header in headers), "x"])
+    shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("raw_*"))
+    main(["preprocess", "--raw-dir", str(raw), "--output", folder])
+    return run_selected(spark, request, named_queries(), folder)
+
+
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - NEED_RAW_TABLES))
+def test_every_query_runs_on_tables_from_csv(on_tables_from_csv, awkward_dir, name):
+    rows = on_tables_from_csv[name].result()
+    if name in ("class_balance", "time_split"):
+        expected = [row for row in sql_records("time_split", awkward_dir) if row["cuenta"]]
+        assert {row["label"] for row in rows} == {row["label"] for row in expected}
