@@ -121,7 +121,7 @@ def lift_table(cases: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFra
         F.floor(F.try_divide(index - n_larger, size))
     )
     bins = (
-        with_positions(cases.select(*by, KEY, "score", LABEL), by, [F.desc("score"), KEY])
+        with_positions(cases.select(*by, KEY, "score", LABEL), by, [-F.col("score"), KEY])
         .groupBy(*by, (bin_index + 1).cast("int").alias("bin"))
         .agg(
             F.count("*").alias("n_cases"),

@@ -14,6 +14,7 @@ from ledgersift.operators.lookup import lookup
 from ledgersift.sources.scratch import checkpoint
 
 _SLICE = "_slice"
+_SAMPLES_PER_SLICE = 30
 
 Order = Sequence[Column | str]
 
@@ -31,13 +32,14 @@ def running_totals(
     ``total_`` the whole group. ``within`` names further columns by which a weight is totalled
     separately.
 
-    The rows are range-partitioned into slices of similar size, so a large group spans many
-    tasks. Each slice is summed on its own and then shifted by the sums of the other slices.
-    Ties stay in one slice, so count heavily repeated values before calling this.
+    The ``order`` is ascending, nulls first; negate a number to reverse it. Sampled boundaries cut
+    the rows into slices of similar size, so a large group spans many tasks and the rows are
+    shuffled once. Each slice is summed on its own and then shifted by the sums of the other
+    slices. Ties stay in one slice, so count heavily repeated values before calling this.
     """
-    sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = checkpoint(sliced, keep_partitions=True)
-    n_slices = sliced.rdd.getNumPartitions()
+    rows, key = checkpoint(rows), F.struct(*by, *order)
+    boundaries = _boundaries(rows, key)
+    sliced, n_slices = rows.withColumn(_SLICE, _slice_of(key, boundaries)), len(boundaries) + 1
     weights_by_group: dict[tuple[str, ...], list[str]] = {}
     for weight in weights:
         weights_by_group.setdefault((*by, *(within or {}).get(weight, ())), []).append(weight)
@@ -51,6 +53,31 @@ def running_totals(
     return result.drop(_SLICE)
 
 
+def _boundaries(stored: DataFrame, key: Column) -> list[Column]:
+    """Rising keys that cut the rows about evenly, into as many slices as a shuffle would make."""
+    settings = stored.sparkSession.conf
+    n_slices = int(settings.get("spark.sql.shuffle.partitions"))
+    if settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        n_slices = min(n_slices, stored.rdd.getNumPartitions() // 4)
+    if n_slices < 2:
+        return []
+    keys = stored.select(key.alias("key"))
+    fraction = min(_SAMPLES_PER_SLICE * n_slices / max(stored.count(), 1), 1.0)
+    sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("key"))).first()[0]
+    places = sorted({len(sample) * number // n_slices for number in range(n_slices)} - {0})
+    return [F.struct(*map(F.lit, sample[at])).cast(keys.schema[0].dataType) for at in places]
+
+
+def _slice_of(key: Column, boundaries: Sequence[Column], first: int = 0) -> Column:
+    """A binary search among the boundaries."""
+    if not boundaries:
+        return F.lit(first)
+    middle = len(boundaries) // 2
+    below = _slice_of(key, boundaries[:middle], first)
+    above = _slice_of(key, boundaries[middle + 1 :], first + middle + 1)
+    return F.when(key < boundaries[middle], below).otherwise(above)
+
+
 def _sums_within_slice(
     weights: Sequence[str], group: Sequence[str], order: Order
 ) -> dict[str, Column]:

@@ -67,24 +67,34 @@ def account_aggregates(
 ) -> DataFrame:
     """Counts, totals, dates and category mix for each account with transactions.
 
-    ``as_of`` is only the day that recency is measured from; later transactions count too. The
-    distinct count makes Spark aggregate by account and description first, which also spreads a
-    very busy account over many tasks.
+    ``as_of`` is only the day that recency is measured from; later transactions count too. Going
+    by description first spreads a very busy account over many tasks. The category follows from
+    the description, so its counts need not travel through that first and larger shuffle.
     """
     overall = [name for name in AGGREGATE_COLUMNS if name not in CATEGORY_COUNTS]
-    return (
-        transactions.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(
-            *mergeable_measures(categories),
-            F.count_distinct("desmovefec").alias("n_unique_descriptions"),
-        )
-        .withColumns(derived_measures(as_of))
-        .select(KEY, *overall, *(f"n_tx_{name}" for name in categories))
+    parts = with_category_counts(totals_by_description(transactions), categories)
+    parts = parts.withColumn("n_unique_descriptions", F.expr("int(desmovefec IS NOT NULL)"))
+    return combine_aggregates(parts, as_of, [*overall, *(f"n_tx_{name}" for name in categories)])
+
+
+def totals_by_description(transactions: DataFrame) -> DataFrame:
+    """The ``mergeable_measures`` but for the categories, by account, description and category."""
+    keyed = transactions.where(F.col(KEY).isNotNull())
+    return keyed.groupBy(KEY, "desmovefec", "tx_category").agg(*mergeable_measures(categories=()))
+
+
+def with_category_counts(totals: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Add ``n_tx_<category>`` to rows that each hold the totals of one category."""
+    counts = (
+        f"IF(tx_category = {sql_literal(name)}, n_transactions, 0) AS {quoted(f'n_tx_{name}')}"
+        for name in categories
     )
+    return totals.selectExpr("*", *counts)
 
 
-def combine_aggregates(parts: DataFrame, as_of: date = AS_OF) -> DataFrame:
+def combine_aggregates(
+    parts: DataFrame, as_of: date = AS_OF, columns: Sequence[str] = AGGREGATE_COLUMNS
+) -> DataFrame:
     """Each account's aggregates from those of disjoint parts of its transactions.
 
     A part's ``n_unique_descriptions`` must count only descriptions that no other part counts.
@@ -92,11 +102,11 @@ def combine_aggregates(parts: DataFrame, as_of: date = AS_OF) -> DataFrame:
     derived = derived_measures(as_of)
     extremes = {"max_abs_amount": "max", "first_tx_date": "min", "last_tx_date": "max"}
     merged = [
-        F.expr(f"{extremes.get(name, 'sum')}({name}) AS {name}")
-        for name in AGGREGATE_COLUMNS
+        F.expr(f"{extremes.get(name, 'sum')}({quoted(name)}) AS {quoted(name)}")
+        for name in columns
         if name not in derived
     ]
-    return parts.groupBy(KEY).agg(*merged).withColumns(derived).select(KEY, *AGGREGATE_COLUMNS)
+    return parts.groupBy(KEY).agg(*merged).withColumns(derived).select(KEY, *map(quoted, columns))
 
 
 def build_master(accounts: DataFrame, aggregates: DataFrame) -> DataFrame:

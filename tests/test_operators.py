@@ -49,7 +49,7 @@ def largest_share_of_a_partition(rows):
 
 def test_running_totals(measurements, either_route):
     rows = measurements.withColumn("v", F.col("w"))
-    totals = running_totals(rows, ["g"], [F.desc("value")], ["w", "v"], within={"v": ["part"]})
+    totals = running_totals(rows, ["g"], [-F.col("value")], ["w", "v"], within={"v": ["part"]})
     given = records(rows)
 
     def with_sums(row):
