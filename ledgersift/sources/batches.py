@@ -4,26 +4,29 @@ A batch is a folder of its own. Writing it again replaces it, which makes replay
 it is visible only once Spark has marked it complete. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgersift.sources.tables import matching_paths, write_table
+from ledgersift.sources.tables import matching_paths, on_file_system, write_table
 
-# A keyed table is rewritten whole in every batch whose number is a multiple of this, so that a
-# read never opens more folders. Readers rely on it: it must not change for an existing table.
-REWRITE_EVERY = 16
+# A keyed table merges this many batches into one, then this many merged ones, and so on. Readers
+# rely on it: it must not change for an existing table.
+MERGE_EVERY = 8
 
-_VERSION = "_version"
-
-RowFilter = Callable[[DataFrame], DataFrame]
+_VERSION, _HASH = "_version", "_hash"
+# Parquet's page index lets a read skip the pages whose hashes it does not ask for.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 200}
+_RANGE_BITS = 8
 
 
 class BatchedTable:
     """An append-only table."""
 
+    _write_options: dict = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -34,12 +37,12 @@ class BatchedTable:
         return [number for number in self._complete("*") if before is None or number < before]
 
     def is_empty(self, before: int | None = None) -> bool:
-        return not self._since_multiple_of(1, before)
+        return not self._last(before)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch and return them as stored."""
         self._schema = rows.schema
-        return write_table(rows, f"{self.path}/batch={batch}")
+        return write_table(rows, f"{self.path}/batch={batch}", options=self._write_options)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, optionally as it stood before a batch."""
@@ -49,18 +52,10 @@ class BatchedTable:
         markers = matching_paths(self.spark, f"{self.path}/batch={pattern}/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
-    def _since_multiple_of(self, step: int, before: int | None) -> list[int]:
-        """The complete batches from the last one whose number is a multiple of ``step``.
-
-        A stream's batches follow without gaps, so it finds them without listing its whole past.
-        """
-        if before is not None:
-            recent = list(range((before - 1) // step * step, before))
-            if all(self._complete(str(number)) for number in recent):
-                return recent
-        batches = self.batches(before)
-        multiples = [batch for batch in batches if batch % step == 0]
-        return batches[batches.index(multiples[-1]) :] if multiples else batches
+    def _last(self, before: int | None) -> list[int]:
+        """The latest complete batch, if any. A stream finds it without listing its whole past."""
+        previous = [] if before is None else self._complete(str(before - 1))
+        return previous or self.batches(before)[-1:]
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
@@ -77,7 +72,7 @@ class TotalsTable(BatchedTable):
         self.keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._read(self._since_multiple_of(1, before))
+        return self._read(self._last(before))
 
     def plus(self, totals: DataFrame, batch: int) -> DataFrame:
         """The table as it stood before ``batch``, with that batch's ``totals`` added."""
@@ -89,34 +84,82 @@ class TotalsTable(BatchedTable):
 
 
 class KeyedTable(BatchedTable):
-    """A table with one row per key, in which a batch holds only the rows that changed."""
+    """A table with one row per key, in which a batch holds only the rows that changed.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    Files are sorted by a hash of ``cluster``, by default the keys, so a read for a few rows skips
+    nearly all pages. Merging in tiers keeps the number of folders, and of times that a row is
+    rewritten, logarithmic in the number of batches. Batches must follow without gaps.
+    """
+
+    _write_options = _SMALL_PAGES
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], cluster: Sequence[str] = ()
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
+        self._hash = F.expr(f"xxhash64({', '.join(cluster or keys)})")
+        self._made: set[int] = set()
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert ``rows``, replacing any with the same keys, and return them as stored."""
-        rows = rows.withColumn(_VERSION, F.lit(batch).cast("long"))
-        if batch % REWRITE_EVERY == 0 and not self.is_empty(batch):
-            rows = self._latest(self._read(self._live_batches(batch)).unionByName(rows))
-        return super().write(rows, batch).where(F.col(_VERSION) == batch).drop(_VERSION)
-
-    def read(self, before: int | None = None, only: RowFilter | None = None) -> DataFrame:
-        """The latest row of each key. ``only`` picks keys before anything is shuffled."""
-        batches = self._live_batches(before)
-        versions = only(self._read(batches)) if only else self._read(batches)
-        return (self._latest(versions) if len(batches) > 1 else versions).drop(_VERSION)
-
-    def stored_keys(self, before: int) -> DataFrame:
-        """The table's keys before a batch, some perhaps more than once. Needs no shuffle."""
-        return self._read(self._live_batches(before)).select(*self.keys)
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        """The last whole rewrite and all after it. Earlier batches may be archived."""
-        return self._since_multiple_of(REWRITE_EVERY, before)
+        self._retire(before=batch)
+        rows = rows.withColumns({_VERSION: F.lit(batch).cast("long"), _HASH: self._hash})
+        absorbed = sorted(set(_tiers(batch - 1)) - set(_tiers(batch)))
+        if absorbed and not self.is_empty(batch):
+            rows = self._latest(self._read(absorbed).unionByName(rows))
+        stored = super().write(rows.sortWithinPartitions(_HASH), batch)
+        self._made.add(batch)
+        return stored.where(F.col(_VERSION) == batch).drop(_VERSION, _HASH)
+
+    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, or only of those in the clusters of the rows ``like``.
+
+        Those rows are read twice and should be stored.
+        """
+        batches = [tier for last in self._last(before) for tier in _tiers(last)]
+        versions = self._read(batches)
+        if like is not None:
+            wanted = like.select(self._hash.alias(_HASH))
+            versions = versions.where(_covering(wanted)).join(wanted, _HASH, "semi")
+        return (self._latest(versions) if len(batches) > 1 else versions).drop(_VERSION, _HASH)
+
+    def superseded(self) -> list[int]:
+        """The batches that neither a reader nor a repeat of the last batch needs."""
+        batches = self.batches()
+        return sorted(set(batches[:-1]) - set(_tiers(batches[-1] - 1))) if batches else []
+
+    def _retire(self, before: int) -> None:
+        """Remove the absorbed batches that this object wrote. Those of earlier runs are left."""
+        for batch in {made for made in self._made if made < before} - set(_tiers(before - 1)):
+            file_system, folder = on_file_system(self.spark, f"{self.path}/batch={batch}")
+            file_system.delete(folder, True)
+            self._made.remove(batch)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
         marked = versions.withColumn("_is_newest", F.col(_VERSION) == newest)
         return marked.where("_is_newest").drop("_is_newest")
+
+
+def _tiers(last: int) -> list[int]:
+    """The batches that hold a keyed table: ``last``, with ever more of its digits set to zero."""
+    if last < 0:
+        return [last]
+    return sorted({last - last % MERGE_EVERY**digits for digits in range(last.bit_length() + 1)})
+
+
+def _covering(hashes: DataFrame) -> Column:
+    """A filter of a few ranges that all the hashes pass; none if it would skip too little."""
+    by_prefix = hashes.groupBy(F.shiftright(_HASH, 64 - _RANGE_BITS))
+    ranges = sorted(row[1:] for row in by_prefix.agg(F.min(_HASH), F.max(_HASH)).collect())
+
+    def search(part: Sequence[tuple[int, int]]) -> str:
+        within = f"{_HASH} >= {part[0][0]}L AND {_HASH} <= {part[-1][1]}L"
+        if half := len(part) // 2:
+            return f"({within} AND ({search(part[:half])} OR {search(part[half:])}))"
+        return f"({within})"
+
+    if not ranges or sum(high - low for low, high in ranges) > 2**64 / 4:
+        return F.lit(bool(ranges))
+    return F.expr(search(ranges))

@@ -9,20 +9,22 @@ from ledgersift.preprocessing.transactions import clean_transactions
 from ledgersift.schema import KEY, NUMERIC_COLUMNS
 from ledgersift.sources.batches import KeyedTable
 from ledgersift.sources.scratch import checkpoint
-from ledgersift.streaming.job import POSTINGS, PostingStreamJob, StreamJob
+from ledgersift.streaming.job import POSTINGS, StreamJob, stored_keys
 from ledgersift.streaming.running import RunningAggregates
 
 
-class AggregateStream(PostingStreamJob):
+class AggregateStream(StreamJob):
     """Upserts the lifetime aggregates of the accounts in each batch into ``aggregates``."""
 
+    schema = POSTINGS
+
     def __init__(self, accounts: DataFrame, output_dir: str):
-        super().__init__(accounts, output_dir)
+        super().__init__(accounts.sparkSession, output_dir)
         self.table = KeyedTable(self.spark, f"{output_dir}/aggregates", [KEY])
-        self._running = RunningAggregates(self.table)
+        self._running = RunningAggregates(self.table, known=stored_keys(accounts))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.table.write(self._running.changed_aggregates(self.cleaned(rows), batch), batch)
+        self.table.write(self._running.changed_aggregates(clean_transactions(rows), batch), batch)
 
 
 class RiskScoreStream(StreamJob):

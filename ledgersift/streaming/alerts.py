@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from ledgersift.features.behaviour import daily_cents
 from ledgersift.features.daily import account_days, by_account_and_day
-from ledgersift.operators.lookup import LookupTable
+from ledgersift.preprocessing.transactions import clean_transactions
 from ledgersift.schema import KEY
 from ledgersift.sources.batches import KeyedTable
 from ledgersift.sources.scratch import checkpoint
-from ledgersift.streaming.job import PostingStreamJob
+from ledgersift.streaming.job import POSTINGS, StreamJob, stored_keys
 
 WINDOW_DAYS = 7
 
 _DAY_KEY = [KEY, "fecoper"]
+_WEEK_BLOCK = [KEY, f"floor(unix_date(fecoper) / {WINDOW_DAYS})"]
 _TOTALS = ("n_inflows", "cents_in", "cents_out")
 
 
-class VelocityAlertStream(PostingStreamJob):
+class VelocityAlertStream(StreamJob):
     """Flags each account and day whose trailing week has many inflows that mostly left again.
 
     A batch updates ``daily_totals`` and judges again every week that holds a day it changed, so
@@ -25,6 +26,8 @@ class VelocityAlertStream(PostingStreamJob):
     with ``is_open`` false.
     """
 
+    schema = POSTINGS
+
     def __init__(
         self,
         accounts: DataFrame,
@@ -32,9 +35,10 @@ class VelocityAlertStream(PostingStreamJob):
         min_inflows: int = 5,
         min_outflow_percent: int = 90,
     ):
-        super().__init__(accounts, output_dir)
+        super().__init__(accounts.sparkSession, output_dir)
+        self._known = stored_keys(accounts)
         self.table = KeyedTable(self.spark, f"{output_dir}/alerts", _DAY_KEY)
-        self._days = KeyedTable(self.spark, f"{output_dir}/daily_totals", _DAY_KEY)
+        self._days = KeyedTable(self.spark, f"{output_dir}/daily_totals", _DAY_KEY, _WEEK_BLOCK)
         self._min_inflows = min_inflows
         self._min_outflow_percent = min_outflow_percent
 
@@ -57,18 +61,17 @@ class VelocityAlertStream(PostingStreamJob):
     def _days_around_changes(self, rows: DataFrame, batch: int) -> DataFrame:
         """Totals of the batch's days, which are ``changed``, and of the stored days near them.
 
-        The rest of an account's history cannot share a week with those days and is not shuffled.
+        The rest of an account's history cannot share a week with those days and is not read.
         """
-        arrived = daily_cents(self.cleaned(rows).where(F.col(KEY).isNotNull()))
-        days = arrived.withColumn("changed", F.lit(True))
+        arrived = checkpoint(daily_cents(clean_transactions(rows)))
+        known = self._known.read(like=arrived)
+        days = arrived.join(known, KEY, "semi").withColumn("changed", F.lit(True))
         if self._days.is_empty(batch):
             return days
 
-        days = checkpoint(days.drop("day_number"))
-        block = F.floor(F.unix_date("fecoper") / WINDOW_DAYS)
-        blocks = days.select(KEY, F.explode(F.array(block - 1, block, block + 1)).alias("block"))
-        near = LookupTable(blocks.distinct(), [KEY, "block"])
-        stored = self._days.read(batch, lambda old: near.matching(old.withColumn("block", block)))
+        shifted = (F.date_add("fecoper", shift) for shift in (-WINDOW_DAYS, 0, WINDOW_DAYS))
+        near = arrived.select(KEY, F.explode(F.array(*shifted)).alias("fecoper"))
+        days, stored = days.drop("day_number"), self._days.read(batch, like=near)
         unchanged = stored.select(*_DAY_KEY, *_TOTALS, F.lit(False).alias("changed"))
         merged = [*(F.sum(name).alias(name) for name in _TOTALS), F.max("changed").alias("changed")]
         return by_account_and_day(days.unionByName(unchanged), *merged)

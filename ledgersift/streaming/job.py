@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.preprocessing.transactions import accepted, known_accounts, screen_postings
-from ledgersift.schema import ACCOUNTS, MOVEMENTS, Layout
-from ledgersift.sources.batches import BatchedTable
+from ledgersift.schema import ACCOUNTS, KEY, MOVEMENTS, Layout
+from ledgersift.sources.batches import BatchedTable, KeyedTable
 from ledgersift.sources.exports import raw_name
+from ledgersift.sources.scratch import new_folder
 from ledgersift.sources.tables import small_table
 
 
@@ -27,6 +28,13 @@ MAX_FILE_AGE = "36500d"
 BEFORE_FIRST_BATCH = -1
 
 
+def stored_keys(accounts: DataFrame) -> KeyedTable:
+    """The accounts' keys, stored so that a batch can look up its own without reading them all."""
+    known = KeyedTable(accounts.sparkSession, new_folder(accounts.sparkSession, "keys"), [KEY])
+    known.write(accounts.select(KEY).distinct(), 0)
+    return known
+
+
 class StreamJob(ABC):
     """Reads Parquet files as they arrive in a folder and keeps ``table`` current.
 

@@ -5,11 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.operators.lookup import LookupTable
+from ledgersift.functions.expressions import quoted
 from ledgersift.operators.reshape import union_all
-from ledgersift.preprocessing.aggregates import build_master, combine_aggregates, mergeable_measures
+from ledgersift.preprocessing.aggregates import (
+    build_master,
+    combine_aggregates,
+    totals_by_description,
+    with_category_counts,
+)
 from ledgersift.preprocessing.transactions import clean_transactions
-from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, CATEGORIES, KEY
+from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, KEY
 from ledgersift.sources.batches import BatchedTable, KeyedTable
 from ledgersift.sources.scratch import checkpoint
 from ledgersift.sources.tables import small_table, write_table
@@ -21,11 +26,13 @@ class RunningAggregates:
     """Works out how new transactions change a stored ``table`` that holds account aggregates.
 
     Counts, sums and extremes merge directly. An exact count of distinct descriptions does not,
-    so each account's descriptions are remembered, one per row, in a table beside it.
+    so each account's descriptions are remembered, one per row, in a table beside it. Of both
+    tables, a batch reads only the pages that may hold its own keys. Given the ``known`` accounts,
+    transactions of others are left out.
     """
 
-    def __init__(self, table: KeyedTable, as_of: date = AS_OF):
-        self._table = table
+    def __init__(self, table: KeyedTable, as_of: date = AS_OF, known: KeyedTable | None = None):
+        self._table, self._known = table, known
         self._seen = KeyedTable(table.spark, f"{table.path}_descriptions", _DESCRIPTION_KEY)
         self._as_of = as_of
 
@@ -34,33 +41,32 @@ class RunningAggregates:
         return self._changes(transactions, batch)[0]
 
     def changed_master(self, accounts: DataFrame, transactions: DataFrame, batch: int) -> DataFrame:
-        """The master rows that ``batch`` changes; for the table's first batch, all of them."""
-        aggregates, changed = self._changes(transactions, batch)
-        return build_master(changed.matching(accounts) if changed else accounts, aggregates)
-
-    def _changes(self, transactions: DataFrame, batch: int) -> tuple[DataFrame, LookupTable | None]:
-        """``changed_aggregates`` and, after the first batch, the keys that have changed."""
-        by_description = checkpoint(
-            transactions.where(F.col(KEY).isNotNull())
-            .groupBy(*_DESCRIPTION_KEY, "tx_category")
-            .agg(*mergeable_measures(categories=()))
-        )
-        counts = [
-            f"IF(tx_category = '{name}', n_transactions, 0) AS n_tx_{name}" for name in CATEGORIES
-        ]
-        parts = [by_description.selectExpr("*", *counts, "0 AS n_unique_descriptions")]
-        descriptions = by_description.select(*_DESCRIPTION_KEY).dropna()
-
-        changed = None
+        """The master rows that ``batch`` changes.
+
+        The table's first batch stores all ``accounts``; later ones find them there.
+        """
+        aggregates, stored = self._changes(transactions, batch)
+        changed = accounts if stored is None else stored.select(*map(quoted, accounts.columns))
+        return build_master(changed, aggregates)
+
+    def _changes(self, transactions: DataFrame, batch: int) -> tuple[DataFrame, DataFrame | None]:
+        """``changed_aggregates`` and, after the first batch, those accounts' stored rows."""
+        totals = checkpoint(totals_by_description(transactions))
+        if self._known is not None:
+            totals = totals.join(self._known.read(like=totals), KEY, "semi")
+        parts = [with_category_counts(totals).withColumn("n_unique_descriptions", F.lit(0))]
+        descriptions = totals.select(*_DESCRIPTION_KEY).dropna()
+
+        stored = None
         if not self._table.is_empty(batch):
-            changed = LookupTable(by_description.select(KEY).distinct(), [KEY])
-            seen = changed.matching(self._seen.stored_keys(batch))
+            seen = self._seen.read(batch, like=descriptions)
             descriptions = descriptions.join(seen, _DESCRIPTION_KEY, "anti")
-            parts.append(self._table.read(batch, changed.matching).select(KEY, *AGGREGATE_COLUMNS))
+            stored = self._table.read(batch, like=totals)
+            parts.append(stored.select(KEY, *AGGREGATE_COLUMNS))
 
         first_seen = self._seen.write(descriptions, batch)
         parts.append(first_seen.withColumn("n_unique_descriptions", F.lit(1)))
-        return combine_aggregates(union_all(parts, fill_missing=True), self._as_of), changed
+        return combine_aggregates(union_all(parts, fill_missing=True), self._as_of), stored
 
 
 class StoredMaster:

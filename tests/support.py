@@ -51,6 +51,16 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def rows_scanned(spark):
+    """The rows that each recent stage read from files and checkpoints, by its number."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+    recent = (stages.apply(place) for place in range(min(stages.size(), 300)))
+    return {stage.stageId(): stage.inputRecords() for stage in recent}
+
+
 def records(frame):
     return [row.asDict(recursive=True) for row in frame.collect()]
 

@@ -1,9 +1,11 @@
 """Streams and merges end where a batch run would, whatever the batches and however they stop."""
 
 import os
+import shutil
 from contextlib import contextmanager
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,7 +20,7 @@ from ledgersift.streaming.cleaning import AccountStream, TransactionStream
 from ledgersift.streaming.running import StoredMaster
 from ledgersift.streaming.weekly import DriftMonitorStream, WeeklyFlowStream
 from tests.banks import account, awkward_bank, posting, write_bank, write_rows
-from tests.support import assert_same_rows, sql_records
+from tests.support import assert_same_rows, rows_scanned, sql_records
 
 JOBS = {
     "clean_transactions": lambda ledger, out: TransactionStream(ledger.keys, out),
@@ -36,8 +38,8 @@ JOBS = {
 
 
 @pytest.fixture(autouse=True)
-def frequent_rewrites(monkeypatch):
-    monkeypatch.setattr(batches, "REWRITE_EVERY", 2)
+def frequent_merges(monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
 
 
 @contextmanager
@@ -134,9 +136,47 @@ def test_a_keyed_table_keeps_the_latest_row_of_each_key(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["k"]), {}
     with pytest.raises(FileNotFoundError):
         table.read()
-    for batch, keys in enumerate([["a", None], ["a", "b"], [None], [], ["c"], ["b"]]):
+    arrivals = [["a", None], ["a", "b"], [None], [], ["c"], ["b"], ["a"], ["d"]]
+    for batch, keys in enumerate(arrivals):
         changes = dict.fromkeys(keys, batch)
         stored = table.write(small_table(spark, changes.items(), "k string, v int"), batch)
         expected |= changes
         assert dict(stored.collect()) == changes
         assert_same_rows(table.read(), [{"k": key, "v": value} for key, value in expected.items()])
+    assert table.batches() == [0, 4, 6, 7] and table.superseded() == []
+
+    asked = small_table(spark, [(None,), ("b",), ("unknown",)], "k string")
+    assert dict(table.read(like=asked).collect()) == {None: 2, "b": 5}
+
+
+def test_batches_of_an_earlier_run_are_listed_but_not_removed(spark, tmp_path):
+    for batch in range(4):
+        table = KeyedTable(spark, str(tmp_path), ["id"])
+        table.write(spark.range(batch, batch + 2), batch)
+    assert table.batches() == [0, 1, 2, 3] and table.superseded() == [1]
+
+
+@pytest.mark.parametrize(
+    "name", ["master", "account_aggregates", "velocity_alerts", "boosted_risk_scores"]
+)
+def test_one_more_posting_reads_little_of_the_stored_state(spark, large_dir, tmp_path, name):
+    ledger, arrivals, out = Ledger(spark, large_dir), tmp_path / "arrivals", tmp_path / "out"
+    arrivals.mkdir()
+    shutil.copy(ledger.path("raw_movements"), arrivals)
+    if name == "master":
+        job = StoredMaster(spark, str(out))
+        job.create(ledger.all_accounts, ledger.raw_movements)
+    else:
+        job = JOBS[name](ledger, str(out))
+        job.drain(str(arrivals))
+    n_stored = sum(pq.read_metadata(file).num_rows for file in out.glob("*/batch=0/*.parquet"))
+
+    key, late = ledger.keys.where("length(cuenta) = 10").first().cuenta, arrivals / "late.parquet"
+    write_rows([posting(key, date(2025, 3, 3), 10)], "raw_movements", late)
+    before = rows_scanned(spark)
+    if name == "master":
+        job.merge("late", spark.read.parquet(str(late)))
+    else:
+        job.drain(str(arrivals))
+    n_read = sum(n_rows for stage, n_rows in rows_scanned(spark).items() if stage > max(before))
+    assert 0 < n_read < 0.03 * n_stored
