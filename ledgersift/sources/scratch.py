@@ -41,12 +41,16 @@ def checkpoint(rows: DataFrame, keep_partitions: bool = False) -> DataFrame:
     A small result of a wide job lies in many nearly empty partitions. Like small files in a scan,
     they are read back by few tasks, unless the caller relies on them with ``keep_partitions``.
     """
-    shared_folder(rows.sparkSession)
-    stored = rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    plan = rows.checkpoint()._jdf.logicalPlan()
+    # Spark's checkpoint inherits the size estimate of its plan, a product over the joins in it. In
+    # a loop that number gains digits exponentially until planning stalls, so it is left behind.
+    plain = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    stored = DataFrame(plain, spark)
     if keep_partitions:
         return stored
-    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    file_system, path = on_file_system(rows.sparkSession, folder)
+    file_system, path = on_file_system(spark, plan.rdd().getCheckpointFile().get())
     return stored.coalesce(1 + file_system.getContentSummary(path).getLength() // MIN_TASK_BYTES)
 
 

@@ -13,7 +13,7 @@ from ledgersift.operators.components import connected_components
 from ledgersift.operators.lookup import LookupTable, lookup
 from ledgersift.operators.ordered import first_per_key, running_totals, top_per_group
 from ledgersift.operators.quantiles import aggregate_with_median, cumulative_counts, quantile
-from ledgersift.sources.scratch import shared_folder
+from ledgersift.sources.scratch import checkpoint, shared_folder
 from ledgersift.sources.tables import small_table
 from tests.support import assert_same_rows, records, settings
 
@@ -159,3 +159,10 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_planning_does_not_slow_down_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(16):
+        rows = checkpoint(rows.join(rows, "id").join(rows, "id"))
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)]
