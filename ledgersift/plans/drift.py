@@ -96,7 +96,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_drift(spark: SparkSession, data_dir: str, baseline_end: date = TRAIN_END) -> DataFrame:
     """Whether each quarter's newly active accounts are mules as often as those trained on."""
     ledger = Ledger(spark, data_dir)
-    return labels.label_drift(ledger.with_labels(ledger.master), "first_tx_date", baseline_end)
+    return labels.label_drift(ledger.with_labels(ledger.starts), "first_tx_date", baseline_end)
 
 
 def retraining_schedule(

@@ -18,7 +18,7 @@ from ledgersift.features import (
 )
 from ledgersift.functions.dates import month_ends
 from ledgersift.plans.ledger import Ledger
-from ledgersift.schema import AS_OF, BALANCE, KEY, LABEL, TRAIN_END, VALIDATION_END
+from ledgersift.schema import AS_OF, BALANCE, KEY, TRAIN_END, VALIDATION_END
 from ledgersift.sources.scratch import checkpoint, new_folder
 from ledgersift.sources.tables import write_table
 
@@ -165,7 +165,7 @@ def time_split(
 ) -> DataFrame:
     """Accounts split by when they became active, so that tests look forward in time."""
     ledger = Ledger(spark, data_dir)
-    accounts = ledger.with_labels(ledger.master).select(KEY, "first_tx_date", LABEL)
+    accounts = ledger.with_labels(ledger.starts)
     return splits.time_split(accounts, "first_tx_date", train_end, validation_end)
 
 

@@ -106,6 +106,14 @@ class Ledger:
         """The master rows of the accounts that have a key."""
         return self.full_master.where(F.col(KEY).isNotNull())
 
+    @cached_property
+    def starts(self) -> DataFrame:
+        """The master's ``first_tx_date`` alone, for which no description need be read."""
+        if self.is_preprocessed:
+            return self.master.select(KEY, "first_tx_date")
+        first_days = self.postings.groupBy(KEY).agg(F.min("fecoper").alias("first_tx_date"))
+        return self.accounts.select(KEY).join(first_days, KEY, "left")
+
     @cached_property
     def daily(self) -> DataFrame:
         """``postings`` up to ``as_of``, totalled by account and day."""
