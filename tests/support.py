@@ -92,9 +92,9 @@ def sql_records(name, data_dir):
     return duckdb_records(duckdb_sql(name), data_dir)
 
 
-def duckdb_records(statement, data_dir):
+def duckdb_records(statement, data_dir, more_tables=()):
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in (*SCHEMAS, *more_tables):
             path = Path(data_dir) / f"{table}.parquet"
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
         result = connection.sql(statement)
