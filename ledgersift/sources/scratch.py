@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import sys
 import tempfile
 import uuid
 from typing import Any
@@ -43,11 +44,13 @@ def checkpoint(rows: DataFrame, keep_partitions: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    plan = rows.checkpoint()._jdf.logicalPlan()
-    # Spark's checkpoint inherits the size estimate of its plan, a product over the joins in it. In
-    # a loop that number gains digits exponentially until planning stalls, so it is left behind.
-    plain = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
-    stored = DataFrame(plain, spark)
+    stored = rows.checkpoint()
+    plan = stored._jdf.logicalPlan()
+    # A checkpoint inherits the size estimate of its plan, a product over the joins in it. In a loop
+    # that number gains digits exponentially until planning stalls, so an absurd one is dropped.
+    if plan.stats().sizeInBytes() > sys.maxsize:
+        plain = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+        stored = DataFrame(plain, spark)
     if keep_partitions:
         return stored
     file_system, path = on_file_system(spark, plan.rdd().getCheckpointFile().get())
