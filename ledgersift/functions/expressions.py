@@ -6,6 +6,7 @@ SQL and handed over in one call.
 """
 
 import re
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -58,3 +59,8 @@ def long_expression(sql: str) -> Column:
     """
     expression = F.expr(sql)
     return F.greatest(expression, expression)
+
+
+def spare_name() -> str:
+    """A name for a working column that no input has."""
+    return f"_{uuid.uuid4().hex}"

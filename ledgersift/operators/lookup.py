@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ledgersift.functions.expressions import quoted
+from ledgersift.functions.expressions import quoted, spare_name
 from ledgersift.sources.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.ledgersift.broadcastBytes"
@@ -73,12 +73,13 @@ class LookupTable:
         # separates rows that are identical.
         salt = F.when(row_digest.isin(hot), F.spark_partition_id() % n_salts).otherwise(0)
         salts = F.sequence(F.lit(0), F.when(table_digest.isin(hot), n_salts - 1).otherwise(0))
+        name = spare_name()
         return _join_null_safe(
-            rows.withColumn("_salt", salt),
-            table.withColumn("_salt", F.explode(salts)).hint("merge"),
-            keys | {"_salt": "_salt"},
+            rows.withColumn(name, salt),
+            table.withColumn(name, F.explode(salts)).hint("merge"),
+            keys | {name: name},
             how,
-        ).drop("_salt")
+        ).drop(name)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -111,7 +112,7 @@ def _frequent_values(rows: DataFrame, digest: Column) -> list[int]:
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: dict[str, str], how: str) -> DataFrame:
-    renamed = {name: f"_right_{name}" for name in keys.values()}
+    renamed = {name: spare_name() for name in keys.values()}
     pairs = (f"{quoted(ours)} <=> {quoted(renamed[theirs])}" for ours, theirs in keys.items())
     matches = F.expr(" AND ".join(pairs))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
