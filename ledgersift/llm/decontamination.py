@@ -3,7 +3,7 @@
 A seed is a run of ``min_match`` tokens. Every tile is made of seeds that both sides have, so one
 scan reduces each document to the few stretches that may hold a benchmark seed. Those are joined to
 the items by seed, and each pair that meets is tiled. Neither the texts nor the benchmark are
-broadcast, and the texts are not shuffled.
+broadcast, and finding the matches shuffles no text.
 """
 
 from collections.abc import Callable
@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersift.functions.expressions import spare_name
 from ledgersift.llm.arrays import list_array, offsets_of
-from ledgersift.llm.tasks import map_chunks, spare_name, text_column, text_digest, with_computed
+from ledgersift.llm.tasks import map_chunks, text_column, text_digest, with_computed
 from ledgersift.llm.tiling import greedy_tiles
 from ledgersift.llm.words import Words, gram_hashes, gram_starts
 from ledgersift.operators.lookup import LookupTable, lookup

@@ -4,7 +4,7 @@
 2. Documents with equal shingle sets are represented by the first of them.
 3. Those that share a band are compared by counting signature bits, and the plausible pairs join
    them into candidate groups.
-4. Only the texts of these groups are shuffled. Their plausible pairs are tested on the shingles
+4. The texts of these groups are fetched again. Their plausible pairs are tested on the shingles
    themselves, and the confirmed links form the components.
 """
 

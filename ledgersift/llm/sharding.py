@@ -53,8 +53,7 @@ def assign_shards(
     described = checkpoint(
         docs.select(
             "doc_id",
-            (F.octet_length(text_column()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-            F.crc32(text_column()).alias("text_crc32"),
+            *_size_and_checksum(),
             F.xxhash64(text_column()).alias("node"),
             F.transform(keys, lambda key: F.xxhash64(key)).alias("keys"),
         )
@@ -86,6 +85,24 @@ def assign_shards(
     return slotted.selectExpr("doc_id", "size", "text_crc32", "shard", "before AS slot")
 
 
+def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
+    """Write ``slot``, ``doc_id`` and ``text`` to a new folder, with a subfolder for each shard.
+
+    ``placement`` is the result of ``assign_shards``. A large shard becomes many files, whose names
+    and rows follow the slots. A null text is written as an empty one.
+    """
+    texts = docs.select("doc_id", text_column()).distinct()
+    texts = texts.select(F.struct("doc_id", *_size_and_checksum()).alias("key"), "text")
+    slots = placement.withColumn("key", F.struct("doc_id", "size", "text_crc32"))
+    placed = slots.join(texts, "key").select("shard", "slot", "doc_id", "text")
+    checkpoint(placed).orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _size_and_checksum() -> list[Column]:
+    size = F.octet_length(text_column()).cast("long") + ROW_OVERHEAD_BYTES
+    return [size.alias("size"), F.crc32(text_column()).alias("text_crc32")]
+
+
 class _Shards:
     """How many shards there are, and how many bytes each is meant to hold."""
 

@@ -6,7 +6,6 @@ kernel returns its columns as NumPy arrays, Arrow arrays or lists, in the order
 """
 
 import io
-import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgersift.functions.expressions import spare_name
 from ledgersift.llm.arrays import offsets_of, run_offsets
 from ledgersift.sources.scratch import new_folder
 from ledgersift.sources.tables import on_file_system
@@ -41,11 +41,6 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_column(), 256), 1, 32)).alias("digest")
 
 
-def spare_name() -> str:
-    """A name for a working column that no input has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def with_computed(
     rows: DataFrame,
     source: Column,

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from ledgersift.llm import queries
-from ledgersift.llm.sharding import assign_shards
+from ledgersift.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_rows, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, records
 
@@ -59,6 +59,12 @@ def test_groups_are_cut_where_evenness_needs_it(spark, as_if_large):
     assert_lawful(records(assign_shards(docs, 8, n_rounds=1)), records(docs), 8)
 
 
-def test_odd_rows_and_more_shards_than_rows(spark):
-    docs = with_clashing_columns(documents(spark, odd_rows()))
-    assert_lawful(records(assign_shards(docs, 40, n_rounds=1)), records(docs), 40)
+def test_odd_rows_and_more_shards_than_rows(spark, tmp_path):
+    docs, folder = with_clashing_columns(documents(spark, odd_rows())), str(tmp_path / "shards")
+    placement = assign_shards(docs, 40, n_rounds=1)
+    assert_lawful(records(placement), records(docs), 40)
+
+    write_shards(docs, placement, folder)
+    written = spark.read.parquet(folder)
+    checked = written.selectExpr("doc_id", "crc32(text) AS text_crc32", "shard", "slot")
+    assert_same_rows(checked, placement.drop("size"))
