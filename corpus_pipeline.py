@@ -5,8 +5,12 @@ learns what it needs from the documents that it is given. All but the last retur
 their input, whatever those are. An empty table passes through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgersift.functions.expressions import spare_name
 from ledgersift.llm.bpe.encoding import encode_documents
 from ledgersift.llm.decontamination import drop_contaminated
 from ledgersift.llm.language import keep_identified, train_language_model
@@ -14,6 +18,7 @@ from ledgersift.llm.minhash import drop_near_duplicates
 from ledgersift.llm.pii.detection import redact_personal_data
 from ledgersift.llm.pii.training import tagger_for
 from ledgersift.llm.queries import corpus_table, read_merges
+from ledgersift.session import job_session
 from ledgersift.sources.scratch import new_folder
 from ledgersift.sources.tables import write_table
 
@@ -40,13 +45,20 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in ``text``. Every row stays, and so does every other column."""
-    return redact_personal_data(docs, tagger_for(docs))
+    """Replace personal data in ``text`` and keep ``n_chars`` in step. Rows and nulls all stay."""
+    surplus = spare_name()
+    measured = docs.withColumn(surplus, F.col("n_chars") - F.length("text"))
+    redacted = redact_personal_data(measured, tagger_for(docs))
+    return redacted.withColumn("n_chars", F.col(surplus) + F.length("text")).drop(surplus)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``n_tokens`` and the packed ``token_ids`` to every row; a null text has none."""
-    return encode_documents(docs, read_merges())
+    """Add ``n_tokens`` and the packed ``token_ids`` to every row; a null text has none.
+
+    ``decoded_sha256`` lets whoever reads the ids confirm that they decode to the same text.
+    """
+    encoded = encode_documents(docs, read_merges(), decode=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
@@ -67,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for each stage's table")
+    arguments = parser.parse_args()
+    run(job_session(), arguments.data_dir, arguments.output)
