@@ -56,7 +56,8 @@ def fit_input_stages(train: DataFrame, features: Features, standardise: bool) ->
     else:
         inputs = [f"coalesce({number}, {MISSING!r}D)" for number in numbers.values()]
     for place in range(len(features.categorical)):
-        inputs.append(f"coalesce({evidence_column(place)}, 0D)")
+        evidence = f"coalesce({evidence_column(place)}, 0D)"
+        inputs.append(evidence if standardise else _in_steps(evidence))
 
     names = features.inputs
     selected = ", ".join(f"{sql} AS {name}" for sql, name in zip(inputs, names, strict=True))
@@ -66,6 +67,14 @@ def fit_input_stages(train: DataFrame, features: Features, standardise: bool) ->
     ]
 
 
+def _in_steps(evidence: str) -> str:
+    """SQL for the evidence in 31 steps of a quarter.
+
+    Among more values, trees split only at quantiles and could not single out a rare risky one.
+    """
+    return f"greatest(least(round(4 * {evidence}), 15), -15) / 4"
+
+
 def _standardised(train: DataFrame, numbers: dict[str, str]) -> list[str]:
     """SQL for the z-score of ``sign(x) ln(1 + |x|)``; 0 for null and for a constant feature."""
     if not numbers:
