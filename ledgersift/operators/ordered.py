@@ -65,7 +65,11 @@ def _boundaries(stored: DataFrame, key: Column) -> list[Column]:
     fraction = min(_SAMPLES_PER_SLICE * n_slices / max(stored.count(), 1), 1.0)
     sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("key"))).first()[0]
     places = sorted({len(sample) * number // n_slices for number in range(n_slices)} - {0})
-    return [F.struct(*map(F.lit, sample[at])).cast(keys.schema[0].dataType) for at in places]
+    return [_literal(sample[at]).cast(keys.schema[0].dataType) for at in places]
+
+
+def _literal(value: object) -> Column:
+    return F.struct(*map(_literal, value)) if isinstance(value, tuple) else F.lit(value)
 
 
 def _slice_of(key: Column, boundaries: Sequence[Column], first: int = 0) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.plans.ledger import Ledger
 from ledgersift.preprocessing import accounts, aggregates, jobs, quality, transactions
 from ledgersift.schema import ACCOUNTS, MASTER_COLUMNS, MOVEMENTS, Layout
-from ledgersift.sources import deliveries
+from ledgersift.sources import deliveries, quarantine
 from ledgersift.sources.scratch import new_folder
 from ledgersift.sources.tables import write_table
 
@@ -59,6 +59,14 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.validate_files(Ledger(spark, data_dir).table("export_files"))
 
 
+def quarantine_malformed_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load every sound record of the delivered files, and return those that were set aside."""
+    files = Ledger(spark, data_dir).table("export_files")
+    return quarantine.load_deliveries(files, output_dir or new_folder(spark, "loaded"), strict)
+
+
 def _scan_files(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     records = deliveries.scan_records(Ledger(spark, data_dir).table("export_files"), layout)
     return records.withColumn("extras", deliveries.extras_as_text(F.col("extras")))

@@ -16,7 +16,7 @@ from ledgersift.sources.fields import FIELD, ends_inside_quotes, fields_of, n_fi
 from ledgersift.sources.records import POSITION
 from ledgersift.sources.scratch import checkpoint
 
-OK = "ok"
+OK, MALFORMED = "ok", "malformed"
 # Deliveries with more distinct unknown column names than this are refused with an error.
 MAX_UNKNOWN_COLUMNS = 10_000
 
@@ -38,31 +38,37 @@ def _absent_columns(header: Column, layout: Layout) -> Column:
     return F.concat_ws(",", *absent)
 
 
+def records_in(text: Column) -> Column:
+    """A file's records without their line ends, and an empty one for each blank line."""
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.regexp_extract_all(text, F.lit(_RECORD))
+
+
+def with_header_verdict(files: DataFrame, first_record: Column) -> DataFrame:
+    """Add the trimmed ``header``, its ``missing`` names, and the ``status`` that it alone gives."""
+    header = F.col("header")
+    missing = F.when(F.col("kind") == ACCOUNTS.kind, _absent_columns(header, ACCOUNTS))
+    status = F.when(header.isNull(), "empty").when(F.col("missing") != "", "missing_columns")
+    return (
+        files.withColumn("header", F.transform(fields_of(first_record), strip))
+        .withColumn("missing", missing.otherwise(_absent_columns(header, MOVEMENTS)))
+        .withColumn("status", status.otherwise(OK))
+    )
+
+
 def _inspect(files: DataFrame) -> DataFrame:
     """Each file's trimmed ``header``, uncut ``records``, ``missing`` names and ``status``."""
     if set(_FINDINGS) <= set(files.columns):
         return files
-    text, lines, header = F.col("csv_text"), F.col("lines"), F.col("header")
-    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines, status = F.col("lines"), F.col("status")
     is_cut_off = ends_inside_quotes(F.try_element_at(lines, F.lit(-1)))
-    has_long_record = F.exists("records", lambda record: n_fields_of(record) > F.size(header))
+    has_long_record = F.exists("records", lambda record: n_fields_of(record) > F.size("header"))
+    verdict = F.when(status != OK, status).when(is_cut_off | has_long_record, MALFORMED)
+    files = files.withColumn("lines", F.array_remove(records_in(F.col("csv_text")), ""))
     return (
-        files.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
-        .withColumn("header", F.transform(fields_of(F.get(lines, 0)), strip))
+        with_header_verdict(files, F.get(lines, 0))
         .withColumn("records", F.slice(lines, 2, F.size(lines)))
-        .withColumn(
-            "missing",
-            F.when(F.col("kind") == ACCOUNTS.kind, _absent_columns(header, ACCOUNTS)).otherwise(
-                _absent_columns(header, MOVEMENTS)
-            ),
-        )
-        .withColumn(
-            "status",
-            F.when(header.isNull(), "empty")
-            .when(F.col("missing") != "", "missing_columns")
-            .when(is_cut_off | has_long_record, "malformed")
-            .otherwise(OK),
-        )
+        .withColumn("status", verdict.otherwise(OK))
     )
 
 

@@ -61,7 +61,11 @@ def read_export(
     """
     if overlong not in OVERLONG_MODES:
         raise ValueError(f"unknown mode {overlong!r}; choose one of {', '.join(OVERLONG_MODES)}")
-    header, line_end = _header(spark, path)
+    first_record, line_end = _first_record(spark, path)
+    if first_record is None:
+        raise MalformedExportError(f"{path} has no header, or one that never ends")
+    header = small_table(spark, [(first_record,)], "record string")
+    header = header.select(fields_of(header.record)).first()[0]
     fields, kept = F.col("fields"), [POSITION] if with_position else []
     kind = (
         F.when(F.col("is_unclosed"), "unclosed")
@@ -73,6 +77,7 @@ def read_export(
     with steady_splits(spark):
         parsed = (
             read_records(spark, path, line_end, multi_line, with_position)
+            .where("record != ''")
             .withColumn("fields", fields_of(F.col("record")))
             .withColumn("kind", kind)
             .selectExpr(*values, *kept, "kind", "IF(kind IS NULL, NULL, record) AS record")
@@ -98,17 +103,21 @@ def read_export(
     return Export(rows.toDF(*names, *kept), set_aside, n_overlong)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end of the first file that has any."""
+def line_end_of(spark: SparkSession, path: str) -> str:
+    """CR if the export's header ends with that alone, and LF otherwise."""
+    return _first_record(spark, path)[1]
+
+
+def _first_record(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """The header of the first file that is not blank, if it can be found, and its line end."""
     for file in sorted(spark.read.text(path).inputFiles()):
         start = first_bytes(spark, file, MAX_HEADER_BYTES)
         if text := start.decode("utf-8-sig", "replace").lstrip("\r\n"):
             found = _HEADER.match(text)
-            if not found or (not found[2] and len(start) == MAX_HEADER_BYTES):
-                raise MalformedExportError(f"the header of {file} never ends")
-            header = small_table(spark, [(found[1],)], "record string")
-            return header.select(fields_of(header.record)).first()[0], found[2][-1:] or "\n"
-    raise MalformedExportError(f"{path} has no header")
+            if found and (found[2] or len(start) < MAX_HEADER_BYTES):
+                return found[1], found[2][-1:] or "\n"
+            break
+    return None, "\n"
 
 
 def raw_name(header: str, layout: Layout) -> str:

@@ -59,12 +59,18 @@ def steady_splits(spark: SparkSession) -> Iterator[None]:
 
 
 def read_records(
-    spark: SparkSession, path: str, line_end: str, multi_line: bool, with_position: bool
+    spark: SparkSession,
+    path: str,
+    line_end: str,
+    multi_line: bool = True,
+    with_position: bool = True,
+    keep_unclosed: bool = False,
 ) -> DataFrame:
     """Each ``record`` under ``path``, if it ``is_header`` or ``is_unclosed``, and its ``POSITION``.
 
-    Blank lines are no records, and a file's first record is its header. Use the result within
-    ``steady_splits``: it fails if the second pass cuts the files elsewhere.
+    A blank line gives an empty record. An unclosed one takes the rest of its file, so one that is
+    seen coming is refused at once, unless it is asked for with ``keep_unclosed``. Use the result
+    within ``steady_splits``: it fails if the second pass cuts the files elsewhere.
     """
     parts = [lines := _lines(spark, path, line_end)]
     if multi_line:
@@ -76,7 +82,7 @@ def read_records(
                 F.expr("min(file) FILTER (WHERE is_last AND ends_inside) AS unclosed_file"),
             ),
         )
-        if found.unclosed_file is not None:
+        if found.unclosed_file is not None and not keep_unclosed:
             raise MalformedExportError(f"a quote in {found.unclosed_file} is never closed")
         if found.n_shared > MAX_SHARED_SPLITS:
             raise ValueError(f"{path} has too many splits; raise spark.sql.files.maxPartitionBytes")
@@ -86,7 +92,7 @@ def read_records(
 
     kept = [POSITION] if with_position else []
     records = union_all(_join_broken_lines(part, kept, line_end, multi_line) for part in parts)
-    return records.withColumn("record", _without_carriage_return("record")).where("record != ''")
+    return records.withColumn("record", _without_carriage_return("record"))
 
 
 def _without_carriage_return(column: str) -> Column:

@@ -9,8 +9,9 @@ import pytest
 
 from ledgersift.preprocessing.jobs import preprocess_exports
 from ledgersift.sources.exports import ACCOUNTS_EXPORT, MOVEMENTS_EXPORT, read_export
+from ledgersift.sources.quarantine import load_exports
 from ledgersift.sources.records import POSITION, MalformedExportError, read_records
-from tests.support import assert_same_rows, records, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, records, settings
 from tests.test_preprocessing import ACCOUNT_FILE, MOVEMENT_FILE
 
 SPLIT_BYTES = 300
@@ -129,6 +130,25 @@ def test_overlong_records_are_refused_or_counted(spark, either_size, tmp_path):
     assert set_aside.collect() == [(overlong, MOVEMENTS_EXPORT)] * 2
 
 
+def test_malformed_records_are_quarantined_with_their_places(spark, either_size, tmp_path):
+    overlong, unclosed = "1;2;3;4;5;6;7;8;9;", '1;"never closed' + "\n2;x" * 100
+    (tmp_path / ACCOUNTS_EXPORT).write_text("")
+    (tmp_path / MOVEMENTS_EXPORT).write_text(f'{MOVEMENT_FILE}\n1;"a\nb"\n{overlong}\n{unclosed}')
+    with settings(spark, AS_IF_LARGE):
+        found = load_exports(spark, str(tmp_path), f"{tmp_path}/out").drop("file_id", "kind")
+    assert sorted(found.collect()) == [
+        (12, 15, "too_many_fields", 10, overlong),
+        (13, 16, "unclosed_quote", None, unclosed),
+    ]
+    report = spark.read.parquet(f"{tmp_path}/out/files.parquet").drop("file_id", "missing")
+    assert sorted(report.collect()) == [
+        ("accounts", "empty", None, None, None),
+        ("movements", "malformed", 13, 11, 2),
+    ]
+    with pytest.raises(MalformedExportError, match=f"{MOVEMENTS_EXPORT}, line 15"):
+        load_exports(spark, str(tmp_path), f"{tmp_path}/out", strict=True)
+
+
 def test_the_file_is_not_read_again_once_it_is_parsed(spark, tiny_splits, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(EXPORTS["frequent line breaks"].encode())
