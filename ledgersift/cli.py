@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ledgersift.drift.report import write_drift_report
-from ledgersift.explain.queue import CAPACITY_PERCENT, write_review_queue
+from ledgersift.explain.handover import CAPACITY_PERCENT, hand_over
+from ledgersift.explain.saved import write_explanations
 from ledgersift.features import splits
 from ledgersift.features.table import write_feature_table
 from ledgersift.models import jobs as model_jobs
@@ -23,6 +24,7 @@ from ledgersift.plans.ledger import Ledger
 from ledgersift.preprocessing.jobs import preprocess_exports, preprocess_tables
 from ledgersift.schema import AS_OF, TRAIN_END
 from ledgersift.session import job_session
+from ledgersift.sources import quarantine
 from ledgersift.sources.exports import OVERLONG_MODES
 from ledgersift.sources.tables import FORMATS, write_table
 from ledgersift.streaming.accounts import AggregateStream, RiskScoreStream
@@ -60,6 +62,12 @@ def preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     print(tables)
 
 
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the sound records of the two raw exports as text, and quarantine the others."""
+    quarantine.load_exports(spark, args.raw_dir, args.output, args.strict)
+    spark.read.parquet(f"{args.output}/files.parquet").show(truncate=False)
+
+
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one row of features per account."""
     ledger = Ledger(spark, args.data_dir, args.as_of)
@@ -80,16 +88,23 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score a feature table with a saved model."""
-    model_jobs.score_accounts(spark.read.parquet(args.table), args.model_dir, args.output)
+    """Score a feature table, or a table of delivered files, with a saved model."""
+    job = model_jobs.score_deliveries if args.delivered else model_jobs.score_accounts
+    job(spark.read.parquet(args.table), args.model_dir, args.output)
 
 
 def review(spark: SparkSession, args: argparse.Namespace) -> None:
     """Queue as many accounts as the team can review, with a saved model's reasons for each."""
-    accounts = spark.read.parquet(args.table)
-    queue = write_review_queue(accounts, args.model_dir, args.output, args.capacity_percent)
-    spark.read.parquet(f"{args.output}/threshold.parquet").show(vertical=True)
-    print(f"{queue.count()} accounts queued")
+    ledger = Ledger(spark, args.data_dir)
+    accounts = write_feature_table(ledger.accounts, ledger.postings, ledger.reviews, args.output)
+    hand_over(accounts, ledger.reviews, args.model_dir, args.output, args.capacity_percent)
+    spark.read.parquet(f"{args.output}/threshold.parquet").show(truncate=False, vertical=True)
+    print(spark.read.parquet(f"{args.output}/queue.parquet").count(), "accounts queued")
+
+
+def explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every account's contributions, and any decision paths, under a saved model."""
+    write_explanations(spark.read.parquet(args.table), args.model_dir, args.output)
 
 
 def drift(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--single-line", action="store_true", help="no field holds a line break")
     option("--overlong", default="refuse", choices=OVERLONG_MODES, help="if fields are too many")
 
+    option = command(load, "--raw-dir")
+    option("--strict", action="store_true", help="fail on the first malformed record")
+
     option = command(features, "--data-dir")
     option("--as-of", default=AS_OF, type=date.fromisoformat)
 
@@ -178,9 +196,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--split", nargs=3, type=int, default=splits.PERCENTAGES, metavar="PERCENT")
     option("--seed", type=int, default=splits.SEED)
 
-    command(score, "--table", "--model-dir")
+    option = command(score, "--table", "--model-dir")
+    option("--delivered", action="store_true", help="the table holds CSV files, not features")
+
+    command(explain, "--table", "--model-dir")
 
-    option = command(review, "--table", "--model-dir")
+    option = command(review, "--data-dir", "--model-dir")
     option("--capacity-percent", type=float, default=CAPACITY_PERCENT, help="of all accounts")
 
     option = command(drift, "--table", "--date-column")

@@ -11,7 +11,7 @@ from ledgersift.features.static import KYC_FEATURES, with_device_features, with_
 from ledgersift.features.temporal import gap_measures, recency_measures, rolling_sums, with_gaps
 from ledgersift.operators.reshape import named
 from ledgersift.preprocessing.labels import with_labels
-from ledgersift.schema import AS_OF, CATEGORY_COUNTS, KEY, LABEL
+from ledgersift.schema import ACCOUNT_COLUMNS, AS_OF, CATEGORY_COUNTS, KEY, LABEL
 from ledgersift.sources.tables import write_table
 
 POSTING_FEATURES = (
@@ -59,19 +59,27 @@ def posting_features(transactions: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def feature_table(
-    accounts: DataFrame, transactions: DataFrame, reviews: DataFrame, as_of: date = AS_OF
+def unlabelled_features(
+    accounts: DataFrame, transactions: DataFrame, as_of: date = AS_OF
 ) -> DataFrame:
-    """The ``label`` and ``FEATURES`` of every cleaned account that has a key."""
-    static = with_device_features(with_kyc_features(accounts.where(F.col(KEY).isNotNull())))
+    """The ``FEATURES`` of every cleaned account that has a key."""
+    keyed = accounts.where(F.col(KEY).isNotNull()).select(*ACCOUNT_COLUMNS)
     return (
-        with_labels(static.drop(LABEL, *POSTING_FEATURES), reviews)
+        with_device_features(with_kyc_features(keyed))
         .join(posting_features(transactions, as_of), KEY, "left")
-        .select(KEY, LABEL, *FEATURES)
+        .select(KEY, *FEATURES)
         .fillna(0, ["n_transactions", "active_days", "peak_n_7d", "peak_credit_30d"])
     )
 
 
+def feature_table(
+    accounts: DataFrame, transactions: DataFrame, reviews: DataFrame, as_of: date = AS_OF
+) -> DataFrame:
+    """``unlabelled_features`` with each account's ``label``."""
+    features = unlabelled_features(accounts, transactions, as_of)
+    return with_labels(features, reviews).select(KEY, LABEL, *FEATURES)
+
+
 def write_feature_table(
     accounts: DataFrame,
     transactions: DataFrame,

@@ -57,7 +57,7 @@ def fit_input_stages(train: DataFrame, features: Features, standardise: bool) ->
         inputs = [f"coalesce({number}, {MISSING!r}D)" for number in numbers.values()]
     for place in range(len(features.categorical)):
         evidence = f"coalesce({evidence_column(place)}, 0D)"
-        inputs.append(evidence if standardise else _in_steps(evidence))
+        inputs.append(evidence if standardise else in_steps(evidence))
 
     names = features.inputs
     selected = ", ".join(f"{sql} AS {name}" for sql, name in zip(inputs, names, strict=True))
@@ -67,7 +67,7 @@ def fit_input_stages(train: DataFrame, features: Features, standardise: bool) ->
     ]
 
 
-def _in_steps(evidence: str) -> str:
+def in_steps(evidence: str) -> str:
     """SQL for the evidence in 31 steps of a quarter.
 
     Among more values, trees split only at quantiles and could not single out a rare risky one.

@@ -9,7 +9,7 @@ from ledgersift.evaluation.cases import THRESHOLD
 from ledgersift.evaluation.metrics import headline_metrics, ranking_metrics
 from ledgersift.explain.rules import with_leaves
 from ledgersift.features import splits
-from ledgersift.features.table import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from ledgersift.features.table import CATEGORICAL_FEATURES, NUMERIC_FEATURES, unlabelled_features
 from ledgersift.functions.numeric import stable
 from ledgersift.models.classifiers import BoostedTrees, Classifier, DecisionTree, Logistic
 from ledgersift.models.export import export_trees
@@ -17,6 +17,7 @@ from ledgersift.models.inputs import Features
 from ledgersift.models.linear import INTERCEPT
 from ledgersift.models.training import RiskModel, TrainingSet, scores_in_rows, side_by_side
 from ledgersift.models.trees import Tree, trees_table
+from ledgersift.preprocessing.jobs import preprocess_deliveries
 from ledgersift.schema import KEY, LABEL
 from ledgersift.sources.scratch import checkpoint
 from ledgersift.sources.tables import small_table, write_table
@@ -68,6 +69,18 @@ def score_accounts(accounts: DataFrame, model_dir: str, output_dir: str) -> Data
     return write_table(scored.select(KEY, "risk_score"), f"{output_dir}/scores.parquet")
 
 
+def score_deliveries(files: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+    """Score the accounts in delivered CSV files with a saved model; no labels are needed.
+
+    Writes what ``preprocess_deliveries`` does, refused files included, and ``delivered_scores``,
+    which is returned: each account's features, from these files alone, and its score.
+    """
+    model = RiskModel.load(f"{model_dir}/model")
+    tables = preprocess_deliveries(files, output_dir)
+    features = unlabelled_features(tables.accounts.rows, tables.transactions.rows)
+    return write_table(model.score(features), f"{output_dir}/delivered_scores.parquet")
+
+
 def fit_on_train_split(
     accounts: DataFrame, features: Features, classifier: Classifier, output_dir: str
 ) -> tuple[TrainingSet, RiskModel]:

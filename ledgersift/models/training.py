@@ -21,7 +21,7 @@ from ledgersift.models.inputs import Features, fit_input_stages
 from ledgersift.preprocessing.labels import labelled
 from ledgersift.schema import KEY, LABEL
 from ledgersift.sources.scratch import checkpoint
-from ledgersift.sources.tables import read_table, small_table, write_table
+from ledgersift.sources.tables import matching_paths, read_table, small_table, write_table
 
 # Solvers pass over the rows many times, so tasks should be neither tiny nor too large to cache.
 MIN_ROWS_PER_TASK = 20_000
@@ -29,7 +29,9 @@ MAX_ROWS_PER_TASK = 1_000_000
 MAX_SMALL_TASKS = 64
 PARALLEL_FITS = 8
 
-_DESCRIPTION = "numeric array<string>, categorical array<string>, weights array<double>"
+_DESCRIPTION = """
+    kind string, numeric array<string>, categorical array<string>, weights array<double>
+"""
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,7 @@ class RiskModel:
     """
 
     pipeline: PipelineModel
+    kind: str
     features: Features
     evidence: DataFrame | None = None
     weights: Sequence[float] = ()
@@ -55,8 +58,9 @@ class RiskModel:
 
     def with_inputs(self, accounts: DataFrame) -> DataFrame:
         """Add the prepared inputs and everything that the pipeline derives from them."""
-        encoded = with_evidence(accounts, self.features.categorical, self.evidence)
-        return self.pipeline.transform(encoded)
+        if self.evidence is not None:
+            accounts = with_evidence(accounts, self.features.categorical, self.evidence)
+        return self.pipeline.transform(accounts)
 
     def score(self, accounts: DataFrame, output: str = "risk_score") -> DataFrame:
         """Add the probability that each account is a mule."""
@@ -69,7 +73,7 @@ class RiskModel:
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(path)
-        described = [(self.features.numeric, self.features.categorical, self.weights)]
+        described = [(self.kind, self.features.numeric, self.features.categorical, self.weights)]
         write_table(small_table(SparkSession.active(), described, _DESCRIPTION), f"{path}/inputs")
         if self.evidence is not None:
             write_table(for_scoring(self.evidence), f"{path}/evidence")
@@ -77,9 +81,10 @@ class RiskModel:
     @classmethod
     def load(cls, path: str) -> "RiskModel":
         spark = SparkSession.active()
-        numeric, categorical, weights = read_table(spark, f"{path}/inputs", _DESCRIPTION).first()
-        evidence = spark.read.parquet(f"{path}/evidence") if categorical else None
-        return cls(PipelineModel.load(path), Features(numeric, categorical), evidence, weights)
+        kind, *names, weights = read_table(spark, f"{path}/inputs", _DESCRIPTION).first()
+        stored = matching_paths(spark, f"{path}/evidence")
+        evidence = spark.read.parquet(*stored) if stored else None
+        return cls(PipelineModel.load(path), kind, Features(*names), evidence, weights)
 
 
 class TrainingSet:
@@ -114,14 +119,15 @@ class TrainingSet:
         """Train a model. Without both classes it gives ``constant_score`` to all."""
         if not self.has_both_classes:
             constant = f"double({sql_literal(self.constant_score(classifier))})"
-            return RiskModel(PipelineModel([_predicting(constant)]), Features(()))
+            return RiskModel(PipelineModel([_predicting(constant)]), classifier.name, self.features)
         (inputs, assembler), _ = self._vectors(classifier.standardise)
         fitted = self.solve(classifier)
         stages, weights = [inputs, assembler, fitted], []
         if isinstance(fitted, LogisticRegressionModel):
             weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
             stages = [inputs, _as_formula(weights, self.features.inputs)]
-        return RiskModel(PipelineModel(stages), self.features, self._evidence, weights)
+        pipeline = PipelineModel(stages)
+        return RiskModel(pipeline, classifier.name, self.features, self._evidence, weights)
 
     def solve(self, classifier: Classifier) -> Model:
         """The bare Spark ML model over the prepared inputs."""

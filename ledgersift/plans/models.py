@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.explain.queue import CAPACITY_PERCENT, write_review_queue
+from ledgersift.explain.handover import CAPACITY_PERCENT, hand_over
+from ledgersift.explain.saved import write_explanations
 from ledgersift.features import splits, table
 from ledgersift.functions.dates import month_start
 from ledgersift.models import backtest, comparison, jobs
@@ -48,19 +49,41 @@ def train_and_score_accounts(
     return scores.join(split, KEY, "left").select(KEY, LABEL, "split", "risk_score")
 
 
-def trained_review_queue(
+def _trained(ledger: Ledger, output_dir: str | None) -> tuple[DataFrame, str]:
+    """The feature table, and the folder of the model that ``train_and_score_accounts`` saves."""
+    folder = output_dir or new_folder(ledger.spark, "model")
+    accounts = table.write_feature_table(ledger.accounts, ledger.postings, ledger.reviews, folder)
+    jobs.train_model(accounts, jobs.TABLE_FEATURES, folder)
+    return accounts, folder
+
+
+def explain_chosen_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each feature's contribution to each account's score under the model that training chose."""
+    accounts, folder = _trained(Ledger(spark, data_dir), output_dir)
+    return write_explanations(accounts, folder, folder)
+
+
+def compliance_handover(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     capacity_percent: float = CAPACITY_PERCENT,
 ) -> DataFrame:
-    """Train and reload a model, fit its threshold to the team, and give each case its reasons."""
+    """Fit the trained model's threshold to the team, and rank the cases with their reasons."""
     ledger = Ledger(spark, data_dir)
-    folder = output_dir or new_folder(spark, "model")
-    accounts = table.write_feature_table(ledger.accounts, ledger.postings, ledger.reviews, folder)
-    jobs.train_model(accounts, jobs.TABLE_FEATURES, folder)
-    queue = write_review_queue(accounts, folder, folder, capacity_percent)
-    return queue.selectExpr("* EXCEPT (reasons)", "inline(reasons)")
+    accounts, folder = _trained(ledger, output_dir)
+    return hand_over(accounts, ledger.reviews, folder, folder, capacity_percent)
+
+
+def score_delivered_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the accounts in the delivered files with the model trained on the bank's tables."""
+    ledger = Ledger(spark, data_dir)
+    _, folder = _trained(ledger, output_dir)
+    return jobs.score_deliveries(ledger.table("export_files"), folder, folder)
 
 
 def logistic_regression_fit(

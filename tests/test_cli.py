@@ -34,7 +34,8 @@ def test_features_train_score_and_review(spark, run, awkward_dir, tmp_path):
     run(f"score {common} --model-dir {tmp_path}")
     n_accounts = len(sql_records("kyc_features", awkward_dir))
     assert spark.read.parquet(f"{tmp_path}/scores.parquet").dropna().count() == n_accounts
-    report = run(f"review {common} --model-dir {tmp_path} --capacity-percent 100")
+    folders = f"--data-dir {awkward_dir} --model-dir {tmp_path} --output {tmp_path}"
+    report = run(f"review {folders} --capacity-percent 100")
     assert f"{spark.read.parquet(f'{tmp_path}/queue.parquet').count()} accounts queued" in report
 
 

@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from ledgersift.plans import preprocessing
+from ledgersift.models.training import RiskModel
+from ledgersift.plans import models, preprocessing
 from ledgersift.preprocessing.jobs import preprocess_deliveries
 from ledgersift.schema import ACCOUNTS, MOVEMENTS
 from ledgersift.sources import deliveries
@@ -110,15 +111,55 @@ def test_records(spark, delivered, scan, layout):
     assert_same_rows(scan(spark, folder), list(expected_records(files, layout)))
 
 
-def test_master_from_files_equals_master_from_their_records(spark, delivered, tmp_path):
+def test_every_record_is_loaded_or_quarantined(spark, delivered, tmp_path):
     folder, files = delivered
+    found = preprocessing.quarantine_malformed_records(spark, folder, str(tmp_path))
+    found, expected, sound = by_key(found, "file_id", "record_no"), {}, []
+    report = by_key(spark.read.parquet(f"{tmp_path}/files.parquet"), "file_id")
+    for file in sorted(files, key=lambda file: file["file_id"]):
+        own, (rows, is_open) = report[file["file_id"]], read_csv(file["csv_text"])
+        assert own["status"] == expected_verdict(file)["status"]
+        for number, row in enumerate(rows[1:] if own["n_read"] is not None else [], 1):
+            if is_open and number == len(rows) - 1:
+                expected[file["file_id"], number] = "unclosed_quote", None, row
+            elif len(row) > len(rows[0]):
+                expected[file["file_id"], number] = "too_many_fields", len(row), row
+            else:
+                sound.append(row)
+            assert own["n_read"] == len(rows) - 1 == own["n_loaded"] + own["n_quarantined"]
+
+    texts = {file["file_id"]: file["csv_text"].removeprefix(BOM) for file in files}
+    assert {key for key in found if key[1]} == expected.keys()
+    for key, row in found.items():
+        assert texts[key[0]].split("\n", row["line_no"] - 1)[-1].startswith(row["raw_text"])
+        if key[1]:
+            assert (row["reason"], row["n_fields"], *read_csv(row["raw_text"])[0]) == expected[key]
+    loaded = spark.read.parquet(f"{tmp_path}/records.parquet").orderBy("file_id", "position")
+    assert [row.fields for row in loaded.collect()] == sound
+
+
+def bank_of(files, folder):
+    """The sound files' records as a bank's raw tables."""
     accounts = [
         {raw_name(ACCOUNTS.header_of(name), ACCOUNTS): row[name] for name in ACCOUNTS.columns}
         for row in expected_records(files, ACCOUNTS)
     ]
-    same_bank = write_bank(
-        tmp_path / "bank", raw_accounts=accounts, raw_movements=expected_records(files, MOVEMENTS)
-    )
+    movements = expected_records(files, MOVEMENTS)
+    return write_bank(folder, raw_accounts=accounts, raw_movements=movements)
+
+
+def test_delivered_accounts_are_scored_from_their_own_records(spark, small_dir, tmp_path):
+    files = records(spark.read.parquet(f"{small_dir}/export_files.parquet"))
+    expected = sql_records("build_feature_table", bank_of(files, tmp_path / "bank"))
+    scored = models.score_delivered_accounts(spark, small_dir, str(tmp_path))
+    features = scored.drop("risk_score")
+    assert_same_rows(features, [{name: row[name] for name in features.columns} for row in expected])
+    assert_same_rows(scored, RiskModel.load(f"{tmp_path}/model").score(features))
+
+
+def test_master_from_files_equals_master_from_their_records(spark, delivered, tmp_path):
+    folder, files = delivered
+    same_bank = bank_of(files, tmp_path / "bank")
     master = preprocessing.preprocess_export_files(spark, folder, str(tmp_path / "out"))
     assert_same_rows(master, sql_records("master_dataset", same_bank))
 
