@@ -1,6 +1,6 @@
 """Many-to-one joins that no hot key can stall."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # A key outside the thousand most frequent holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
-MIN_HOT_SAMPLE_ROWS = 10
+MIN_HOT_ROWS = 1000
 
 
 class LookupTable:
-    """A table with one row per key, stored once and measured, to be joined onto larger ones.
+    """A table with one or a few rows per key, stored and measured, to be joined onto larger ones.
 
     It is broadcast if its measured size is within ``spark.ledgersift.broadcastBytes``. Otherwise
     both sides are shuffled, and the rows of frequent keys are spread over all partitions, each
@@ -65,21 +65,8 @@ class LookupTable:
         keys = dict(zip(on, self._keys, strict=True))
         if self._is_small:
             return _join_null_safe(rows, F.broadcast(table), keys, how)
-
-        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        row_digest, table_digest = F.xxhash64(*keys), F.xxhash64(*keys.values())
-        hot = _frequent_values(rows, row_digest)
-        # The input partition is the salt: it is the same when a task is retried, and it also
-        # separates rows that are identical.
-        salt = F.when(row_digest.isin(hot), F.spark_partition_id() % n_salts).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(table_digest.isin(hot), n_salts - 1).otherwise(0))
-        name = spare_name()
-        return _join_null_safe(
-            rows.withColumn(name, salt),
-            table.withColumn(name, F.explode(salts)).hint("merge"),
-            keys | {name: name},
-            how,
-        ).drop(name)
+        hot = _frequent_values(rows, F.xxhash64(*keys))
+        return _join_salted(rows, table.hint("merge"), keys, hot, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -87,6 +74,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return LookupTable(table, keys).attach(rows, how)
 
 
+def join_counted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], count: Column
+) -> DataFrame:
+    """Inner-join a stored table whose ``count`` says about how many of ``rows`` have each key.
+
+    The hot keys are read off the table and salted as in ``LookupTable``, which spares the passes
+    that measure the table and sample the rows.
+    """
+    frequent = table.where(count >= MIN_HOT_ROWS).orderBy(count.desc()).limit(MAX_HOT_KEYS)
+    hot = [digest for (digest,) in frequent.select(F.xxhash64(*keys)).collect()]
+    return _join_salted(rows, table, {key: key for key in keys}, hot, "inner")
+
+
+def _join_salted(
+    rows: DataFrame, table: DataFrame, keys: dict[str, str], hot: list[int], how: str
+) -> DataFrame:
+    """Spread the rows whose key has a ``hot`` digest, and copy its entry to every partition."""
+    if not hot:
+        return _join_null_safe(rows, table, keys, how)
+
+    def is_hot(names: Iterable[str]) -> Column:
+        digests = ", ".join(f"{digest}L" for digest in hot)
+        return F.expr(f"xxhash64({', '.join(map(quoted, names))}) IN ({digests})")
+
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The input partition is the salt: it is the same when a task is retried, and it also
+    # separates rows that are identical.
+    salt = F.when(is_hot(keys), F.spark_partition_id() % n_salts).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(is_hot(keys.values()), n_salts - 1).otherwise(0))
+    name = spare_name()
+    rows, table = rows.withColumn(name, salt), table.withColumn(name, F.explode(salts))
+    return _join_null_safe(rows, table, keys | {name: name}, how).drop(name)
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for an upper estimate of a row's size in memory."""
     sizes = [f"{16 + 16 * len(schema)}L"]
@@ -104,7 +125,7 @@ def _frequent_values(rows: DataFrame, digest: Column) -> list[int]:
         rows.sample(HOT_KEY_SAMPLE, seed=0)
         .groupBy(digest.alias("digest"))
         .count()
-        .where(F.col("count") >= MIN_HOT_SAMPLE_ROWS)
+        .where(F.col("count") >= MIN_HOT_ROWS * HOT_KEY_SAMPLE)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.operators.components import connected_components
-from ledgersift.operators.lookup import LookupTable, lookup
+from ledgersift.operators.lookup import LookupTable, join_counted, lookup
 from ledgersift.operators.ordered import first_per_key, running_totals, top_per_group
 from ledgersift.operators.quantiles import aggregate_with_median, cumulative_counts, quantile
 from ledgersift.sources.scratch import checkpoint, shared_folder
@@ -115,6 +115,14 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_large):
     assert largest_share_of_a_partition(joined) < 0.5
 
 
+@pytest.mark.parametrize("n_rows", [0, 50, 8000])
+def test_a_counted_join_keeps_every_row_and_spreads_a_hot_key(spark, as_if_large, n_rows):
+    rows = spark.range(n_rows, numPartitions=8).selectExpr("id", "nullif(least(id, 9), 3) AS k")
+    joined = join_counted(rows, checkpoint(rows.groupBy("k").count()), ["k"], F.col("count"))
+    assert_same_rows(joined, rows.selectExpr("*", f"IF(k = 9, {n_rows} - 9, 1) AS count"))
+    assert n_rows < 8000 or largest_share_of_a_partition(joined) < 0.5
+
+
 def test_lookup_broadcasts_by_measured_bytes(spark, capsys):
     rows = spark.range(10).select(F.col("id").cast("string").alias("k"))
     with settings(spark, {"spark.ledgersift.broadcastBytes": "1000"}):
