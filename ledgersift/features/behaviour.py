@@ -11,9 +11,10 @@ from ledgersift.features.daily import account_days, by_account_and_day, postings
 from ledgersift.functions.dates import days_between
 from ledgersift.functions.numeric import negative_part, positive_part, sum_if, to_cents
 from ledgersift.operators.quantiles import aggregate_with_median
-from ledgersift.operators.reshape import named, with_computed_once
+from ledgersift.operators.reshape import named
 from ledgersift.preprocessing.aggregates import category_counts, flow_measures
 from ledgersift.schema import AS_OF, CATEGORIES, KEY
+from ledgersift.sources.scratch import checkpoint
 
 # Amounts in euros that commonly trigger a check, and that split payments stay just under.
 WATCHED_LIMITS = (1_000, 3_000, 10_000)
@@ -33,9 +34,16 @@ def usage_ratios() -> dict[str, Column]:
 
 
 def behaviour_features(transactions: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Active days, outflow against inflow, median and spread of amounts, and category shares."""
+    """Active days, outflow against inflow, median and spread of amounts, and category shares.
+
+    An exact median takes more than one pass, so the few columns in use are stored first and the
+    postings are read and cleaned only once.
+    """
+    postings = postings_until(transactions, as_of).select(
+        KEY, "fecoper", "efecbruto", "signed_amount", "is_credit", "is_debit", "tx_category"
+    )
     totals = aggregate_with_median(
-        postings_until(transactions, as_of).withColumn("amount", F.abs("efecbruto")),
+        checkpoint(postings).withColumn("amount", F.abs("efecbruto")),
         KEY,
         "amount",
         [
@@ -74,13 +82,12 @@ def pass_through_features(
 
     cents, day, out_day = F.col("cents"), F.col("day"), F.col("out_day")
     smallest, largest = F.col("smallest"), F.col("largest")
-    flows = with_computed_once(
-        postings_until(transactions, as_of),
-        {"day": F.unix_date("fecoper"), "cents": to_cents("signed_amount")},
+    flows = checkpoint(
+        postings_until(transactions, as_of)
+        .groupBy(KEY, F.unix_date("fecoper").alias("day"), to_cents("signed_amount").alias("cents"))
+        .agg(F.count("*").alias("n"))
     )
-    # The flags add nothing to the signs, but let each side skip the other's rows unparsed.
-    credits, debits = flows.where("is_credit AND cents > 0"), flows.where("is_debit AND cents < 0")
-    inflows = credits.groupBy(KEY, "day", "cents").agg(F.count("*").alias("n"))
+    inflows, debits = flows.where(cents > 0), flows.where(cents < 0)
     highest_band_served = band(largest, log_range * (1 + _ROUNDING_MARGIN))
     outflows = (
         debits.groupBy(F.col(KEY).alias("out_key"), day.alias("out_day"), band(-cents))
