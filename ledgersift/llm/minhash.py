@@ -3,7 +3,8 @@
 1. Each document is reduced to band keys and a signature of the low bits of its minima.
 2. Documents with equal shingle sets are represented by the first of them.
 3. Those that share a band are compared by counting signature bits, and the plausible pairs join
-   them into candidate groups.
+   them into candidate groups. A crowded band is first rid of the documents that have too much
+   text of their own to match any other in it, such as pages that merely share a template.
 4. The texts of these groups are fetched again. Their plausible pairs are tested on the shingles
    themselves, and the confirmed links form the components.
 """
@@ -32,16 +33,18 @@ from ledgersift.llm.arrays import (
     unpacked,
 )
 from ledgersift.llm.linking import LinkTest, smallest_reachable, spanning_links
-from ledgersift.llm.tasks import text_column, with_computed
+from ledgersift.llm.tasks import map_chunks, text_column, with_computed
 from ledgersift.llm.words import Words, gram_hashes, gram_starts, hash_strings
 from ledgersift.operators.lookup import LookupTable, lookup
-from ledgersift.sources.scratch import checkpoint
+from ledgersift.sources.scratch import checkpoint, checkpoint_and_release
 
 # The chance that a pair right at the threshold shares no band.
 MAX_MISS_CHANCE = 1e-5
 # An estimate may lie this many standard errors under the threshold and still be plausible.
 ESTIMATE_MARGIN = 5
 
+_SEVERAL_HOLDERS = 0
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -93,9 +96,13 @@ class MinHash:
 
 
 def sketch_documents(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a ``set_digest``, the ``bands`` and the packed ``signature``."""
+    """``doc_id``, ``n_shingles``, a ``set_digest``, the ``bands`` and the packed ``signature``.
+
+    ``holder``, a hash of the id and the text, tells rows with the same id apart.
+    """
     schema = "n_shingles long, set_digest binary, bands array<long>, signature binary"
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), text_column())
+    texts = texts.withColumn("holder", F.xxhash64("doc_id", "text"))
     return with_computed(texts, text_column(), partial(_sketch, minhash), schema).drop("text")
 
 
@@ -119,8 +126,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     copy_links = linkable.where("id != original").selectExpr("id AS a", "original AS b")
     distinct = linkable.where("original IS NULL OR id = original")
 
-    candidates = _candidate_groups(distinct, minhash)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_column())
+    candidates = _candidate_groups(distinct, texts, minhash)
     members = lookup(texts, candidates, ["id"], "inner").distinct()
     links = spanning_links(members, partial(_exact_tests, minhash), minhash.block_shingles)
 
@@ -150,23 +157,29 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return single.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
-def _candidate_groups(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+def _candidate_groups(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``group``, ``weight`` and ``centrality`` of each ``id`` that has a plausible partner.
 
     The fuller a document's buckets are, the closer it lies to the middle of its group.
     """
     banded = sketches.select("id", F.explode("bands").alias("group"))
     shared = banded.groupBy("group").count().where("count > 1")
+    is_crowded = F.col("count") > minhash.block_signatures
     colliding = (
         lookup(banded, shared, ["group"], "inner")
         .groupBy("id")
-        .agg(F.collect_set("group").alias("groups"), F.sum("count").alias("centrality"))
+        .agg(
+            F.collect_set(F.when(~is_crowded, F.col("group"))).alias("groups"),
+            F.collect_set(F.when(is_crowded, F.col("group"))).alias("crowds"),
+            F.sum("count").alias("centrality"),
+        )
     )
-    signatures = sketches.select("id", "signature", "n_shingles").distinct()
+    signatures = sketches.select("id", "holder", "signature", "n_shingles").distinct()
     colliding = checkpoint(colliding.join(signatures, "id"))
-    members = colliding.selectExpr(
-        "explode(groups) AS `group`", "id", "1 AS weight", "centrality", "signature"
-    )
+    columns = ["group", "id", F.lit(1).alias("weight"), "centrality", "signature"]
+    members = colliding.withColumn("group", F.explode("groups")).select(columns)
+    if not (crowded := colliding.where(F.size("crowds") > 0)).isEmpty():
+        members = members.union(_thinned_crowds(crowded, texts, minhash).select(columns))
     plausible = spanning_links(members, partial(_estimate_tests, minhash), minhash.block_signatures)
     least_weight = max(1, minhash.block_shingles // minhash.block_signatures)
     return (
@@ -180,6 +193,43 @@ def _candidate_groups(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _thinned_crowds(crowded: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """A row for each document and ``group`` of its ``crowds`` in which it may still have a link.
+
+    A shingle that no other crowded document holds counts in every union and in no intersection.
+    If ``excess`` is the ratio of those to a document's other shingles, a pair's similarity is at
+    most 1 / (1 + both excesses). Counting shingles thus rules pairs out without forming them.
+    """
+    texts = lookup(texts, crowded.select("id").distinct(), ["id"], "semi")
+    texts = texts.select(F.xxhash64("id", "text").alias("holder"), "text")
+    private = (
+        map_chunks(texts, partial(_sole_holders, minhash), "shingle long, holder long")
+        .groupBy("shingle")
+        .agg(F.min("holder").alias("holder"), F.max("holder").alias("last"))
+        .where("holder = last")
+        .groupBy("holder")
+        .agg(F.count("*").alias("n_private"))
+    )
+    excess = F.expr("coalesce(n_private / greatest(n_shingles - n_private, 1), 0)")
+    allowed = 100 / minhash.min_percent - 1 + 1e-9
+    rated = crowded.drop("groups").join(private, "holder", "left").withColumn("excess", excess)
+    members = checkpoint_and_release(rated.where(F.col("excess") <= allowed))
+    members = members.withColumn("group", F.explode("crowds")).drop("crowds")
+    least = members.groupBy("group").agg(F.min("excess").alias("least"))
+    return lookup(members, least, ["group"]).where(F.col("excess") + F.col("least") <= allowed)
+
+
+def _sole_holders(minhash: MinHash, chunk: pa.RecordBatch) -> list[np.ndarray]:
+    """The distinct shingles of a chunk, each with its holder if it has only one."""
+    words = _padded_words(chunk["text"], minhash.shingle_words)
+    hashes, offsets = _shingle_hashes(words, minhash.shingle_words)
+    order = np.argsort(hashes)
+    hashes, holders = hashes[order], chunk["holder"].to_numpy()[owners(offsets)[order]]
+    starts = run_offsets(hashes)[:-1]
+    is_sole = np.minimum.reduceat(holders, starts) == np.maximum.reduceat(holders, starts)
+    return [hashes[starts].view(np.int64), np.where(is_sole, holders[starts], _SEVERAL_HOLDERS)]
+
+
 def _padded_words(texts: pa.Array, size: int) -> Words:
     """Lower-cased words, with texts of too few filled up by a code beyond the vocabulary."""
     words = Words.split(pc.ascii_lower(texts))

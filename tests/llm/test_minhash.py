@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ledgersift.llm import queries, statements
+from ledgersift.llm.linking import spanning_links
 from ledgersift.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, sketch_documents
 from tests.llm.corpora import (
     documents,
@@ -61,6 +62,23 @@ def test_components_are_those_of_all_pairs(spark, minhash):
     assert_same_rows(near_duplicates(docs, minhash), by_brute_force(docs, minhash.min_percent))
 
 
+def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    template, compared = [f"t{n}" for n in range(84)], set()
+    rows = [(n, template + [f"p{n}w{at}" for at in range(15)]) for n in range(10, 310)]
+    # These two have 80 of 100 shingles in common, which is exactly the threshold.
+    rows += [(n, template + [f"p{n}w{at}" for at in range(10)]) for n in (1, 2)]
+    rows += [rows[-1], (2, template + [f"other{at}" for at in range(30)])]
+
+    def recording(members, *arguments):
+        compared.update(row.id for row in members.select("id").collect())
+        return spanning_links(members, *arguments)
+
+    monkeypatch.setattr("ledgersift.llm.minhash.spanning_links", recording)
+    docs = documents(spark, rows)
+    assert_same_rows(near_duplicates(docs, MinHash(block_signatures=8)), by_brute_force(docs, 80))
+    assert {1, 2} <= compared and len(compared) < 30
+
+
 def test_without_any_broadcast(spark, as_if_large):
     docs = documents(spark, tangled_rows()[:40])
     assert_same_rows(near_duplicates(docs), by_brute_force(docs, 80))
