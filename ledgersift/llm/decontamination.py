@@ -2,8 +2,9 @@
 
 A seed is a run of ``min_match`` tokens. Every tile is made of seeds that both sides have, so one
 scan reduces each document to the few stretches that may hold a benchmark seed. Those are joined to
-the items by seed, and each pair that meets is tiled. Neither the texts nor the benchmark are
-broadcast, and finding the matches shuffles no text.
+the items by seed, and each pair that meets is tiled. Finding the matches shuffles no text. The
+benchmark is broadcast only if it is measured to be small; otherwise its much-quoted seeds and items
+are salted.
 """
 
 from collections.abc import Callable
@@ -54,17 +55,11 @@ def benchmark_matches(
         .select(text_digest(), "tokens", "seeds")
         .distinct()
     )
-    pairs = (
-        texts.select("digest", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(probes, "seed")
-        .select("digest", "item")
-        .distinct()
-    )
-    sequences = (
-        pairs.join(texts.drop("seeds"), "digest")
-        .join(items.drop("seeds"), "item")
-        .select("digest", "item_id", "pattern", "tokens")
-    )
+    quoted = texts.select("digest", F.explode(F.array_distinct("seeds")).alias("seed"))
+    pairs = LookupTable(probes, ["seed"], is_stored=True).attach(quoted, "inner")
+    pairs = pairs.select("digest", "item").distinct().join(texts.drop("seeds"), "digest")
+    patterns = LookupTable(items.drop("seeds"), ["item"], is_stored=True)
+    sequences = patterns.attach(pairs, "inner").select("digest", "item_id", "pattern", "tokens")
     id_type = items.schema["item_id"].dataType.simpleString()
     schema = f"digest binary, item_id {id_type}, n_tokens long, n_covered long, n_tiles long"
     return (
