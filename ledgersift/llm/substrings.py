@@ -35,6 +35,7 @@ from ledgersift.llm.arrays import (
 from ledgersift.llm.fm_index import FmIndex
 from ledgersift.llm.tasks import map_chunks, map_groups, text_column, with_computed
 from ledgersift.llm.words import Words, gram_hashes, gram_starts, hash_strings
+from ledgersift.operators.lookup import join_counted
 from ledgersift.sources.scratch import checkpoint, checkpoint_and_release
 
 _ANCHOR_WORDS = 3
@@ -126,7 +127,7 @@ def _routes(texts: DataFrame, repeats: Repeats) -> DataFrame:
         .drop("is_shared")
     )
     return checkpoint_and_release(
-        held.join(shared, "anchor")
+        join_counted(held, shared, ["anchor"], F.col("n_salts") * repeats.fan_in / 2)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("anchor", "shard", "n_salts")).alias("routes"))
         .select("doc_id", "routes.anchor", "routes.shard", "routes.n_salts")
