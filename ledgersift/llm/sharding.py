@@ -9,7 +9,8 @@ listed: a count of each key's nodes per shard says the same.
    requests with the highest gain are granted as far as the shards' quotas allow.
 3. The light nodes without links then fill every shard up to the same size.
 
-Only a few numbers per shard are ever collected.
+Joins on a key or a group of copies are salted where it is hot. Only a few numbers per shard, and a
+bounded list of hot keys, are ever collected.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.llm.tasks import text_column
+from ledgersift.operators.lookup import join_counted
 from ledgersift.sources.scratch import checkpoint
 
 ROW_OVERHEAD_BYTES = 16
@@ -67,17 +69,18 @@ def assign_shards(
     linked = pins.select("node", F.lit(True).alias("is_linked")).distinct()
     nodes = checkpoint(
         rows.groupBy("node")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
         .join(linked, "node", "left")
-        .select("node", "size", F.expr(f"is_linked IS NULL AND size <= {mean}D AS is_filler"))
+        .withColumn("is_filler", F.expr(f"is_linked IS NULL AND size <= {mean}D"))
     )
-    placed = _first_placement(nodes.where("NOT is_filler").drop("is_filler"), shards)
+    placed = _first_placement(nodes.where("NOT is_filler").select("node", "size"), shards)
     for number in range(n_rounds):
         placed = checkpoint(_propagate(placed, pins, shards, number))
-    filler = nodes.where("is_filler").drop("is_filler")
+    filler = nodes.where("is_filler").select("node", "size")
     placed = placed.union(shards.pour(filler, "node", shards.loads(placed)))
 
-    rows = checkpoint(rows.join(placed.drop("size"), "node").drop("node"))
+    homes = checkpoint(placed.drop("size").join(nodes.select("node", "n_rows"), "node"))
+    rows = checkpoint(join_counted(rows, homes, ["node"], F.col("n_rows")).drop("node", "n_rows"))
     allowed = max(largest, tolerance * shards.capacity)
     if any(abs(load - shards.capacity) > allowed for load in shards.loads(rows)):
         rows = _level(rows, shards)
@@ -188,8 +191,8 @@ def _pins(described: DataFrame) -> DataFrame:
     """
     pins = checkpoint(described.select("node", F.explode("keys").alias("key")).distinct())
     shared = pins.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("founder"))
-    shared = checkpoint(shared.where("n > 1").selectExpr("key", "founder", "1 / (n - 1) AS pull"))
-    return pins.join(shared, "key")
+    pins = join_counted(pins, checkpoint(shared.where("n > 1")), ["key"], F.col("n"))
+    return pins.selectExpr("node", "key", "founder", "1 / (n - 1) AS pull")
 
 
 def _first_placement(nodes: DataFrame, shards: _Shards) -> DataFrame:
@@ -249,7 +252,7 @@ def _requests(placed: DataFrame, pins: DataFrame, has_room: Column, seed: int) -
     tallies = located.groupBy("key", "founder", "shard").count().withColumn("best", best)
     choice = F.max(F.when(F.col("target") != F.col("shard"), F.struct("there", "target")))
     return (
-        located.join(tallies.drop("founder"), ["key", "shard"])
+        join_counted(located, checkpoint(tallies.drop("founder")), ["key", "shard"], F.col("count"))
         .repartition("node")
         .groupBy("node", "size", "shard", F.col("best.shard").alias("target"))
         .agg(
