@@ -5,8 +5,10 @@ neighbours of a vector are compared with each other, and so are the vectors that
 hyperplanes put in one bucket; better finds replace worse ones. A list that fills up with links is
 doubled. Rounds end when they find next to no new links and an audit against brute force is passed.
 
-A list cannot grow with a group that holds a third of the table. Where the longest list is full
-too, the links are counted exactly within the component, and never listed.
+Equal vectors take part as one, which counts for all its copies. A list cannot grow with a group of
+near copies that holds a third of the table. Where the longest list is full too, the links are
+counted exactly within the component, and never listed. Such groups are found at once and would
+drown out the isolated pairs, so their growth is judged apart and they are not audited.
 """
 
 import math
@@ -27,7 +29,7 @@ from ledgersift.llm.tasks import CHUNK_BYTES, map_chunks, map_groups
 from ledgersift.operators.lookup import lookup
 from ledgersift.sources.scratch import checkpoint, checkpoint_and_release
 
-# A round that adds at most this share of links is the last, if the audit agrees.
+# A round that adds at most this share of links to lists of every size may be the last.
 SETTLED_GROWTH = 0.001
 
 _NO_FLOOR = -2.0
@@ -38,8 +40,8 @@ class Descent:
     """Vectors are linked from ``min_cosine`` on. Lists grow from ``n_neighbours`` to the maximum.
 
     A local join compares about ``cell_size`` vectors at most, and each round adds ``n_tables``
-    bucketings. The audit compares ``n_audited`` vectors with all others and asks for
-    ``min_recall`` of their links; a warning says so if ``max_rounds`` do not achieve that.
+    bucketings. The audit compares ``n_audited`` vectors whose lists are not full with all others
+    and asks for ``min_recall`` of their links; a warning says so if ``max_rounds`` fall short.
     """
 
     min_cosine: float = 0.93
@@ -60,35 +62,42 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
     the same non-null ``label``. One that is null or zero, holds a null or a non-finite number, or
     has no id links with nothing. ``component_id`` is the smallest id that links reach, and rows
     with that id are ``kept``. Repeated rows are separate vectors that link with each other.
-    ``audited_recall`` is the same in every row.
+    ``audited_recall``, the same in every row, is that of distinct vectors whose lists are not full.
     """
     rows = checkpoint(_vectors(embeddings))
-    usable = rows.where("vector IS NOT NULL").drop("vec_id")
-    n_bits = F.greatest(F.ceil(F.log2(F.count("*") / (descent.cell_size / 2))), F.lit(0))
-    depths = usable.groupBy("group").agg(n_bits.alias("n_bits"))
-    vectors = checkpoint(lookup(usable, depths, ["group"]))
-    graph, edges, recall = _descend(vectors, descent)
+    vectors = _distinct_vectors(rows, descent)
+    graph, edges, recall = _descend(vectors.drop("vec_id", "n_copies"), descent)
 
     components = checkpoint(smallest_reachable(edges))
     links = graph.where(F.col("cosine") >= descent.min_cosine)
-    ends = links.select(F.sort_array(F.array("id", "other")).alias("ends")).distinct()
-    listed = ends.select(F.explode("ends").alias("id")).groupBy("id").count()
+    ends = links.selectExpr("stack(2, id, other, other, id) AS (id, other)").distinct()
+    copied = vectors.where("n_copies > 1")
+    ends = lookup(ends, copied.selectExpr("id AS other", "n_copies"), ["other"])
+    listed = ends.groupBy("id").agg(F.expr("sum(coalesce(n_copies, 1)) AS n_listed"))
     counted = _count_in_full_components(vectors, components, _floors(graph, descent), descent)
 
-    rows = checkpoint(rows.select("id", "vec_id").join(components, "id", "left"))
-    names = rows.dropna().groupBy("smallest").agg(F.min("vec_id").alias("name"))
-    return (
-        lookup(rows, names, ["smallest"])
+    members = checkpoint(vectors.select("id", "vec_id", "n_copies").join(components, "id", "left"))
+    names = members.dropna().groupBy("smallest").agg(F.min("vec_id").alias("name"))
+    results = (
+        lookup(members, names, ["smallest"])
         .join(listed, "id", "left")
         .join(counted, "id", "left")
         .selectExpr(
-            "vec_id",
-            "coalesce(n_links, count, 0) AS n_links",
-            "coalesce(name, vec_id) AS component_id",
-            "coalesce(name, vec_id) <=> vec_id AS kept",
-            f"{recall}D AS audited_recall",
+            "id",
+            "coalesce(n_links, n_listed, 0) + n_copies - 1 AS n_links",
+            "coalesce(name, vec_id) AS name",
         )
     )
+    originals = copied.selectExpr("`group`", "vector", "id AS original")
+    rows = lookup(rows, originals, ["group", "vector"])
+    rows = checkpoint(rows.selectExpr("vec_id", "coalesce(original, id) AS id"))
+    return lookup(rows, results.where("n_links > 0"), ["id"]).selectExpr(
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(name, vec_id) AS component_id",
+        "coalesce(name, vec_id) <=> vec_id AS kept",
+        f"{recall}D AS audited_recall",
+    )
 
 
 def _vectors(embeddings: DataFrame) -> DataFrame:
@@ -104,31 +113,64 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
     return described.withColumn("id", F.monotonically_increasing_id())
 
 
+def _distinct_vectors(rows: DataFrame, descent: Descent) -> DataFrame:
+    """Each usable vector once, with its smallest ids, ``n_copies`` and its group's ``n_bits``."""
+    distinct = checkpoint_and_release(
+        rows.where("vector IS NOT NULL")
+        .groupBy("group", "vector")
+        .agg(*(F.min(name).alias(name) for name in ("id", "vec_id")), F.expr("count(*) n_copies"))
+    )
+    n_bits = F.greatest(F.ceil(F.log2(F.count("*") / (descent.cell_size / 2))), F.lit(0))
+    depths = distinct.groupBy("group").agg(n_bits.alias("n_bits"))
+    return checkpoint(lookup(distinct, depths, ["group"]))
+
+
 def _descend(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
     """The lists (``id``, ``other``, ``cosine``), edges that span every link seen, the recall."""
-    truth = checkpoint(_true_link_counts(vectors, descent))
     graph = vectors.selectExpr("id", "id AS other", "0D AS cosine").limit(0)
-    edges, n_links = graph.selectExpr("id AS a", "other AS b"), -1
+    edges = graph.selectExpr("id AS a", "other AS b")
+    min_rounds = _min_rounds(vectors.agg(F.max("n_bits")).first()[0] or 0, descent)
     for number in range(descent.max_rounds):
-        states = vectors.drop("n_bits").join(_floors(graph, descent), "id", "left")
+        floors = _floors(graph, descent).select("id", "floor")
+        states = vectors.drop("n_bits").join(floors, "id", "left")
         states = checkpoint(states.fillna(_NO_FLOOR, ["floor"]))
         members = _cells(vectors, graph, descent, number).join(states, "id")
         schema = "id long, other long, cosine double"
         found = map_groups(members, "cell", partial(_local_joins, descent), schema)
         found = checkpoint_and_release(found)
         edges = edges.union(found.where(F.col("cosine").isNull()).drop("cosine"))
-        graph = checkpoint(_best_lists(graph.union(found.dropna()), descent))
+        before, graph = graph, checkpoint(_best_lists(graph.union(found.dropna()), descent))
 
-        links = graph.where(F.col("cosine") >= descent.min_cosine)
-        n_before, n_links = n_links, links.count()
-        if n_links <= n_before * (1 + SETTLED_GROWTH) or number == descent.max_rounds - 1:
-            if (recall := _recall(links, truth, descent)) >= descent.min_recall:
+        is_last = number == descent.max_rounds - 1
+        if is_last or (number + 1 >= min_rounds and _is_settled(before, graph, descent)):
+            if (recall := _recall(vectors, graph, descent)) >= descent.min_recall:
                 break
     else:
         warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=3)
     return graph, edges, recall
 
 
+def _min_rounds(n_bits: int, descent: Descent) -> int:
+    """The rounds that give a pair at the threshold a chance of ``min_recall`` to share a bucket.
+
+    Where links are rare, an earlier round may find none and the audit may draw none. Growth shows
+    from the second round on.
+    """
+    meets = (1 - math.acos(np.clip(descent.min_cosine, -1, 1)) / math.pi) ** n_bits
+    rounds = range(2, descent.max_rounds)
+    enough = (n for n in rounds if 1 - (1 - meets) ** (n * descent.n_tables) >= descent.min_recall)
+    return next(enough, descent.max_rounds)
+
+
+def _is_settled(before: DataFrame, after: DataFrame, descent: Descent) -> bool:
+    """Whether links hardly grew in the lists with 1, with 2 to 3, 4 to 7 and so on, or the full."""
+    earlier = _floors(before, descent).selectExpr("id", "n_links AS n_before")
+    lists = _floors(after, descent).where("n_links > 0").join(earlier, "id", "left")
+    allowed = F.coalesce(F.sum("n_before"), F.lit(0)) * (1 + SETTLED_GROWTH)
+    sizes = lists.groupBy("is_full", F.floor(F.log2("n_links")))
+    return not any(row[-1] for row in sizes.agg(F.sum("n_links") > allowed).collect())
+
+
 def _cells(vectors: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> DataFrame:
     """Who meets whom (``cell``, ``id``). Crowded cells are dealt out, differently in each round."""
     buckets = map_chunks(vectors, partial(_buckets, descent, seed), "cell long, id long")
@@ -157,18 +199,18 @@ def _best_lists(candidates: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _floors(graph: DataFrame, descent: Descent) -> DataFrame:
-    """The cosine, ``floor``, that a find must reach to enter each list; and if it ``is_full``."""
+    """The cosine, ``floor``, that admits a find to each list; if it ``is_full``; ``n_links``."""
     worst, length = F.min("cosine"), F.count("*")
     is_full = (length == descent.max_neighbours) & (worst >= descent.min_cosine)
     floor = F.when(is_full, worst).when(
         length >= descent.n_neighbours, F.least(worst, F.lit(descent.min_cosine))
     )
-    return graph.groupBy("id").agg(floor.alias("floor"), is_full.alias("is_full"))
+    n_links = F.count_if(F.col("cosine") >= descent.min_cosine).alias("n_links")
+    return graph.groupBy("id").agg(floor.alias("floor"), is_full.alias("is_full"), n_links)
 
 
-def _true_link_counts(vectors: DataFrame, descent: Descent) -> DataFrame:
-    """By brute force, ``n_true`` for each audited ``id`` that has links."""
-    chosen = hash_sample(vectors.select("id"), descent.n_audited)
+def _true_link_counts(vectors: DataFrame, chosen: DataFrame, descent: Descent) -> DataFrame:
+    """By brute force, ``n_true`` for each chosen ``id`` that has links."""
     audited = vectors.join(F.broadcast(chosen), "id").toArrow()
     shared = vectors.sparkSession.sparkContext.broadcast(audited)
 
@@ -186,8 +228,12 @@ def _true_link_counts(vectors: DataFrame, descent: Descent) -> DataFrame:
     return counts.groupBy("id").agg(F.sum("n").alias("n_true"))
 
 
-def _recall(links: DataFrame, truth: DataFrame, descent: Descent) -> float:
-    """The mean share that the audited vectors have found of the links their lists can hold."""
+def _recall(vectors: DataFrame, graph: DataFrame, descent: Descent) -> float:
+    """The mean share that a sample of lists with room have found of the links they can hold."""
+    with_room = vectors.select("id").join(_floors(graph, descent).where("is_full"), "id", "anti")
+    chosen = hash_sample(with_room, descent.n_audited)
+    truth = checkpoint(_true_link_counts(vectors, chosen, descent))
+    links = graph.where(F.col("cosine") >= descent.min_cosine)
     found = links.join(F.broadcast(truth), "id", "semi").groupBy("id").count()
     share = F.expr(f"least(coalesce(count, 0) / least(n_true, {descent.max_neighbours}), 1)")
     return truth.join(found, "id", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
@@ -199,9 +245,10 @@ def _count_in_full_components(
     """The exact ``n_links`` of each ``id`` in a component where links have filled a list.
 
     Vectors within half the linking angle of its densest one are all linked to each other, and are
-    merely counted. Only the others are compared with everybody, in tiles.
+    merely counted. Only the others are compared with everybody, in tiles. Every copy of a linked
+    vector counts; a vector's own copies do not.
     """
-    members = vectors.select("id", "vector").join(components, "id")
+    members = vectors.select("id", "n_copies", "vector").join(components, "id")
     members = members.withColumnRenamed("smallest", "group")
     centres = checkpoint(
         members.join(floors.where("is_full"), "id")
@@ -214,13 +261,15 @@ def _count_in_full_components(
 
     def is_core(chunk: pa.RecordBatch) -> list:
         cosines = np.vecdot(_units(chunk["vector"]), _units(chunk["centre"]))
-        return [chunk["group"], chunk["id"], chunk["vector"], cosines >= core_cosine]
+        kept = (chunk[name] for name in ("group", "id", "n_copies", "vector"))
+        return [*kept, cosines >= core_cosine]
 
-    schema = "`group` long, id long, vector array<double>, is_settled boolean"
+    schema = "`group` long, id long, n_copies long, vector array<double>, is_settled boolean"
     members = map_chunks(lookup(members, centres, ["group"], "inner"), is_core, schema)
     members = checkpoint(members.withColumn("weight", F.lit(1)))
-    core = members.where("is_settled").select("group", "id")
-    inside = lookup(core, core.groupBy("group").count(), ["group"]).selectExpr("id", "count - 1")
+    core = members.where("is_settled").select("group", "id", "n_copies")
+    sizes = core.groupBy("group").agg(F.sum("n_copies").alias("n_core"))
+    inside = lookup(core, sizes, ["group"]).selectExpr("id", "n_core - n_copies")
     tiles = unsettled_tiles(members, descent.block_size)
     outside = map_groups(tiles, "tile", partial(_count_links, descent), "id long, n long")
     return outside.union(inside).groupBy("id").agg(F.sum("n").alias("n_links"))
@@ -272,9 +321,9 @@ def _local_joins(descent: Descent, chunk: pa.RecordBatch, cells: np.ndarray) ->
 
 def _count_links(descent: Descent, chunk: pa.RecordBatch, tiles: np.ndarray) -> list:
     units, sides = _units(chunk["vector"]), chunk["side"].to_numpy()
-    counts = np.zeros(len(chunk), np.int64)
+    n_copies, counts = chunk["n_copies"].to_numpy(), np.zeros(len(chunk), np.int64)
     for start, end in pairwise(tiles):
         left, right = (start + np.flatnonzero(sides[start:end] * way >= 0) for way in (-1, 1))
         is_link = (units[left] @ units[right].T >= descent.min_cosine) & (left[:, None] != right)
-        counts[left], counts[right] = is_link.sum(axis=1), is_link.sum(axis=0)
+        counts[left], counts[right] = is_link @ n_copies[right], n_copies[left] @ is_link
     return [chunk["id"], counts]

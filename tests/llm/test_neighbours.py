@@ -60,6 +60,43 @@ def test_the_audit_reports_a_search_that_was_cut_short(spark):
     assert rows[0].audited_recall == pytest.approx(recall) and recall < 0.9
 
 
+def pairs_beside_a_crowd(spread):
+    """100 isolated pairs just above the threshold, lone vectors, and a third in one group."""
+    rng = np.random.default_rng(2)
+    ours, across = np.linalg.qr(rng.normal(size=(100, 64, 2))).Q.transpose(2, 0, 1)
+    cosines = rng.uniform(0.931, 0.95, (100, 1))
+    theirs = cosines * ours + np.sqrt(1 - cosines**2) * across
+    crowd = rng.normal(size=64) + rng.normal(0, spread, (2000, 64))
+    return np.concatenate([ours, theirs, rng.normal(size=(3800, 64)), crowd]), np.zeros(6000, int)
+
+
+@pytest.mark.parametrize("spread", [0, 0.01])
+def test_a_crowd_does_not_end_the_search_for_isolated_pairs(spark, spread):
+    # With two tables, a round misses a pair as often as it does among a million vectors with six.
+    found = embedding_duplicates(table(spark, *pairs_beside_a_crowd(spread)), Descent(n_tables=2))
+    found = {row.vec_id: (row.n_links, row.component_id) for row in found.collect()}
+    assert np.mean([found[at] == (1, at % 100) for at in range(200)]) >= 0.99
+    assert all(found[at] == (0, at) for at in range(200, 4000))
+    assert all(found[at] == (1999, 4000) for at in range(4000, 6000))
+
+
+def test_a_crowd_does_not_raise_the_audited_recall(spark):
+    hasty = Descent(n_tables=1, max_rounds=1, n_audited=6000)
+    with pytest.warns(UserWarning, match="audited links"):
+        rows = embedding_duplicates(table(spark, *pairs_beside_a_crowd(1e-6)), hasty).collect()
+    recall = sum(row.n_links for row in rows if row.vec_id < 200) / 200
+    assert rows[0].audited_recall == pytest.approx(recall) and recall < 0.9
+
+
+def test_every_copy_counts_where_all_lists_are_full(spark, as_if_large):
+    rng = np.random.default_rng(3)
+    angles = np.linspace(0, 0.6, 80).repeat(rng.integers(1, 5, 80))
+    vectors, labels = np.stack([np.cos(angles), np.sin(angles)], 1), np.zeros(len(angles), int)
+    rows = embedding_duplicates(table(spark, vectors, labels), Descent(block_size=20)).collect()
+    n_links, _ = by_brute_force(vectors, labels)
+    assert sorted(rows) == [(at, n, 0, at == 0, 1.0) for at, n in enumerate(n_links)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
