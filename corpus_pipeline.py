@@ -40,7 +40,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose text holds half or more of a benchmark item. Null texts stay."""
+    """Drop each row that holds half or a verbatim passage of a benchmark item. Null texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 

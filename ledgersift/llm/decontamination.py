@@ -27,14 +27,24 @@ from ledgersift.sources.scratch import checkpoint, checkpoint_and_measure
 # The seed filter grows with the benchmark up to 32 MiB. A fuller one only passes more to the join.
 MAX_FILTER_WORDS = 1 << 22
 
+# A passage that this many differently worded items share, such as an instruction, is boilerplate.
+BOILERPLATE_ITEMS = 10
+
 _FILTER_PROBES = 4
 _GAP = 0
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_percent: int = 50
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    min_percent: int = 50,
+    min_passage: int = 13,
 ) -> DataFrame:
-    """Every distinct text, by its ``digest``, and item of which tiles cover ``min_percent``.
+    """Every distinct text, by its ``digest``, and item that it quotes.
+
+    A text quotes an item if tiles cover ``min_percent`` of it, or if it holds a passage of it:
+    ``min_passage`` consecutive tokens, none of them boilerplate.
 
     Rows hold ``item_id``, the ``coverage`` of its tokens from 0 to 1, and ``n_tiles``. Tokens are
     lower-cased runs of letters, marks and digits. A tile has at least ``min_match`` of them, so a
@@ -42,13 +52,16 @@ def benchmark_matches(
     """
     if min_match < 1 or not 0 < min_percent <= 100:
         raise ValueError("min_match must be positive and min_percent between 1 and 100")
+    min_passage = max(min_passage, min_match)
     items = benchmark.select("item_id", text_column()).distinct()
     items = checkpoint(
         _with_stretches(items, min_match, lambda seeds: np.ones(len(seeds), bool))
         .withColumn("item", F.monotonically_increasing_id())
         .selectExpr("item", "item_id", "tokens AS pattern", "seeds")
     )
-    probes, n_probes = checkpoint_and_measure(_probes(items, min_match, min_percent), F.count("*"))
+    items = checkpoint(items.join(_passages(items, min_passage), "item", "left"))
+    probes = _probes(items, min_match, min_percent, min_passage)
+    probes, n_probes = checkpoint_and_measure(probes, F.count("*"))
     may_be_seed = _seed_filter(items.select(F.explode("seeds").alias("seed")), n_probes)
     texts = checkpoint(
         _with_stretches(docs.select("text"), min_match, may_be_seed)
@@ -59,18 +72,22 @@ def benchmark_matches(
     pairs = LookupTable(probes, ["seed"], is_stored=True).attach(quoted, "inner")
     pairs = pairs.select("digest", "item").distinct().join(texts.drop("seeds"), "digest")
     patterns = LookupTable(items.drop("seeds"), ["item"], is_stored=True)
-    sequences = patterns.attach(pairs, "inner").select("digest", "item_id", "pattern", "tokens")
+    sequences = patterns.attach(pairs, "inner").drop("item")
     id_type = items.schema["item_id"].dataType.simpleString()
     schema = f"digest binary, item_id {id_type}, n_tokens long, n_covered long, n_tiles long"
     return (
-        map_chunks(sequences, partial(_tile, min_match), schema)
-        .where(100 * F.col("n_covered") >= min_percent * F.col("n_tokens"))
+        map_chunks(sequences, partial(_tile, min_match, min_passage), f"{schema}, verbatim boolean")
+        .where(F.col("verbatim") | (100 * F.col("n_covered") >= min_percent * F.col("n_tokens")))
         .selectExpr("digest", "item_id", "n_covered / n_tokens AS coverage", "n_tiles")
     )
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_percent: int = 50
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    min_percent: int = 50,
+    min_passage: int = 13,
 ) -> DataFrame:
     """One row per input row, judged by its own text; see ``benchmark_matches``.
 
@@ -79,7 +96,7 @@ def contamination(
     document has no item and a coverage of 0.
     """
     found = (
-        benchmark_matches(docs, benchmark, min_match, min_percent)
+        benchmark_matches(docs, benchmark, min_match, min_percent, min_passage)
         .groupBy("digest")
         .agg(
             F.count("*").alias("n_items"),
@@ -94,10 +111,14 @@ def contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_percent: int = 50
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    min_percent: int = 50,
+    min_passage: int = 13,
 ) -> DataFrame:
     """The rows of ``docs`` whose text matches no item."""
-    matches = benchmark_matches(docs, benchmark, min_match, min_percent)
+    matches = benchmark_matches(docs, benchmark, min_match, min_percent, min_passage)
     leaked, digest = LookupTable(matches.select("digest").distinct(), ["digest"]), spare_name()
     return leaked.attach(docs.withColumn(digest, text_digest()), "anti", [digest]).drop(digest)
 
@@ -136,12 +157,33 @@ def _with_stretches(
     return reduced.where(F.size("seeds") > 0)
 
 
-def _probes(items: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """The seeds (``item``, ``seed``) of which a document must have one to reach the coverage.
+def _passages(items: DataFrame, length: int) -> DataFrame:
+    """For each ``item``, where its ``passages`` start: ``length`` tokens clear of boilerplate."""
+    starts = F.sequence(F.lit(1), F.size("pattern") - length + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("pattern", start, length)))
+    runs = (
+        items.where(F.size("pattern") >= length)
+        .withColumn("wording", F.xxhash64("pattern"))
+        .select("item", "wording", F.posexplode(hashes).alias("start", "run"))
+    )
+    counts = runs.groupBy("run").agg(F.count_distinct("wording").alias("n_items"))
+    overlapping = Window.partitionBy("item").orderBy("start").rowsBetween(1 - length, length - 1)
+    return (
+        lookup(runs, counts.where(F.col("n_items") >= BOILERPLATE_ITEMS), ["run"])
+        .withColumn("is_clear", F.count("n_items").over(overlapping) == 0)
+        .where("is_clear")
+        .groupBy("item")
+        .agg(F.collect_list("start").alias("passages"))
+    )
+
+
+def _probes(items: DataFrame, size: int, min_percent: int, min_passage: int) -> DataFrame:
+    """The seeds (``item``, ``seed``) of which a document must have one to quote the item.
 
     An item's most widely shared seeds, such as an instruction that opens every item, are left
     out for as long as all of them together cover too little. They would pair every item with
-    every document that quotes them, and leaving them out loses no match.
+    every document that quotes them, and leaving them out loses no match, because every passage
+    keeps its rarest seed.
     """
     seeds = items.select("item", F.posexplode("seeds").alias("start", "seed"))
     shared = seeds.groupBy("seed").count().where("count > 1")
@@ -157,7 +199,12 @@ def _probes(items: DataFrame, size: int, min_percent: int) -> DataFrame:
         .groupBy("item")
         .agg(F.max("level").alias("ceiling"))
     )
-    return seeds.join(ceilings, "item").where("count <= ceiling").select("item", "seed").distinct()
+    for_coverage = seeds.join(ceilings, "item").where("count <= ceiling").select("item", "seed")
+    within = by_item.orderBy("start").rowsBetween(0, min_passage - size)
+    rarest = seeds.withColumn("seed", F.min(F.struct("count", "seed")).over(within)["seed"])
+    passages = items.select("item", F.explode("passages").alias("start"))
+    for_passages = rarest.join(passages, ["item", "start"]).select("item", "seed")
+    return for_coverage.union(for_passages).distinct()
 
 
 def _seed_filter(seeds: DataFrame, n_seeds: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -179,9 +226,16 @@ def _seed_filter(seeds: DataFrame, n_seeds: int) -> Callable[[np.ndarray], np.nd
     return may_contain
 
 
-def _tile(min_match: int, pairs: pa.RecordBatch) -> list:
-    sequences = zip(pairs["pattern"].to_pylist(), pairs["tokens"].to_pylist(), strict=True)
-    tilings = [greedy_tiles(pattern, tokens, min_match) for pattern, tokens in sequences]
+def _tile(min_match: int, min_passage: int, pairs: pa.RecordBatch) -> list:
+    patterns, texts, starts = pairs.select(["pattern", "tokens", "passages"]).to_pydict().values()
+    tilings = list(map(partial(greedy_tiles, min_match=min_match), patterns, texts))
     n_covered = [sum(tile.length for tile in tiles) for tiles in tilings]
-    n_tokens = pc.list_value_length(pairs["pattern"])
-    return [pairs["digest"], pairs["item_id"], n_tokens, n_covered, list(map(len, tilings))]
+    n_tokens, n_tiles = pc.list_value_length(pairs["pattern"]), list(map(len, tilings))
+    verbatim = list(map(partial(_holds_passage, min_passage), patterns, texts, starts))
+    return [pairs["digest"], pairs["item_id"], n_tokens, n_covered, n_tiles, verbatim]
+
+
+def _holds_passage(length: int, pattern: list, text: list, starts: list | None) -> bool:
+    """Asked of the tokens and not of the tiles, since a longer tile may cut a passage in two."""
+    passages = {tuple(pattern[start : start + length]) for start in starts or ()}
+    return any(tuple(text[at : at + length]) in passages for at in range(len(text) - length + 1))

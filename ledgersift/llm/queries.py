@@ -84,7 +84,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds half or more of an item of the table ``benchmark``."""
+    """Whether each document holds half, or a verbatim passage, of an item of ``benchmark``."""
     return contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
 
 

@@ -43,11 +43,12 @@ def test_tiles(pattern, text, min_match):
 
 
 def verdict(doc_id, text, items):
+    """For items without boilerplate."""
     found = []
     for item_id, item in set(items):
         pattern, tokens = (re.findall(r"[^\W_]+", (part or "").lower()) for part in (item, text))
-        n_covered = sum(length for *_, length in naive_tiles(pattern, tokens, 4))
-        if n_covered and 2 * n_covered >= len(pattern):
+        lengths = [length for *_, length in naive_tiles(pattern, tokens, 4)]
+        if (n_covered := sum(lengths)) and (2 * n_covered >= len(pattern) or max(lengths) >= 13):
             found.append((-n_covered / len(pattern), item_id))
     coverage, item_id = min(found, default=(0.0, None))
     counts = dict(doc_id=doc_id, contaminated=bool(found), n_items=len(found))
@@ -67,13 +68,14 @@ def test_reordered_edited_and_partial_copies(spark, as_if_large):
     texts += [long[20:], long[21:], long[::-1], long[30:] * 5, [", ".join(long).upper()]]
     texts += [edited(rng, long, n) for n in range(12)] + [items[6], preamble, items[7][5:16]]
     texts += [["too", "short"], prose(rng, 5000) + items[5]]
+    texts += [long[30:] + long[20:30], long[30:] + long[21:30]]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts, 1), (902, long), *odd_rows()]))
     benchmark = with_clashing_columns(small_table(spark, listed, ITEMS))
 
     expected = [verdict(row.doc_id, row.text, listed) for row in docs.collect()]
     assert_same_rows(contamination(docs, benchmark), expected)
     flagged = {row["doc_id"] for row in expected if row["contaminated"]}
-    assert {8, 9, 13, 30, 902} <= flagged and not {1, 10, 11, 12, 29} & flagged
+    assert {8, 9, 10, 13, 30, 31, 902} <= flagged and not {1, 11, 12, 29, 32} & flagged
 
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
@@ -81,6 +83,24 @@ def test_reordered_edited_and_partial_copies(spark, as_if_large):
     assert_same_rows(clean.select("doc_id"), staying)
 
 
+def test_a_verbatim_passage_is_found_unless_it_is_boilerplate(spark):
+    # The items and their shared instruction are made up for the test.
+    long, instruction = [f"w{n}" for n in range(59)], [f"i{n}" for n in range(15)]
+    asked = [instruction + [f"q{item}x{n}" for n in range(60)] for item in range(10)]
+    # Each seed of the long item's opening is in another item too, so coverage needs none of them.
+    echoes = [long[at : at + 4] + [f"e{at}x{n}" for n in range(9)] for at in range(10)]
+    listed = list(enumerate(map(" ".join, [long] * 10 + asked + echoes)))
+    quoting = [long[15:44], ["before", *long[:13], "after"], long[-13:], asked[0][:28]]
+    clean = [long[:12], long[:12] + ["gap"] + long[12:24], instruction, asked[0][:27]]
+    docs = documents(spark, enumerate(quoting + clean))
+    benchmark = small_table(spark, listed, ITEMS)
+
+    expected = [(True, 10, 0, n / 59) for n in (29, 13, 13)] + [(True, 1, 10, 28 / 75)]
+    expected += [(False, 0, None, 0.0)] * len(clean)
+    assert [row[1:] for row in sorted(contamination(docs, benchmark).collect())] == expected
+    assert {row.doc_id for row in drop_contaminated(docs, benchmark).collect()} == {4, 5, 6, 7}
+
+
 def test_an_empty_benchmark_takes_nothing(spark):
     docs = documents(spark, odd_rows())
     assert drop_contaminated(docs, small_table(spark, [], ITEMS)).count() == len(odd_rows())
