@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgersift.operators.spread import spread_by
 from ledgersift.preprocessing.aggregates import mergeable_measures
 from ledgersift.schema import AS_OF, KEY
 
@@ -21,7 +22,7 @@ def postings_until(transactions: DataFrame, as_of: date = AS_OF) -> DataFrame:
 def by_account_and_day(transactions: DataFrame, *measures: Column) -> DataFrame:
     """``measures`` by account and ``fecoper``, ready for windows over ``account_days``."""
     days = transactions.groupBy(KEY, "fecoper").agg(*measures)
-    return days.withColumn("day_number", F.unix_date("fecoper"))
+    return spread_by(days, KEY).withColumn("day_number", F.unix_date("fecoper"))
 
 
 def daily_activity(transactions: DataFrame, as_of: date = AS_OF) -> DataFrame:

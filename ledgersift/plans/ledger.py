@@ -72,7 +72,7 @@ class Ledger:
     @cached_property
     def keys(self) -> DataFrame:
         if self.is_preprocessed:
-            return self.all_accounts.select(KEY)
+            return self.all_accounts.select(KEY).distinct()
         return account_keys(self.raw_accounts)
 
     @cached_property
@@ -92,7 +92,12 @@ class Ledger:
         return self.transactions if self.is_preprocessed else clean_transactions(self.raw_movements)
 
     def of_known_accounts(self, per_account: DataFrame) -> DataFrame:
-        return per_account.join(self.keys, KEY, "semi")
+        """The rows of ``per_account`` whose key is among the accounts.
+
+        Spark would move a semi join below the aggregation, where it hands all postings of the
+        busiest account to one task. An inner join stays where it is.
+        """
+        return per_account.join(self.keys, KEY)
 
     @cached_property
     def full_master(self) -> DataFrame:

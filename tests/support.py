@@ -51,14 +51,25 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
-def rows_scanned(spark):
-    """The rows that each recent stage read from files and checkpoints, by its number."""
+def _recent_stages(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
-    recent = (stages.apply(place) for place in range(min(stages.size(), 300)))
-    return {stage.stageId(): stage.inputRecords() for stage in recent}
+    return [stages.apply(place) for place in range(min(stages.size(), 300))]
+
+
+def rows_scanned(spark):
+    """The rows that each recent stage read from files and checkpoints, by its number."""
+    return {stage.stageId(): stage.inputRecords() for stage in _recent_stages(spark)}
+
+
+@contextmanager
+def stages_of(spark):
+    """A list that holds, once the block has ended, the metrics of the stages run in it."""
+    last, stages = max((stage.stageId() for stage in _recent_stages(spark)), default=-1), []
+    yield stages
+    stages.extend(stage for stage in _recent_stages(spark) if stage.stageId() > last)
 
 
 def records(frame):
