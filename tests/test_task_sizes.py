@@ -53,3 +53,7 @@ def test_rolling_features_take_more_tasks_for_more_input(spark, busy_dir):
 def test_amount_patterns_shuffle_no_single_postings(spark, busy_dir):
     name = "amount_pattern_features"
     assert_postings_are_totalled_before_any_shuffle(spark, name, busy_dir, N_ACCOUNTS)
+
+
+def test_activity_bursts_take_more_tasks_for_more_input(spark, busy_dir):
+    assert_accounts_are_spread_by_input_size(spark, "activity_bursts", busy_dir)
