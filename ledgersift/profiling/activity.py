@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.operators.reshape import with_computed_once
+from ledgersift.operators.spread import spread_by
 from ledgersift.preprocessing.aggregates import flow_measures
 from ledgersift.schema import KEY, OTHER_CATEGORY
 from ledgersift.sources.scratch import checkpoint
@@ -36,10 +37,10 @@ def monthly_category_flows(transactions: DataFrame) -> DataFrame:
         "per_category": F.row_number().over(Window.partitionBy(KEY, "tx_category").orderBy(month)),
         "overall": F.row_number().over(Window.partitionBy(KEY).orderBy("tx_category", month)),
     }
+    by_cell = transactions.groupBy(KEY, F.trunc("fecoper", "month").alias("month"), "tx_category")
+    account_cells = by_cell.agg(*flow_measures(), F.sum(F.abs("efecbruto")).alias("gross_volume"))
     cells = (
-        transactions.groupBy(KEY, F.trunc("fecoper", "month").alias("month"), "tx_category")
-        .agg(*flow_measures(), F.sum(F.abs("efecbruto")).alias("gross_volume"))
-        .repartition(KEY)
+        spread_by(account_cells, KEY)
         .withColumns(marks)
         .groupBy("month", "tx_category")
         .agg(

@@ -57,3 +57,10 @@ def test_amount_patterns_shuffle_no_single_postings(spark, busy_dir):
 
 def test_activity_bursts_take_more_tasks_for_more_input(spark, busy_dir):
     assert_accounts_are_spread_by_input_size(spark, "activity_bursts", busy_dir)
+
+
+def test_monthly_flows_take_more_tasks_for_more_input(spark, busy_dir):
+    with settings(spark, TINY_TASKS), stages_of(spark) as stages:
+        rows = QUERIES["monthly_category_flows"](spark, busy_dir).collect()
+    assert {row.n_accounts for row in rows} == {N_ACCOUNTS}
+    assert max(stage.numCompleteTasks() for stage in stages if stage.shuffleReadRecords()) > 20
