@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import quoted
+from ledgersift.operators.lookup import LookupTable
 from ledgersift.operators.reshape import union_all
-from ledgersift.preprocessing.aggregates import (
-    build_master,
-    combine_aggregates,
-    totals_by_description,
-    with_category_counts,
-)
+from ledgersift.preprocessing.aggregates import build_master, combine_aggregates, mergeable_measures
 from ledgersift.preprocessing.transactions import clean_transactions
 from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, KEY
 from ledgersift.sources.batches import BatchedTable, KeyedTable
@@ -20,6 +16,7 @@ from ledgersift.sources.scratch import checkpoint
 from ledgersift.sources.tables import small_table, write_table
 
 _DESCRIPTION_KEY = [KEY, "desmovefec"]
+_MEASURED = ["fecoper", "efecbruto", "signed_amount", "is_credit", "is_debit", "tx_category"]
 
 
 class RunningAggregates:
@@ -51,11 +48,8 @@ class RunningAggregates:
 
     def _changes(self, transactions: DataFrame, batch: int) -> tuple[DataFrame, DataFrame | None]:
         """``changed_aggregates`` and, after the first batch, those accounts' stored rows."""
-        totals = checkpoint(totals_by_description(transactions))
-        if self._known is not None:
-            totals = totals.join(self._known.read(like=totals), KEY, "semi")
-        parts = [with_category_counts(totals).withColumn("n_unique_descriptions", F.lit(0))]
-        descriptions = totals.select(*_DESCRIPTION_KEY).dropna()
+        totals, descriptions = self._summaries(transactions)
+        parts = [totals.withColumn("n_unique_descriptions", F.lit(0))]
 
         stored = None
         if not self._table.is_empty(batch):
@@ -65,9 +59,25 @@ class RunningAggregates:
             parts.append(stored.select(KEY, *AGGREGATE_COLUMNS))
 
         first_seen = self._seen.write(descriptions, batch)
-        parts.append(first_seen.withColumn("n_unique_descriptions", F.lit(1)))
+        parts.append(first_seen.groupBy(KEY).agg(F.count("*").alias("n_unique_descriptions")))
         return combine_aggregates(union_all(parts, fill_missing=True), self._as_of), stored
 
+    def _summaries(self, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch's totals by account, and its distinct descriptions by account.
+
+        They are shuffled apart, so that no description carries totals along. Unknown accounts
+        are found among the totals and are usually few enough to broadcast.
+        """
+        keyed = transactions.where(F.col(KEY).isNotNull())
+        postings = checkpoint(keyed.select(*_DESCRIPTION_KEY, *_MEASURED))
+        totals = checkpoint(postings.groupBy(KEY).agg(*mergeable_measures()))
+        descriptions = postings.select(*_DESCRIPTION_KEY).dropna()
+        if self._known is not None:
+            lacking = totals.select(KEY).join(self._known.read(like=totals), KEY, "anti")
+            unknown = LookupTable(lacking, [KEY])
+            totals, descriptions = (unknown.attach(rows, "anti") for rows in (totals, descriptions))
+        return totals, descriptions.distinct()
+
 
 class StoredMaster:
     """A master table in ``folder`` into which named deliveries of raw postings are merged.
