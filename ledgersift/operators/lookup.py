@@ -32,7 +32,7 @@ class LookupTable:
         self._table = table if is_stored else checkpoint(table)
         (size,) = self._table.selectExpr(f"sum({_row_bytes(table.schema)})").first()
         limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self._is_small = (size or 0) <= int(limit)
+        self.is_small = (size or 0) <= int(limit)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is in the table."""
@@ -45,7 +45,7 @@ class LookupTable:
         keys. Those that it lacks are usually few enough to broadcast, so the rows stay in place.
         """
         table, listed = self, True
-        if not self._is_small:
+        if not self.is_small:
             keys = dict(zip(on, self._keys, strict=True))
             lacking = _join_null_safe(rows.select(*on).distinct(), self._table, keys, "anti")
             table, listed = LookupTable(lacking, on), False
@@ -63,7 +63,7 @@ class LookupTable:
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str, on: Sequence[str]) -> DataFrame:
         keys = dict(zip(on, self._keys, strict=True))
-        if self._is_small:
+        if self.is_small:
             return _join_null_safe(rows, F.broadcast(table), keys, how)
         hot = _frequent_values(rows, F.xxhash64(*keys))
         return _join_salted(rows, table.hint("merge"), keys, hot, how)

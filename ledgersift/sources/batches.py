@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgersift.operators.lookup import LookupTable
 from ledgersift.sources.tables import matching_paths, on_file_system, write_table
 
 # A keyed table merges this many batches into one, then this many merged ones, and so on. Readers
@@ -124,6 +125,18 @@ class KeyedTable(BatchedTable):
             versions = versions.where(_covering(wanted)).join(wanted, _HASH, "semi")
         return (self._latest(versions) if len(batches) > 1 else versions).drop(_VERSION, _HASH)
 
+    def new_keys(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The distinct keys of the stored ``rows``, none of them null, that the table lacks.
+
+        Any version proves that a key is there, so nothing but keys is shuffled, and only once.
+        """
+        versions = self._read([tier for last in self._last(before) for tier in _tiers(last)])
+        hashes = rows.select(self._hash.alias(_HASH))
+        wanted = LookupTable(hashes, [_HASH], is_stored=True)
+        if wanted.is_small:
+            versions = wanted.matching(versions.where(_covering(hashes)))
+        return rows.select(*self.keys).distinct().join(versions, self.keys, "anti")
+
     def superseded(self) -> list[int]:
         """The batches that neither a reader nor a repeat of the last batch needs."""
         batches = self.batches()

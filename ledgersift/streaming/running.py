@@ -53,17 +53,16 @@ class RunningAggregates:
 
         stored = None
         if not self._table.is_empty(batch):
-            seen = self._seen.read(batch, like=descriptions)
-            descriptions = descriptions.join(seen, _DESCRIPTION_KEY, "anti")
+            descriptions = self._seen.new_keys(descriptions, batch)
             stored = self._table.read(batch, like=totals)
             parts.append(stored.select(KEY, *AGGREGATE_COLUMNS))
 
-        first_seen = self._seen.write(descriptions, batch)
+        first_seen = self._seen.write(descriptions.distinct(), batch)
         parts.append(first_seen.groupBy(KEY).agg(F.count("*").alias("n_unique_descriptions")))
         return combine_aggregates(union_all(parts, fill_missing=True), self._as_of), stored
 
     def _summaries(self, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """A batch's totals by account, and its distinct descriptions by account.
+        """A batch's totals by account, and the account and description of each posting.
 
         They are shuffled apart, so that no description carries totals along. Unknown accounts
         are found among the totals and are usually few enough to broadcast.
@@ -76,7 +75,7 @@ class RunningAggregates:
             lacking = totals.select(KEY).join(self._known.read(like=totals), KEY, "anti")
             unknown = LookupTable(lacking, [KEY])
             totals, descriptions = (unknown.attach(rows, "anti") for rows in (totals, descriptions))
-        return totals, descriptions.distinct()
+        return totals, descriptions
 
 
 class StoredMaster:

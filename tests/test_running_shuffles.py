@@ -3,9 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.plans.ledger import Ledger
 from ledgersift.streaming.accounts import AggregateStream
+from ledgersift.streaming.running import StoredMaster
 from tests.banks import account, posting, write_bank
 from tests.support import settings, stages_of
 
@@ -37,3 +39,13 @@ def test_screening_out_unknown_accounts_shuffles_no_descriptions(spark, ledger,
             job.process(ledger.raw_movements, 0)
     assert counts(job.result()) == [(N_EACH, N_EACH)] * N_ACCOUNTS
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * N_POSTINGS
+
+
+def test_a_merge_shuffles_each_description_once(spark, ledger, tmp_path, as_if_large):
+    master = StoredMaster(spark, str(tmp_path / "out"))
+    master.create(ledger.all_accounts, ledger.raw_movements)
+    one_tenth_new = F.regexp_replace("desmovefec", "0$", "X")
+    with stages_of(spark) as stages:
+        master.merge("more", ledger.raw_movements.withColumn("desmovefec", one_tenth_new))
+    assert counts(master.read()) == [(2 * N_EACH, N_EACH + N_EACH // 10)] * N_ACCOUNTS
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * N_POSTINGS
