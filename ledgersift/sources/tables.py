@@ -25,6 +25,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A CSV file that may hold quoted line breaks cannot be split, so one task reads all of it.
+MAX_ROWS_PER_CSV_FILE = 200_000
+
 
 def resolve_format(table_format: str) -> str:
     """``parquet`` or ``csv``; ``auto`` means Parquet."""
@@ -39,7 +42,7 @@ def write_table(
     """Write ``rows`` in place of whatever is at ``path`` and return the stored table."""
     writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True).options(**(options or {}))
     if resolve_format(table_format) == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_CSV_FILE).csv(path)
     else:
         writer.parquet(path)
     return read_table(rows.sparkSession, path, rows.schema, table_format)

@@ -64,3 +64,11 @@ def test_monthly_flows_take_more_tasks_for_more_input(spark, busy_dir):
         rows = QUERIES["monthly_category_flows"](spark, busy_dir).collect()
     assert {row.n_accounts for row in rows} == {N_ACCOUNTS}
     assert max(stage.numCompleteTasks() for stage in stages if stage.shuffleReadRecords()) > 20
+
+
+def test_a_csv_table_written_by_one_task_is_read_by_several(spark, tmp_path):
+    postings = [posting("1", date(2025, 3, 1), 10)] * 210_000
+    folder = write_bank(tmp_path, raw_accounts=[account("1")], raw_movements=postings)
+    stored = QUERIES["preprocess_run_csv"](spark, folder)
+    sizes = [n_rows for _, n_rows in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(postings) and max(sizes) <= 200_000
