@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import array_literal
 from ledgersift.functions.numeric import stable, sum_if
-from ledgersift.operators.lookup import lookup
+from ledgersift.operators.lookup import LookupTable
 from ledgersift.operators.ordered import running_totals
 from ledgersift.operators.quantiles import count_values, cumulative_counts, quantile
 from ledgersift.operators.reshape import numbers_in_rows
@@ -83,7 +83,12 @@ def _values_and_ranks(rows: DataFrame, key: str, features: Sequence[str]) -> Dat
         cell_at = (f"max(IF(place = {place}, {name}, NULL))" for place in range(len(features)))
         return F.array(*map(F.expr, cell_at)).alias(f"{name}s")
 
-    ranked = lookup(cells, ranks, ["place", "value"], "inner")
+    table = LookupTable(ranks, ["place", "value"])
+    ranked = table.attach(cells, "inner")
+    if not table.is_small:
+        # The join has scattered each row's cells. Gathering them where they lie would make every
+        # task hold two nearly empty arrays for nearly every row.
+        ranked = ranked.repartition(key)
     return ranked.groupBy(key).agg(gathered("value"), gathered("rank"))
 
 
