@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.models.boosting import fit_boosted_trees
 from ledgersift.schema import LABEL
 
 
@@ -71,13 +72,9 @@ class BoostedTrees:
     min_leaf: int = 20
 
     def fit(self, vectors: DataFrame) -> Model:
-        return GBTClassifier(
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf,
-            seed=0,
-        ).fit(vectors)
+        return fit_boosted_trees(
+            vectors, self.n_trees, self.max_depth, self.learning_rate, self.min_leaf, seed=0
+        )
 
 
 Classifier = Logistic | DecisionTree | BoostedTrees
