@@ -11,7 +11,16 @@ from ledgersift.features.static import KYC_FEATURES, with_device_features, with_
 from ledgersift.features.temporal import gap_measures, recency_measures, rolling_sums, with_gaps
 from ledgersift.operators.reshape import named
 from ledgersift.preprocessing.labels import with_labels
-from ledgersift.schema import ACCOUNT_COLUMNS, AS_OF, CATEGORY_COUNTS, KEY, LABEL
+from ledgersift.schema import (
+    ACCOUNT_COLUMNS,
+    AS_OF,
+    CATEGORY_COUNTS,
+    DEVICE_COLUMNS,
+    HOLDER,
+    KEY,
+    LABEL,
+)
+from ledgersift.sources.scratch import checkpoint
 from ledgersift.sources.tables import write_table
 
 POSTING_FEATURES = (
@@ -64,8 +73,10 @@ def unlabelled_features(
 ) -> DataFrame:
     """The ``FEATURES`` of every cleaned account that has a key."""
     keyed = accounts.where(F.col(KEY).isNotNull()).select(*ACCOUNT_COLUMNS)
+    # Counting the devices and joining the counts back would each clean the accounts anew.
+    declared = with_kyc_features(keyed).select(KEY, HOLDER, *DEVICE_COLUMNS, *KYC_FEATURES)
     return (
-        with_device_features(with_kyc_features(keyed))
+        with_device_features(checkpoint(declared))
         .join(posting_features(transactions, as_of), KEY, "left")
         .select(KEY, *FEATURES)
         .fillna(0, ["n_transactions", "active_days", "peak_n_7d", "peak_credit_30d"])
