@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import days_between
-from ledgersift.functions.expressions import quoted, sql_literal
+from ledgersift.functions.expressions import quoted, spare_name, sql_literal
 from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, CATEGORIES, CATEGORY_COUNTS, KEY
 
 # Aggregates that have no meaning for an account without postings. All others are 0 for it.
@@ -117,3 +117,19 @@ def build_master(accounts: DataFrame, aggregates: DataFrame) -> DataFrame:
     """
     zeroed = [name for name in aggregates.columns if name not in (KEY, *_NULL_WHEN_INACTIVE)]
     return accounts.join(aggregates, KEY, "left").fillna(0, subset=zeroed)
+
+
+def add_to_master(master: DataFrame, aggregates: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """The master rows of the accounts in ``aggregates``, with those further transactions added.
+
+    Their ``n_unique_descriptions`` must count only descriptions that the master does not. As in
+    ``build_master``, totals that overflow both ways give a ``net_flow`` of zero.
+    """
+    derived = derived_measures(as_of)
+    added = {name: spare_name() for name in AGGREGATE_COLUMNS if name not in derived}
+    extremes = {"max_abs_amount": "greatest", "first_tx_date": "least", "last_tx_date": "greatest"}
+    merged = {name: F.expr(f"{name} + {more}") for name, more in added.items()}
+    merged |= {name: F.expr(f"{pick}({name}, {added[name]})") for name, pick in extremes.items()}
+    both = master.join(aggregates.select(KEY, *added).withColumnsRenamed(added), KEY)
+    updated = both.withColumns(merged).drop(*added.values())
+    return updated.withColumns(derived).fillna(0, subset=["net_flow"])

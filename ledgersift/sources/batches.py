@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift.operators.lookup import LookupTable
-from ledgersift.sources.tables import matching_paths, on_file_system, write_table
+from ledgersift.sources.tables import estimated_bytes, matching_paths, on_file_system, write_table
 
 # A keyed table merges this many batches into one, then this many merged ones, and so on. Readers
 # rely on it: it must not change for an existing table.
@@ -113,16 +113,21 @@ class KeyedTable(BatchedTable):
         self._made.add(batch)
         return stored.where(F.col(_VERSION) == batch).drop(_VERSION, _HASH)
 
-    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, like: DataFrame | None = None, exact: bool = True
+    ) -> DataFrame:
         """The latest row of each key, or only of those in the clusters of the rows ``like``.
 
-        Those rows are read twice and should be stored.
+        Those rows are read twice and should be stored. A caller that joins on the keys anyway can
+        switch ``exact`` off: other rows are then left in if removing them would take a shuffle.
         """
         batches = [tier for last in self._last(before) for tier in _tiers(last)]
         versions = self._read(batches)
         if like is not None:
             wanted = like.select(self._hash.alias(_HASH))
-            versions = versions.where(_covering(wanted)).join(wanted, _HASH, "semi")
+            versions = versions.where(_covering(wanted))
+            if exact or _is_broadcast(wanted):
+                versions = versions.join(wanted, _HASH, "semi")
         return (self._latest(versions) if len(batches) > 1 else versions).drop(_VERSION, _HASH)
 
     def new_keys(self, rows: DataFrame, before: int | None = None) -> DataFrame:
@@ -162,6 +167,12 @@ def _tiers(last: int) -> list[int]:
     return sorted({last - last % MERGE_EVERY**digits for digits in range(last.bit_length() + 1)})
 
 
+def _is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate, joins ``rows`` without shuffling the other side."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def _covering(hashes: DataFrame) -> Column:
     """A filter of a few ranges that all the hashes pass; none if it would skip too little."""
     by_prefix = hashes.groupBy(F.shiftright(_HASH, 64 - _RANGE_BITS))

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from ledgersift.functions.expressions import quoted
 from ledgersift.operators.lookup import LookupTable
 from ledgersift.operators.reshape import union_all
-from ledgersift.preprocessing.aggregates import build_master, combine_aggregates, mergeable_measures
+from ledgersift.preprocessing.aggregates import (
+    add_to_master,
+    build_master,
+    combine_aggregates,
+    mergeable_measures,
+)
 from ledgersift.preprocessing.transactions import clean_transactions
 from ledgersift.schema import AGGREGATE_COLUMNS, AS_OF, KEY
 from ledgersift.sources.batches import BatchedTable, KeyedTable
@@ -35,31 +40,37 @@ class RunningAggregates:
 
     def changed_aggregates(self, transactions: DataFrame, batch: int) -> DataFrame:
         """The lifetime aggregates, as of ``batch``, of the accounts that have postings in it."""
-        return self._changes(transactions, batch)[0]
+        totals, n_new = self._changes(transactions, batch)
+        if self._table.is_empty(batch):
+            return self._combined(totals, n_new)
+        stored = self._table.read(batch, like=totals)
+        return self._combined(totals, stored.select(KEY, *AGGREGATE_COLUMNS), n_new)
 
     def changed_master(self, accounts: DataFrame, transactions: DataFrame, batch: int) -> DataFrame:
         """The master rows that ``batch`` changes.
 
-        The table's first batch stores all ``accounts``; later ones find them there.
+        The table's first batch stores all ``accounts``; later ones find them there, in the same
+        read as their earlier aggregates.
         """
-        aggregates, stored = self._changes(transactions, batch)
-        changed = accounts if stored is None else stored.select(*map(quoted, accounts.columns))
-        return build_master(changed, aggregates)
-
-    def _changes(self, transactions: DataFrame, batch: int) -> tuple[DataFrame, DataFrame | None]:
-        """``changed_aggregates`` and, after the first batch, those accounts' stored rows."""
+        totals, n_new = self._changes(transactions, batch)
+        added = self._combined(totals, n_new)
+        if self._table.is_empty(batch):
+            return build_master(accounts, added)
+        stored = self._table.read(batch, like=totals, exact=False)
+        master = stored.select(*map(quoted, accounts.columns), *AGGREGATE_COLUMNS)
+        return add_to_master(master, added, self._as_of)
+
+    def _combined(self, *parts: DataFrame) -> DataFrame:
+        return combine_aggregates(union_all(parts, fill_missing=True), self._as_of)
+
+    def _changes(self, transactions: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """A batch's totals by account, and each account's number of descriptions new in it."""
         totals, descriptions = self._summaries(transactions)
-        parts = [totals.withColumn("n_unique_descriptions", F.lit(0))]
-
-        stored = None
         if not self._table.is_empty(batch):
             descriptions = self._seen.new_keys(descriptions, batch)
-            stored = self._table.read(batch, like=totals)
-            parts.append(stored.select(KEY, *AGGREGATE_COLUMNS))
-
         first_seen = self._seen.write(descriptions.distinct(), batch)
-        parts.append(first_seen.groupBy(KEY).agg(F.count("*").alias("n_unique_descriptions")))
-        return combine_aggregates(union_all(parts, fill_missing=True), self._as_of), stored
+        n_new = first_seen.groupBy(KEY).agg(F.count("*").alias("n_unique_descriptions"))
+        return totals.withColumn("n_unique_descriptions", F.lit(0)), n_new
 
     def _summaries(self, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A batch's totals by account, and the account and description of each posting.
