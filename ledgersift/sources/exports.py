preprocess_run: parse and check an export in one pass

Symptom: Each export was passed over three times: to find quotes that span splits, even if no file was split, then to parse it, then to look for malformed records.
Evidence: Over 4.2 million postings the query read 24,115,155 rows, with 715 MB of CSV text, in 30 stages of which 13 scanned files.
Fix: Count malformed records while the parsed table is written, and search for spanning quotes only if Spark's plan really splits a file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1713 -> 1725 s, shuffle 3.80 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 7.05 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7888 -> 7640 s, shuffle 26.51 -> 26.49 GB, spill 0.00 -> 0.00 GB, read 65.98 -> 44.52 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1486 -> 1530 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 6.82 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import quoted
@@ -82,20 +82,19 @@ def read_export(
             .withColumn("kind", kind)
             .selectExpr(*values, *kept, "kind", "IF(kind IS NULL, NULL, record) AS record")
         )
-        parsed = write_table(parsed, new_folder(spark, "export"))
+        observation = Observation()
+        parsed = write_table(parsed.observe(observation, *_faults()), new_folder(spark, "export"))
 
-    odd = parsed.where("kind IS NOT NULL").groupBy("kind")
-    odd = odd.agg(F.count("*").alias("n"), F.expr("min(left(record, 40)) AS sample"))
-    found = {row.kind: row for row in odd.collect()}
-    if "unclosed" in found:
+    found = observation.get
+    if found["unclosed"]:
         raise MalformedExportError(f"a quote in {path} is never closed")
-    if "other" in found:
+    if found["other"]:
         raise MalformedExportError(f"the parts of {path} have different headers")
-    n_overlong = found["overlong"].n if "overlong" in found else 0
+    n_overlong = found["overlong"]
     if n_overlong and overlong == "refuse":
         raise MalformedExportError(
             f"{n_overlong} records of {path} have more fields than its header;"
-            f" one begins {found['overlong'].sample!r}"
+            f" one begins {found['sample']!r}"
         )
     rows = parsed.where("kind IS NULL").select(*columns, *kept)
     names = unused_names(header, taken=["", POSITION])
@@ -103,6 +102,15 @@ def read_export(
     return Export(rows.toDF(*names, *kept), set_aside, n_overlong)
 
 
+def _faults() -> list[Column]:
+    """Aggregates over parsed records: the number of each faulty kind, and an overlong sample."""
+    kinds = ("unclosed", "other", "overlong")
+    return [
+        *(F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in kinds),
+        F.expr("min(IF(kind = 'overlong', left(record, 40), NULL)) AS sample"),
+    ]
+
+
 def line_end_of(spark: SparkSession, path: str) -> str:
     """CR if the export's header ends with that alone, and LF otherwise."""
     return _first_record(spark, path)[1]

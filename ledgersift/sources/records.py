@@ -4,6 +4,7 @@ Spark gives such a file to a single task, because a split cannot tell whether it
 inside a quoted field. Here a light first pass settles that for every split. Most splits hold
 whole records and are read where they are; only those that share a record with a neighbour are
 shuffled, and each of them hands the end of that record back to the split in which it began.
+An export whose files all fit into one split each needs no first pass.
 """
 
 from collections.abc import Iterator, Sequence
@@ -73,7 +74,7 @@ def read_records(
     within ``steady_splits``: it fails if the second pass cuts the files elsewhere.
     """
     parts = [lines := _lines(spark, path, line_end)]
-    if multi_line:
+    if multi_line and _cuts_a_file(lines):
         splits, found = checkpoint_and_measure(
             _with_groups(_effect_of_each_split(lines.where("length < file_bytes"))),
             F.struct(
@@ -89,6 +90,8 @@ def read_records(
         cut_alike = f"start % {found.split_bytes} = 0 AND length <= {found.split_bytes}"
         lines = _checked(lines, cut_alike if found.split_bytes else "length = file_bytes")
         parts = _apart_and_together(lines, splits) if found.n_shared else [lines]
+    elif multi_line:
+        parts = [_checked(lines, "length = file_bytes")]
 
     kept = [POSITION] if with_position else []
     records = union_all(_join_broken_lines(part, kept, line_end, multi_line) for part in parts)
@@ -120,6 +123,12 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     )
 
 
+def _cuts_a_file(lines: DataFrame) -> bool:
+    """Whether Spark plans a split that starts within a file. Nothing is read to find out."""
+    partitions = lines._jdf.queryExecution().toRdd().partitions()
+    return any(split.start() > 0 for partition in partitions for split in partition.files())
+
+
 def _effect_of_each_split(lines: DataFrame) -> DataFrame:
     """One row per split with what its lines do to the question of being inside quotes.
 
